@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,8 @@ import numpy as np
 from windrow.functions.network import Learner, Network
 from windrow.operators.shards import Shard, Shards
 from windrow.operators.split import TRAIN, VALID
-from windrow.settings import TrainingSettings, ceil_div
+
+_NOTHING = np.empty(0)
 
 
 class Losses(NamedTuple):
@@ -44,31 +46,27 @@ def evaluate(shards: Shards, sizes: Mapping[str, int], networks: Sequence[Networ
 
 
 def averaged_epoch(
-    shards: Shards, sizes: Mapping[str, int], learners: Sequence[Learner], settings: TrainingSettings
+    shards: Shards, sizes: Mapping[str, int], learners: Sequence[Learner], rows_per_update: int
 ) -> list[Epoch]:
     """Train on every shard separately from the common state, then average (McDonald, Hall and Mann, 2010).
 
     Weights and moments are weighted by shard size, and the step count continues from the longest shard's.
     Validation shards are only measured. Several learners share the one pass over the data.
     """
-    n_train, rows_per_update = sizes[TRAIN], settings.rows_per_update
-    max_steps = ceil_div(settings.shard_rows, rows_per_update)
+    n_train = sizes[TRAIN]
 
     def contribution(learner: Learner, shard: Shard) -> list[np.ndarray]:
-        state, step_losses, step_shards = np.zeros_like(learner.state), np.zeros(max_steps), np.zeros(max_steps)
-        if shard.label != VALID:
-            trained, losses = learner.learn(shard.features, shard.targets, rows_per_update)
-            state = trained.state * (len(shard.features) / n_train)
-            step_losses[: len(losses)], step_shards[: len(losses)] = losses, 1
-        return [_loss_sums(learner.network, shard), state, step_losses, step_shards]
-
-    sums = iter(shards.sum(lambda shard: [vector for learner in learners for vector in contribution(learner, shard)]))
-    epochs = []
-    for learner, loss_sums, state, step_losses, step_shards in zip(learners, sums, sums, sums, sums):
-        n_steps = int(np.count_nonzero(step_shards))
-        trained = learner.at(state, learner.step + n_steps)
-        epochs.append(Epoch(trained, _mean_losses(loss_sums, sizes), step_losses[:n_steps] / step_shards[:n_steps]))
-    return epochs
+        loss_sums = _loss_sums(learner.network, shard)
+        if shard.label == VALID:
+            return [loss_sums, _NOTHING, _NOTHING, _NOTHING]
+        trained, step_losses = learner.learn(shard.features, shard.targets, rows_per_update)
+        return [loss_sums, trained.state * (len(shard.features) / n_train), step_losses, np.ones_like(step_losses)]
+
+    sums = shards.sum(lambda shard: [vector for learner in learners for vector in contribution(learner, shard)])
+    return [
+        Epoch(learner.at(state, learner.step + len(step_losses)), _mean_losses(loss_sums, sizes), step_losses / n_shards)
+        for learner, (loss_sums, state, step_losses, n_shards) in zip(learners, batched(sums, 4), strict=True)
+    ]
 
 
 def full_batch_epoch(shards: Shards, sizes: Mapping[str, int], learner: Learner) -> Epoch:
@@ -77,7 +75,7 @@ def full_batch_epoch(shards: Shards, sizes: Mapping[str, int], learner: Learner)
 
     def contribution(shard: Shard) -> list[np.ndarray]:
         if shard.label == VALID:
-            return [_loss_sums(network, shard), np.zeros_like(network.weights)]
+            return [_loss_sums(network, shard), _NOTHING]
         n_rows = len(shard.features)
         loss, gradient = network.gradient(shard.features, shard.targets)
         return [np.array([loss * n_rows, 0.0]), gradient * (n_rows / n_train)]

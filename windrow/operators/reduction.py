@@ -1,4 +1,4 @@
-"""Reducing a table to a few fixed-length vectors, such as a gradient."""
+"""Reducing a table to a few vectors of bounded length, such as a gradient."""
 
 from __future__ import annotations
 
@@ -22,7 +22,12 @@ _PARTS_SCHEMA = "part_no bigint, vectors array<array<double>>"
 
 
 def add_vectors(left: Vectors, right: Vectors) -> Vectors:
-    return [first + second for first, second in zip(left, right, strict=True)]
+    """The pairwise sums; the shorter of two vectors counts as padded with zeros."""
+    sums = []
+    for pair in zip(left, right, strict=True):
+        shorter, longer = sorted(pair, key=len)
+        sums.append(np.concatenate([shorter + longer[: len(shorter)], longer[len(shorter) :]]))
+    return sums
 
 
 def reduce_to_vectors(

@@ -80,7 +80,7 @@ class Shards:
         return self.frame.selectExpr("bit_xor(xxhash64(shard_no, label, block))").first()[0]
 
     def sum(self, measure: Callable[[Shard], Vectors]) -> Vectors:
-        """The sums over all shards of the fixed-length vectors that ``measure`` returns for each."""
+        """The sums over all shards of the vectors that ``measure`` returns for each."""
         shape = self.shape
 
         def measure_batch(batch: pa.RecordBatch) -> Iterator[Vectors]:

@@ -162,7 +162,7 @@ def _run_epoch(
 ) -> list[Epoch]:
     if settings.full_batch:
         return [full_batch_epoch(shards, split.sizes, learner) for learner in learners]
-    return averaged_epoch(shards, split.sizes, learners, settings)
+    return averaged_epoch(shards, split.sizes, learners, settings.rows_per_update)
 
 
 def read_metrics(spark: SparkSession, output_path: str) -> DataFrame:

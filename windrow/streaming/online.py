@@ -101,7 +101,8 @@ class OnlineTraining(Versions):
         shards, states = self._shards_by_day(examples, counts), dict(states)
         learner = self._learner_before(None, states)
         for day in sorted(counts):
-            (epoch,) = averaged_epoch(shards.only(day), {TRAIN: counts[day], VALID: 0}, [learner], self._settings)
+            sizes = {TRAIN: counts[day], VALID: 0}
+            (epoch,) = averaged_epoch(shards.only(day), sizes, [learner], self._settings.rows_per_update)
             learner, path = epoch.learner, f"{self.name_of(folder)}/states/{day}.npz"
             save_learner(self.spark, f"{self.root}/{path}", learner)
             # What a late day adds builds on later days, so it counts as the state after the latest of them.
