@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -24,30 +23,39 @@ def _kind(data_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
+def columns_of(table: pa.Table) -> str:
+    return ", ".join(f"{field.name} {_kind(field.type)}" for field in table.schema)
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     exact = [field.name for field in table.schema if not _kind(field.type).startswith(("list", "double"))]
-    return table.sort_by([(name, "ascending") for name in exact]).to_pylist()
+    return in_order(table, *exact).to_pylist()
+
+
+def in_order(table: pa.Table, *keys: str) -> pa.Table:
+    return table.sort_by([(name, "ascending") for name in keys])
+
+
+def _as_utc(time: datetime) -> datetime:
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
 def is_close(left, right, tolerance: float) -> bool:
     """Equality in which NaN equals NaN; with no tolerance, the sign of zero counts too."""
     if isinstance(left, float) and isinstance(right, float):
         if tolerance == 0 or math.isnan(left):
-            return repr(left) == repr(right)
+            return left.hex() == right.hex()
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 1000)
     if isinstance(left, list) and isinstance(right, list):
         return len(left) == len(right) and all(is_close(*pair, tolerance) for pair in zip(left, right))
     if isinstance(left, datetime) and isinstance(right, datetime):
-        return left.replace(tzinfo=None) == right.replace(tzinfo=None)
+        return _as_utc(left) == _as_utc(right)
     return left == right
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table, tolerance: float = 0.0) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 0.0) -> None:
     """The same columns, types and rows, in any row order."""
-    result = actual.toArrow()
-    assert [(field.name, _kind(field.type)) for field in result.schema] == [
-        (field.name, _kind(field.type)) for field in expected.schema
-    ]
-    assert len(result) == len(expected)
-    for got, wanted in zip(_sorted_rows(result), _sorted_rows(expected)):
+    assert columns_of(actual) == columns_of(expected), f"{columns_of(actual)} is not {columns_of(expected)}"
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert is_close(list(got.values()), list(wanted.values()), tolerance), f"{got} is not {wanted}"

@@ -80,7 +80,8 @@ def windows_of(tokens: str, partition: str = "") -> str:
     return f"""
         SELECT *, ids[1:4] AS context_ids, ids[5] AS target_id, flatten(vecs[1:4]) AS features, vecs[5] AS target_vec
         FROM (SELECT *, list(token_id) OVER five AS ids, list(vec) OVER five AS vecs, list(is_known) OVER five AS known
-              FROM {tokens} WINDOW five AS ({partition} ORDER BY pos RANGE BETWEEN CURRENT ROW AND 4 FOLLOWING))
+              FROM {tokens}
+              WINDOW five AS ({partition} ORDER BY pos::HUGEINT RANGE BETWEEN CURRENT ROW AND 4 FOLLOWING))
         WHERE len(ids) = 5"""
 
 

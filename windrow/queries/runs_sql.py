@@ -53,14 +53,14 @@ FROM (
 
 MISSING_BATCHES = f"""
 WITH expected AS (
-    SELECT run_id, coalesce(max(num_batches), max(batch_no) + 1, 0) AS n
+    SELECT run_id, coalesce(max(num_batches), max(batch_no)::HUGEINT + 1, 0) AS n
     FROM packed_pairs FULL JOIN ({STATISTICS_BY_RUN}) USING (run_id) GROUP BY run_id
 ), posts AS (
     SELECT run_id, batch_no FROM packed_pairs JOIN expected USING (run_id) WHERE batch_no >= 0 AND batch_no < n
     UNION SELECT run_id, n FROM expected WHERE n >= 0
 )
-SELECT run_id, lag(batch_no, 1, -1) OVER (PARTITION BY run_id ORDER BY batch_no) + 1 AS first_batch,
-       batch_no - 1 AS last_batch
+SELECT run_id, try_cast(lag(batch_no, 1, -1) OVER (PARTITION BY run_id ORDER BY batch_no) + 1 AS BIGINT) AS first_batch,
+       (batch_no - 1)::BIGINT AS last_batch
 FROM posts QUALIFY first_batch <= last_batch"""
 
 MERGED_RUNS = f"""
