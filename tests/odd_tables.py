@@ -32,13 +32,17 @@ _ARROW_TYPES = {
 }
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
-VISIBLE_PATHS = ["B/x.txt", "a b/c+d%20.txt", "a-b/k=v/[1].txt", "a/b_/c.d/e.txt", "a0.txt", "～.txt", "\U0001f600.txt"]
+VISIBLE_PATHS = [
+    *("B/x.txt", "a b/c+d%20.txt", "a-b/k=v/[1].txt", "a/b_/c.d/e.txt", "a0.txt"),
+    *("～.txt", "\U0001f600.txt"),
+]
 HIDDEN_PATHS = ["_top.txt", ".top.txt", "a/_k=v/x.txt", "a/.git/x.txt", "a/_metadata"]
 
 ODD_TOKEN_LINES = [
     *("", "\t\t", "word 5 1", "word\t5", "word\t5\t", "word\t5\t1\tx", "word\t5\t\t1", "word\t\t1", "term\tid\tcount"),
-    *("w\t5.0\t1", "w\t2147483648\t1", "w\t\xa05\t1", "w\t\x7f5\t1", "w\t５\t1", "w\t5 \t1", "w\t+-5\t1"),
-    *("\t5\t1", "w\t+5\tn/a", "w\t005\t ", "w\t\x0b7\x1f\t1\t\t", "w\t-2147483648\t1", "w\t-0\t1", "w" * 5000 + "\t3\t1"),
+    *("w\t5.0\t1", "w\t2147483648\t1", "w\t\xa05\t1", "w\t\x7f5\t1", "w\t\uff15\t1", "w\t5\u2028\t1", "w\t+-5\t1"),
+    *("\t5\t1", "w\t+5\tn/a", "w\t005\t ", "w\t\x0b7\x1f\t1\t\t", "w\t-2147483648\t1", "w\t-0\t1"),
+    "w" * 5000 + "\t3\t1",
 ]
 ODD_EMBEDDING_LINES = [
     *("", "7", "7\t", "7\t ", "7\t[]", "7\t[,]", "7\t[1, 2, 3, 4]\tx", "\t[1, 2, 3, 4]", "7.0\t[1, 2, 3, 4]", "7\t["),
@@ -48,7 +52,10 @@ ODD_EMBEDDING_LINES = [
     *("8\t[1d, 0.5F, -0x.8P1f, 7.5E-4,,]", "9\t[0, 0, 0, 0", "41\t[NaN, -NaN, 1, 1]", "42\t[-Infinity, 1e999, 1, 1]"),
     *("10\t[1e-320, 1.0E-10, -1.2345678901234567e-5, 0.1]", "11\t[.1, .1, .1, .1]", "12\t[.1, .1, .1, .1]"),
 ]
-ODD_UPDATE_LINES = ["5\t[0.0, .25, 0, 0.125]", "41\t[NaN, NaN, 1, 1]", "44\t[0, -0.0, 0, 0]", "45\t[1, 0, 0, 0]", "6\t[]"]
+ODD_UPDATE_LINES = [
+    *("5\t[0.0, .25, 0, 0.125]", "41\t[NaN, NaN, 1, 1]", "44\t[0, -0.0, 0, 0]"),
+    *("45\t[1, 0, 0, 0]", "6\t[]"),
+]
 ODD_LOG_LINES = [
     *("", "=== Epoch 1 Start === ", "=== Epoch -1 End ===", "Duration: 5", "Score: nan", "Time: 2025-03-01T10:00"),
     *("Iteration 1 completed in epoch 0 with score: ", f"Iteration {'1' * 19} completed in epoch 0 with score: 1"),
@@ -106,11 +113,13 @@ def example_line(chance: random.Random, n_features: int = 50) -> str:
 def _training_lines(chance: random.Random) -> list[tuple]:
     texts = [example_line(chance) for _ in range(160)]
     rest = example_line(chance, 49)
-    first_fields = ["+3", ".5", " 2 ", "\t-0", "001", "1.", "1e5", "NaN", "", "１", "1\x85", "9" * 400, "0." + "3" * 400]
-    odd = ["", ",", " ", "5", "1,2,,", f"1,{rest},,", f"1,{rest}, ", f"1,1,{rest}", ",".join("1" * 6000), "a\x00 b"]
+    first_fields = ["+3", ".5", " 2 ", "\t-0", "001", "1.", "1e5", "NaN", "", "１", "1\x85"]
+    first_fields += ["9" * 400, "0." + "3" * 400]
+    odd = ["", ",", " ", "5", "1,2,,", f"1,{rest},,", f"1,{rest}, ", f"1,1,{rest}"]
+    odd += [",".join("1" * 6000), "a\x00 b"]
     for text in [*odd, *(f"{field},{rest}" for field in first_fields), texts[20], texts[20]]:
         texts.insert(chance.randrange(4, len(texts)), text)
-    return [*_spread(texts, texts[0]), *lines_of({"marked.txt": ["﻿1,2", "﻿"], "blank.txt": [""]})]
+    return [*_spread(texts, texts[0]), *lines_of({"marked.txt": ["\ufeff1,2", "\ufeff"], "blank.txt": [""]})]
 
 
 def _sequence_tokens(chance: random.Random) -> list[tuple]:
@@ -175,11 +184,13 @@ def _training_log_lines(chance: random.Random) -> list[tuple]:
         end = [f"=== Epoch {number} End ===", f"Duration: {number * 100 + chance.randrange(50)}ms", f"Score: {score}"]
         return [f"=== Epoch {number} Start ===", f"Time: {time}", *iterations, *end]
 
-    bad_times = ["2025-02-30T10:00", "2025-03-01T24:00", "2025-03-01T10:00:60", "2025-03-01 10:00", "2025-03-01T10:00.5"]
+    bad_times = ["2025-02-30T10:00", *(f"2025-03-01{time}" for time in ("T24:00", "T10:00:60", " 10:00", "T10:00.5"))]
+    done_again = epoch(2, "2024-02-29T23:59:59.123456")
+    diverging = epoch(1, scores=["1e-3", "0x1p-2", "Infinity", "2.d", "NaN"], score="NaN")
     logs = {
-        1: [*epoch(1, "2025-03-01T10:00"), *epoch(2), *epoch(3), *epoch(2, "2024-02-29T23:59:59.123456"), *ODD_LOG_LINES],
+        1: [*epoch(1, "2025-03-01T10:00"), *epoch(2), *epoch(3), *done_again, *ODD_LOG_LINES],
         2: [*epoch(1), *epoch(2)[:9]],
-        3: [*epoch(1, scores=["1e-3", "0x1p-2", "Infinity", "2.d", "NaN"], score="NaN"), *epoch(2, scores=["NaN"] * 12)],
+        3: [*diverging, *epoch(2, scores=["NaN"] * 12)],
         4: ODD_LOG_LINES,
         5: [line for number, time in enumerate(bad_times, 2) for line in epoch(number, time, ["1"], "-Infinity")],
         6: [*epoch(1)[2:-2], "Score: 1", *epoch(2)[:-1], *epoch(4), *epoch(4)[:-2], "=== Epoch 5 Start ==="],

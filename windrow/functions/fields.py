@@ -20,7 +20,6 @@ DOUBLE = rf"[-+]?(?:NaN|Infinity|(?:{_HEXADECIMAL}|{_DECIMAL})[fFdD]?)"
 
 PADDING = r"[\x00-\x20]*+"
 PADDING_BETWEEN_TABS = r"[\x00-\x08\x0a-\x20]*+"
-_PADDING_CHARACTERS = "".join(map(chr, range(0x21)))
 
 
 def matches(text: Column | str, pattern: str) -> Column:
@@ -33,10 +32,6 @@ def extract(text: Column | str, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(text, rf"\A{pattern}\z", group), F.lit(""))
 
 
-def trim(text: Column | str) -> Column:
-    return F.btrim(text, F.lit(_PADDING_CHARACTERS))
-
-
 def split_fields(text: Column | str, separator: str) -> Column:
     """The untrimmed fields of a line that has at least one."""
     return F.split(F.rtrim(text, F.lit(separator)), separator)
@@ -47,13 +42,13 @@ def to_token_id(digits: Column) -> Column:
     return digits.try_cast("int").cast("bigint")
 
 
-def is_number_list(text: Column | str, number: str, length: int | None = None) -> Column:
-    """Whether the text has one or more comma fields (exactly ``length``, if given) that all match ``number``."""
-    field = f"{PADDING}(?>{number}){PADDING}"
+def number_list(number: str, length: int | None = None, padding: str = PADDING) -> str:
+    """A pattern for one or more comma fields (exactly ``length``, if given) that all match ``number``."""
+    field = f"{padding}(?>{number}){padding}"
     further = "*" if length is None else f"{{{length - 1}}}"
-    return matches(text, f"{field}(?:,{field}){further}+,*+")
+    return f"{field}(?:,{field}){further}+,*+"
 
 
 def to_doubles(text: Column | str) -> Column:
-    """The values of a text that passed ``is_number_list``."""
+    """The values of a text that matches a ``number_list``."""
     return split_fields(text, ",").try_cast("array<double>")

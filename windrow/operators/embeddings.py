@@ -13,7 +13,7 @@ from windrow.operators.joins import ROW_OVERHEAD_BYTES, lookup
 from windrow.operators.ordering import FILE_ORDER
 from windrow.operators.parsing import parse_embeddings
 from windrow.settings import fits_broadcast
-from windrow.sources.folders import checkpointed, staged
+from windrow.sources.workspace import checkpointed, staged
 
 
 def latest_embeddings(lines: DataFrame, dim: int) -> DataFrame:
@@ -41,10 +41,9 @@ class Vocabulary:
         return cls(vectors, max_rows * row_bytes, zeros(dim))
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, dim: int, n_embeddings: int | None = None) -> Vocabulary:
-        """From embedding lines; a caller that has counted the well-formed ones can spare the count of all."""
-        vectors = latest_embeddings(lines, dim).select("token_id", "vec")
-        return cls.from_vectors(vectors, dim, lines.count() if n_embeddings is None else n_embeddings)
+    def from_lines(cls, lines: DataFrame, dim: int) -> Vocabulary:
+        """From embedding lines, of which each id's last well-formed one counts."""
+        return cls.from_vectors(latest_embeddings(lines, dim).select("token_id", "vec"), dim, lines.count())
 
     @classmethod
     def from_table(cls, table: DataFrame, key: str, vector: str, dim: int) -> Vocabulary:
@@ -57,6 +56,11 @@ class Vocabulary:
     def is_small(self) -> bool:
         return fits_broadcast(self.vectors.sparkSession, self.size_bytes)
 
+    @property
+    def flags(self) -> list[str]:
+        """The columns that ``attach`` adds besides ``vec``: ``is_known`` and any further column of the table."""
+        return ["is_known", *(name for name in self.vectors.columns if name not in ("token_id", "vec"))]
+
     def computed(self) -> Vocabulary:
         """With the table checkpointed, for a job that looks tokens up again and again."""
         return Vocabulary(checkpointed(self.vectors), self.size_bytes, self.fallback)
@@ -66,7 +70,14 @@ class Vocabulary:
         return Vocabulary(self.vectors.withColumn("vec", pack("vec")), self.size_bytes, F.lit(bytes(VALUE_BYTES * dim)))
 
     def attach(self, tokens: DataFrame) -> DataFrame:
-        """The tokens with ``vec``, ``is_known`` and any further column of the table; exactly one row per token."""
+        """The tokens with their ``vec`` and the ``flags``; exactly one row per token."""
         found = lookup(tokens, self.vectors.withColumn("is_known", F.lit(True)), "token_id", self.size_bytes)
         is_known = F.isnotnull("is_known")
         return found.withColumns({"vec": F.when(is_known, F.col("vec")).otherwise(self.fallback), "is_known": is_known})
+
+
+def counted_vocabulary(lines: DataFrame, dim: int) -> tuple[Vocabulary, int]:
+    """The computed vocabulary and the number of well-formed lines behind it, from one pass over the lines."""
+    latest = checkpointed(latest_embeddings(lines, dim).select("token_id", "vec", "n_lines"))
+    n_ids, n_lines = latest.selectExpr("count(*)", "coalesce(sum(n_lines), 0)").first()
+    return Vocabulary.from_vectors(latest.drop("n_lines"), dim, n_ids), n_lines

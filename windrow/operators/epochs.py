@@ -64,8 +64,8 @@ def averaged_epoch(
 
     sums = shards.sum(lambda shard: [vector for learner in learners for vector in contribution(learner, shard)])
     return [
-        Epoch(learner.at(state, learner.step + len(step_losses)), _mean_losses(loss_sums, sizes), step_losses / n_shards)
-        for learner, (loss_sums, state, step_losses, n_shards) in zip(learners, batched(sums, 4), strict=True)
+        Epoch(learner.at(state, learner.step + len(step_sums)), _mean_losses(loss_sums, sizes), step_sums / n_shards)
+        for learner, (loss_sums, state, step_sums, n_shards) in zip(learners, batched(sums, 4), strict=True)
     ]
 
 

@@ -10,20 +10,20 @@ from windrow.functions.vectors import is_finite
 from windrow.operators.embeddings import Vocabulary
 from windrow.operators.nearest import build_index
 from windrow.operators.scoring import predict
-from windrow.operators.windows import document_tokens
+from windrow.operators.windows import DOCUMENT_ORDER, document_tokens, document_windows
 from windrow.settings import require_positive
 
 
-def next_tokens(windows: DataFrame, vocabulary: Vocabulary, network: Network, slack: float) -> DataFrame:
+def next_tokens(feed: DataFrame, vocabulary: Vocabulary, network: Network, slack: float) -> DataFrame:
     """For each document window with a finite context, a token near the predicted vector, and its distance.
 
     The token is never more than ``slack`` times as far as the nearest one; more slack means less searching.
     """
-    contexts = windows.where(is_finite("features")).select("seq_id", "start_pos", "target_id", "features")
-    matched = build_index(vocabulary, network.shape.outputs).nearest(
-        contexts, predict(network), ["seq_id", "start_pos", "target_id"], slack
-    )
-    return matched.selectExpr("seq_id", "start_pos", "target_id", "match.token_id AS predicted_id", "match.distance")
+    n_inputs, _, dim = network.shape
+    keep = [*DOCUMENT_ORDER, "target_id"]
+    contexts = document_windows(feed, n_inputs // dim, vocabulary).where(is_finite("features"))
+    matched = build_index(vocabulary, dim).nearest(contexts, predict(network), keep, slack)
+    return matched.selectExpr(*keep, "match.token_id AS predicted_id", "match.distance")
 
 
 def prompts(feed: DataFrame, vocabulary: Vocabulary, size: int) -> DataFrame:
@@ -33,7 +33,7 @@ def prompts(feed: DataFrame, vocabulary: Vocabulary, size: int) -> DataFrame:
     any document.
     """
     rank = "row_number() OVER (PARTITION BY seq_id ORDER BY pos DESC)"
-    last_tokens = document_tokens(feed).selectExpr("*", f"{rank} AS rank").where(f"rank <= {size}")
+    last_tokens = document_tokens(feed).distinct().selectExpr("*", f"{rank} AS rank").where(f"rank <= {size}")
     joined = (
         vocabulary.attach(last_tokens)
         .groupBy("seq_id")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.settings import fits_broadcast, rows_per_task
-from windrow.sources.folders import checkpointed
+from windrow.sources.workspace import checkpointed
 
 # What a row costs in a broadcast hash table on top of its variable-length values.
 ROW_OVERHEAD_BYTES = 64
@@ -14,16 +14,27 @@ ROW_OVERHEAD_BYTES = 64
 _MAX_HOT_KEYS = 100_000
 _SAMPLES_PER_TASK = 100
 
+# A stream cannot be sampled for hot keys beforehand, so each of its keys is spread over this many tasks.
+_STREAM_SALTS = 16
+
 
 def broadcast_if_small(table: DataFrame, size_bytes: int) -> DataFrame:
+    """Mark a table of at most ``size_bytes`` for broadcast if that is within the limit; else it is shuffled."""
     return F.broadcast(table) if fits_broadcast(table.sparkSession, size_bytes) else table
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """An upper bound for the broadcast size of a row of numbers, timestamps and strings.
+
+    Every value counts twice, since a hash table stores the key apart from the row.
+    """
+    lengths = [f"2 * coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    return F.expr(" + ".join([f"{ROW_OVERHEAD_BYTES + 16 * len(table.columns)}L", *lengths]))
+
+
 def measure_bytes(table: DataFrame) -> int:
-    """An upper bound for the broadcast size of a table of numbers, timestamps and strings."""
-    lengths = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{ROW_OVERHEAD_BYTES + 16 * len(table.columns)}L", *lengths])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    """The sum of ``row_bytes``, from one pass over the table."""
+    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, size_bytes: int, how: str = "left") -> DataFrame:
@@ -35,11 +46,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, size_bytes: int, how: st
     """
     if fits_broadcast(rows.sparkSession, size_bytes):
         return rows.join(F.broadcast(table), key, how)
-    hot_keys = F.broadcast(_hot_keys(rows, key))
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    salted = rows.join(hot_keys, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
-    copied = table.join(hot_keys, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.drop("_n_salts").join(copied.drop("_n_salts"), [key, "_salt"], how).drop("_salt")
+    if rows.isStreaming:
+        sides = [side.withColumn("_n_salts", F.lit(_STREAM_SALTS)) for side in (rows, table)]
+    else:
+        hot_keys = F.broadcast(_hot_keys(rows, key))
+        sides = [side.join(hot_keys, key, "left").fillna(1, "_n_salts") for side in (rows, table)]
+    salted = sides[0].withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_n_salts")).drop("_n_salts")
+    copied = sides[1].withColumn("_salt", F.expr("explode(sequence(0L, _n_salts - 1))")).drop("_n_salts")
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions import masks
 from windrow.functions.fields import COUNT, DOUBLE, extract, matches
 
 # The lines of a training log; each {} stands for a value.
@@ -62,7 +63,7 @@ def epoch_metrics(lines: DataFrame) -> DataFrame:
         _value(DURATION_LINE, COUNT, "bigint").alias("total_ms"),
         _value(SCORE_LINE, DOUBLE, "double").alias("score"),
     )
-    lines_back = "CASE WHEN score IS NOT NULL THEN 2 WHEN coalesce(started_epoch, ended_epoch) IS NULL THEN 1 ELSE 0 END"
+    lines_back = "if(score IS NOT NULL, 2, if(started_epoch IS NULL AND ended_epoch IS NULL, 1, 0))"
     entries = values.groupBy("run_id", F.expr(f"try_subtract(line_no, {lines_back}) AS line_no")).agg(
         *(F.max(name).alias(name) for name in values.columns[2:])
     )
@@ -113,7 +114,7 @@ def score_curve(lines: DataFrame, iterations_per_point: int) -> DataFrame:
 def run_summary(lines: DataFrame) -> DataFrame:
     """Per run: whether it finished, stopped or diverged, and its last ended epoch.
 
-    Lines are first condensed into groups of 64 line numbers, where a bit mask makes repeated lines count once.
+    Lines are first condensed into spans of line numbers, where a bit mask makes repeated lines count once.
     """
     events = _with_iteration_values(lines).withColumns(
         {
@@ -125,6 +126,7 @@ def run_summary(lines: DataFrame) -> DataFrame:
         "*",
         "if(ended_epoch IS NOT NULL, line_no, NULL) AS end_line",
         "if(is_work, line_no, NULL) AS work_line",
+        "if(iteration IS NOT NULL, line_no, NULL) AS iteration_line",
         f"if(score IS NOT NULL AND {FINITE_SCORE} IS NULL, line_no, NULL) AS diverged_line",
     )
     latest = [
@@ -134,13 +136,13 @@ def run_summary(lines: DataFrame) -> DataFrame:
         F.min("diverged_line").alias("diverged_line"),
         F.min_by("iteration", "diverged_line").alias("iteration"),
     ]
-    n_iterations = "bit_count(bit_or(if(iteration IS NULL, 0L, shiftleft(1L, int(line_no & 63)))))"
-    groups = placed.groupBy("run_id", F.shiftright("line_no", 6)).agg(F.expr(f"{n_iterations} AS n"), *latest)
+    n_iterations = F.bit_count(masks.mask_of("iteration_line"))
+    spans = placed.groupBy("run_id", masks.span_of("line_no")).agg(n_iterations.alias("n"), *latest)
     outcome = """CASE WHEN diverged_line IS NOT NULL THEN 'diverged'
                       WHEN end_line IS NULL OR work_line > end_line THEN 'stopped'
                       ELSE 'finished' END"""
     return (
-        groups.groupBy("run_id")
+        spans.groupBy("run_id")
         .agg(F.sum("n").alias("n_iterations"), *latest)
         .selectExpr(
             "run_id",

@@ -19,7 +19,7 @@ from windrow.functions.matrices import to_lists, to_matrix
 from windrow.functions.vectors import is_finite
 from windrow.operators.embeddings import Vocabulary
 from windrow.settings import ceil_div, rows_per_task
-from windrow.sources.folders import checkpointed
+from windrow.sources.workspace import checkpointed
 
 _MATCH_TYPE = "struct<distance: double, token_id: bigint, vec: array<double>>"
 _LEAF_SIZE = 32
@@ -44,7 +44,8 @@ def _searchable(candidates: pa.Table, dim: int) -> tuple[np.ndarray, ...]:
 def _match(searchable: Sequence[np.ndarray], points: pa.Array, slack: float) -> pa.Array:
     ids, vectors, *tree = searchable
     found, distances = nearest_items(BoxTree(*tree), vectors, to_matrix(points, vectors.shape[1]), slack)
-    return pa.StructArray.from_arrays([distances, ids[found], to_lists(vectors[found])], ["distance", "token_id", "vec"])
+    columns = {"distance": distances, "token_id": ids[found], "vec": to_lists(vectors[found])}
+    return pa.record_batch(columns).to_struct_array()
 
 
 def _without_matches(rows: DataFrame) -> DataFrame:

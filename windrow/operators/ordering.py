@@ -8,79 +8,61 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from windrow.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small
-from windrow.sources.folders import checkpointed
+from windrow.functions import masks
+from windrow.operators.joins import broadcast_if_small, row_bytes
+from windrow.sources.workspace import checkpointed
 
 FILE_ORDER = ("file_path", "line_no")
 
-_BLOCK_BITS = 9
-_MASKS = [f"_mask{word}" for word in range((1 << _BLOCK_BITS) // 64)]
-
 
 class RowOrder:
     """The position of every row when ordered by non-null ``keys``, of which the last is an integer.
 
-    The rows are never sorted. One aggregation condenses them into blocks of 512 consecutive values of the last
-    key, each with a bit mask of the values that occur, and only the blocks are sorted and summed up. A row's
-    position is its block's start plus the number of bits below its own. A huge file is simply many blocks, gaps
-    in the last key take no position, and rows with equal keys share one.
+    The rows are never sorted. One aggregation condenses them into spans of the last key, each with a bit mask of
+    the values that occur, and only the spans are sorted and summed up. A row's position is its span's start plus
+    the number of bits below its own. Gaps in the last key take no position, and rows with equal keys share one.
+
+    ``total`` is the number of positions, and ``size_bytes`` bounds the size of the table of spans.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        *self._groups, self._place = self.keys = tuple(keys)
-        self._block_keys = [*self._groups, "_block"]
-        self._word = f"(shiftright({self._place}, 6) & {len(_MASKS) - 1})"
-        self._bit = f"cast({self._place} & 63 AS int)"
-
-        blocks = self._summarise(rows).repartitionByRange(*self._block_keys)
-        blocks = checkpointed(blocks.withColumn("_range", F.spark_partition_id()))
-        key_bytes = f"octet_length(concat_ws('', {', '.join(f'string({key})' for key in self._block_keys)}))"
-        block_bytes = f"2 * {key_bytes} + {ROW_OVERHEAD_BYTES + 8 * len(_MASKS)}"
-        ranges = blocks.groupBy("_range").agg(F.expr("sum(_size) AS size"), F.expr(f"sum({block_bytes}) AS bytes"))
-        sizes = ranges.collect()
-
-        self.total: int = sum(row.size for row in sizes)
-        self.size_bytes: int = sum(row.bytes for row in sizes)
-        so_far = Window.partitionBy("_range").orderBy(*self._block_keys).rowsBetween(Window.unboundedPreceding, 0)
-        self._blocks = blocks.withColumn("_start", _range_start(sizes) + F.sum("_size").over(so_far) - F.col("_size"))
-
-    def _with_block(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"shiftright({self._place}, {_BLOCK_BITS}) AS _block")
-
-    def _summarise(self, rows: DataFrame) -> DataFrame:
-        masks = [
-            F.expr(f"bit_or(if({self._word} = {word}, shiftleft(1L, {self._bit}), 0L)) AS {mask}")
-            for word, mask in enumerate(_MASKS)
-        ]
-        size = " + ".join(f"bit_count({mask})" for mask in _MASKS)
-        return self._with_block(rows).groupBy(*self._block_keys).agg(*masks).selectExpr("*", f"{size} AS _size")
+        *self._groups, self._place = keys
+        self._span_keys = [*self._groups, "_span"]
+
+        spans = self._with_span(rows).groupBy(*self._span_keys).agg(masks.mask_of(self._place).alias("_mask"))
+        ranged = checkpointed(spans.repartitionByRange(*self._span_keys).withColumn("_range", F.spark_partition_id()))
+        size = F.bit_count("_mask")
+        figures = F.sum(size).alias("size"), F.sum(row_bytes(spans)).alias("bytes")
+        ranges = ranged.groupBy("_range").agg(*figures).collect()
+
+        self.total: int = sum(row.size for row in ranges)
+        self.size_bytes: int = sum(row.bytes for row in ranges)
+        so_far = Window.partitionBy("_range").orderBy(*self._span_keys).rowsBetween(Window.unboundedPreceding, 0)
+        self._spans = ranged.withColumn("_start", _range_start(ranges) + F.sum(size).over(so_far) - size)
+
+    def _with_span(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_span", masks.span_of(self._place))
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
-        """The ordered rows, or any of them, with their positions from 0 in a new column."""
-        lower_bits = f"~shiftleft(-1L, {self._bit})"
-        earlier = " + ".join(
-            f"bit_count({mask} & if({self._word} > {word}, -1L, if({self._word} = {word}, {lower_bits}, 0L)))"
-            for word, mask in enumerate(_MASKS)
-        )
-        blocks = broadcast_if_small(self._blocks, self.size_bytes)
-        joined = self._with_block(rows).join(blocks, self._block_keys)
-        return joined.selectExpr(f"_start + ({earlier}) AS {name}", *rows.columns)
+        """The ordered rows, or any of them, with their positions from 0 in a new first column."""
+        joined = self._with_span(rows).join(broadcast_if_small(self._spans, self.size_bytes), self._span_keys)
+        position = F.col("_start") + masks.count_below("_mask", self._place)
+        return joined.select(position.alias(name), *rows.columns)
 
     def before(self, position: int) -> Column:
         """A condition on the keys alone that holds for the first ``position`` rows; scans can push it down."""
         if not 0 < position < self.total:
             return F.lit(position > 0)
-        (block,) = self._blocks.where(f"_start <= {position} AND {position} < _start + _size").collect()
-        offsets = [offset for offset in range(1 << _BLOCK_BITS) if block[_MASKS[offset // 64]] >> offset % 64 & 1]
-        condition = F.col(self._place) < (block["_block"] << _BLOCK_BITS) + offsets[position - block["_start"]]
+        (span,) = self._spans.where(f"{position} - _start BETWEEN 0 AND bit_count(_mask) - 1").collect()
+        condition = F.col(self._place) < masks.members(span["_span"], span["_mask"])[position - span["_start"]]
         for group in reversed(self._groups):
-            condition = (F.col(group) < block[group]) | ((F.col(group) == block[group]) & condition)
+            condition = (F.col(group) < span[group]) | ((F.col(group) == span[group]) & condition)
         return condition
 
     def groups(self) -> DataFrame:
         """``first_position`` and ``n_rows`` for each value of the leading keys; at most ``size_bytes`` large."""
-        return self._blocks.groupBy(*self._groups).agg(
-            F.min("_start").alias("first_position"), F.sum("_size").alias("n_rows")
+        return self._spans.groupBy(*self._groups).agg(
+            F.min("_start").alias("first_position"), F.sum(F.bit_count("_mask")).alias("n_rows")
         )
 
 
@@ -93,13 +75,13 @@ def number_by_sorting(rows: DataFrame, keys: Sequence[str], name: str) -> tuple[
     ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     rank = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
     ranked = checkpointed(ranged.selectExpr("*", "spark_partition_id() AS _range", f"{rank} AS _rank"))
-    sizes = ranked.groupBy("_range").agg(F.count("*").alias("size")).collect()
-    position = _range_start(sizes) + F.col("_rank")
-    return ranked.select(position.alias(name), *rows.columns), sum(row.size for row in sizes)
+    ranges = ranked.groupBy("_range").agg(F.count("*").alias("size")).collect()
+    position = _range_start(ranges) + F.col("_rank")
+    return ranked.select(position.alias(name), *rows.columns), sum(row.size for row in ranges)
 
 
-def _range_start(sizes: list[Row]) -> Column:
+def _range_start(ranges: list[Row]) -> Column:
     """The number of rows before the row's ``_range``, from one size per shuffle partition."""
-    by_range = {row["_range"]: row.size for row in sizes}
-    starts = accumulate((by_range.get(index, 0) for index in range(max(by_range, default=0))), initial=0)
+    sizes = {row["_range"]: row.size for row in ranges}
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]")

@@ -14,6 +14,9 @@ from windrow.functions.vectors import is_finite
 
 _HIDDEN = " OR ".join(f"startswith(file_path, '{mark}') OR contains(file_path, '/{mark}')" for mark in "_.")
 
+_ANY_FIELD = r"[^\t]*+"
+_ID_FIELD = f"{fields.PADDING_BETWEEN_TABS}({fields.ID}){fields.PADDING_BETWEEN_TABS}"
+
 # The largest finite double has 309 digits, so only a line with such a run of digits can overflow.
 _HUGE_NUMBER = "[0-9]{309}"
 
@@ -32,14 +35,13 @@ def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _token_line(id_field: str) -> str:
-    return rf"[^\t]*+\t{id_field}\t[^\t]++\t*+"
+    return rf"{_ANY_FIELD}\t{id_field}\t[^\t]++\t*+"
 
 
 def check_token_lines(lines: DataFrame) -> DataFrame:
     """Lines of ``word TAB id TAB frequency`` with either their ``token_id`` or the ``reason`` to reject them."""
-    padded_id = f"{fields.PADDING_BETWEEN_TABS}({fields.ID}){fields.PADDING_BETWEEN_TABS}"
-    token_id = fields.to_token_id(fields.extract("line_text", _token_line(padded_id)))
-    fault = F.when(fields.matches("line_text", _token_line(r"[^\t]*+")), "id").otherwise("fields")
+    token_id = fields.to_token_id(fields.extract("line_text", _token_line(_ID_FIELD)))
+    fault = F.when(fields.matches("line_text", _token_line(_ANY_FIELD)), "id").otherwise("fields")
     return with_parsed(visible(lines), "token_id", token_id).withColumn("reason", F.when(F.isnull("token_id"), fault))
 
 
@@ -48,26 +50,29 @@ def parse_tokens(lines: DataFrame) -> DataFrame:
     return check_token_lines(lines).where("token_id IS NOT NULL").drop("line_text", "reason")
 
 
+def _embedding_line(dim: int | None = None) -> str:
+    padding = fields.PADDING_BETWEEN_TABS
+    return rf"{_ID_FIELD}\t{padding}\[?+{fields.number_list(fields.DOUBLE, dim, padding)}\]?+{padding}\t*+"
+
+
 def check_embedding_lines(lines: DataFrame, dim: int) -> DataFrame:
-    """Lines of ``id TAB [v, v, ...]`` with ``token_id``, ``vec`` and, if malformed, the ``reason``."""
-    digits = fields.extract(F.get("_fields", 0), f"{fields.PADDING}({fields.ID}){fields.PADDING}")
-    values = F.regexp_replace(fields.trim(F.get("_fields", 1)), r"\A\[|\]\z", "")
-    vec = F.when(fields.is_number_list("_values", fields.DOUBLE), fields.to_doubles("_values"))
-    reason = F.expr(
-        f"""CASE WHEN size(_fields) != 2 THEN 'fields'
-                 WHEN token_id IS NULL THEN 'id'
-                 WHEN vec IS NULL THEN 'number'
-                 WHEN size(vec) != {dim} THEN 'length' END"""
+    """Lines of ``id TAB [v, v, ...]`` with either their ``token_id`` or the ``reason`` to reject them."""
+    token_id = fields.to_token_id(fields.extract("line_text", _embedding_line(dim)))
+    first_field = F.substring_index("line_text", "\t", 1)
+    fault = (
+        F.when(F.size(fields.split_fields("line_text", "\t")) != 2, "fields")
+        .when(F.isnull(fields.to_token_id(fields.extract(first_field, _ID_FIELD))), "id")
+        .when(~fields.matches("line_text", _embedding_line()), "number")
+        .otherwise("length")
     )
-    rows = with_parsed(visible(lines), "_fields", fields.split_fields("line_text", "\t"))
-    rows = with_parsed(rows, "token_id", fields.to_token_id(digits))
-    rows = with_parsed(rows.withColumn("_values", values), "vec", vec)
-    return rows.withColumn("reason", reason).drop("_fields", "_values")
+    return with_parsed(visible(lines), "token_id", token_id).withColumn("reason", F.when(F.isnull("token_id"), fault))
 
 
 def parse_embeddings(lines: DataFrame, dim: int) -> DataFrame:
     """The well-formed embedding lines, with ``token_id`` and ``vec`` in place of the text."""
-    return check_embedding_lines(lines, dim).where("reason IS NULL").drop("line_text", "reason")
+    values = F.expr("replace(replace(split_part(line_text, char(9), 2), '['), ']')")
+    well_formed = check_embedding_lines(lines, dim).where("token_id IS NOT NULL")
+    return well_formed.withColumn("vec", F.slice(fields.to_doubles(values), 1, dim)).drop("line_text", "reason")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -75,13 +80,13 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select("file_path", "line_no", "reason", "line_text")
 
 
-def _is_numeric() -> Column:
-    return fields.is_number_list("line_text", fields.PLAIN_NUMBER)
+def _is_numeric(n_fields: int | None = None) -> Column:
+    return fields.matches("line_text", fields.number_list(fields.PLAIN_NUMBER, n_fields))
 
 
 def _is_example(input_size: int) -> Column:
     return (
-        F.when(~fields.is_number_list("line_text", fields.PLAIN_NUMBER, input_size + 1), False)
+        F.when(~_is_numeric(input_size + 1), False)
         .when(F.rlike("line_text", F.lit(_HUGE_NUMBER)), is_finite(fields.to_doubles("line_text")))
         .otherwise(True)
     )

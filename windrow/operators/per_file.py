@@ -20,9 +20,9 @@ from windrow.operators.ordering import FILE_ORDER, RowOrder
 from windrow.operators.shards import open_block, pack_blocks
 from windrow.operators.split import TRAIN_PERCENT
 from windrow.settings import require_positive
-from windrow.sources.folders import checkpointed, work_folder, written
 from windrow.sources.models import WEIGHTS_SCHEMA, weight_columns
 from windrow.sources.tables import read_parquet
+from windrow.sources.workspace import checkpointed, scratch_folder, written
 
 SEGMENT_ROWS = 65_536
 
@@ -47,7 +47,7 @@ def fit_per_file(examples: DataFrame, start: Learner, epochs: int, segment_rows:
     segments, n_segments = _cut_into_segments(examples, start.shape, segment_rows)
     states = read_parquet(spark, [], _STATES_SCHEMA)
     for epoch in range(epochs):
-        folder = work_folder(spark, "epoch")
+        folder = scratch_folder(spark)
         paths = [f"{folder}/{segment_no}" for segment_no in range(n_segments)]
         for segment_no, path in enumerate(paths):
             due = segments.where(f"is_train AND segment_no = {segment_no}")
@@ -71,7 +71,7 @@ def _cut_into_segments(examples: DataFrame, shape: Shape, segment_rows: int) ->
         f"(row_idx - first_position - if(is_train, 0, n_train)) div {segment_rows} AS segment_no",
     )
     segments = pack_blocks(rows, ["file_path", "is_train", "segment_no", "n_train", "n_valid"], "row_idx", shape)
-    path = work_folder(examples.sparkSession, "segments")
+    path = f"{scratch_folder(examples.sparkSession)}/segments"
     segments.write.partitionBy("segment_no").parquet(path)
     return examples.sparkSession.read.schema(segments.schema).parquet(path), n_segments
 

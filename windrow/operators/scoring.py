@@ -16,6 +16,7 @@ from windrow.functions.vectors import mean_squared_difference
 from windrow.operators.ordering import FILE_ORDER
 from windrow.operators.split import TRAIN, VALID, OrderedSplit
 from windrow.operators.windows import only_finite
+from windrow.sources.workspace import staged
 
 ERROR = "(target_value - prediction)"
 SQUARED_ERROR = f"pow({ERROR}, 2)"
@@ -44,12 +45,19 @@ def score_windows(windows: DataFrame, network: Network) -> DataFrame:
     return predicted.withColumn("mse", mean_squared_difference("prediction", "target_vec", network.shape.outputs))
 
 
-def split_loss(split: OrderedSplit, network: Network) -> DataFrame:
-    scored = score_examples(split.labelled(), network)
+def _scored_by_side(examples: DataFrame, network: Network) -> DataFrame:
+    """The predictions with their ``split_name``. They are stored first, so the wide input is read only once."""
+    return OrderedSplit(staged(score_examples(examples, network)), FILE_ORDER).labelled()
+
+
+def split_loss(examples: DataFrame, network: Network) -> DataFrame:
+    """The size and the mean squared error of each side of the ordered split that has examples."""
+    scored = _scored_by_side(examples, network)
     return scored.groupBy("split_name").agg(F.count("*").alias("n_examples"), F.expr(f"avg({SQUARED_ERROR}) AS mse"))
 
 
 def loss_by_file(examples: DataFrame, network: Network) -> DataFrame:
+    """Per file: the mean squared, the mean signed and the greatest absolute error."""
     return (
         score_examples(examples, network)
         .groupBy("file_path")
@@ -63,50 +71,45 @@ def loss_by_file(examples: DataFrame, network: Network) -> DataFrame:
 
 
 def loss_by_target(windows: DataFrame, network: Network) -> DataFrame:
+    """Per target token: whether it is known, its finite windows, and their mean squared error."""
     scored = score_windows(windows, network).selectExpr("target_id", "element_at(is_known, -1) AS is_known", "mse")
     return scored.groupBy("target_id", "is_known").agg(F.count("*").alias("n_windows"), F.avg("mse").alias("mse"))
 
 
-def rank_networks(split: OrderedSplit, networks: Mapping[str, Network]) -> DataFrame:
-    """The networks by rising validation error, ties by name. All are scored in one pass."""
-    if not networks:
-        return split.rows.sparkSession.createDataFrame(
-            [], "model_name string, train_mse double, valid_mse double, model_rank int"
-        )
-    errors = {
-        f"error_{index}": F.pow(F.col("target_value") - predict(network)[0], 2)
-        for index, network in enumerate(networks.values())
-    }
-    results = [
-        F.struct(
-            F.expr(f"avg({error}) FILTER (WHERE split_name = '{VALID}') AS valid_mse"),
-            F.lit(name).alias("model_name"),
-            F.expr(f"avg({error}) FILTER (WHERE split_name = '{TRAIN}') AS train_mse"),
-        )
-        for name, error in zip(networks, errors)
-    ]
-    totals = split.labelled().withColumns(errors).agg(F.count("*").alias("n"), F.array(*results).alias("results"))
-    ranked = totals.where("n > 0").selectExpr("posexplode(sort_array(results)) AS (place, result)")
-    return ranked.selectExpr("result.model_name", "result.train_mse", "result.valid_mse", "place + 1 AS model_rank")
+def rank_networks(examples: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
+    """The networks by rising validation error, ties by name. All are scored in one pass over the examples."""
+    errors = [F.pow(F.col("target_value") - predict(network)[0], 2) for network in networks.values()]
+    scored = staged(examples.select(*FILE_ORDER, F.array(*errors).cast("array<double>").alias("error")))
+    names = F.lit(list(networks)).cast("array<string>").alias("model_name")
+    losses = (
+        OrderedSplit(scored, FILE_ORDER)
+        .labelled()
+        .select("split_name", F.inline(F.arrays_zip(names, "error")))
+        .groupBy("model_name")
+        .agg(*(F.expr(f"avg(error) FILTER (WHERE split_name = '{side}') AS {side}_mse") for side in (TRAIN, VALID)))
+    )
+    ranking = losses.selectExpr("sort_array(collect_list(struct(valid_mse, model_name, train_mse))) AS models")
+    ranked = ranking.selectExpr("posexplode(models) AS (place, model)")
+    return ranked.selectExpr("model.model_name", "model.train_mse", "model.valid_mse", "place + 1 AS model_rank")
 
 
-def worst_examples(split: OrderedSplit, network: Network, count: int) -> DataFrame:
+def worst_examples(examples: DataFrame, network: Network, count: int) -> DataFrame:
     """Each side's ``count`` examples with the greatest squared error, ties to the earlier line.
 
     Each side is scanned through its own key filter, and every task passes on only its own worst rows.
     """
-    scored = score_examples(split.labelled(), network).withColumn("squared_error", F.expr(SQUARED_ERROR))
-    sides = (
-        scored.where(F.col("split_name") == name).orderBy(F.desc("squared_error"), *FILE_ORDER).limit(count)
-        for name in split.sizes
+    scored = _scored_by_side(examples, network).withColumn("squared_error", F.expr(SQUARED_ERROR))
+    train, valid = (
+        scored.where(F.col("split_name") == side).orderBy(F.desc("squared_error"), *FILE_ORDER).limit(count)
+        for side in (TRAIN, VALID)
     )
-    return reduce(DataFrame.unionByName, sides)
+    return train.unionByName(valid)
 
 
-def error_quantiles(split: OrderedSplit, network: Network, percents: Sequence[int]) -> DataFrame:
+def error_quantiles(examples: DataFrame, network: Network, percents: Sequence[int]) -> DataFrame:
     """Percentiles of the absolute error on each side, from a mergeable sketch instead of a sort."""
     quantiles = F.percentile_approx(F.expr(f"abs({ERROR})"), [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
-    scored = score_examples(split.labelled(), network)
+    scored = _scored_by_side(examples, network)
     sides = scored.groupBy("split_name").agg(F.count("*").alias("n_examples"), quantiles.alias("abs_error"))
     pairs = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "abs_error"))
     return sides.select("split_name", "n_examples", pairs).select("split_name", "pct", "n_examples", "abs_error")

@@ -16,7 +16,7 @@ from windrow.functions.network import Shape
 from windrow.operators.reduction import Vectors, reduce_to_vectors
 from windrow.operators.split import TRAIN, OrderedSplit
 from windrow.settings import ceil_div, count_tasks
-from windrow.sources.folders import checkpointed
+from windrow.sources.workspace import checkpointed
 
 
 class Shard(NamedTuple):

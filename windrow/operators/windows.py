@@ -4,13 +4,13 @@ Positions are cut into small chunks, and the first tokens of each chunk are also
 Every window then lies wholly in one chunk, so chunks are independent however long the sequence is.
 
 All window tables have ``context_ids`` and ``target_id``. With a vocabulary they also have ``features`` (the
-context vectors joined), ``target_vec`` and ``is_known`` (one flag per place, the target last). Spark computes
-only the columns that are used.
+context vectors joined), ``target_vec`` and ``is_known`` (one flag per place, the target last). Tokens are looked
+up before windows are formed: once each, not once per window. Spark computes only the columns that are used.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,8 @@ from windrow.operators.ordering import FILE_ORDER, RowOrder, number_by_sorting
 from windrow.operators.parsing import parse_tokens
 from windrow.settings import WindowSettings, ceil_div, count_tasks, require_positive
 
+DOCUMENT_ORDER = ("seq_id", "start_pos")
+
 # Spark's window operator keeps groups of up to 4096 rows in a plain list, which is its fast case.
 _CHUNK_TOKENS = 1000
 
@@ -50,9 +52,60 @@ class TokenSequence:
     @classmethod
     def from_table(cls, table: DataFrame, token: str, order_by: Sequence[str]) -> TokenSequence:
         """A column of any table as a sequence, for instance by time."""
-        tokens = table.selectExpr(*order_by, f"bigint({token}) AS token_id")
-        numbered, total = number_by_sorting(tokens, order_by, "pos")
-        return cls(numbered.select("pos", "token_id"), 0, total)
+        tokens = table.selectExpr(*order_by, f"bigint({token}) AS _token")
+        numbered, total = number_by_sorting(tokens, order_by, "_pos")
+        return cls(numbered.selectExpr("_pos AS pos", "_token AS token_id"), 0, total)
+
+
+@dataclass(frozen=True)
+class Chunking:
+    """Chunks of ``length`` positions, for windows with ``window_size`` context tokens."""
+
+    window_size: int
+    length: int
+
+    @classmethod
+    def for_windows(cls, window_size: int, multiple_of: int = 1) -> Chunking:
+        """Chunks long enough that the copied tokens are a small share."""
+        require_positive(window_size=window_size)
+        return cls(window_size, multiple_of * ceil_div(max(_CHUNK_TOKENS, 16 * window_size), multiple_of))
+
+    @property
+    def own_chunk(self) -> str:
+        """SQL for the chunk that ``pos`` lies in; unlike ``div`` alone, it rounds negative positions down."""
+        return f"(pos div {self.length} - int(pos % {self.length} < 0))"
+
+    def deal(self, tokens: DataFrame) -> DataFrame:
+        """Each token once for every ``_chunk`` in which a window that needs it starts."""
+        own = self.own_chunk
+        chunks = f"if(pmod(pos, {self.length}) < {self.window_size}, array({own} - 1, {own}), array({own}))"
+        return tokens.selectExpr("*", f"explode({chunks}) AS _chunk")
+
+    def gather(self, tokens: DataFrame, group: str) -> DataFrame:
+        """The dealt tokens without repeats, after one shuffle by ``group`` and ``_chunk``.
+
+        A task sends one set per chunk, which is no larger than the chunk however often a row is repeated.
+        """
+        others = [name for name in tokens.columns if name != group]
+        sets = self.deal(tokens).groupBy(group, "_chunk").agg(F.collect_set(F.struct(*others)).alias("_tokens"))
+        return sets.selectExpr(group, "_chunk", "inline(_tokens)")
+
+    def windows(self, chunks: DataFrame, group: str, flags: Sequence[str] = ()) -> DataFrame:
+        """The complete windows of each ``group`` and ``_chunk``; each of ``flags`` becomes an array over the places."""
+
+        def places(column: str) -> list[str]:
+            frame = f"OVER (PARTITION BY _chunk, {group} ORDER BY pos)"
+            return [column, *(f"lead({column}, {offset}) {frame}" for offset in range(1, self.window_size + 1))]
+
+        *context_ids, target_id = places("token_id")
+        columns = [f"array({', '.join(context_ids)}) AS context_ids", f"{target_id} AS target_id"]
+        if "vec" in chunks.columns:
+            *context_vecs, target_vec = places("vec")
+            columns += [f"concat({', '.join(context_vecs)}) AS features", f"{target_vec} AS target_vec"]
+        columns += [f"array({', '.join(places(flag))}) AS {flag}" for flag in flags]
+        kept = [name for name in chunks.columns if name not in {"_chunk", "token_id", "vec", *flags}]
+        is_whole = f"{places('pos')[-1]} - pos = {self.window_size} AND _chunk = {self.own_chunk}"
+        return chunks.selectExpr(*kept, *columns, f"{is_whole} AS _is_whole").where("_is_whole").drop("_is_whole")
 
 
 def sliding_windows(
@@ -60,49 +113,53 @@ def sliding_windows(
 ) -> DataFrame:
     """One row per window of the sequence, with ``window_idx``, ``batch_no`` and its first token's other columns.
 
-    Takes one shuffle, after which each partition holds a run of whole batches, numbered in ``part_no``.
+    Takes one shuffle, after which each partition holds a run of whole batches, numbered in ``part_no``. A
+    broadcast vocabulary is attached after that shuffle, which then moves ids only.
     """
-    size = settings.window_size
-    chunk_tokens = settings.batch_size * ceil_div(chunk_length(size), settings.batch_size)
-    n_tokens = sequence.end - sequence.start
-    n_tasks = count_tasks(sequence.tokens.sparkSession, n_tokens)
-    chunks_per_task = ceil_div(n_tokens // chunk_tokens + 2, n_tasks)
-    first_chunk = sequence.start // chunk_tokens
+    chunking = Chunking.for_windows(settings.window_size, multiple_of=settings.batch_size)
+    first_chunk = sequence.start // chunking.length
+    n_tasks = count_tasks(sequence.tokens.sparkSession, sequence.end - sequence.start)
+    chunks_per_task = ceil_div(sequence.end // chunking.length - first_chunk + 1, n_tasks)
 
     def distribute(tokens: DataFrame) -> DataFrame:
-        chunks = with_chunks(tokens, size, chunk_tokens).where(f"_chunk >= {first_chunk}")
-        parts = chunks.selectExpr("*", f"int((_chunk - {first_chunk}) div {chunks_per_task}) AS part_no")
+        dealt = chunking.deal(tokens).where(f"_chunk >= {first_chunk}")
+        parts = dealt.selectExpr("*", f"int((_chunk - {first_chunk}) div {chunks_per_task}) AS part_no")
         return parts.repartitionById(n_tasks, "part_no")
 
-    chunks, flags = _embed_and_distribute(sequence.tokens, vocabulary, distribute)
-    windows = windows_in_chunks(chunks, "part_no", size, chunk_tokens, flags)
+    if vocabulary is None:
+        chunks = distribute(sequence.tokens)
+    elif vocabulary.is_small:
+        chunks = vocabulary.attach(distribute(sequence.tokens))
+    else:
+        chunks = distribute(vocabulary.attach(sequence.tokens))
+    windows = chunking.windows(chunks, "part_no", vocabulary.flags if vocabulary else ())
     return windows.selectExpr("pos AS window_idx", f"pos div {settings.batch_size} AS batch_no", "* EXCEPT (pos)")
 
 
 def document_tokens(feed: DataFrame) -> DataFrame:
-    """The feed's tokens (``seq_id``, ``pos``, ``token_id``), once each and without the null ones."""
-    return feed.where("token_id IS NOT NULL").select("seq_id", "pos", "token_id").distinct()
+    """``seq_id``, ``pos`` and ``token_id`` of the feed's rows that have a token, repeats included."""
+    return feed.where("token_id IS NOT NULL").select("seq_id", "pos", "token_id")
 
 
 def document_windows(feed: DataFrame, size: int, vocabulary: Vocabulary | None = None) -> DataFrame:
     """One row per ``seq_id`` and ``start_pos`` from which ``size`` + 1 consecutive positions have a token."""
-    chunk_tokens = chunk_length(size)
-
-    def distribute(tokens: DataFrame) -> DataFrame:
-        return with_chunks(tokens, size, chunk_tokens).repartition("seq_id", "_chunk")
-
-    chunks, flags = _embed_and_distribute(document_tokens(feed), vocabulary, distribute)
-    return windows_in_chunks(chunks, "seq_id", size, chunk_tokens, flags).withColumnRenamed("pos", "start_pos")
+    chunking = Chunking.for_windows(size)
+    chunks = chunking.gather(document_tokens(feed), "seq_id")
+    if vocabulary is None:
+        windows = chunking.windows(chunks, "seq_id")
+    else:
+        windows = chunking.windows(vocabulary.attach(chunks), "seq_id", vocabulary.flags)
+    return windows.withColumnRenamed("pos", "start_pos")
 
 
 def count_document_windows(feed: DataFrame, size: int) -> DataFrame:
     """Per document: its tokens, the positions in its span that lack one, and its windows."""
-    chunk_tokens = chunk_length(size)
-    places = feed.selectExpr("seq_id", "pos", "token_id IS NOT NULL AS has_token").distinct()
+    chunking = Chunking.for_windows(size)
+    places = chunking.gather(feed.selectExpr("seq_id", "pos", "token_id IS NOT NULL AS has_token"), "seq_id")
     target_pos = f"lead(pos, {size}) OVER (PARTITION BY seq_id, _chunk, has_token ORDER BY pos)"
-    starts = with_chunks(places, size, chunk_tokens).selectExpr("*", f"{target_pos} - pos = {size} AS is_start")
     return (
-        starts.where(f"_chunk = {_chunk_of('pos', chunk_tokens)}")
+        places.selectExpr("*", f"{target_pos} - pos = {size} AS is_start")
+        .where(f"_chunk = {chunking.own_chunk}")
         .groupBy("seq_id")
         .agg(
             F.expr("count_if(has_token) AS n_tokens"),
@@ -113,55 +170,5 @@ def count_document_windows(feed: DataFrame, size: int) -> DataFrame:
 
 
 def only_finite(windows: DataFrame) -> DataFrame:
+    """The windows without NaN or infinity in any vector."""
     return windows.where(is_finite("features") & is_finite("target_vec"))
-
-
-def chunk_length(size: int) -> int:
-    """Positions per chunk: long enough that the copied tokens are a small share."""
-    require_positive(window_size=size)
-    return max(_CHUNK_TOKENS, 16 * size)
-
-
-def _chunk_of(position: str, chunk_tokens: int) -> str:
-    return f"({position} div {chunk_tokens} - int({position} % {chunk_tokens} < 0))"
-
-
-def with_chunks(tokens: DataFrame, size: int, chunk_tokens: int) -> DataFrame:
-    """Each token once for every ``_chunk`` in which a window that needs it starts."""
-    own = _chunk_of("pos", chunk_tokens)
-    chunks = f"if(pmod(pos, {chunk_tokens}) < {size}, array({own} - 1, {own}), array({own}))"
-    return tokens.selectExpr("*", f"explode({chunks}) AS _chunk")
-
-
-def windows_in_chunks(chunks: DataFrame, group: str, size: int, chunk_tokens: int, flags: Sequence[str]) -> DataFrame:
-    """The complete windows of each ``group`` and ``_chunk``; each of ``flags`` becomes an array over the places."""
-
-    def places(column: str) -> list[str]:
-        frame = f"OVER (PARTITION BY _chunk, {group} ORDER BY pos)"
-        return [column, *(f"lead({column}, {offset}) {frame}" for offset in range(1, size + 1))]
-
-    *context_ids, target_id = places("token_id")
-    columns = [f"array({', '.join(context_ids)}) AS context_ids", f"{target_id} AS target_id"]
-    if "vec" in chunks.columns:
-        *context_vecs, target_vec = places("vec")
-        columns += [f"concat({', '.join(context_vecs)}) AS features", f"{target_vec} AS target_vec"]
-    columns += [f"array({', '.join(places(flag))}) AS {flag}" for flag in flags]
-    kept = [name for name in chunks.columns if name not in {"_chunk", "token_id", "vec", *flags}]
-    is_whole = f"{places('pos')[-1]} - pos = {size} AND _chunk = {_chunk_of('pos', chunk_tokens)}"
-    return chunks.selectExpr(*kept, *columns, f"{is_whole} AS _is_whole").where("_is_whole").drop("_is_whole")
-
-
-def _embed_and_distribute(
-    tokens: DataFrame, vocabulary: Vocabulary | None, distribute: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, list[str]]:
-    """The distributed tokens with their vectors, and the names of the flags that the vocabulary added.
-
-    Tokens are looked up before windows are formed: once each, not once per window that they are part of. A
-    broadcast vocabulary is attached after the shuffle, which then moves ids only.
-    """
-    if vocabulary is None:
-        return distribute(tokens), []
-    flags = ["is_known", *(name for name in vocabulary.vectors.columns if name not in ("token_id", "vec"))]
-    if vocabulary.is_small:
-        return vocabulary.attach(distribute(tokens)), flags
-    return distribute(vocabulary.attach(tokens)), flags

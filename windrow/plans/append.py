@@ -8,16 +8,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.operators.embeddings import Vocabulary
+from windrow.operators.embeddings import counted_vocabulary
 from windrow.operators.inspection import rejected_lines
 from windrow.operators.joins import lookup, measure_bytes
 from windrow.operators.ordering import FILE_ORDER, RowOrder
-from windrow.operators.parsing import check_embedding_lines, check_token_lines, parse_embeddings, parse_tokens, visible
+from windrow.operators.parsing import check_embedding_lines, check_token_lines, parse_tokens, visible
 from windrow.operators.windows import TokenSequence, sliding_windows
 from windrow.plans.sliding import require_well_formed
 from windrow.settings import WindowSettings
-from windrow.sources.folders import checkpointed, written
 from windrow.sources.statistics import WindowOutput, run_statistics
+from windrow.sources.workspace import checkpointed, written
 
 _ID_COLUMNS = {"window_idx": "bigint", "batch_no": "bigint", "context_ids": "array<bigint>", "target_id": "bigint"}
 _VECTOR_COLUMNS = {"features": "array<double>", "target_vec": "array<double>"}
@@ -46,8 +46,7 @@ class GrowingWindows(WindowOutput):
             dim = settings.embedding_dim
             self._columns = _ID_COLUMNS | _VECTOR_COLUMNS
             self._static_inputs = {"embedding_lines": check_embedding_lines(embedding_lines, dim)}
-            self._n_embeddings = parse_embeddings(embedding_lines, dim).count()
-            self._vocabulary = Vocabulary.from_lines(embedding_lines, dim, self._n_embeddings).computed()
+            self._vocabulary, self._n_embeddings = counted_vocabulary(embedding_lines, dim)
 
     def read(self) -> DataFrame:
         return self.read_all("windows", ", ".join(f"{name} {kind}" for name, kind in self._columns.items()))

@@ -10,8 +10,8 @@ from windrow.functions.network import Learner
 from windrow.operators.linear import fit_linear
 from windrow.operators.per_file import fit_per_file
 from windrow.operators.split import OrderedSplit
-from windrow.sources.folders import written
 from windrow.sources.models import ModelOutput
+from windrow.sources.workspace import written
 
 
 def write_linear_model(split: OrderedSplit, input_size: int, output_path: str, penalty: float = 1e-6) -> DataFrame:

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from windrow.operators.embeddings import Vocabulary
+from windrow.functions import masks
+from windrow.operators.embeddings import counted_vocabulary
 from windrow.operators.inspection import rejected_lines
 from windrow.operators.ordering import RowOrder
-from windrow.operators.parsing import check_embedding_lines, parse_embeddings
-from windrow.operators.windows import document_tokens, document_windows
+from windrow.operators.parsing import check_embedding_lines
+from windrow.operators.windows import DOCUMENT_ORDER, document_tokens, document_windows
 from windrow.plans.sliding import require_well_formed
 from windrow.settings import WindowSettings
 from windrow.sources.batches import write_batch_ranges
 from windrow.sources.statistics import WindowOutput, run_statistics
 
-WINDOW_ORDER = ("seq_id", "start_pos")
-
 
 def write_document_batches(
     feed: DataFrame, embedding_lines: DataFrame, output_path: str, settings: WindowSettings = WindowSettings()
@@ -25,17 +25,21 @@ def write_document_batches(
     inputs = {"embedding_lines": check_embedding_lines(embedding_lines, dim)}
     if settings.strict:
         require_well_formed(inputs)
-    n_embeddings = parse_embeddings(embedding_lines, dim).count()
-    vocabulary = Vocabulary.from_lines(embedding_lines, dim, n_embeddings)
-    order = RowOrder(document_windows(feed, size), WINDOW_ORDER)
+    vocabulary, n_embeddings = counted_vocabulary(embedding_lines, dim)
+    order = RowOrder(document_windows(feed, size), DOCUMENT_ORDER)
     windows = order.number(document_windows(feed, size, vocabulary), "window_idx").selectExpr(
-        "window_idx", f"window_idx div {settings.batch_size} AS batch_no", *WINDOW_ORDER, "features", "target_vec"
+        "window_idx", f"window_idx div {settings.batch_size} AS batch_no", *DOCUMENT_ORDER, "features", "target_vec"
     )
 
     output = WindowOutput(feed.sparkSession, output_path)
     folder = output.draft()
     rejected_lines(inputs).write.parquet(f"{folder}/quarantine")
     stored = write_batch_ranges(windows, f"{folder}/windows", "window_idx", order.total, settings.batch_size)
-    n_tokens = document_tokens(feed).count()
-    output.publish_statistics(folder, run_statistics(settings, n_embeddings, n_tokens, order.total))
+    output.publish_statistics(folder, run_statistics(settings, n_embeddings, _count_tokens(feed), order.total))
     return stored
+
+
+def _count_tokens(feed: DataFrame) -> int:
+    """Repeated rows count once."""
+    spans = document_tokens(feed).groupBy("seq_id", masks.span_of("pos")).agg(masks.mask_of("pos").alias("mask"))
+    return spans.agg(F.sum(F.bit_count("mask"))).first()[0] or 0

@@ -9,8 +9,8 @@ from windrow.operators.embeddings import Vocabulary
 from windrow.operators.joins import measure_bytes
 from windrow.operators.windows import TokenSequence, sliding_windows
 from windrow.settings import WindowSettings
-from windrow.sources.folders import checkpointed
 from windrow.sources.versions import Versions
+from windrow.sources.workspace import checkpointed
 
 
 def export_training_lines(

@@ -9,10 +9,10 @@ from windrow.functions.vectors import zeros
 from windrow.operators.embeddings import Vocabulary, latest_embeddings
 from windrow.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
 from windrow.operators.parsing import check_embedding_lines, rejected
-from windrow.operators.windows import TokenSequence, chunk_length, sliding_windows
+from windrow.operators.windows import Chunking, TokenSequence, sliding_windows
 from windrow.settings import WindowSettings
-from windrow.sources.folders import checkpointed, written
 from windrow.sources.keyed import KeyedTable
+from windrow.sources.workspace import checkpointed, written
 
 _WINDOWS_SCHEMA = "window_idx bigint, n_changed int, features array<double>, target_vec array<double>"
 
@@ -73,7 +73,7 @@ class RefreshableWindows(KeyedTable):
         version, start, end = self.latest_note()["sequence"]
         tokens = self.spark.read.schema("pos bigint, token_id bigint").parquet(f"{self.root}/{version}/tokens")
         size = self._settings.window_size
-        length = chunk_length(size)
+        length = Chunking.for_windows(size).length
         hits = lookup(tokens, token_ids, "token_id", n_ids * ROW_OVERHEAD_BYTES, "semi")
         reached = f"explode(array((pos - {size}) div {length}, (pos + {size}) div {length})) AS stretch"
         stretches = broadcast_if_small(hits.selectExpr(reached).distinct(), (end // length + 2) * ROW_OVERHEAD_BYTES)

@@ -26,10 +26,11 @@ from windrow.operators.split import OrderedSplit
 from windrow.plans.sliding import read_batches
 from windrow.plans.training_log import METRICS_SCHEMA, EpochRecord, log_lines, metrics_table
 from windrow.settings import TrainingSettings, WindowSettings
-from windrow.sources.folders import list_names, require_inputs, staged, write_file, written
+from windrow.sources.folders import list_names, require_inputs, write_file
 from windrow.sources.models import DamagedStateError, ModelOutput, load_learner, save_learner
 from windrow.sources.statistics import WindowOutput
 from windrow.sources.text import read_lines
+from windrow.sources.workspace import staged, written
 
 logger = logging.getLogger(__name__)
 
@@ -65,7 +66,7 @@ class TrainingRun:
         self._spark = split.rows.sparkSession
         self._split = split
         self._settings = settings
-        self._shards = Shards.of_split(split, start.shape, settings.shard_rows)
+        self._shards = Shards.of_split(split, start.shape, settings.rows_per_shard(split.n_train))
         self.output = ModelOutput(self._spark, output_path)
         run = {"settings": asdict(settings), "examples": self._shards.checksum(), "start": start.checksum()}
         self.folder = self.output.draft_for(run, resume)
@@ -215,7 +216,7 @@ def search_settings(
         for rate in sorted(learning_rates)
     ]
     learners = [Learner.starting_from(new_network(trial), trial.learning_rate) for trial in trials]
-    shards = Shards.of_split(split, learners[0].shape, settings.shard_rows)
+    shards = Shards.of_split(split, learners[0].shape, settings.rows_per_shard(split.n_train))
     for _ in range(settings.epochs):
         learners = [epoch.learner for epoch in _run_epoch(shards, split, learners, settings)]
     losses = evaluate(shards, split.sizes, [learner.network for learner in learners])

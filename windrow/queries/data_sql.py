@@ -31,7 +31,8 @@ def to_double(text: str) -> str:
     return f"""CASE
         WHEN NOT regexp_full_match({text}, '{DOUBLE}') THEN NULL
         WHEN {text} LIKE '%NaN' THEN 'NaN'::DOUBLE
-        WHEN {text} ILIKE '%x%' THEN if({text} LIKE '-%', -1, 1) * try_cast('0x' || {whole} || {fraction} AS UBIGINT)::DOUBLE
+        WHEN {text} ILIKE '%x%' THEN if({text} LIKE '-%', -1, 1)
+            * try_cast('0x' || {whole} || {fraction} AS UBIGINT)::DOUBLE
             * pow(2, try_cast({exponent} AS DOUBLE) - 4 * length({fraction}))
         ELSE try_cast(rtrim({text}, 'fFdD') AS DOUBLE) END"""
 
@@ -104,7 +105,8 @@ def with_outputs(rows: str, model: str, inputs: int, hidden: int, outputs: int)
             SELECT list(weights ORDER BY to_unit) FROM (
                 SELECT to_unit, list(coalesce(weight, 0) ORDER BY from_unit) AS weights
                 FROM (SELECT range AS to_unit, unnest(range(-1, {n_from})) AS from_unit FROM range({n_to}))
-                LEFT JOIN (FROM model_weights WHERE model_name = '{model}' AND layer = {layer}) USING (from_unit, to_unit)
+                LEFT JOIN (FROM model_weights WHERE model_name = '{model}' AND layer = {layer})
+                USING (from_unit, to_unit)
                 GROUP BY to_unit))"""
 
     def sums(values: str) -> str:

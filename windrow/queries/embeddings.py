@@ -9,9 +9,9 @@ from windrow.operators import embeddings
 from windrow.plans.embedding_table import EmbeddingTable
 from windrow.queries import data
 from windrow.queries.data import WINDOWS
-from windrow.sources.folders import work_folder
 from windrow.sources.tables import read_table
 from windrow.sources.versions import replace_table
+from windrow.sources.workspace import work_folder
 
 
 def latest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from windrow.operators.ordering import FILE_ORDER, RowOrder
 from windrow.plans.sliding import checked_inputs
 from windrow.queries import data
 from windrow.queries.data import TRAINING, WINDOWS
-from windrow.sources.folders import work_folder
 from windrow.sources.tables import read_table
 from windrow.sources.text import read_text_folder, write_text_folder
 from windrow.sources.versions import replace_table
+from windrow.sources.workspace import work_folder
 
 FREQUENT_SHARE = 0.01
 

@@ -14,7 +14,8 @@ TOKEN_POSITIONS = f"{STARTING_POINTS} SELECT pos, token_id, file_path, line_no F
 NUMERIC_ROWS = f"""{STARTING_POINTS}
 SELECT file_path, line_no, features, target_value FROM checked_rows WHERE numbers IS NOT NULL"""
 
-ORDERED_SPLIT = f"{STARTING_POINTS} SELECT row_idx, file_path, line_no, split_name, features, target_value FROM examples"
+ORDERED_SPLIT = f"""{STARTING_POINTS}
+SELECT row_idx, file_path, line_no, split_name, features, target_value FROM examples"""
 
 _INPUTS = {"token_lines": "checked_tokens", "embedding_lines": "checked_embeddings"}
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.operators import logs, runs
 from windrow.plans import merge
 from windrow.queries.data import TRAINING
-from windrow.sources.folders import work_folder
 from windrow.sources.tables import read_table
+from windrow.sources.workspace import work_folder
 
 
 def _pairs_and_statistics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -29,7 +29,8 @@ FROM (SELECT run_id, batch_no, record_no,
       FROM {_RECORDS})"""
 
 _LAST_VALUES = ", ".join(
-    f"arg_max({_captured(f'{name}: {_COUNT}')}::BIGINT, line_no) AS {column}" for name, column in STATISTIC_COLUMNS.items()
+    f"arg_max({_captured(f'{name}: {_COUNT}')}::BIGINT, line_no) AS {column}"
+    for name, column in STATISTIC_COLUMNS.items()
 )
 
 STATISTICS_BY_RUN = f"SELECT run_id, {_LAST_VALUES} FROM run_stats_lines GROUP BY run_id"

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.functions.network import Network
 from windrow.operators import generation, scoring
 from windrow.operators.ordering import FILE_ORDER
-from windrow.operators.split import OrderedSplit
 from windrow.operators.windows import document_windows, sliding_windows
 from windrow.queries import data
 from windrow.queries.data import ROW_NETWORKS, TRAINING, WINDOWS
-from windrow.sources.folders import work_folder
 from windrow.sources.models import read_networks, stored_names
 from windrow.sources.tables import read_table
 from windrow.sources.versions import replace_table
+from windrow.sources.workspace import work_folder
 
 N_WORST_ROWS = 100
 ERROR_PERCENTS = (50, 90, 99)
@@ -23,47 +22,48 @@ N_GENERATED_TOKENS = 5
 DISTANCE_SLACK = 1.05
 
 
-def _split_and_network(spark: SparkSession, data_dir: str) -> tuple[OrderedSplit, Network]:
-    return data.example_split(spark, data_dir), data.stored_network(spark, data_dir, "rows_main")
+def _examples_and_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Network]:
+    return data.examples(spark, data_dir), data.stored_network(spark, data_dir, "rows_main")
 
 
 def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the main row network's prediction for every example."""
-    scored = scoring.score_examples(data.examples(spark, data_dir), data.stored_network(spark, data_dir, "rows_main"))
+    scored = scoring.score_examples(*_examples_and_network(spark, data_dir))
     return replace_table(scored, work_folder(spark, "predictions"))
 
 
 def split_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main row network's mean squared error on the training and on the validation rows."""
-    return scoring.split_loss(*_split_and_network(spark, data_dir))
+    return scoring.split_loss(*_examples_and_network(spark, data_dir))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored row networks, ranked by validation error."""
     catalogue = read_table(spark, data_dir, "model_weights")
     shapes = {name: ROW_NETWORKS[name] for name in stored_names(catalogue, ROW_NETWORKS)}
-    return scoring.rank_networks(data.example_split(spark, data_dir), read_networks(catalogue, shapes))
+    return scoring.rank_networks(data.examples(spark, data_dir), read_networks(catalogue, shapes))
 
 
 def loss_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main row network's error per input file, to find the files that it fits badly."""
-    return scoring.loss_by_file(data.examples(spark, data_dir), data.stored_network(spark, data_dir, "rows_main"))
+    return scoring.loss_by_file(*_examples_and_network(spark, data_dir))
 
 
 def worst_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred examples on each side of the split that the main row network predicts worst."""
-    worst = scoring.worst_examples(*_split_and_network(spark, data_dir), N_WORST_ROWS)
+    worst = scoring.worst_examples(*_examples_and_network(spark, data_dir), N_WORST_ROWS)
     return worst.select(*FILE_ORDER, "split_name", "target_value", "prediction", "squared_error")
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the tail of the main row network's absolute error on each side of the split."""
-    return scoring.error_quantiles(*_split_and_network(spark, data_dir), ERROR_PERCENTS)
+    return scoring.error_quantiles(*_examples_and_network(spark, data_dir), ERROR_PERCENTS)
 
 
 def approx_split_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's mean squared error, estimated from a repeatable sample of ten thousand examples."""
-    return scoring.sampled_loss(*_split_and_network(spark, data_dir), SAMPLE_SIZE, TRAINING.seed)
+    split, network = data.example_split(spark, data_dir), data.stored_network(spark, data_dir, "rows_main")
+    return scoring.sampled_loss(split, network, SAMPLE_SIZE, TRAINING.seed)
 
 
 def score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +82,11 @@ def loss_by_target_token(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_next_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document window, a token within five percent of the nearest to the predicted vector."""
-    vocabulary, network = data.vocabulary(spark, data_dir), data.stored_network(spark, data_dir, "windows_main")
-    windows = document_windows(read_table(spark, data_dir, "sequence_tokens"), WINDOWS.window_size, vocabulary)
-    return generation.next_tokens(windows, vocabulary, network, DISTANCE_SLACK)
+    feed, network = read_table(spark, data_dir, "sequence_tokens"), data.stored_network(spark, data_dir, "windows_main")
+    return generation.next_tokens(feed, data.vocabulary(spark, data_dir).computed(), network, DISTANCE_SLACK)
 
 
 def generate_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document continued by five tokens, each fed back into the window."""
-    vocabulary, network = data.vocabulary(spark, data_dir), data.stored_network(spark, data_dir, "windows_main")
-    feed = read_table(spark, data_dir, "sequence_tokens")
-    return generation.generate_tokens(feed, vocabulary, network, N_GENERATED_TOKENS)
+    feed, network = read_table(spark, data_dir, "sequence_tokens"), data.stored_network(spark, data_dir, "windows_main")
+    return generation.generate_tokens(feed, data.vocabulary(spark, data_dir).computed(), network, N_GENERATED_TOKENS)

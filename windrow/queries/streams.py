@@ -8,8 +8,8 @@ from windrow.plans.append import GrowingWindows
 from windrow.queries import data
 from windrow.queries.data import TRAINING, WINDOWS
 from windrow.settings import TrainingSettings
-from windrow.sources.folders import work_folder
 from windrow.sources.tables import read_table
+from windrow.sources.workspace import work_folder
 from windrow.streaming import ingest, monitors, windows
 from windrow.streaming.online import OnlineTraining
 from windrow.streaming.runtime import replay
@@ -50,7 +50,8 @@ def stream_training_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main row network's error on the arriving examples, hour by hour."""
     path, network = work_folder(spark, "stream"), data.stored_network(spark, data_dir, "rows_main")
-    replay(read_table(spark, data_dir, "training_lines"), lambda lines: monitors.track_hourly_loss(lines, network, path))
+    training_lines = read_table(spark, data_dir, "training_lines")
+    replay(training_lines, lambda lines: monitors.track_hourly_loss(lines, network, path))
     return monitors.hourly_loss_table(spark, path).read()
 
 

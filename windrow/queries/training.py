@@ -8,20 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow.cli import run_job
 from windrow.functions.network import Learner
-from windrow.operators.ordering import FILE_ORDER
 from windrow.operators.runs import RECORD_ORDER, distinct_records, packed_examples
 from windrow.operators.scoring import predict, score_examples
 from windrow.operators.split import OrderedSplit
-from windrow.operators.windows import document_windows, only_finite
+from windrow.operators.windows import DOCUMENT_ORDER, document_windows, only_finite
 from windrow.plans.baselines import write_file_models, write_linear_model
-from windrow.plans.documents import WINDOW_ORDER
 from windrow.plans.training import TrainingRun, new_network, read_metrics, search_settings, split_of_batches
 from windrow.queries import data
 from windrow.queries.data import TRAINING, WINDOWS
 from windrow.queries.windows import run_sliding_job
-from windrow.sources.folders import staged, work_folder
 from windrow.sources.models import ModelOutput
 from windrow.sources.tables import read_table, table_path
+from windrow.sources.workspace import staged, work_folder
 
 EPOCHS_BEFORE_STOP = 5
 PATIENCE = 2
@@ -32,10 +30,15 @@ ROW_BY_ROW = replace(TRAINING, rows_per_update=1, shard_rows=1000)
 ON_WINDOWS = replace(TRAINING, input_size=WINDOWS.window_size * WINDOWS.embedding_dim)
 
 
+def _run_training_job(spark: SparkSession, data_dir: str, output_path: str, *options: str) -> None:
+    paths = f"--input={table_path(data_dir, 'training_lines')}", f"--output={output_path}"
+    run_job(spark, ["training", "--format=parquet", *paths, *options])
+
+
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors before each epoch of the training job, run as the command line would run it."""
-    model_path, lines_path = work_folder(spark, "model"), table_path(data_dir, "training_lines")
-    run_job(spark, ["training", "--format=parquet", f"--input={lines_path}", f"--output={model_path}"])
+    model_path = work_folder(spark, "model")
+    _run_training_job(spark, data_dir, model_path)
     return read_metrics(spark, model_path).select("epoch", "n_train", "n_valid", "train_mse", "valid_mse")
 
 
@@ -48,11 +51,11 @@ def train_save_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The epochs of a training run that stops half way and is finished by a second attempt."""
-    model_path, split = work_folder(spark, "model"), data.example_split(spark, data_dir)
-    first_attempt = TrainingRun(split, model_path)
+    model_path = work_folder(spark, "model")
+    first_attempt = TrainingRun(data.example_split(spark, data_dir), model_path)
     for _ in range(EPOCHS_BEFORE_STOP):
         first_attempt.run_epoch()
-    TrainingRun(split, model_path, resume=True).complete()
+    _run_training_job(spark, data_dir, model_path, "--resume")
     return read_metrics(spark, model_path).select("epoch", "attempt", "n_train", "train_mse", "valid_mse")
 
 
@@ -124,7 +127,7 @@ def train_next_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation windows of running text, with the whole target vector predicted by a network trained for it."""
     feed = read_table(spark, data_dir, "sequence_tokens")
     windows = only_finite(document_windows(feed, WINDOWS.window_size, data.vocabulary(spark, data_dir)))
-    split = OrderedSplit(staged(windows.select(*WINDOW_ORDER, "features", "target_vec")), WINDOW_ORDER)
+    split = OrderedSplit(staged(windows.select(*DOCUMENT_ORDER, "features", "target_vec")), DOCUMENT_ORDER)
     start = new_network(ON_WINDOWS, n_outputs=WINDOWS.embedding_dim)
     network = TrainingRun(split, work_folder(spark, "model"), ON_WINDOWS, start).complete()
-    return split.validation_rows().select(*WINDOW_ORDER, "target_vec", predict(network).alias("prediction"))
+    return split.validation_rows().select(*DOCUMENT_ORDER, "target_vec", predict(network).alias("prediction"))

@@ -20,9 +20,9 @@ from windrow.plans.refresh import RefreshableWindows
 from windrow.plans.sliding import SlidingRun, read_batches, write_statistics
 from windrow.queries import data
 from windrow.queries.data import WINDOWS
-from windrow.sources.folders import work_folder
 from windrow.sources.tables import read_table, table_path
 from windrow.sources.text import read_text_folder
+from windrow.sources.workspace import work_folder
 
 SLICE_START, SLICE_END = 1500, 2500
 EVENT_VECTOR_DIM = 64
@@ -134,6 +134,5 @@ def event_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     # Copies of a row are interchangeable; their place in the file lets the sort spread them over tasks.
     placed = events.selectExpr("ts", "event_id", "user_id", "_metadata.row_index")
     sequence = TokenSequence.from_table(placed, "user_id", placed.columns)
-    vectors = read_table(spark, data_dir, "embeddings")
-    windows = sliding_windows(sequence, WINDOWS, Vocabulary.from_table(vectors, "vec_id", "embedding", EVENT_VECTOR_DIM))
-    return windows.select("window_idx", "target_id", "features", "target_vec")
+    vectors = Vocabulary.from_table(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", EVENT_VECTOR_DIM)
+    return sliding_windows(sequence, WINDOWS, vectors).select("window_idx", "target_id", "features", "target_vec")

@@ -12,11 +12,18 @@ ROWS_PER_TASK_OPTION = "spark.windrow.rowsPerTask"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 DEFAULT_ROWS_PER_TASK = 500_000
 
+# A shuffle with more partitions than this spends its time on bookkeeping; beyond it, tasks get longer instead.
+_MAX_TASKS = 100_000
 
-def require_positive(**sizes: int) -> None:
-    """Refuse any size below 1, naming it."""
+_MIN_SHARD_ROWS = 4096
+_MIN_SHARDS_TO_GROW = 256
+_MAX_SHARD_VALUES = 8 << 20
+
+
+def require_positive(**sizes: int | None) -> None:
+    """Refuse any size below 1, naming it. None stands for a size that is not set."""
     for name, size in sizes.items():
-        if size < 1:
+        if size is not None and size < 1:
             raise ValueError(f"{name} must be at least 1, not {size}")
 
 
@@ -56,7 +63,7 @@ class TrainingSettings:
     hidden_size: int = 128
     score_every: int = 10
     rows_per_update: int = 32
-    shard_rows: int = 4096
+    shard_rows: int | None = None
     full_batch: bool = False
     patience: int | None = None
 
@@ -68,12 +75,19 @@ class TrainingSettings:
             score_every=self.score_every,
             rows_per_update=self.rows_per_update,
             shard_rows=self.shard_rows,
+            patience=self.patience,
         )
-        if self.patience is not None:
-            require_positive(patience=self.patience)
         if not 0 < self.learning_rate < math.inf:
             raise ValueError(f"learning_rate must be a positive number, not {self.learning_rate}")
 
+    def rows_per_shard(self, n_train: int) -> int:
+        """``shard_rows`` if it is set. Otherwise shards grow with the training set, as far as a task's memory allows.
+
+        Longer shards take more consecutive steps per epoch, so more data gives a better network.
+        """
+        fitting = _MAX_SHARD_VALUES // (self.input_size + self.hidden_size)
+        return self.shard_rows or max(_MIN_SHARD_ROWS, min(n_train // _MIN_SHARDS_TO_GROW, fitting))
+
 
 def ceil_div(dividend: int, divisor: int) -> int:
     return -(-dividend // divisor)
@@ -90,4 +104,4 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def count_tasks(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to occupy every core and to keep each of them within ``rows_per_task``."""
-    return max(spark.sparkContext.defaultParallelism, ceil_div(n_rows, rows_per_task(spark)))
+    return max(spark.sparkContext.defaultParallelism, min(ceil_div(n_rows, rows_per_task(spark)), _MAX_TASKS))

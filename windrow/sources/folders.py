@@ -1,9 +1,7 @@
-"""Small files and folders on any file system that Spark can reach, and the shared working folder."""
+"""Small files and folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-import re
-import tempfile
 import uuid
 from functools import reduce
 
@@ -52,6 +50,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a fresh name in ``parent``. That folder, and nothing else, is removed when the JVM ends."""
+    folder = f"{parent}/windrow-scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is still free."""
     file_system, origin = _locate(spark, source)
@@ -94,42 +101,3 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A value that changes when a file at or below one of the paths is added, removed or rewritten."""
     listings = (list_files(spark, path).selectExpr("*", f"{index} AS input_no") for index, path in enumerate(paths))
     return "{}:{}".format(*reduce(DataFrame.union, listings).selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names in ``spark.checkpoint.dir``, which must outlive any executor.
-
-    Only a local session may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    active = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or active
-    if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="windrow-")
-    if active is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/windrow-{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """The rows, computed once and kept in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def written(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as a new Parquet table and return that table."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def staged(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet: for large results of which later steps read only a part."""
-    return written(rows, work_folder(rows.sparkSession, "stage"))

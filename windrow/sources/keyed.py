@@ -32,7 +32,7 @@ class KeyedTable(Versions):
         return read_parquet(self.spark, [f"{self.root}/{part}/rows" for part in parts], self._stored_schema)
 
     def _merged(self, parts: list[str]) -> DataFrame:
-        """The first part is the bulk of the table; only those of its rows are shuffled whose key comes again."""
+        """The first part is the bulk of the table; while the changes are few, its other rows are not shuffled."""
         if len(parts) < 2:
             return self._read_parts(parts)
         bulk, changes = self._read_parts(parts[:1]), self._read_parts(parts[1:])
@@ -66,6 +66,5 @@ class KeyedTable(Versions):
         if len(parts) > _MAX_PARTS:
             self._merged(parts).write.parquet(f"{folder}/merged/rows")
             parts = [f"{part}/merged"]
-        self.write_note(folder, {**note, "upsert_no": upsert_no, "parts": parts})
-        self.publish(folder)
+        self.publish_with_note(folder, {**note, "upsert_no": upsert_no, "parts": parts})
         return self._read_parts([part]).drop("_upsert_no")

@@ -104,7 +104,7 @@ class ModelOutput(Versions):
             raise ValueError(f"The model in {self.root} has {shape}, not {expected}")
         entries = self.weights().where(_is_inside(shape)).toArrow()
         if len(entries) != shape.n_weights:
-            raise ValueError(f"The model in {self.root} has {len(entries)} weights, but {shape} takes {shape.n_weights}")
+            raise ValueError(f"The model in {self.root} has {len(entries)} of its {shape.n_weights} weights")
         return _assemble(entries, shape)
 
 

@@ -15,8 +15,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.sources.folders import exists, list_names, make_folder, read_file, rename, write_file, written
+from windrow.sources.folders import exists, list_names, make_folder, read_file, rename, write_file
 from windrow.sources.tables import read_parquet
+from windrow.sources.workspace import written
 
 _NOTE_FILE = "_note.json"
 
@@ -28,10 +29,17 @@ class Versions:
         self.spark = spark
         self.root = root.rstrip("/")
         self.marker = marker
+        self._known_numbers: list[int] = []
 
     def _numbers(self) -> list[int]:
-        found = (re.fullmatch(r"version-([0-9]{6,})", name) for name in list_names(self.spark, self.root))
-        return sorted(int(match[1]) for match in found if match)
+        """The path is listed once; later calls only look for successors, so a stream does not slow with age."""
+        numbers = self._known_numbers
+        if not numbers:
+            found = (re.fullmatch(r"version-([0-9]{6,})", name) for name in list_names(self.spark, self.root))
+            numbers += sorted(int(match[1]) for match in found if match)
+        while numbers and exists(self.spark, self._folder(numbers[-1] + 1)):
+            numbers.append(numbers[-1] + 1)
+        return numbers
 
     def _folder(self, number: int) -> str:
         return f"{self.root}/version-{number:06d}"
@@ -49,6 +57,7 @@ class Versions:
         return list(filter(self._is_published, map(self._folder, self._numbers())))
 
     def latest(self) -> str | None:
+        """The newest finished folder, if there is one."""
         return next(filter(self._is_published, map(self._folder, reversed(self._numbers()))), None)
 
     def current(self) -> str:
@@ -69,7 +78,7 @@ class Versions:
         numbers = self._numbers() if resume else []
         if numbers:
             newest = self._folder(numbers[-1])
-            if not self._is_published(newest) and self.note(newest) == json.loads(json.dumps(run)):
+            if not self._is_published(newest) and self._note(newest) == json.loads(json.dumps(run)):
                 return newest
         folder = self.draft()
         self.write_note(folder, run)
@@ -81,19 +90,25 @@ class Versions:
             rename(self.spark, f"{folder}/{part}", f"{folder}/_incomplete/{uuid.uuid4().hex}/{part}")
 
     def publish(self, folder: str, marker_text: str = "") -> None:
+        """Make a draft the current version."""
         write_file(self.spark, f"{folder}/{self.marker}", marker_text.encode())
 
     def write_note(self, folder: str, note: dict[str, Any]) -> None:
         """Keep the few values with a version that its successor needs."""
         write_file(self.spark, f"{folder}/{_NOTE_FILE}", json.dumps(note).encode())
 
-    def note(self, folder: str | None) -> dict[str, Any]:
+    def publish_with_note(self, folder: str, note: dict[str, Any]) -> None:
+        self.write_note(folder, note)
+        self.publish(folder)
+
+    def _note(self, folder: str | None) -> dict[str, Any]:
         if folder is None or not exists(self.spark, f"{folder}/{_NOTE_FILE}"):
             return {}
         return json.loads(read_file(self.spark, f"{folder}/{_NOTE_FILE}"))
 
     def latest_note(self) -> dict[str, Any]:
-        return self.note(self.latest())
+        """The note of the newest finished version; empty without one."""
+        return self._note(self.latest())
 
     def read_all(self, table: str, schema: str) -> DataFrame:
         """A table to which versions append: the union of its parts in all finished folders."""

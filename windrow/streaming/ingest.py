@@ -3,34 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from windrow.operators.embeddings import latest_embeddings
-from windrow.operators.parsing import check_embedding_lines, check_training_lines, parse_examples, rejected
+from windrow.operators.ordering import FILE_ORDER
+from windrow.operators.parsing import check_embedding_lines, check_training_lines, rejected, with_features_and_target
 from windrow.sources.keyed import KeyedTable
-from windrow.sources.versions import Versions
-from windrow.streaming.runtime import write_increments
+from windrow.streaming.runtime import resumable, write_increments
 
-_EXAMPLES_SCHEMA = "file_path string, line_no bigint, arrived_at timestamp, features array<double>, target_value double"
+_INGESTED_SCHEMA = (
+    "file_path string, line_no bigint, arrived_at timestamp, features array<double>, target_value double, "
+    "reason string, rejected_text string, part string"
+)
 _EMBEDDINGS_SCHEMA = "token_id bigint, vec array<double>, update_path string, update_line bigint"
 
 
 def ingest_examples(lines: DataFrame, output_path: str, input_size: int) -> DataStreamWriter:
-    """Append the usable training lines to ``examples/`` and all others to ``quarantine/``, both in one step."""
-    output = Versions(lines.sparkSession, output_path)
+    """Append each visible training line to one table: as an example if it is usable, else to its quarantine.
+
+    The two are partitions of one file sink, so one pass fills both and Spark commits them together.
+    """
+    sorted_out = check_training_lines(lines, input_size).selectExpr(
+        "* EXCEPT (line_text)",
+        "if(reason IS NULL, 'examples', 'quarantine') AS part",
+        "if(reason IS NULL, line_text, NULL) AS line_text",
+        "if(reason IS NULL, NULL, line_text) AS rejected_text",
+    )
+    writer = resumable(with_features_and_target(sorted_out), output_path)
+    return writer.format("parquet").partitionBy("part").option("path", f"{output_path}/lines")
 
-    def absorb(rows: DataFrame, increment: int) -> None:
-        folder = output.draft()
-        parse_examples(rows, input_size).write.parquet(f"{folder}/examples")
-        rejected(check_training_lines(rows, input_size)).write.parquet(f"{folder}/quarantine")
-        output.write_note(folder, {"increment": increment})
-        output.publish(folder)
 
-    return write_increments(lines, output, absorb)
+def _read_part(spark: SparkSession, output_path: str, part: str) -> DataFrame:
+    return spark.read.schema(_INGESTED_SCHEMA).parquet(f"{output_path}/lines").where(F.col("part") == part)
 
 
 def read_examples(spark: SparkSession, output_path: str) -> DataFrame:
-    return Versions(spark, output_path).read_all("examples", _EXAMPLES_SCHEMA)
+    """The examples that ``ingest_examples`` has committed."""
+    return _read_part(spark, output_path, "examples").select(*FILE_ORDER, "arrived_at", "features", "target_value")
+
+
+def read_rejected_lines(spark: SparkSession, output_path: str) -> DataFrame:
+    """The lines that ``ingest_examples`` has quarantined, with the ``reason``."""
+    return _read_part(spark, output_path, "quarantine").selectExpr(*FILE_ORDER, "reason", "rejected_text AS line_text")
 
 
 def live_embeddings(spark: SparkSession, output_path: str) -> KeyedTable:

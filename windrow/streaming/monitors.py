@@ -1,64 +1,64 @@
-"""Small tables of figures that follow a feed. None has a watermark: a row corrects its figure however late it is."""
+"""Small tables of figures that follow a feed. None has a watermark: a row corrects its figure however late it is.
+
+Spark's state store holds the running aggregates, and each increment upserts only the rows that it changed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from windrow.functions.clock import utc_hour
 from windrow.functions.network import Network
 from windrow.operators.embeddings import Vocabulary
-from windrow.operators.joins import ROW_OVERHEAD_BYTES, lookup
 from windrow.operators.logs import FINITE_SCORE, iteration_lines
 from windrow.operators.parsing import parse_examples
 from windrow.operators.scoring import SQUARED_ERROR, score_examples
-from windrow.sources.folders import written
 from windrow.sources.keyed import KeyedTable
 from windrow.streaming.runtime import write_increments
 
 
 def hourly_loss_table(spark: SparkSession, output_path: str) -> KeyedTable:
+    """The table that ``track_hourly_loss`` keeps."""
     return KeyedTable(spark, output_path, "hour_start timestamp, n_examples bigint, mse double", "hour_start")
 
 
 def track_hourly_loss(lines: DataFrame, network: Network, output_path: str) -> DataStreamWriter:
-    """A network's mean squared error per UTC hour of arrival. Spark's state is one sum and count per hour."""
-    table = hourly_loss_table(lines.sparkSession, output_path)
+    """A network's mean squared error per UTC hour of arrival. The state is one sum and count per hour."""
     hours = (
         score_examples(parse_examples(lines, network.shape.inputs), network)
         .groupBy(utc_hour("arrived_at").alias("hour_start"))
         .agg(F.count("*").alias("n_examples"), F.expr(f"avg({SQUARED_ERROR}) AS mse"))
     )
-    return write_increments(hours, table, lambda rows, increment: table.upsert(rows, increment=increment), "update")
+    return _keep_current(hourly_loss_table(lines.sparkSession, output_path), hours)
 
 
 def unknown_rate_table(spark: SparkSession, output_path: str) -> KeyedTable:
+    """The table that ``track_unknown_rate`` keeps."""
     schema = "hour_start timestamp, n_tokens bigint, n_unknown bigint, unknown_share double"
     return KeyedTable(spark, output_path, schema, "hour_start")
 
 
 def track_unknown_rate(feed: DataFrame, vocabulary: Vocabulary, output_path: str) -> DataStreamWriter:
     """Per UTC hour of event time, the share of the tokens that have no vector. Repeated rows count once."""
-    table = unknown_rate_table(feed.sparkSession, output_path)
-    vocabulary = vocabulary.computed()
     timed = feed.where("token_id IS NOT NULL AND emitted_at IS NOT NULL")
-    tokens = timed.select("seq_id", "pos", "token_id", F.unix_seconds(utc_hour("emitted_at")).alias("hour"))
-
-    def absorb(rows: DataFrame, increment: int) -> None:
-        folder = table.draft()
-        seen = _record_sightings(vocabulary.attach(rows), table, folder, "hour", ["is_known", "seq_id"], "pos", {})
-        hours = seen.groupBy(F.timestamp_seconds("hour").alias("hour_start")).agg(
-            F.sum("n_rows").alias("n_tokens"), F.expr("sum(if(is_known, 0, n_rows)) AS n_unknown")
-        )
-        table.upsert(hours.selectExpr("*", "n_unknown / n_tokens AS unknown_share"), folder, increment=increment)
-
-    return write_increments(tokens, table, absorb)
+    tokens = timed.select("seq_id", "pos", "token_id", utc_hour("emitted_at").alias("hour_start"))
+    flagged = vocabulary.computed().attach(_thinned(tokens)).drop("token_id", "vec")
+    hours = (
+        flagged.dropDuplicates(["seq_id", "pos"])
+        .groupBy("hour_start")
+        .agg(F.count("*").alias("n_tokens"), F.expr("count_if(NOT is_known) AS n_unknown"))
+        .withColumn("unknown_share", F.expr("n_unknown / n_tokens"))
+    )
+    return _keep_current(unknown_rate_table(feed.sparkSession, output_path), hours)
 
 
 def run_progress_table(spark: SparkSession, output_path: str) -> KeyedTable:
+    """The table that ``track_run_progress`` keeps."""
     schema = (
         "run_id bigint, n_iterations bigint, last_iteration bigint, last_epoch bigint, last_score double, "
         "min_score double"
@@ -68,46 +68,35 @@ def run_progress_table(spark: SparkSession, output_path: str) -> KeyedTable:
 
 def track_run_progress(log_lines: DataFrame, output_path: str) -> DataStreamWriter:
     """Per training run, its number of iterations, the last of them by line number, and its least finite score."""
-    table = run_progress_table(log_lines.sparkSession, output_path)
-    iterations = iteration_lines(log_lines).selectExpr(
-        "run_id", "line_no", "struct(line_no, iteration, epoch, score) AS last", f"{FINITE_SCORE} AS min_score"
+    values = ["iteration", "epoch", "score"]
+    runs = (
+        _thinned(iteration_lines(log_lines).select("run_id", "line_no", *values))
+        .dropDuplicates(["run_id", "line_no"])
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("n_iterations"),
+            *(F.max_by(name, "line_no").alias(f"last_{name}") for name in values),
+            F.expr(f"min({FINITE_SCORE}) AS min_score"),
+        )
     )
-    extremes = {"last": F.max, "min_score": F.min}
+    return _keep_current(run_progress_table(log_lines.sparkSession, output_path), runs)
 
-    def absorb(rows: DataFrame, increment: int) -> None:
-        folder = table.draft()
-        seen = _record_sightings(rows, table, folder, "run_id", [], "line_no", extremes)
-        runs = seen.groupBy("run_id").agg(F.sum("n_rows").alias("n_iterations"), *_apply(extremes))
-        last = (f"last.{field} AS last_{field}" for field in ("iteration", "epoch", "score"))
-        table.upsert(runs.selectExpr("run_id", "n_iterations", *last, "min_score"), folder, increment=increment)
 
-    return write_increments(iterations, table, absorb)
+def _thinned(stream: DataFrame) -> DataFrame:
+    """Without the repeats inside each Arrow batch.
 
+    On a stream, ``dropDuplicates`` shuffles every row, so a row that came very often would swamp one task.
+    """
 
-def _apply(aggregates: Mapping[str, Callable[[str], Column]]) -> list[Column]:
-    return [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
+    return stream.mapInArrow(distinct, stream.schema)
 
-def _record_sightings(
-    rows: DataFrame,
-    table: KeyedTable,
-    folder: str,
-    key: str,
-    groups: Sequence[str],
-    place: str,
-    extremes: Mapping[str, Callable[[str], Column]],
-) -> DataFrame:
-    """Note which rows an increment brought, and return all that was ever seen of the ``key`` values it touches.
 
-    A row is identified by ``key``, ``groups`` and the integer ``place``. Instead of one state entry per row, as
-    ``dropDuplicates`` would keep, 64 places share a bit mask. Masks and ``extremes`` do not change when a row
-    comes twice, so tasks combine them before the shuffle. ``n_rows`` counts each mask's distinct rows.
-    """
-    mask = F.expr(f"bit_or(shiftleft(1L, int({place} & 63))) AS mask")
-    masks = rows.groupBy(key, *groups, F.shiftright(place, 6).alias("span")).agg(mask, *_apply(extremes))
-    added = written(masks, f"{folder}/seen")
-    lowest, highest, n_added = added.agg(F.min(key), F.max(key), F.count("*")).first()
-    in_range = table.read_all("seen", added.schema).where(F.col(key).between(lowest, highest))
-    earlier = lookup(in_range, added.select(key).distinct(), key, n_added * ROW_OVERHEAD_BYTES, "semi")
-    n_rows = F.expr("bit_count(bit_or(mask)) AS n_rows")
-    return added.unionByName(earlier).groupBy(key, *groups, "span").agg(n_rows, *_apply(extremes))
+def _keep_current(table: KeyedTable, figures: DataFrame) -> DataStreamWriter:
+    def absorb(changed: DataFrame, increment: int) -> None:
+        table.upsert(changed, increment=increment)
+
+    return write_increments(figures, table, absorb, mode="update")

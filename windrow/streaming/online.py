@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import asdict, dataclass, field
 from itertools import accumulate
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +21,35 @@ from windrow.operators.parsing import parse_examples
 from windrow.operators.shards import Shards
 from windrow.operators.split import TRAIN, VALID
 from windrow.settings import TrainingSettings, ceil_div
-from windrow.sources.folders import written
 from windrow.sources.models import load_learner, save_learner
 from windrow.sources.tables import read_parquet
 from windrow.sources.versions import Versions
+from windrow.sources.workspace import written
 from windrow.streaming.runtime import write_increments
 
 _EXAMPLES_SCHEMA = "file_path string, line_no bigint, day string, features array<double>, target_value double"
 _PREDICTIONS_SCHEMA = "file_path string, line_no bigint, arrival_date date, target_value double, prediction double"
 
 
+@dataclass
+class _Progress:
+    """What a version tells its successor. Days are ISO dates, and paths are relative to the output folder.
+
+    ``states`` has the path of the learner after each day. ``waiting`` counts, by day, the examples that have been
+    predicted but not yet learnt from; they are stored in ``waiting_in``.
+    """
+
+    increment: int = -1
+    states: dict[str, str] = field(default_factory=dict)
+    waiting: dict[str, int] = field(default_factory=dict)
+    waiting_in: list[str] = field(default_factory=list)
+
+
 class OnlineTraining(Versions):
     """Predictions, and the learner's state after each day, published together once per increment.
 
     A day may be spread over several increments, so it is learnt from only when a later day appears or on
-    ``finish``. Every example is predicted by the state from before its own day, even if it comes late. Each
-    version's note names the state after each day, and the examples that still wait to be learnt from.
+    ``finish``. Every example is predicted by the state from before its own day, even if it comes late.
     """
 
     def __init__(self, spark: SparkSession, root: str, start: Network, settings: TrainingSettings) -> None:
@@ -45,79 +58,75 @@ class OnlineTraining(Versions):
         self._settings = settings
 
     def follow(self, lines: DataFrame) -> DataStreamWriter:
+        """The job that predicts and learns a stream of training lines."""
         examples = parse_examples(lines, self._start.shape.inputs)
         dated = examples.withColumn("day", utc_date("arrived_at").cast("string")).drop("arrived_at")
         return write_increments(dated, self, self._absorb)
 
     def predictions(self) -> DataFrame:
+        """One row for every example so far."""
         return self.read_all("predictions", _PREDICTIONS_SCHEMA)
 
     def learner(self) -> Learner:
         """The state after all that has been learnt so far."""
-        return self._learner_before(None, self.latest_note().get("states", {}))
+        return self._learner(_Progress(**self.latest_note()))
 
     def finish(self) -> None:
         """Learn from the newest day too. Call this only while the stream is stopped."""
-        note = self.latest_note()
-        if note.get("waiting"):
+        progress = _Progress(**self.latest_note())
+        if progress.waiting:
             folder = self.draft()
-            waiting, counts = self._waiting(note)
-            states = self._learn(waiting, counts, note["states"], folder)
-            self.write_note(folder, {**note, "states": states, "waiting": None})
-            self.publish(folder)
+            self._learn(self._waiting_examples(progress), progress.waiting, progress, folder)
+            self.publish_with_note(folder, asdict(_Progress(progress.increment, progress.states)))
 
     def _absorb(self, rows: DataFrame, increment: int) -> None:
-        note, folder = self.latest_note(), self.draft()
-        examples = written(rows, f"{folder}/examples")
-        new_counts = Counter(dict(examples.groupBy("day").count().collect()))
-        states, still_waiting = note.get("states", {}), note.get("waiting")
-        if new_counts:
-            waiting, counts = self._waiting(note)
-            counts += new_counts
-            newest = max(counts)
-            versions = still_waiting["versions"] if still_waiting and still_waiting["day"] == newest else []
-            still_waiting = {"day": newest, "n": counts.pop(newest), "versions": [*versions, self.name_of(folder)]}
-            states = self._learn(waiting.unionByName(examples), counts, states, folder)
-            networks = {day: self._learner_before(day, states).network for day in new_counts}
-            _predict_by_day(examples, networks).write.parquet(f"{folder}/predictions")
-        self.write_note(folder, {"increment": increment, "states": states, "waiting": still_waiting})
-        self.publish(folder)
-
-    def _waiting(self, note: dict[str, Any]) -> tuple[DataFrame, Counter[str]]:
-        """The examples of the day that is still open, and their number."""
-        waiting = note.get("waiting") or {"day": "", "n": 0, "versions": []}
-        paths = [f"{self.root}/{version}/examples" for version in waiting["versions"]]
-        examples = read_parquet(self.spark, paths, _EXAMPLES_SCHEMA).where(F.col("day") == waiting["day"])
-        return examples, +Counter({waiting["day"]: waiting["n"]})
-
-    def _learner_before(self, day: str | None, states: dict[str, str]) -> Learner:
-        earlier = [learnt for learnt in states if day is None or learnt < day]
-        return load_learner(self.spark, f"{self.root}/{states[max(earlier)]}")[0] if earlier else self._start
-
-    def _learn(self, examples: DataFrame, counts: Counter[str], states: dict[str, str], folder: str) -> dict[str, str]:
-        """Learn once from each counted day, in order, and return ``states`` with the new ones added."""
+        progress, folder = _Progress(**self.latest_note()), self.draft()
+        arrived = written(rows, f"{folder}/examples")
+        n_arrived = Counter(dict(arrived.groupBy("day").count().collect()))
+        if n_arrived:
+            n_due = n_arrived + Counter(progress.waiting)
+            open_day = max(n_due)
+            n_open = n_due.pop(open_day)
+            self._learn(self._waiting_examples(progress).unionByName(arrived), n_due, progress, folder)
+            networks = {day: self._learner(progress, before=day).network for day in n_arrived}
+            _predict_by_day(arrived, networks).write.parquet(f"{folder}/predictions")
+
+            earlier_parts = progress.waiting_in if open_day in progress.waiting else []
+            progress.waiting_in = [*earlier_parts, f"{self.name_of(folder)}/examples"]
+            progress.waiting = {open_day: n_open}
+        progress.increment = increment
+        self.publish_with_note(folder, asdict(progress))
+
+    def _waiting_examples(self, progress: _Progress) -> DataFrame:
+        examples = read_parquet(self.spark, [f"{self.root}/{path}" for path in progress.waiting_in], _EXAMPLES_SCHEMA)
+        return examples.where(F.col("day").isin(*progress.waiting))
+
+    def _learner(self, progress: _Progress, before: str | None = None) -> Learner:
+        days = [day for day in progress.states if before is None or day < before]
+        return load_learner(self.spark, f"{self.root}/{progress.states[max(days)]}")[0] if days else self._start
+
+    def _learn(self, examples: DataFrame, counts: dict[str, int], progress: _Progress, folder: str) -> None:
+        """Learn once from each counted day, in order, and enter the saved states in ``progress``."""
         if not counts:
-            return states
-        shards, states = self._shards_by_day(examples, counts), dict(states)
-        learner = self._learner_before(None, states)
+            return
+        shards, learner = self._shards_by_day(examples, counts), self._learner(progress)
         for day in sorted(counts):
             sizes = {TRAIN: counts[day], VALID: 0}
             (epoch,) = averaged_epoch(shards.only(day), sizes, [learner], self._settings.rows_per_update)
             learner, path = epoch.learner, f"{self.name_of(folder)}/states/{day}.npz"
             save_learner(self.spark, f"{self.root}/{path}", learner)
             # What a late day adds builds on later days, so it counts as the state after the latest of them.
-            states[max([day, *states])] = path
-        return states
+            progress.states[max([day, *progress.states])] = path
 
-    def _shards_by_day(self, examples: DataFrame, counts: Counter[str]) -> Shards:
+    def _shards_by_day(self, examples: DataFrame, counts: dict[str, int]) -> Shards:
         """A hash of its place deals each example to one of its day's shards and orders it there."""
-        n_shards = [ceil_div(count, self._settings.shard_rows) for count in counts.values()]
+        n_shards = [ceil_div(count, self._settings.rows_per_shard(count)) for count in counts.values()]
         ranges = zip(counts, accumulate(n_shards, initial=0), n_shards)
         shard_no = " ".join(f"WHEN '{day}' THEN {first} + pmod(row_idx, {length})" for day, first, length in ranges)
         dealt = examples.where(F.col("day").isin(*counts)).selectExpr(
             "*", "day AS label", "xxhash64(file_path, line_no) AS row_idx", f"CASE day {shard_no} END AS shard_no"
         )
-        return Shards.pack(dealt, self._start.shape, counts.total(), sum(n_shards))
+        return Shards.pack(dealt, self._start.shape, sum(counts.values()), sum(n_shards))
 
 
 def _predict_by_day(examples: DataFrame, networks: dict[str, Network]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: the inbox they read, exactly-once output, and replaying a stored table."""
+"""What all streaming jobs share: their session, the inbox they read, exactly-once output, and backfills."""
 
 from __future__ import annotations
 
@@ -9,9 +9,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from windrow.settings import require_positive
-from windrow.sources.folders import exists, make_folder, rename, work_folder
+from windrow.settings import count_tasks, require_positive
+from windrow.sources.folders import exists, make_folder, rename
 from windrow.sources.versions import Versions
+from windrow.sources.workspace import scratch_folder
+
+# No row may be dropped for lateness, so state has no watermark to end it and must not live on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def streaming_session(spark: SparkSession, expected_rows: int) -> SparkSession:
+    """A copy of the session whose streams keep their state on disk, in enough partitions for so many rows.
+
+    Spark fixes the number of state partitions when a job first starts.
+    """
+    session = spark.newSession()
+    for option, value in (_STATE_ON_DISK | spark.conf.getAll).items():
+        if session.conf.get(option, None) != value:
+            session.conf.set(option, value)
+    session.conf.set("spark.sql.shuffle.partitions", count_tasks(spark, expected_rows))
+    return session
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -19,6 +42,11 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> Da
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
+def resumable(stream: DataFrame, output_path: str) -> DataStreamWriter:
+    """A writer whose checkpoint lies in its output folder, so that the two cannot be parted."""
+    return stream.writeStream.option("checkpointLocation", f"{output_path}/_stream")
+
+
 def write_increments(
     stream: DataFrame, output: Versions, absorb: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
@@ -36,7 +64,7 @@ def write_increments(
             # Spark commits the state of an aggregation only if the increment is read to its end.
             rows.write.format("noop").save(mode="append")
 
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.root}/_stream").foreachBatch(handle)
+    return resumable(stream, output.root).outputMode(mode).foreachBatch(handle)
 
 
 def drain(job: DataStreamWriter) -> None:
@@ -47,20 +75,21 @@ def drain(job: DataStreamWriter) -> None:
 def replay(table: DataFrame, make_job: Callable[[DataFrame], DataStreamWriter], n_increments: int = 3) -> None:
     """Backfill a streaming job from a stored table, in the order of its ``arrived_at`` column.
 
-    The table's time span is cut into equal parts. Each lands in an inbox in turn, and the job is started anew for
-    it and resumes from its checkpoint.
+    The table is cut into parts of about equal size, and rows of one arrival time stay together. Each part lands in
+    an inbox in turn, and the job is started anew for it and resumes from its checkpoint.
     """
     require_positive(n_increments=n_increments)
     spark = table.sparkSession
-    folder = work_folder(spark, "replay")
     arrival = F.unix_micros("arrived_at")
-    first, last = table.agg(F.coalesce(F.min(arrival), F.lit(0)), F.coalesce(F.max(arrival), F.lit(0))).first()
-    part = F.expr(f"(unix_micros(arrived_at) - {first}) div {(last - first) // n_increments + 1}")
+    shares = [number / n_increments for number in range(1, n_increments + 1)]
+    n_rows, ends = table.agg(F.count("*"), F.percentile_approx(arrival, shares, accuracy=100)).first()
+    part = sum(((arrival > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    folder = scratch_folder(spark)
     table.withColumn("_part", part).write.partitionBy("_part").parquet(f"{folder}/waiting")
 
     make_folder(spark, f"{folder}/inbox")
-    job = make_job(read_inbox(spark, f"{folder}/inbox", table.schema))
+    job = make_job(read_inbox(streaming_session(spark, n_rows), f"{folder}/inbox", table.schema))
     for number in range(n_increments):
         if exists(spark, f"{folder}/waiting/_part={number}"):
             rename(spark, f"{folder}/waiting/_part={number}", f"{folder}/inbox/{number}")
-            drain(job)
+        drain(job)

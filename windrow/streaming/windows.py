@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from windrow.operators.ordering import FILE_ORDER
-from windrow.operators.windows import chunk_length, windows_in_chunks, with_chunks
+from windrow.operators.windows import Chunking, document_tokens
 from windrow.plans.append import GrowingWindows
 from windrow.sources.versions import Versions
 from windrow.streaming.runtime import write_increments
@@ -36,28 +36,22 @@ def form_document_windows(feed: DataFrame, output_path: str, size: int) -> DataS
     windows are new that have a token which no earlier increment brought. There is no watermark, since a gap may
     be closed at any time.
     """
-    chunk_tokens = chunk_length(size)
-    tokens = with_chunks(feed.where("token_id IS NOT NULL").select("seq_id", "pos", "token_id"), size, chunk_tokens)
-    touched = (
-        tokens.withColumn("seen_at", F.current_timestamp())
-        .groupBy("seq_id", "_chunk")
-        .agg(F.expr("collect_set(struct(pos, token_id, seen_at)) AS arrivals"))
-        .selectExpr("seq_id", "_chunk", "inline(arrivals)")
-        .selectExpr("* EXCEPT (seen_at)", "seen_at = current_timestamp() AS is_new")
-    )
+    chunking = Chunking.for_windows(size)
+    stamped = document_tokens(feed).withColumn("seen_at", F.current_timestamp())
+    touched = chunking.gather(stamped, "seq_id").withColumn("is_new", F.col("seen_at") == F.current_timestamp())
     output = Versions(feed.sparkSession, output_path)
 
     def absorb(rows: DataFrame, increment: int) -> None:
         chunks = rows.groupBy("seq_id", "_chunk", "pos", "token_id").agg(F.bool_and("is_new").alias("is_new"))
-        windows = windows_in_chunks(chunks, "seq_id", size, chunk_tokens, flags=["is_new"])
+        windows = chunking.windows(chunks, "seq_id", flags=["is_new"])
         added = windows.where("array_contains(is_new, true)").withColumnRenamed("pos", "start_pos").drop("is_new")
         folder = output.draft()
         added.write.parquet(f"{folder}/windows")
-        output.write_note(folder, {"increment": increment})
-        output.publish(folder)
+        output.publish_with_note(folder, {"increment": increment})
 
     return write_increments(touched, output, absorb, mode="update")
 
 
 def read_document_windows(spark: SparkSession, output_path: str) -> DataFrame:
+    """The windows that ``form_document_windows`` has published."""
     return Versions(spark, output_path).read_all("windows", _DOCUMENT_WINDOWS_SCHEMA)
