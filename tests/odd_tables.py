@@ -29,6 +29,7 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "timestamp_ntz": pa.timestamp("us"),
     "array<float>": pa.list_(pa.float32()),
+    "array<double>": pa.list_(pa.float64()),
 }
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
@@ -66,14 +67,18 @@ def day(offset: float) -> datetime:
     return datetime(2025, 3, 3, tzinfo=UTC) + timedelta(days=offset)
 
 
+def arrow_table(rows: Iterable[Sequence], columns: str) -> pa.Table:
+    """The rows with columns that are declared as for Spark."""
+    schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, columns.split(",")))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """Write every table, with the given rows in a scrambled order or else empty."""
-    folder.mkdir(parents=True, exist_ok=True)
     for name, columns in _ALL_SCHEMAS.items():
-        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, columns.split(",")))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
+        rows = list(tables.get(name, []))
         random.Random(0).shuffle(rows)
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(rows, columns), folder / f"{name}.parquet", row_group_size=1000)
     return str(folder)
 
 

@@ -18,6 +18,8 @@ _TILE_ROWS = 192
 
 
 class Shape(NamedTuple):
+    """The numbers of inputs, hidden units and outputs."""
+
     inputs: int
     hidden: int
     outputs: int
@@ -32,8 +34,24 @@ class Shape(NamedTuple):
         return weights[:cut].reshape(-1, self.hidden), weights[cut:].reshape(-1, self.outputs)
 
 
+class _Parts(NamedTuple):
+    """Views of a flat vector of weights, or of their derivatives."""
+
+    hidden_links: np.ndarray
+    hidden_biases: np.ndarray
+    output_links: np.ndarray
+    output_biases: np.ndarray
+
+    @classmethod
+    def of(cls, shape: Shape, values: np.ndarray) -> _Parts:
+        first, second = shape.layers(values)
+        return cls(first[:-1], first[-1], second[:-1], second[-1])
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
+    """A shape and one flat vector of all weights and biases."""
+
     shape: Shape
     weights: np.ndarray
 
@@ -56,11 +74,12 @@ class Network:
         Rows are multiplied in tiles of one size, so a row's result does not depend, even in its last bit, on
         how Spark happened to batch it.
         """
+        weights = _Parts.of(self.shape, self.weights)
         padded = np.pad(features, ((0, -len(features) % _TILE_ROWS), (0, 0)))
         outputs = np.empty((len(padded), self.shape.outputs))
         for start in range(0, len(padded), _TILE_ROWS):
             tile = slice(start, start + _TILE_ROWS)
-            _, outputs[tile] = _forward(*self.shape.layers(self.weights), padded[tile])
+            _, outputs[tile] = _forward(weights, padded[tile])
         return outputs[: len(features)]
 
     def summed_loss(self, features: np.ndarray, targets: np.ndarray) -> float:
@@ -69,25 +88,30 @@ class Network:
 
     def gradient(self, features: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
         """The rows' mean squared error and its derivative by every weight."""
-        first, second = self.shape.layers(self.weights)
-        hidden, outputs = _forward(first, second, features)
-        errors = outputs - targets
-        output_slopes = errors * (2 / errors.size)
-        hidden_slopes = np.dot(output_slopes, second[:-1].T) * (hidden > 0)
-        parts = (
-            np.dot(features.T, hidden_slopes),
-            hidden_slopes.sum(axis=0),
-            np.dot(hidden.T, output_slopes),
-            output_slopes.sum(axis=0),
-        )
-        return np.vdot(errors, errors) / errors.size, np.concatenate(parts, axis=None)
-
-
-def _forward(first: np.ndarray, second: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hidden = np.dot(features, first[:-1])
-    hidden += first[-1]
-    np.maximum(hidden, 0, out=hidden)
-    return hidden, np.dot(hidden, second[:-1]) + second[-1]
+        gradient = np.empty_like(self.weights)
+        loss = _backward(_Parts.of(self.shape, self.weights), features, targets, _Parts.of(self.shape, gradient))
+        return loss, gradient
+
+
+def _forward(weights: _Parts, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    hidden = features.dot(weights.hidden_links)
+    hidden += weights.hidden_biases
+    np.maximum(hidden, 0.0, out=hidden)
+    return hidden, hidden.dot(weights.output_links) + weights.output_biases
+
+
+def _backward(weights: _Parts, features: np.ndarray, targets: np.ndarray, gradient: _Parts) -> float:
+    """Return the rows' mean squared error, and fill ``gradient`` with its derivatives."""
+    hidden, outputs = _forward(weights, features)
+    errors = outputs - targets
+    output_slopes = errors * (2 / errors.size)
+    hidden_slopes = output_slopes.dot(weights.output_links.T)
+    hidden_slopes *= hidden > 0.0
+    features.T.dot(hidden_slopes, out=gradient.hidden_links)
+    np.add.reduce(hidden_slopes, out=gradient.hidden_biases)
+    hidden.T.dot(output_slopes, out=gradient.output_links)
+    np.add.reduce(output_slopes, out=gradient.output_biases)
+    return np.vdot(errors, errors) / errors.size
 
 
 @dataclass(frozen=True, eq=False)
@@ -101,6 +125,7 @@ class Learner:
 
     @classmethod
     def starting_from(cls, network: Network, learning_rate: float) -> Learner:
+        """With both moments at 0."""
         return cls(network.shape, learning_rate, np.pad(network.weights, (0, 2 * network.shape.n_weights)))
 
     @property
@@ -108,24 +133,24 @@ class Learner:
         return Network(self.shape, self.state[: self.shape.n_weights])
 
     def at(self, state: np.ndarray, step: int) -> Learner:
+        """The same learner in another state."""
         return Learner(self.shape, self.learning_rate, state, step)
 
     def descend(self, gradient: np.ndarray) -> Learner:
         """The learner after one step along a gradient that was computed elsewhere."""
         state = self.state.copy()
-        _adam_step(*state.reshape(3, -1), gradient, self.step + 1, self.learning_rate)
+        _adam_step(*state.reshape(3, -1), gradient.copy(), self.step + 1, self.learning_rate)
         return self.at(state, self.step + 1)
 
     def learn(self, features: np.ndarray, targets: np.ndarray, rows_per_update: int) -> tuple[Learner, np.ndarray]:
         """The learner after one pass over the rows in order, and the loss that each step saw."""
-        state = self.state.copy()
+        state, gradient = self.state.copy(), np.empty(self.shape.n_weights)
         weights, mean, square = state.reshape(3, -1)
-        network = Network(self.shape, weights)
+        weight_parts, gradient_parts = _Parts.of(self.shape, weights), _Parts.of(self.shape, gradient)
         losses = []
         for start in range(0, len(features), rows_per_update):
             rows = slice(start, start + rows_per_update)
-            loss, gradient = network.gradient(features[rows], targets[rows])
-            losses.append(loss)
+            losses.append(_backward(weight_parts, features[rows], targets[rows], gradient_parts))
             _adam_step(weights, mean, square, gradient, self.step + len(losses), self.learning_rate)
         return self.at(state, self.step + len(losses)), np.array(losses)
 
@@ -133,9 +158,16 @@ class Learner:
 def _adam_step(
     weights: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, step: int, learning_rate: float
 ) -> None:
+    """Works in place and uses ``gradient`` up as its buffer, since this can run once per row."""
+    gradient *= 1 - MEAN_DECAY
     mean *= MEAN_DECAY
-    mean += (1 - MEAN_DECAY) * gradient
+    mean += gradient
+    squared = np.square(gradient, out=gradient)
+    squared *= (1 - SQUARE_DECAY) / (1 - MEAN_DECAY) ** 2
     square *= SQUARE_DECAY
-    square += (1 - SQUARE_DECAY) * np.square(gradient)
-    step_size = learning_rate * math.sqrt(1 - SQUARE_DECAY**step) / (1 - MEAN_DECAY**step)
-    weights -= step_size * mean / (np.sqrt(square) + EPSILON)
+    square += squared
+    spread = np.sqrt(square, out=gradient)
+    spread += EPSILON
+    change = np.divide(mean, spread, out=gradient)
+    change *= learning_rate * math.sqrt(1 - SQUARE_DECAY**step) / (1 - MEAN_DECAY**step)
+    weights -= change

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.packing import VALUE_BYTES, pack
 from windrow.functions.vectors import zeros
-from windrow.operators.joins import ROW_OVERHEAD_BYTES, lookup
+from windrow.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
 from windrow.operators.ordering import FILE_ORDER
 from windrow.operators.parsing import parse_embeddings
 from windrow.settings import fits_broadcast
@@ -69,6 +69,10 @@ class Vocabulary:
         """With vectors as bytes. Each id is packed once, and windows then only concatenate."""
         return Vocabulary(self.vectors.withColumn("vec", pack("vec")), self.size_bytes, F.lit(bytes(VALUE_BYTES * dim)))
 
+    def known_ids(self) -> DataFrame:
+        """``token_id`` and ``is_known`` (always true), marked for broadcast if the vocabulary is small."""
+        return broadcast_if_small(self.vectors.selectExpr("token_id", "true AS is_known"), self.size_bytes)
+
     def attach(self, tokens: DataFrame) -> DataFrame:
         """The tokens with their ``vec`` and the ``flags``; exactly one row per token."""
         found = lookup(tokens, self.vectors.withColumn("is_known", F.lit(True)), "token_id", self.size_bytes)

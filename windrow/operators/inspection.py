@@ -14,11 +14,21 @@ from windrow.operators.embeddings import Vocabulary
 from windrow.operators.parsing import check_training_lines, rejected
 from windrow.operators.windows import TokenSequence, sliding_windows
 from windrow.settings import WindowSettings
+from windrow.sources.workspace import staged
 
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
 
+class MalformedInputError(ValueError):
+    """A strict run met a line that it would otherwise have quarantined."""
+
+
+def checked_once(checked: DataFrame) -> DataFrame:
+    """Checked lines, stored with the text of the malformed ones only, for a job that passes over them again."""
+    return staged(checked.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)")))
+
+
 def rejected_lines(checked_inputs: Mapping[str, DataFrame]) -> DataFrame:
     """The malformed lines of several checked inputs, each under its ``input_name``."""
     parts = (rejected(lines).select(F.lit(name).alias("input_name"), "*") for name, lines in checked_inputs.items())
@@ -46,6 +56,16 @@ def input_check(checked_inputs: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (summarise(name, lines) for name, lines in checked_inputs.items()))
 
 
+def require_well_formed(checked_inputs: Mapping[str, DataFrame]) -> None:
+    """Refuse inputs with any malformed line, naming the first of each."""
+    faults = [
+        f"{row.input_name} has {row.n_bad} malformed line(s), the first at {row.first_bad_path}:{row.first_bad_line}"
+        for row in input_check(checked_inputs).where("NOT passed").collect()
+    ]
+    if faults:
+        raise MalformedInputError("; ".join(faults))
+
+
 def training_file_report(lines: DataFrame, input_size: int) -> DataFrame:
     """Per file: how many lines are examples, numeric but unfit for the network, or not numeric, and their widths."""
     n_features = (
@@ -101,29 +121,40 @@ def batch_manifest(sequence: TokenSequence, vocabulary: Vocabulary, settings: Wi
 
 
 def estimate_distinct_ids(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row: the exact number of tokens, and sketched numbers of different used, embedded and unknown ids."""
-    used = vocabulary.attach(tokens).selectExpr("token_id", "true AS is_token", "is_known")
-    ids = used.union(vocabulary.vectors.selectExpr("token_id", "false", "true"))
+    """One row: the exact number of tokens, and sketched numbers of different used, embedded and unknown ids.
+
+    With a broadcast vocabulary only sketches are shuffled. A larger one is joined to the counts per id.
+    """
+    ids = tokens.select("token_id")
+    counts = ids.withColumn("count", F.lit(1)) if vocabulary.is_small else ids.groupBy("token_id").count()
+    used = counts.join(vocabulary.known_ids(), "token_id", "left").select("token_id", "count", "is_known")
+    embedded = vocabulary.vectors.selectExpr("token_id", "0L", "true")
 
     def distinct(condition: str) -> str:
         return f"hll_sketch_estimate(hll_sketch_agg(if({condition}, token_id, NULL), {_SKETCH_BITS}))"
 
-    return ids.selectExpr(
-        "count_if(is_token) AS n_tokens",
-        f"{distinct('is_token')} AS distinct_tokens",
-        f"{distinct('NOT is_token')} AS distinct_embedded",
-        f"{distinct('NOT is_known')} AS distinct_unknown",
+    return used.union(embedded).selectExpr(
+        "coalesce(sum(count), 0) AS n_tokens",
+        f"{distinct('count > 0')} AS distinct_tokens",
+        f"{distinct('count = 0')} AS distinct_embedded",
+        f"{distinct('is_known IS NULL')} AS distinct_unknown",
     )
 
 
 def frequent_unknown_tokens(tokens: DataFrame, vocabulary: Vocabulary, share: float) -> DataFrame:
     """All ids with at least ``share`` of the unknown tokens, and none with less than half of that.
 
-    A frequent-items sketch that tracks m items errs by less than 3/m of the total. With 20/share items that is
-    well inside the quarter of ``share`` that the cut leaves on either side.
+    With a broadcast vocabulary only frequent-items sketches are shuffled. One that tracks m items errs by less
+    than 3/m of the total; with 20/share items that is well inside the quarter of ``share`` that the cut leaves on
+    either side. A larger vocabulary is joined to the counts per id, which makes them exact.
     """
-    unknown = vocabulary.attach(tokens).where("NOT is_known")
-    sketch = f"approx_top_k(token_id, {math.ceil(2 / share)}, {math.ceil(20 / share)})"
-    frequent = unknown.selectExpr(f"{sketch} AS items", "count(*) AS n_unknown")
-    listed = frequent.selectExpr("inline(items) AS (token_id, est_count)", "n_unknown")
+    if vocabulary.is_small:
+        unknown = tokens.join(vocabulary.known_ids(), "token_id", "anti")
+        sketch = f"approx_top_k(token_id, {math.ceil(2 / share)}, {math.ceil(20 / share)})"
+        frequent = unknown.selectExpr(f"{sketch} AS items", "count(*) AS n_unknown")
+        listed = frequent.selectExpr("inline(items) AS (token_id, est_count)", "n_unknown")
+    else:
+        counts = tokens.groupBy("token_id").agg(F.count("*").alias("est_count"))
+        unknown = staged(counts.join(vocabulary.known_ids(), "token_id", "anti"))
+        listed = unknown.withColumn("n_unknown", unknown.agg(F.sum("est_count")).scalar())
     return listed.where(F.col("est_count") >= 0.75 * share * F.col("n_unknown"))

@@ -45,9 +45,14 @@ def check_token_lines(lines: DataFrame) -> DataFrame:
     return with_parsed(visible(lines), "token_id", token_id).withColumn("reason", F.when(F.isnull("token_id"), fault))
 
 
+def accepted_tokens(checked: DataFrame) -> DataFrame:
+    """Those of the checked token lines that are well-formed, without their text."""
+    return checked.where("token_id IS NOT NULL").drop("line_text", "reason")
+
+
 def parse_tokens(lines: DataFrame) -> DataFrame:
     """The well-formed token lines, with ``token_id`` in place of the text."""
-    return check_token_lines(lines).where("token_id IS NOT NULL").drop("line_text", "reason")
+    return accepted_tokens(check_token_lines(lines))
 
 
 def _embedding_line(dim: int | None = None) -> str:

@@ -21,6 +21,7 @@ from windrow.operators.embeddings import Vocabulary
 from windrow.operators.ordering import FILE_ORDER, RowOrder, number_by_sorting
 from windrow.operators.parsing import parse_tokens
 from windrow.settings import WindowSettings, ceil_div, count_tasks, require_positive
+from windrow.sources.workspace import staged
 
 DOCUMENT_ORDER = ("seq_id", "start_pos")
 
@@ -39,7 +40,7 @@ class TokenSequence:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> TokenSequence:
         """The ids of all well-formed token lines, as one sequence in file order."""
-        tokens = parse_tokens(lines)
+        tokens = parse_tokens(lines).select(*FILE_ORDER, "token_id")
         return cls.from_order(tokens, RowOrder(tokens, FILE_ORDER))
 
     @classmethod
@@ -90,11 +91,11 @@ class Chunking:
         sets = self.deal(tokens).groupBy(group, "_chunk").agg(F.collect_set(F.struct(*others)).alias("_tokens"))
         return sets.selectExpr(group, "_chunk", "inline(_tokens)")
 
-    def windows(self, chunks: DataFrame, group: str, flags: Sequence[str] = ()) -> DataFrame:
-        """The complete windows of each ``group`` and ``_chunk``; each of ``flags`` becomes an array over the places."""
+    def windows(self, chunks: DataFrame, keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
+        """The complete windows of each chunk, which ``keys`` identify. Each of ``flags`` becomes an array by place."""
 
         def places(column: str) -> list[str]:
-            frame = f"OVER (PARTITION BY _chunk, {group} ORDER BY pos)"
+            frame = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY pos)"
             return [column, *(f"lead({column}, {offset}) {frame}" for offset in range(1, self.window_size + 1))]
 
         *context_ids, target_id = places("token_id")
@@ -114,7 +115,8 @@ def sliding_windows(
     """One row per window of the sequence, with ``window_idx``, ``batch_no`` and its first token's other columns.
 
     Takes one shuffle, after which each partition holds a run of whole batches, numbered in ``part_no``. A
-    broadcast vocabulary is attached after that shuffle, which then moves ids only.
+    broadcast vocabulary is attached after that shuffle, which then moves ids only. For a larger one the tokens are
+    stored first, since its join samples them for hot ids before it reads them all.
     """
     chunking = Chunking.for_windows(settings.window_size, multiple_of=settings.batch_size)
     first_chunk = sequence.start // chunking.length
@@ -131,8 +133,8 @@ def sliding_windows(
     elif vocabulary.is_small:
         chunks = vocabulary.attach(distribute(sequence.tokens))
     else:
-        chunks = distribute(vocabulary.attach(sequence.tokens))
-    windows = chunking.windows(chunks, "part_no", vocabulary.flags if vocabulary else ())
+        chunks = distribute(vocabulary.attach(staged(sequence.tokens)))
+    windows = chunking.windows(chunks, ["_chunk", "part_no"], vocabulary.flags if vocabulary else ())
     return windows.selectExpr("pos AS window_idx", f"pos div {settings.batch_size} AS batch_no", "* EXCEPT (pos)")
 
 
@@ -145,10 +147,9 @@ def document_windows(feed: DataFrame, size: int, vocabulary: Vocabulary | None =
     """One row per ``seq_id`` and ``start_pos`` from which ``size`` + 1 consecutive positions have a token."""
     chunking = Chunking.for_windows(size)
     chunks = chunking.gather(document_tokens(feed), "seq_id")
-    if vocabulary is None:
-        windows = chunking.windows(chunks, "seq_id")
-    else:
-        windows = chunking.windows(vocabulary.attach(chunks), "seq_id", vocabulary.flags)
+    if vocabulary is not None:
+        chunks = vocabulary.attach(chunks if vocabulary.is_small else staged(chunks))
+    windows = chunking.windows(chunks, ["seq_id", "_chunk"], vocabulary.flags if vocabulary else ())
     return windows.withColumnRenamed("pos", "start_pos")
 
 

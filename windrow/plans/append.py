@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.operators.embeddings import counted_vocabulary
-from windrow.operators.inspection import rejected_lines
+from windrow.operators.inspection import checked_once, rejected_lines, require_well_formed
 from windrow.operators.joins import lookup, measure_bytes
 from windrow.operators.ordering import FILE_ORDER, RowOrder
-from windrow.operators.parsing import check_embedding_lines, check_token_lines, parse_tokens, visible
+from windrow.operators.parsing import accepted_tokens, check_embedding_lines, check_token_lines, visible
 from windrow.operators.windows import TokenSequence, sliding_windows
-from windrow.plans.sliding import require_well_formed
 from windrow.settings import WindowSettings
 from windrow.sources.statistics import WindowOutput, run_statistics
 from windrow.sources.workspace import checkpointed, written
@@ -61,7 +60,7 @@ class GrowingWindows(WindowOutput):
         if self.latest() is None or not deliveries.isEmpty():
             folder = self.draft()
             deliveries.write.parquet(f"{folder}/deliveries")
-            self.extend(lines, FILE_ORDER, folder)
+            self.extend(lines.drop("delivery"), FILE_ORDER, folder)
 
     def extend(self, token_lines: DataFrame, order_by: Sequence[str], folder: str, **note: Any) -> None:
         """Publish the draft ``folder`` with the windows whose target is in these lines, and new statistics."""
@@ -69,12 +68,13 @@ class GrowingWindows(WindowOutput):
         layout = [settings.window_size, settings.embedding_dim, settings.batch_size, list(self._columns)]
         if previous.get("layout", layout) != layout:
             raise ValueError(f"{self.root} was written with the sizes and columns {previous['layout']}, not {layout}")
-        inputs = {"token_lines": check_token_lines(token_lines), **({} if previous else self._static_inputs)}
+        checked = checked_once(check_token_lines(token_lines))
+        inputs = {"token_lines": checked, **({} if previous else self._static_inputs)}
         if settings.strict:
             require_well_formed(inputs)
         rejected_lines(inputs).write.parquet(f"{folder}/quarantine")
 
-        sequence = self._continued(parse_tokens(token_lines), order_by, previous)
+        sequence = self._continued(accepted_tokens(checked), order_by, previous)
         windows = sliding_windows(sequence, settings, self._vocabulary).select(*self._columns)
         tail = self._last_tokens(sequence, written(windows, f"{folder}/windows"))
         self.write_note(folder, {**previous, **note, "layout": layout, "n_tokens": sequence.end, "tail": tail})

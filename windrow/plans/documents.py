@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from windrow.functions import masks
 from windrow.operators.embeddings import counted_vocabulary
-from windrow.operators.inspection import rejected_lines
+from windrow.operators.inspection import rejected_lines, require_well_formed
 from windrow.operators.ordering import RowOrder
 from windrow.operators.parsing import check_embedding_lines
 from windrow.operators.windows import DOCUMENT_ORDER, document_tokens, document_windows
-from windrow.plans.sliding import require_well_formed
 from windrow.settings import WindowSettings
 from windrow.sources.batches import write_batch_ranges
 from windrow.sources.statistics import WindowOutput, run_statistics

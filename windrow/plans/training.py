@@ -26,8 +26,8 @@ from windrow.operators.split import OrderedSplit
 from windrow.plans.sliding import read_batches
 from windrow.plans.training_log import METRICS_SCHEMA, EpochRecord, log_lines, metrics_table
 from windrow.settings import TrainingSettings, WindowSettings
-from windrow.sources.folders import list_names, require_inputs, write_file
-from windrow.sources.models import DamagedStateError, ModelOutput, load_learner, save_learner
+from windrow.sources.folders import DamagedFileError, list_names, require_inputs, write_file
+from windrow.sources.models import ModelOutput, load_learner, save_learner
 from windrow.sources.statistics import WindowOutput
 from windrow.sources.text import read_lines
 from windrow.sources.workspace import staged, written
@@ -93,7 +93,7 @@ class TrainingRun:
         for epoch, attempt in saved:
             try:
                 self._learner, records = load_learner(self._spark, self._state_path(epoch, attempt))
-            except DamagedStateError as error:
+            except DamagedFileError as error:
                 logger.warning("Ignoring a half-written state: %s", error)
                 continue
             self._history = [EpochRecord(**record) for record in records]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windrow.cli import run_job
 from windrow.functions.network import Network, Shape
 from windrow.operators.embeddings import Vocabulary
 from windrow.operators.ordering import FILE_ORDER
@@ -12,7 +13,7 @@ from windrow.operators.split import OrderedSplit
 from windrow.operators.windows import TokenSequence
 from windrow.settings import TrainingSettings, WindowSettings
 from windrow.sources.models import read_networks
-from windrow.sources.tables import read_table
+from windrow.sources.tables import read_table, table_path
 
 WINDOWS = WindowSettings()
 TRAINING = TrainingSettings()
@@ -28,24 +29,43 @@ STORED_NETWORKS = {**ROW_NETWORKS, "windows_main": Shape(16, 128, 4)}
 
 
 def tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed token lines."""
     return parse_tokens(read_table(spark, data_dir, "token_lines"))
 
 
 def token_sequence(spark: SparkSession, data_dir: str) -> TokenSequence:
+    """The one sequence that all token files form."""
     return TokenSequence.from_lines(read_table(spark, data_dir, "token_lines"))
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
+    """Each token id's vector."""
     return Vocabulary.from_lines(read_table(spark, data_dir, "embedding_lines"), WINDOWS.embedding_dim)
 
 
 def examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training lines that a row network can take."""
     return parse_examples(read_table(spark, data_dir, "training_lines").drop("arrived_at"), TRAINING.input_size)
 
 
 def example_split(spark: SparkSession, data_dir: str) -> OrderedSplit:
+    """The examples, split in file order."""
     return OrderedSplit(examples(spark, data_dir), FILE_ORDER)
 
 
 def stored_network(spark: SparkSession, data_dir: str, name: str) -> Network:
+    """One of ``STORED_NETWORKS``."""
     return read_networks(read_table(spark, data_dir, "model_weights"), {name: STORED_NETWORKS[name]})[name]
+
+
+def run_sliding_job(spark: SparkSession, data_dir: str, output_path: str, *options: str) -> None:
+    """Run the window job on the token and embedding tables, as the command line would."""
+    inputs = {"tokens": "token_lines", "embeddings": "embedding_lines"}
+    paths = (f"--{option}={table_path(data_dir, table)}" for option, table in inputs.items())
+    run_job(spark, ["sliding", "--format=parquet", *paths, f"--output={output_path}", *options])
+
+
+def run_training_job(spark: SparkSession, data_dir: str, output_path: str, *options: str) -> None:
+    """Run the training job on the table of training lines, as the command line would."""
+    lines_path = table_path(data_dir, "training_lines")
+    run_job(spark, ["training", "--format=parquet", f"--input={lines_path}", f"--output={output_path}", *options])

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators import inspection, parsing
 from windrow.operators.ordering import FILE_ORDER, RowOrder
-from windrow.plans.sliding import checked_inputs
 from windrow.queries import data
 from windrow.queries.data import TRAINING, WINDOWS
 from windrow.sources.tables import read_table
@@ -18,8 +17,11 @@ FREQUENT_SHARE = 0.01
 
 
 def _checked_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    lines = read_table(spark, data_dir, "token_lines"), read_table(spark, data_dir, "embedding_lines")
-    return checked_inputs(*lines, WINDOWS.embedding_dim)
+    embedding_lines = read_table(spark, data_dir, "embedding_lines")
+    return {
+        "token_lines": parsing.check_token_lines(read_table(spark, data_dir, "token_lines")),
+        "embedding_lines": parsing.check_embedding_lines(embedding_lines, WINDOWS.embedding_dim),
+    }
 
 
 def scan_input_folders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.cli import run_job
 from windrow.functions.network import Learner
 from windrow.operators.runs import RECORD_ORDER, distinct_records, packed_examples
 from windrow.operators.scoring import predict, score_examples
@@ -16,9 +15,8 @@ from windrow.plans.baselines import write_file_models, write_linear_model
 from windrow.plans.training import TrainingRun, new_network, read_metrics, search_settings, split_of_batches
 from windrow.queries import data
 from windrow.queries.data import TRAINING, WINDOWS
-from windrow.queries.windows import run_sliding_job
 from windrow.sources.models import ModelOutput
-from windrow.sources.tables import read_table, table_path
+from windrow.sources.tables import read_table
 from windrow.sources.workspace import staged, work_folder
 
 EPOCHS_BEFORE_STOP = 5
@@ -30,15 +28,10 @@ ROW_BY_ROW = replace(TRAINING, rows_per_update=1, shard_rows=1000)
 ON_WINDOWS = replace(TRAINING, input_size=WINDOWS.window_size * WINDOWS.embedding_dim)
 
 
-def _run_training_job(spark: SparkSession, data_dir: str, output_path: str, *options: str) -> None:
-    paths = f"--input={table_path(data_dir, 'training_lines')}", f"--output={output_path}"
-    run_job(spark, ["training", "--format=parquet", *paths, *options])
-
-
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors before each epoch of the training job, run as the command line would run it."""
     model_path = work_folder(spark, "model")
-    _run_training_job(spark, data_dir, model_path)
+    data.run_training_job(spark, data_dir, model_path)
     return read_metrics(spark, model_path).select("epoch", "n_train", "n_valid", "train_mse", "valid_mse")
 
 
@@ -55,7 +48,7 @@ def training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     first_attempt = TrainingRun(data.example_split(spark, data_dir), model_path)
     for _ in range(EPOCHS_BEFORE_STOP):
         first_attempt.run_epoch()
-    _run_training_job(spark, data_dir, model_path, "--resume")
+    data.run_training_job(spark, data_dir, model_path, "--resume")
     return read_metrics(spark, model_path).select("epoch", "attempt", "n_train", "train_mse", "valid_mse")
 
 
@@ -109,7 +102,7 @@ def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_then_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs end to end: the validation windows, predicted by a network trained on the written batches."""
     windows_path = work_folder(spark, "sliding")
-    run_sliding_job(spark, data_dir, windows_path)
+    data.run_sliding_job(spark, data_dir, windows_path)
     split, input_size = split_of_batches(spark, windows_path)
     network = TrainingRun(split, work_folder(spark, "model"), replace(TRAINING, input_size=input_size)).complete()
     return score_examples(split.validation_rows(), network)

@@ -6,7 +6,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.cli import run_job
 from windrow.functions.clock import utc_date
 from windrow.operators import inspection
 from windrow.operators.embeddings import Vocabulary
@@ -28,17 +27,10 @@ SLICE_START, SLICE_END = 1500, 2500
 EVENT_VECTOR_DIM = 64
 
 
-def run_sliding_job(spark: SparkSession, data_dir: str, output_path: str, *options: str) -> None:
-    """Run the window job on the token and embedding tables, as the command line would."""
-    tokens, embeddings = table_path(data_dir, "token_lines"), table_path(data_dir, "embedding_lines")
-    paths = f"--tokens={tokens}", f"--embeddings={embeddings}", f"--output={output_path}"
-    run_job(spark, ["sliding", "--format=parquet", *paths, *options])
-
-
 def sliding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packed windows that the window job writes, read back from its batches."""
     output_path = work_folder(spark, "sliding")
-    run_sliding_job(spark, data_dir, output_path)
+    data.run_sliding_job(spark, data_dir, output_path)
     return read_batches(spark, output_path)
 
 
@@ -49,7 +41,7 @@ def sliding_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     first_attempt = SlidingRun(spark, *inputs, output_path, line_format="parquet")
     n_finished = first_attempt.n_batches // 2 * WINDOWS.batch_size
     first_attempt.write_batches(end=n_finished + min(WINDOWS.batch_size, first_attempt.n_windows - n_finished) // 2)
-    run_sliding_job(spark, data_dir, output_path, "--resume")
+    data.run_sliding_job(spark, data_dir, output_path, "--resume")
     return read_batches(spark, output_path)
 
 

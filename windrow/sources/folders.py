@@ -6,9 +6,14 @@ import uuid
 from functools import reduce
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
+class DamagedFileError(OSError):
+    """A file was cut short or garbled."""
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects; PySpark has no public way to either."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -84,10 +89,15 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            raise DamagedFileError(path) from error
+        raise
     finally:
         stream.close()
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.network import Learner, Network, Shape
-from windrow.sources.folders import read_file, write_file
+from windrow.sources.folders import DamagedFileError, read_file, write_file
 from windrow.sources.versions import Versions
 
 logger = logging.getLogger(__name__)
@@ -29,10 +29,6 @@ MODEL_FILE = "model.json"
 WEIGHTS_SCHEMA = "layer int, from_unit int, to_unit int, weight double"
 
 
-class DamagedStateError(OSError):
-    """A saved training state cannot be decoded."""
-
-
 def weight_columns(network: Network) -> pa.Table:
     """One row per weight and bias."""
     tables = []
@@ -122,5 +118,5 @@ def load_learner(spark: SparkSession, path: str) -> tuple[Learner, Any]:
         with np.load(io.BytesIO(read_file(spark, path))) as content:
             header, state = json.loads(content["header"].item()), content["state"]
     except (EOFError, ValueError, zipfile.BadZipFile) as error:
-        raise DamagedStateError(path) from error
+        raise DamagedFileError(path) from error
     return Learner(Shape(*header["shape"]), header["learning_rate"], state, header["step"]), header["notes"]

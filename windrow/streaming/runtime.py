@@ -31,7 +31,7 @@ def streaming_session(spark: SparkSession, expected_rows: int) -> SparkSession:
     """
     session = spark.newSession()
     for option, value in (_STATE_ON_DISK | spark.conf.getAll).items():
-        if session.conf.get(option, None) != value:
+        if session.conf.isModifiable(option) or option.startswith(("spark.windrow.", "fs.")):
             session.conf.set(option, value)
     session.conf.set("spark.sql.shuffle.partitions", count_tasks(spark, expected_rows))
     return session

@@ -43,7 +43,7 @@ def form_document_windows(feed: DataFrame, output_path: str, size: int) -> DataS
 
     def absorb(rows: DataFrame, increment: int) -> None:
         chunks = rows.groupBy("seq_id", "_chunk", "pos", "token_id").agg(F.bool_and("is_new").alias("is_new"))
-        windows = chunking.windows(chunks, "seq_id", flags=["is_new"])
+        windows = chunking.windows(chunks, ["seq_id", "_chunk"], flags=["is_new"])
         added = windows.where("array_contains(is_new, true)").withColumnRenamed("pos", "start_pos").drop("is_new")
         folder = output.draft()
         added.write.parquet(f"{folder}/windows")
