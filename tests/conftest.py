@@ -13,24 +13,33 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import odd_tables, write_tables
 from windrow.settings import BROADCAST_BYTES_OPTION, ROWS_PER_TASK_OPTION
 
-_CONCURRENT_QUERIES = 6
+_CONCURRENT_QUERIES = 4
+_SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--sample", default="sf0.01", help="the sample tables: a folder, relative to TEST_DATA_DIR")
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """One test of a query result goes first, which starts all queries; the others go last, when they are done."""
+    waiting = [item for item in items if "result" in item.fixturenames]
+    items[:] = [*waiting[:1], *(item for item in items if "result" not in item.fixturenames), *waiting[1:]]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The time zone is not even a whole number of hours from UTC, since no result may depend on it."""
     builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", _SHORT_LIVED_JVM)
         .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -34,32 +34,32 @@ _ARROW_TYPES = {
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
 VISIBLE_PATHS = [
-    *("B/x.txt", "a b/c+d%20.txt", "a-b/k=v/[1].txt", "a/b_/c.d/e.txt", "a0.txt"),
-    *("～.txt", "\U0001f600.txt"),
+    "B/x.txt", "a b/c+d%20.txt", "a-b/k=v/[1].txt", "a/b_/c.d/e.txt", "a0.txt",
+    "～.txt", "\U0001f600.txt",
 ]
 HIDDEN_PATHS = ["_top.txt", ".top.txt", "a/_k=v/x.txt", "a/.git/x.txt", "a/_metadata"]
 
 ODD_TOKEN_LINES = [
-    *("", "\t\t", "word 5 1", "word\t5", "word\t5\t", "word\t5\t1\tx", "word\t5\t\t1", "word\t\t1", "term\tid\tcount"),
-    *("w\t5.0\t1", "w\t2147483648\t1", "w\t\xa05\t1", "w\t\x7f5\t1", "w\t\uff15\t1", "w\t5\u2028\t1", "w\t+-5\t1"),
-    *("\t5\t1", "w\t+5\tn/a", "w\t005\t ", "w\t\x0b7\x1f\t1\t\t", "w\t-2147483648\t1", "w\t-0\t1"),
+    "", "\t\t", "word 5 1", "word\t5", "word\t5\t", "word\t5\t1\tx", "word\t5\t\t1", "word\t\t1", "term\tid\tcount",
+    "w\t5.0\t1", "w\t2147483648\t1", "w\t\xa05\t1", "w\t\x7f5\t1", "w\t\uff15\t1", "w\t5\u2028\t1", "w\t+-5\t1",
+    "\t5\t1", "w\t+5\tn/a", "w\t005\t ", "w\t\x0b7\x1f\t1\t\t", "w\t-2147483648\t1", "w\t-0\t1",
     "w" * 5000 + "\t3\t1",
 ]
 ODD_EMBEDDING_LINES = [
-    *("", "7", "7\t", "7\t ", "7\t[]", "7\t[,]", "7\t[1, 2, 3, 4]\tx", "\t[1, 2, 3, 4]", "7.0\t[1, 2, 3, 4]", "7\t["),
-    *("7\t[1, 2, 3]", "7\t[1, 2, 3, 4, 5]", "7\t[1, , 3, 4]", "7\t[1, 2, 3, 4, ]", "7\t[[1, 2, 3, 4]]", "x\t[y]"),
-    *("7\t[nan, 2, 3, 4]", "7\t[inf, 2, 3, 4]", "7\t[0x1, 2, 3, 4]", "7\t[NaNd, 2, 3, 4]", "7\t[1e, 2, 3, .]"),
-    *("7\t[" + "0.5, " * 3000 + "1]", "7\t[1, 2, 3, 4]\x85", "+5\t[-0.0, .25, 0., 0x1p-3]\t", " 006 \t 1,2,3,4, "),
-    *("8\t[1d, 0.5F, -0x.8P1f, 7.5E-4,,]", "9\t[0, 0, 0, 0", "41\t[NaN, -NaN, 1, 1]", "42\t[-Infinity, 1e999, 1, 1]"),
-    *("10\t[1e-320, 1.0E-10, -1.2345678901234567e-5, 0.1]", "11\t[.1, .1, .1, .1]", "12\t[.1, .1, .1, .1]"),
+    "", "7", "7\t", "7\t ", "7\t[]", "7\t[,]", "7\t[1, 2, 3, 4]\tx", "\t[1, 2, 3, 4]", "7.0\t[1, 2, 3, 4]", "7\t[",
+    "7\t[1, 2, 3]", "7\t[1, 2, 3, 4, 5]", "7\t[1, , 3, 4]", "7\t[1, 2, 3, 4, ]", "7\t[[1, 2, 3, 4]]", "x\t[y]",
+    "7\t[nan, 2, 3, 4]", "7\t[inf, 2, 3, 4]", "7\t[0x1, 2, 3, 4]", "7\t[NaNd, 2, 3, 4]", "7\t[1e, 2, 3, .]",
+    "7\t[" + "0.5, " * 3000 + "1]", "7\t[1, 2, 3, 4]\x85", "+5\t[-0.0, .25, 0., 0x1p-3]\t", " 006 \t 1,2,3,4, ",
+    "8\t[1d, 0.5F, -0x.8P1f, 7.5E-4,,]", "9\t[0, 0, 0, 0", "41\t[NaN, -NaN, 1, 1]", "42\t[-Infinity, 1e999, 1, 1]",
+    "10\t[1e-320, 1.0E-10, -1.2345678901234567e-5, 0.1]", "11\t[.1, .1, .1, .1]", "12\t[.1, .1, .1, .1]",
 ]
 ODD_UPDATE_LINES = [
-    *("5\t[0.0, .25, 0, 0.125]", "41\t[NaN, NaN, 1, 1]", "44\t[0, -0.0, 0, 0]"),
-    *("45\t[1, 0, 0, 0]", "6\t[]"),
+    "5\t[0.0, .25, 0, 0.125]", "41\t[NaN, NaN, 1, 1]", "44\t[0, -0.0, 0, 0]",
+    "45\t[1, 0, 0, 0]", "6\t[]",
 ]
 ODD_LOG_LINES = [
-    *("", "=== Epoch 1 Start === ", "=== Epoch -1 End ===", "Duration: 5", "Score: nan", "Time: 2025-03-01T10:00"),
-    *("Iteration 1 completed in epoch 0 with score: ", f"Iteration {'1' * 19} completed in epoch 0 with score: 1"),
+    "", "=== Epoch 1 Start === ", "=== Epoch -1 End ===", "Duration: 5", "Score: nan", "Time: 2025-03-01T10:00",
+    "Iteration 1 completed in epoch 0 with score: ", f"Iteration {'1' * 19} completed in epoch 0 with score: 1",
 ]
 
 

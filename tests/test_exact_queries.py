@@ -70,6 +70,8 @@ UP_TO_ROUNDING = {
     scoring.worst_rows: scoring_sql.WORST_ROWS,
     scoring.score_windows: scoring_sql.SCORED_WINDOWS,
     scoring.loss_by_target_token: scoring_sql.LOSS_BY_TARGET,
+    scoring.loss_by_zero_fill: scoring_sql.LOSS_BY_ZERO_FILL,
+    scoring.loss_by_run: scoring_sql.LOSS_BY_RUN,
     streams.stream_hourly_loss: streams_sql.HOURLY_LOSS,
 }
 

@@ -27,6 +27,12 @@ def test_the_tree_finds_the_first_of_the_nearest_items(items, points, leaf_size)
     assert distances.tolist() == all_distances(points, items).min(axis=1).tolist()
 
 
+def test_a_prediction_that_overflowed_is_infinitely_far_from_the_first_item():
+    items, points = np.arange(40.0).reshape(20, 2), np.array([[np.nan, 1], [0, -np.inf]])
+    found, distances = nearest_items(BoxTree.build(items, items, 2), items, points, slack=1.0)
+    assert (found.tolist(), distances.tolist()) == ([0, 0], [np.inf, np.inf])
+
+
 @pytest.mark.parametrize("slack", [1.0, 1.5])
 def test_candidates_too_many_to_broadcast_are_searched_cell_by_cell(cramped_spark, slack):
     chance = np.random.default_rng(0)

@@ -19,7 +19,8 @@ from windrow.operators.per_file import fit_per_file
 from windrow.operators.reduction import FAN_IN, reduce_to_vectors
 from windrow.operators.scoring import sampled_loss
 from windrow.operators.split import EmptyTrainingSetError, OrderedSplit
-from windrow.plans.training import TrainingRun, new_network, read_metrics, search_settings, train_on_lines
+from windrow.plans.search import search_settings
+from windrow.plans.training import TrainingRun, new_network, read_metrics, train_on_lines
 from windrow.settings import TrainingSettings
 from windrow.sources.models import ModelOutput
 

@@ -20,6 +20,7 @@ from tests.brute_force import (
 )
 from tests.comparison import assert_same_table, columns_of, in_order, run_sql
 from windrow.operators.split import EmptyTrainingSetError
+from windrow.plans.training import new_network
 from windrow.queries import streams, training
 from windrow.queries.runs_sql import UNPACKED_PAIRS
 from windrow.queries.streams_sql import INGESTED_EXAMPLES
@@ -127,6 +128,17 @@ def test_network_trained_on_written_batches_predicts_the_validation_windows(resu
     assert_predicts_validation_rows(result, run_sql(FINITE_WINDOW_EXAMPLES, data_dir), ["window_idx"], "target_value")
 
 
+@on_filled_tables
+@pytest.mark.parametrize("query", [training.export_then_training])
+def test_training_on_exported_text_sees_exactly_the_finite_windows(result, data_dir):
+    windows, epochs = Rows.of(in_order(run_sql(FINITE_WINDOW_EXAMPLES, data_dir), "row_idx")), by_epoch(result)
+    start = new_network(training.ON_WINDOWS)
+    for name, side in zip(("train", "valid"), windows.split()):
+        assert epochs[f"n_{name}"] == [len(side.features)] * 10
+        assert epochs[f"{name}_mse"][0] == pytest.approx(mse(start.shape.layers(start.weights), side), rel=1e-12)
+    assert_keeps_up_with_a_linear_fit(epochs["valid_mse"][-1], windows)
+
+
 @on_filled_tables
 @pytest.mark.parametrize("query", [training.train_from_packed_pairs])
 def test_network_trained_on_earlier_runs_predicts_the_validation_records(result, data_dir):

@@ -81,8 +81,10 @@ def _fold(combine: np.ufunc, leaf_items: np.ndarray) -> np.ndarray:
 def nearest_items(tree: BoxTree, items: np.ndarray, points: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
     """For each point, an item at most ``slack`` times as far as the nearest, and its distance.
 
-    With a slack of 1 the search is exact, and the first of equally near items wins.
+    With a slack of 1 the search is exact, and the first of equally near items wins. A point that is not finite is
+    infinitely far from all of them.
     """
+    points = np.where(np.isnan(points), np.inf, points)
     best = np.full(len(points), len(items))
     best_squares = np.full(len(points), np.inf)
     squared_radii = best_squares.copy()

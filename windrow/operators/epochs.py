@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
 from typing import NamedTuple
@@ -11,12 +12,14 @@ import numpy as np
 
 from windrow.functions.network import Learner, Network
 from windrow.operators.shards import Shard, Shards
-from windrow.operators.split import TRAIN, VALID
+from windrow.settings import TrainingSettings
 
 _NOTHING = np.empty(0)
 
 
 class Losses(NamedTuple):
+    """A network's mean squared errors; NaN for a side without examples."""
+
     train_mse: float
     valid_mse: float
 
@@ -30,56 +33,79 @@ class Epoch:
     step_losses: np.ndarray
 
 
+class _Contribution(NamedTuple):
+    """What a shard adds to one learner's averaged epoch. ``n_shards`` counts the shards that took each step."""
+
+    loss_sums: np.ndarray
+    state: np.ndarray = _NOTHING
+    step_losses: np.ndarray = _NOTHING
+    n_shards: np.ndarray = _NOTHING
+
+
 def _loss_sums(network: Network, shard: Shard) -> np.ndarray:
     loss = network.summed_loss(shard.features, shard.targets)
-    return np.array([0.0, loss] if shard.label == VALID else [loss, 0.0])
+    return np.array([loss, 0.0] if shard.is_train else [0.0, loss])
+
 
+def _mean_losses(sums: np.ndarray, shards: Shards) -> Losses:
+    sizes = shards.n_train, shards.n_valid
+    return Losses(*(float(total) / size if size else math.nan for total, size in zip(sums, sizes)))
 
-def _mean_losses(sums: np.ndarray, sizes: Mapping[str, int]) -> Losses:
-    return Losses(*(float(total) / sizes[name] if sizes[name] else np.nan for name, total in zip((TRAIN, VALID), sums)))
 
+def best_index(losses: Sequence[Losses]) -> int:
+    """The place of the lowest validation error, the first on ties; NaN never wins over a number."""
+    return int(np.argsort([loss.valid_mse for loss in losses], kind="stable")[0])
 
-def evaluate(shards: Shards, sizes: Mapping[str, int], networks: Sequence[Network]) -> list[Losses]:
-    """Each network's mean squared error on both sides of the split, whose row counts are ``sizes``."""
+
+def evaluate(shards: Shards, networks: Sequence[Network]) -> list[Losses]:
+    """Each network's errors, from one pass."""
     sums = shards.sum(lambda shard: [_loss_sums(network, shard) for network in networks])
-    return [_mean_losses(totals, sizes) for totals in sums]
+    return [_mean_losses(totals, shards) for totals in sums]
+
 
+def run_epoch(shards: Shards, learners: Sequence[Learner], settings: TrainingSettings) -> list[Epoch]:
+    """One epoch of the kind that the settings ask for, for each learner."""
+    if settings.full_batch:
+        return [_full_batch_epoch(shards, learner) for learner in learners]
+    return _averaged_epoch(shards, learners, settings.rows_per_update)
 
-def averaged_epoch(
-    shards: Shards, sizes: Mapping[str, int], learners: Sequence[Learner], rows_per_update: int
-) -> list[Epoch]:
+
+def _averaged_epoch(shards: Shards, learners: Sequence[Learner], rows_per_update: int) -> list[Epoch]:
     """Train on every shard separately from the common state, then average (McDonald, Hall and Mann, 2010).
 
     Weights and moments are weighted by shard size, and the step count continues from the longest shard's.
     Validation shards are only measured. Several learners share the one pass over the data.
     """
-    n_train = sizes[TRAIN]
+    n_train = shards.n_train
 
-    def contribution(learner: Learner, shard: Shard) -> list[np.ndarray]:
+    def contribution(learner: Learner, shard: Shard) -> _Contribution:
         loss_sums = _loss_sums(learner.network, shard)
-        if shard.label == VALID:
-            return [loss_sums, _NOTHING, _NOTHING, _NOTHING]
+        if not shard.is_train:
+            return _Contribution(loss_sums)
         trained, step_losses = learner.learn(shard.features, shard.targets, rows_per_update)
-        return [loss_sums, trained.state * (len(shard.features) / n_train), step_losses, np.ones_like(step_losses)]
+        share = len(shard.features) / n_train
+        return _Contribution(loss_sums, trained.state * share, step_losses, np.ones_like(step_losses))
+
+    def epoch(learner: Learner, total: _Contribution) -> Epoch:
+        averaged = learner.at(total.state, learner.step + len(total.step_losses))
+        return Epoch(averaged, _mean_losses(total.loss_sums, shards), total.step_losses / total.n_shards)
 
     sums = shards.sum(lambda shard: [vector for learner in learners for vector in contribution(learner, shard)])
-    return [
-        Epoch(learner.at(state, learner.step + len(step_sums)), _mean_losses(loss_sums, sizes), step_sums / n_shards)
-        for learner, (loss_sums, state, step_sums, n_shards) in zip(learners, batched(sums, 4), strict=True)
-    ]
+    totals = map(_Contribution._make, batched(sums, len(_Contribution._fields)))
+    return [epoch(learner, total) for learner, total in zip(learners, totals, strict=True)]
 
 
-def full_batch_epoch(shards: Shards, sizes: Mapping[str, int], learner: Learner) -> Epoch:
+def _full_batch_epoch(shards: Shards, learner: Learner) -> Epoch:
     """One step along the exact gradient over all training rows; the result does not depend on the sharding."""
-    network, n_train = learner.network, sizes[TRAIN]
+    network, n_train = learner.network, shards.n_train
 
     def contribution(shard: Shard) -> list[np.ndarray]:
-        if shard.label == VALID:
+        if not shard.is_train:
             return [_loss_sums(network, shard), _NOTHING]
         n_rows = len(shard.features)
         loss, gradient = network.gradient(shard.features, shard.targets)
         return [np.array([loss * n_rows, 0.0]), gradient * (n_rows / n_train)]
 
     loss_sums, gradient = shards.sum(contribution)
-    before = _mean_losses(loss_sums, sizes)
+    before = _mean_losses(loss_sums, shards)
     return Epoch(learner.descend(gradient), before, np.array([before.train_mse]))

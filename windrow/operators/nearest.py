@@ -60,7 +60,7 @@ class BroadcastIndex:
         self._shared = candidates.sparkSession.sparkContext.broadcast(_searchable(table, dim)) if len(table) else None
 
     def nearest(self, rows: DataFrame, point: Column, keep: Sequence[str], slack: float = 1.0) -> DataFrame:
-        """The columns ``keep``, which must identify a row, and a ``match`` for the row's finite point.
+        """The columns ``keep``, which must identify a row, and a ``match`` for the row's point.
 
         The match (``distance``, ``token_id``, ``vec``) is at most ``slack`` times as far as the nearest candidate.
         No candidates give no rows.

@@ -28,6 +28,13 @@ SEGMENT_ROWS = 65_536
 
 _STATES_SCHEMA = "file_path string, n_train bigint, n_valid bigint, is_last boolean, state binary"
 
+# A segment takes many megabytes. By default Parquet would gather a hundred rows before it looks at a page's size.
+_LARGE_ROWS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
+
 
 @dataclass(frozen=True, eq=False)
 class FileModels:
@@ -70,9 +77,9 @@ def _cut_into_segments(examples: DataFrame, shape: Shape, segment_rows: int) ->
         "row_idx - first_position < n_train AS is_train",
         f"(row_idx - first_position - if(is_train, 0, n_train)) div {segment_rows} AS segment_no",
     )
-    segments = pack_blocks(rows, ["file_path", "is_train", "segment_no", "n_train", "n_valid"], "row_idx", shape)
+    segments = pack_blocks(rows, ["file_path", "is_train", "segment_no", "n_train", "n_valid"], shape)
     path = f"{scratch_folder(examples.sparkSession)}/segments"
-    segments.write.partitionBy("segment_no").parquet(path)
+    segments.write.options(**_LARGE_ROWS).partitionBy("segment_no").parquet(path)
     return examples.sparkSession.read.schema(segments.schema).parquet(path), n_segments
 
 

@@ -70,10 +70,10 @@ def loss_by_file(examples: DataFrame, network: Network) -> DataFrame:
     )
 
 
-def loss_by_target(windows: DataFrame, network: Network) -> DataFrame:
-    """Per target token: whether it is known, its finite windows, and their mean squared error."""
-    scored = score_windows(windows, network).selectExpr("target_id", "element_at(is_known, -1) AS is_known", "mse")
-    return scored.groupBy("target_id", "is_known").agg(F.count("*").alias("n_windows"), F.avg("mse").alias("mse"))
+def window_loss_by(windows: DataFrame, network: Network, *groups: str) -> DataFrame:
+    """For each value of the ``groups`` columns: its finite windows and their mean squared error."""
+    scored = score_windows(windows.select(*groups, "features", "target_vec"), network)
+    return scored.groupBy(*groups).agg(F.count("*").alias("n_windows"), F.avg("mse").alias("mse"))
 
 
 def rank_networks(examples: DataFrame, networks: Mapping[str, Network]) -> DataFrame:

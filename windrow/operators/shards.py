@@ -1,4 +1,4 @@
-"""Examples packed into matrices of bounded size, for the many passes that training makes."""
+"""Examples packed into matrices of bounded size, for the passes that training makes."""
 
 from __future__ import annotations
 
@@ -14,27 +14,29 @@ from pyspark.sql import functions as F
 from windrow.functions.matrices import to_matrix
 from windrow.functions.network import Shape
 from windrow.operators.reduction import Vectors, reduce_to_vectors
-from windrow.operators.split import TRAIN, OrderedSplit
+from windrow.operators.split import OrderedSplit
 from windrow.settings import ceil_div, count_tasks
 from windrow.sources.workspace import checkpointed
 
 
 class Shard(NamedTuple):
-    label: str
+    """Some examples of one side of the split, one matrix row each."""
+
+    is_train: bool
     features: np.ndarray
     targets: np.ndarray
 
 
-def pack_blocks(examples: DataFrame, groups: Sequence[str], order: str, shape: Shape) -> DataFrame:
-    """One row per group, whose ``block`` holds the group's examples by ``order``. Groups must be of bounded size.
+def pack_blocks(examples: DataFrame, groups: Sequence[str], shape: Shape) -> DataFrame:
+    """One row per group, whose ``block`` holds the group's examples by ``row_idx``. Groups must be of bounded size.
 
     Examples have ``features`` and either ``target_value`` or, for several outputs, ``target_vec``.
     """
     targets = "array(target_value)" if "target_value" in examples.columns else "target_vec"
-    rows = examples.selectExpr(*groups, order, f"concat(features, {targets}) AS row_values")
+    rows = examples.selectExpr(*groups, "row_idx", f"concat(features, {targets}) AS row_values")
 
     def pack(group: pa.Table) -> pa.Table:
-        matrix = to_matrix(group.sort_by(order)["row_values"], shape.inputs + shape.outputs)
+        matrix = to_matrix(group.sort_by("row_idx")["row_values"], shape.inputs + shape.outputs)
         return group.select(groups).slice(0, 1).append_column("block", pa.array([matrix.tobytes()]))
 
     return rows.groupBy(*groups).applyInArrow(pack, rows.select(*groups).schema.add("block", "binary"))
@@ -48,43 +50,56 @@ def open_block(block: pa.BinaryScalar, shape: Shape) -> tuple[np.ndarray, np.nda
 
 @dataclass(frozen=True, eq=False)
 class Shards:
-    """Labelled shards in a checkpoint. The input is parsed and shuffled once; each later pass is a plain scan."""
+    """A table of packed shards in ``n_tasks`` partitions, and how many examples it holds on either side."""
 
-    frame: DataFrame
+    blocks: DataFrame
     shape: Shape
     n_tasks: int
-
-    @classmethod
-    def pack(cls, examples: DataFrame, shape: Shape, n_rows: int, n_shards: int) -> Shards:
-        """From examples with ``label``, ``shard_no`` (below ``n_shards``) and their order in ``row_idx``."""
-        n_tasks = max(1, min(n_shards, count_tasks(examples.sparkSession, n_rows)))
-        dealt = examples.selectExpr("*", f"int(shard_no % {n_tasks}) AS task_no").repartitionById(n_tasks, "task_no")
-        return cls(checkpointed(pack_blocks(dealt, ["shard_no", "label", "task_no"], "row_idx", shape)), shape, n_tasks)
+    n_train: int
+    n_valid: int
 
     @classmethod
     def of_split(cls, split: OrderedSplit, shape: Shape, shard_rows: int) -> Shards:
-        """Each side of the split cut into runs of ``shard_rows`` consecutive rows, whatever the cluster's size."""
+        """Each side of the split cut into runs of ``shard_rows`` consecutive rows, whatever the cluster's size.
+
+        The input is parsed and shuffled once, into a checkpoint; each later pass is a plain scan.
+        """
         split.require_training_rows()
         n_train_shards = ceil_div(split.n_train, shard_rows)
-        valid_shard_no = f"{n_train_shards} + (row_idx - {split.n_train}) div {shard_rows}"
-        shard_no = f"if(split_name = '{TRAIN}', row_idx div {shard_rows}, {valid_shard_no})"
-        examples = split.numbered().selectExpr("*", "split_name AS label", f"{shard_no} AS shard_no")
         n_shards = n_train_shards + ceil_div(split.n_valid, shard_rows)
-        return cls.pack(examples, shape, split.n_train + split.n_valid, n_shards)
+        valid_shard_no = f"{n_train_shards} + (row_idx - {split.n_train}) div {shard_rows}"
+        examples = split.numbered().selectExpr(
+            "*",
+            f"row_idx < {split.n_train} AS is_train",
+            f"if(is_train, row_idx div {shard_rows}, {valid_shard_no}) AS shard_no",
+        )
+        shards = cls._packed(examples, shape, n_shards, split.n_train, split.n_valid)
+        return replace(shards, blocks=checkpointed(shards.blocks))
+
+    @classmethod
+    def shuffled(cls, examples: DataFrame, keys: Sequence[str], n_rows: int, shape: Shape, shard_rows: int) -> Shards:
+        """Training shards for a single pass. A hash of its keys deals each example to a shard and orders it there."""
+        n_shards = ceil_div(n_rows, shard_rows)
+        hashed = examples.withColumn("row_idx", F.xxhash64(*keys))
+        dealt = hashed.selectExpr("*", "true AS is_train", f"pmod(row_idx, {n_shards}) AS shard_no")
+        return cls._packed(dealt, shape, n_shards, n_rows, 0)
 
-    def only(self, label: str) -> Shards:
-        return replace(self, frame=self.frame.where(F.col("label") == label))
+    @classmethod
+    def _packed(cls, examples: DataFrame, shape: Shape, n_shards: int, n_train: int, n_valid: int) -> Shards:
+        n_tasks = min(n_shards, count_tasks(examples.sparkSession, n_train + n_valid))
+        dealt = examples.selectExpr("*", f"int(shard_no % {n_tasks}) AS task_no").repartitionById(n_tasks, "task_no")
+        return cls(pack_blocks(dealt, ["shard_no", "is_train", "task_no"], shape), shape, n_tasks, n_train, n_valid)
 
     def checksum(self) -> int:
         """Changes with any value or the order of the examples."""
-        return self.frame.selectExpr("bit_xor(xxhash64(shard_no, label, block))").first()[0]
+        return self.blocks.selectExpr("bit_xor(xxhash64(shard_no, is_train, block))").first()[0]
 
     def sum(self, measure: Callable[[Shard], Vectors]) -> Vectors:
         """The sums over all shards of the vectors that ``measure`` returns for each."""
         shape = self.shape
 
         def measure_batch(batch: pa.RecordBatch) -> Iterator[Vectors]:
-            for label, block in zip(batch["label"].to_pylist(), batch["block"]):
-                yield measure(Shard(label, *open_block(block, shape)))
+            for is_train, block in zip(batch["is_train"].to_pylist(), batch["block"]):
+                yield measure(Shard(is_train, *open_block(block, shape)))
 
-        return reduce_to_vectors(self.frame, self.n_tasks, measure_batch)
+        return reduce_to_vectors(self.blocks, self.n_tasks, measure_batch)

@@ -9,15 +9,12 @@ from __future__ import annotations
 import logging
 import re
 import time
-from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.functions.network import Learner, Network, Shape
-from windrow.operators.epochs import Epoch, Losses, averaged_epoch, evaluate, full_batch_epoch
+from windrow.operators.epochs import Losses, best_index, evaluate, run_epoch
 from windrow.operators.ordering import FILE_ORDER
 from windrow.operators.parsing import check_training_lines, parse_examples, rejected
 from windrow.operators.runs import packed_examples
@@ -30,7 +27,7 @@ from windrow.sources.folders import DamagedFileError, list_names, require_inputs
 from windrow.sources.models import ModelOutput, load_learner, save_learner
 from windrow.sources.statistics import WindowOutput
 from windrow.sources.text import read_lines
-from windrow.sources.workspace import staged, written
+from windrow.sources.workspace import staged
 
 logger = logging.getLogger(__name__)
 
@@ -39,14 +36,10 @@ _STATE_PATTERN = re.compile(r"epoch-([0-9]+)-attempt-([0-9]+)\.npz")
 
 
 def new_network(settings: TrainingSettings, n_outputs: int = 1) -> Network:
+    """The starting weights that the settings' sizes and seed give."""
     return Network.random(Shape(settings.input_size, settings.hidden_size, n_outputs), settings.seed)
 
 
-def _best_index(losses: Sequence[Losses]) -> int:
-    """The place of the lowest validation error, the first on ties; NaN never wins over a number."""
-    return int(np.argsort([loss.valid_mse for loss in losses], kind="stable")[0])
-
-
 class TrainingRun:
     """One attempt at the training job, from ``start`` or else from a new network with one output.
 
@@ -64,7 +57,6 @@ class TrainingRun:
     ) -> None:
         start = start or new_network(settings)
         self._spark = split.rows.sparkSession
-        self._split = split
         self._settings = settings
         self._shards = Shards.of_split(split, start.shape, settings.rows_per_shard(split.n_train))
         self.output = ModelOutput(self._spark, output_path)
@@ -114,9 +106,9 @@ class TrainingRun:
         The same pass measures the previous epoch's result. If that exhausts the patience, the new epoch is dropped.
         """
         settings, started_us = self._settings, self._now_us()
-        (epoch,) = _run_epoch(self._shards, self._split, [self._learner], settings)
+        (epoch,) = run_epoch(self._shards, [self._learner], settings)
         if settings.patience is not None and self._history:
-            epochs_since_best = len(self._history) - 1 - _best_index(self._losses_after(epoch.before))
+            epochs_since_best = len(self._history) - 1 - best_index(self._losses_after(epoch.before))
             if epochs_since_best >= settings.patience:
                 self._final_losses = epoch.before
                 return
@@ -124,8 +116,8 @@ class TrainingRun:
         record = EpochRecord(
             epoch=len(self._history) + 1,
             attempt=self._attempt,
-            n_train=self._split.n_train,
-            n_valid=self._split.n_valid,
+            n_train=self._shards.n_train,
+            n_valid=self._shards.n_valid,
             started_us=started_us,
             ended_us=self._now_us(),
             **epoch.before._asdict(),
@@ -142,9 +134,9 @@ class TrainingRun:
         while not self.is_done:
             self.run_epoch()
         network, kept = self._learner.network, self._history[-1]
-        losses = self._losses_after(self._final_losses or evaluate(self._shards, self._split.sizes, [network])[0])
+        losses = self._losses_after(self._final_losses or evaluate(self._shards, [network])[0])
         if self._settings.patience is not None:
-            kept = self._history[_best_index(losses)]
+            kept = self._history[best_index(losses)]
             network = load_learner(self._spark, self._state_path(kept.epoch, kept.attempt))[0].network
 
         for part in ("metrics", "training.log", "weights"):
@@ -158,14 +150,6 @@ class TrainingRun:
         return network
 
 
-def _run_epoch(
-    shards: Shards, split: OrderedSplit, learners: Sequence[Learner], settings: TrainingSettings
-) -> list[Epoch]:
-    if settings.full_batch:
-        return [full_batch_epoch(shards, split.sizes, learner) for learner in learners]
-    return averaged_epoch(shards, split.sizes, learners, settings.rows_per_update)
-
-
 def read_metrics(spark: SparkSession, output_path: str) -> DataFrame:
     """The epochs of the newest finished run; ``train_mse`` and ``valid_mse`` are from before the epoch's steps."""
     return spark.read.schema(METRICS_SCHEMA).parquet(f"{ModelOutput(spark, output_path).current()}/metrics")
@@ -196,44 +180,3 @@ def split_of_batches(spark: SparkSession, windows_path: str) -> tuple[OrderedSpl
     shape = WindowSettings(window_size=statistics["windowSize"], embedding_dim=statistics["embeddingDim"])
     examples = staged(packed_examples(read_batches(spark, windows_path).drop("batch_name"), shape))
     return OrderedSplit(examples, ["window_idx"]), shape.window_size * shape.embedding_dim
-
-
-def search_settings(
-    split: OrderedSplit,
-    output_path: str,
-    hidden_sizes: Sequence[int],
-    learning_rates: Sequence[float],
-    settings: TrainingSettings = TrainingSettings(),
-) -> DataFrame:
-    """Train every combination, save the one that validates best, and return one row of final errors for each.
-
-    All combinations learn from a shard while it is in memory, so the search reads the data no more often than a
-    single run. Each runs for all epochs. Ties go to the smaller network, then the smaller rate.
-    """
-    trials = [
-        replace(settings, hidden_size=size, learning_rate=rate, patience=None)
-        for size in sorted(hidden_sizes)
-        for rate in sorted(learning_rates)
-    ]
-    learners = [Learner.starting_from(new_network(trial), trial.learning_rate) for trial in trials]
-    shards = Shards.of_split(split, learners[0].shape, settings.rows_per_shard(split.n_train))
-    for _ in range(settings.epochs):
-        learners = [epoch.learner for epoch in _run_epoch(shards, split, learners, settings)]
-    losses = evaluate(shards, split.sizes, [learner.network for learner in learners])
-    best = _best_index(losses)
-
-    results = [
-        {
-            "hidden_size": np.int32(trial.hidden_size),
-            "learning_rate": float(trial.learning_rate),
-            "n_train": split.n_train,
-            **loss._asdict(),
-            "is_best": index == best,
-        }
-        for index, (trial, loss) in enumerate(zip(trials, losses))
-    ]
-    output = ModelOutput(split.rows.sparkSession, output_path)
-    folder = output.draft()
-    stored = written(output.spark.createDataFrame(pa.Table.from_pylist(results)).coalesce(1), f"{folder}/trials")
-    output.save(folder, learners[best].network, settings=asdict(trials[best]), **losses[best]._asdict())
-    return stored

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windrow.functions.network import Network
 from windrow.operators import generation, scoring
 from windrow.operators.ordering import FILE_ORDER
+from windrow.operators.runs import distinct_records, has_shape, unpack_records
 from windrow.operators.windows import document_windows, sliding_windows
 from windrow.queries import data
 from windrow.queries.data import ROW_NETWORKS, TRAINING, WINDOWS
@@ -77,7 +79,27 @@ def loss_by_target_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each token, how well the window network predicts its vector in running text."""
     feed = read_table(spark, data_dir, "sequence_tokens")
     windows = document_windows(feed, WINDOWS.window_size, data.vocabulary(spark, data_dir))
-    return scoring.loss_by_target(windows, data.stored_network(spark, data_dir, "windows_main"))
+    targets = windows.withColumn("is_known", F.element_at("is_known", -1))
+    network = data.stored_network(spark, data_dir, "windows_main")
+    return scoring.window_loss_by(targets, network, "target_id", "is_known")
+
+
+def loss_by_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window network's error by how much of a window is zero-filled, which shows what missing vectors cost."""
+    windows = sliding_windows(data.token_sequence(spark, data_dir), WINDOWS, data.vocabulary(spark, data_dir))
+    filling = {
+        "n_unknown_context": F.size(F.array_remove(F.slice("is_known", 1, WINDOWS.window_size), True)),
+        "is_target_known": F.element_at("is_known", -1),
+    }
+    network = data.stored_network(spark, data_dir, "windows_main")
+    return scoring.window_loss_by(windows.withColumns(filling), network, *filling)
+
+
+def loss_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window network's error on the batches of each earlier run, to find the runs that it fits badly."""
+    records = distinct_records(read_table(spark, data_dir, "packed_pairs").where(has_shape(WINDOWS)))
+    network = data.stored_network(spark, data_dir, "windows_main")
+    return scoring.window_loss_by(unpack_records(records), network, "run_id")
 
 
 def approx_next_token(spark: SparkSession, data_dir: str) -> DataFrame:

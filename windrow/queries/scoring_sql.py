@@ -1,6 +1,7 @@
 """The results of ``windrow.queries.scoring`` in DuckDB's SQL."""
 
 from windrow.queries.data_sql import STARTING_POINTS, all_finite, with_outputs
+from windrow.queries.runs_sql import UNPACKED_PAIRS
 
 SCORED_ROWS = f"{STARTING_POINTS} SELECT file_path, line_no, target_value, prediction FROM scored_examples"
 
@@ -42,3 +43,12 @@ SELECT window_idx, target_id, outputs AS prediction, loss AS mse FROM {_scored("
 LOSS_BY_TARGET = f"""{STARTING_POINTS}
 SELECT target_id, known[5] AS is_known, count(*) AS n_windows, avg(loss) AS mse
 FROM {_scored("document_windows")} GROUP BY target_id, known[5]"""
+
+LOSS_BY_ZERO_FILL = f"""{STARTING_POINTS}
+SELECT len([flag FOR flag IN known[1:4] IF NOT flag])::INTEGER AS n_unknown_context, known[5] AS is_target_known,
+       count(*) AS n_windows, avg(loss) AS mse
+FROM {_scored("token_windows")} GROUP BY ALL"""
+
+LOSS_BY_RUN = f"""
+SELECT run_id, count(*) AS n_windows, avg(loss) AS mse
+FROM {_scored(f"(FROM ({UNPACKED_PAIRS}) WHERE len(features) = 16 AND len(target_vec) = 4)")} GROUP BY run_id"""

@@ -12,7 +12,9 @@ from windrow.operators.scoring import predict, score_examples
 from windrow.operators.split import OrderedSplit
 from windrow.operators.windows import DOCUMENT_ORDER, document_windows, only_finite
 from windrow.plans.baselines import write_file_models, write_linear_model
-from windrow.plans.training import TrainingRun, new_network, read_metrics, search_settings, split_of_batches
+from windrow.plans.export import export_training_lines
+from windrow.plans.search import search_settings
+from windrow.plans.training import TrainingRun, new_network, read_metrics, split_of_batches, train_on_lines
 from windrow.queries import data
 from windrow.queries.data import TRAINING, WINDOWS
 from windrow.sources.models import ModelOutput
@@ -108,6 +110,15 @@ def sliding_then_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_examples(split.validation_rows(), network)
 
 
+def export_then_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both jobs joined by plain text: the errors before each epoch of training on the exported windows."""
+    sequence, vocabulary = data.token_sequence(spark, data_dir), data.vocabulary(spark, data_dir)
+    lines_path = export_training_lines(sequence, vocabulary, work_folder(spark, "export"))
+    model_path = work_folder(spark, "model")
+    train_on_lines(spark, lines_path, model_path, ON_WINDOWS)
+    return read_metrics(spark, model_path).select("epoch", "n_train", "n_valid", "train_mse", "valid_mse")
+
+
 def train_from_packed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation records, predicted by a network trained on the packed batches of earlier runs."""
     records = distinct_records(read_table(spark, data_dir, "packed_pairs"))

@@ -2,47 +2,39 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import asdict, dataclass, field
-from itertools import accumulate
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from windrow.functions.clock import utc_date
-from windrow.functions.matrices import to_matrix
 from windrow.functions.network import Learner, Network
-from windrow.operators.epochs import averaged_epoch
+from windrow.operators.epochs import run_epoch
+from windrow.operators.ordering import FILE_ORDER
 from windrow.operators.parsing import parse_examples
+from windrow.operators.scoring import score_examples
 from windrow.operators.shards import Shards
-from windrow.operators.split import TRAIN, VALID
-from windrow.settings import TrainingSettings, ceil_div
+from windrow.settings import TrainingSettings
 from windrow.sources.models import load_learner, save_learner
 from windrow.sources.tables import read_parquet
 from windrow.sources.versions import Versions
-from windrow.sources.workspace import written
 from windrow.streaming.runtime import write_increments
 
-_EXAMPLES_SCHEMA = "file_path string, line_no bigint, day string, features array<double>, target_value double"
-_PREDICTIONS_SCHEMA = "file_path string, line_no bigint, arrival_date date, target_value double, prediction double"
+_ROW_COLUMNS = "file_path string, line_no bigint, arrival_date date, target_value double"
 
 
 @dataclass
 class _Progress:
     """What a version tells its successor. Days are ISO dates, and paths are relative to the output folder.
 
-    ``states`` has the path of the learner after each day. ``waiting`` counts, by day, the examples that have been
-    predicted but not yet learnt from; they are stored in ``waiting_in``.
+    ``states`` has the path of the learner after each day. ``waiting`` has, for each day that has not been learnt
+    from yet, the paths of its stored examples and how many each holds.
     """
 
     increment: int = -1
     states: dict[str, str] = field(default_factory=dict)
-    waiting: dict[str, int] = field(default_factory=dict)
-    waiting_in: list[str] = field(default_factory=list)
+    waiting: dict[str, dict[str, int]] = field(default_factory=dict)
 
 
 class OnlineTraining(Versions):
@@ -60,12 +52,12 @@ class OnlineTraining(Versions):
     def follow(self, lines: DataFrame) -> DataStreamWriter:
         """The job that predicts and learns a stream of training lines."""
         examples = parse_examples(lines, self._start.shape.inputs)
-        dated = examples.withColumn("day", utc_date("arrived_at").cast("string")).drop("arrived_at")
+        dated = examples.withColumn("arrival_date", utc_date("arrived_at")).drop("arrived_at")
         return write_increments(dated, self, self._absorb)
 
     def predictions(self) -> DataFrame:
         """One row for every example so far."""
-        return self.read_all("predictions", _PREDICTIONS_SCHEMA)
+        return self.read_all("predictions", f"{_ROW_COLUMNS}, prediction double")
 
     def learner(self) -> Learner:
         """The state after all that has been learnt so far."""
@@ -76,67 +68,50 @@ class OnlineTraining(Versions):
         progress = _Progress(**self.latest_note())
         if progress.waiting:
             folder = self.draft()
-            self._learn(self._waiting_examples(progress), progress.waiting, progress, folder)
-            self.publish_with_note(folder, asdict(_Progress(progress.increment, progress.states)))
+            self._learn(max(progress.waiting), progress, folder)
+            self.publish_with_note(folder, asdict(progress))
 
-    def _absorb(self, rows: DataFrame, increment: int) -> None:
+    def _absorb(self, examples: DataFrame, increment: int) -> None:
         progress, folder = _Progress(**self.latest_note()), self.draft()
-        arrived = written(rows, f"{folder}/examples")
-        n_arrived = Counter(dict(arrived.groupBy("day").count().collect()))
-        if n_arrived:
-            n_due = n_arrived + Counter(progress.waiting)
-            open_day = max(n_due)
-            n_open = n_due.pop(open_day)
-            self._learn(self._waiting_examples(progress).unionByName(arrived), n_due, progress, folder)
-            networks = {day: self._learner(progress, before=day).network for day in n_arrived}
-            _predict_by_day(arrived, networks).write.parquet(f"{folder}/predictions")
-
-            earlier_parts = progress.waiting_in if open_day in progress.waiting else []
-            progress.waiting_in = [*earlier_parts, f"{self.name_of(folder)}/examples"]
-            progress.waiting = {open_day: n_open}
+        arrived = {}
+        for day, n_examples in _store_by_day(examples, f"{folder}/examples").items():
+            arrived[day] = f"{self.name_of(folder)}/examples/day={day}"
+            progress.waiting.setdefault(day, {})[arrived[day]] = n_examples
+        for day in sorted(progress.waiting)[:-1]:
+            self._learn(day, progress, folder)
+
+        predictions = [
+            score_examples(self._examples([path]), self._learner(progress, before=day).network)
+            for day, path in arrived.items()
+        ]
+        if predictions:
+            reduce(DataFrame.union, predictions).write.parquet(f"{folder}/predictions")
         progress.increment = increment
         self.publish_with_note(folder, asdict(progress))
 
-    def _waiting_examples(self, progress: _Progress) -> DataFrame:
-        examples = read_parquet(self.spark, [f"{self.root}/{path}" for path in progress.waiting_in], _EXAMPLES_SCHEMA)
-        return examples.where(F.col("day").isin(*progress.waiting))
+    def _examples(self, paths: list[str]) -> DataFrame:
+        schema = f"{_ROW_COLUMNS}, features array<double>"
+        return read_parquet(self.spark, [f"{self.root}/{path}" for path in paths], schema)
 
     def _learner(self, progress: _Progress, before: str | None = None) -> Learner:
         days = [day for day in progress.states if before is None or day < before]
         return load_learner(self.spark, f"{self.root}/{progress.states[max(days)]}")[0] if days else self._start
 
-    def _learn(self, examples: DataFrame, counts: dict[str, int], progress: _Progress, folder: str) -> None:
-        """Learn once from each counted day, in order, and enter the saved states in ``progress``."""
-        if not counts:
-            return
-        shards, learner = self._shards_by_day(examples, counts), self._learner(progress)
-        for day in sorted(counts):
-            sizes = {TRAIN: counts[day], VALID: 0}
-            (epoch,) = averaged_epoch(shards.only(day), sizes, [learner], self._settings.rows_per_update)
-            learner, path = epoch.learner, f"{self.name_of(folder)}/states/{day}.npz"
-            save_learner(self.spark, f"{self.root}/{path}", learner)
-            # What a late day adds builds on later days, so it counts as the state after the latest of them.
-            progress.states[max([day, *progress.states])] = path
-
-    def _shards_by_day(self, examples: DataFrame, counts: dict[str, int]) -> Shards:
-        """A hash of its place deals each example to one of its day's shards and orders it there."""
-        n_shards = [ceil_div(count, self._settings.rows_per_shard(count)) for count in counts.values()]
-        ranges = zip(counts, accumulate(n_shards, initial=0), n_shards)
-        shard_no = " ".join(f"WHEN '{day}' THEN {first} + pmod(row_idx, {length})" for day, first, length in ranges)
-        dealt = examples.where(F.col("day").isin(*counts)).selectExpr(
-            "*", "day AS label", "xxhash64(file_path, line_no) AS row_idx", f"CASE day {shard_no} END AS shard_no"
-        )
-        return Shards.pack(dealt, self._start.shape, sum(counts.values()), sum(n_shards))
-
-
-def _predict_by_day(examples: DataFrame, networks: dict[str, Network]) -> DataFrame:
-    def predict(days: pa.Array, features: pa.Array) -> pa.Array:
-        predictions = np.empty(len(days))
-        for day in days.unique():
-            network, of_day = networks[day.as_py()], pc.equal(days, day)
-            rows = to_matrix(features.filter(of_day), network.shape.inputs)
-            predictions[np.asarray(of_day)] = network.predict(rows)[:, 0]
-        return pa.array(predictions)
-
-    prediction = F.arrow_udf(predict, "double")("day", "features").alias("prediction")
-    return examples.select("file_path", "line_no", F.expr("date(day) AS arrival_date"), "target_value", prediction)
+    def _learn(self, day: str, progress: _Progress, folder: str) -> None:
+        """Learn once from a waiting day's examples, save the state in ``folder``, and enter both in ``progress``."""
+        parts = progress.waiting.pop(day)
+        n_rows = sum(parts.values())
+        shard_rows = self._settings.rows_per_shard(n_rows)
+        shards = Shards.shuffled(self._examples(list(parts)), FILE_ORDER, n_rows, self._start.shape, shard_rows)
+        (epoch,) = run_epoch(shards, [self._learner(progress)], self._settings)
+        path = f"{self.name_of(folder)}/states/{day}.npz"
+        save_learner(self.spark, f"{self.root}/{path}", epoch.learner)
+        # What a late day adds builds on later days, so it counts as the state after the latest of them.
+        progress.states[max([day, *progress.states])] = path
+
+
+def _store_by_day(examples: DataFrame, path: str) -> dict[str, int]:
+    """Write one folder per day, and return how many examples each has."""
+    examples.selectExpr("*", "string(arrival_date) AS day").write.partitionBy("day").parquet(path)
+    stored = examples.sparkSession.read.schema("line_no bigint, day string").parquet(path)
+    return dict(stored.groupBy("day").count().collect())
