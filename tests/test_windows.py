@@ -23,7 +23,7 @@ def test_a_window_needs_a_whole_context_and_a_target(spark, n_tokens, n_windows)
     assert sliding_windows(sequence_of(spark, IDS[:n_tokens]), WindowSettings(window_size=3)).count() == n_windows
 
 
-@pytest.mark.parametrize(("size", "batch_size"), [(1, 1), (3, 2), (7, 1500), (70, 333)])
+@pytest.mark.parametrize(("size", "batch_size"), [(1, 1), (3, 2), (7, 1500), (300, 333)])
 def test_windows_equal_slices_of_the_sequence(spark, size, batch_size):
     vectors = {1: [0.5, 1.0], 2: [-2.0, 0.25], 4: [3.0, 0.0]}
     vocabulary = Vocabulary.from_lines(lines_frame(spark, {"a": embedding_texts(vectors)}), dim=2)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.fields import split_fields
 from windrow.operators.embeddings import Vocabulary
+from windrow.operators.ordering import FILE_ORDER
 from windrow.operators.parsing import check_training_lines, rejected
 from windrow.operators.windows import TokenSequence, sliding_windows
 from windrow.settings import WindowSettings
@@ -106,13 +107,13 @@ def batch_manifest(sequence: TokenSequence, vocabulary: Vocabulary, settings: Wi
     size = settings.window_size
     at_start = f"FILTER (WHERE window_idx % {settings.batch_size} = 0)"
     return (
-        sliding_windows(sequence, settings, vocabulary)
+        sliding_windows(sequence, settings, vocabulary, keep=FILE_ORDER)
         .groupBy("batch_no", "part_no")
         .agg(
             F.min("window_idx").alias("first_window"),
             F.count("*").alias("n_windows"),
-            F.expr(f"min(file_path) {at_start} AS first_path"),
-            F.expr(f"min(line_no) {at_start} AS first_line"),
+            F.expr(f"min(file_path[0]) {at_start} AS first_path"),
+            F.expr(f"min(line_no[0]) {at_start} AS first_line"),
             F.expr(f"count_if(array_contains(slice(is_known, 1, {size}), false)) AS n_unknown_contexts"),
             F.expr(f"count_if(NOT is_known[{size}]) AS n_unknown_targets"),
         )

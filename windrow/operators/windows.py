@@ -1,11 +1,8 @@
 """Sliding context/target windows over one long sequence or inside many documents.
 
-Positions are cut into small chunks, and the first tokens of each chunk are also copied to the chunk before it.
-Every window then lies wholly in one chunk, so chunks are independent however long the sequence is.
-
 All window tables have ``context_ids`` and ``target_id``. With a vocabulary they also have ``features`` (the
 context vectors joined), ``target_vec`` and ``is_known`` (one flag per place, the target last). Tokens are looked
-up before windows are formed: once each, not once per window. Spark computes only the columns that are used.
+up before windows are formed: once each, not once per window.
 """
 
 from __future__ import annotations
@@ -17,17 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.vectors import is_finite
+from windrow.operators.chunks import Chunking, chunk_length, stretch_of_pos, with_overlap
 from windrow.operators.embeddings import Vocabulary
 from windrow.operators.ordering import FILE_ORDER, RowOrder, number_by_sorting
 from windrow.operators.parsing import parse_tokens
-from windrow.settings import WindowSettings, ceil_div, count_tasks, require_positive
+from windrow.settings import WindowSettings, ceil_div, count_tasks
 from windrow.sources.workspace import staged
 
 DOCUMENT_ORDER = ("seq_id", "start_pos")
 
-# Spark's window operator keeps groups of up to 4096 rows in a plain list, which is its fast case.
-_CHUNK_TOKENS = 1000
-
 
 @dataclass(frozen=True, eq=False)
 class TokenSequence:
@@ -58,84 +53,38 @@ class TokenSequence:
         return cls(numbered.selectExpr("_pos AS pos", "_token AS token_id"), 0, total)
 
 
-@dataclass(frozen=True)
-class Chunking:
-    """Chunks of ``length`` positions, for windows with ``window_size`` context tokens."""
-
-    window_size: int
-    length: int
-
-    @classmethod
-    def for_windows(cls, window_size: int, multiple_of: int = 1) -> Chunking:
-        """Chunks long enough that the copied tokens are a small share."""
-        require_positive(window_size=window_size)
-        return cls(window_size, multiple_of * ceil_div(max(_CHUNK_TOKENS, 16 * window_size), multiple_of))
-
-    @property
-    def own_chunk(self) -> str:
-        """SQL for the chunk that ``pos`` lies in; unlike ``div`` alone, it rounds negative positions down."""
-        return f"(pos div {self.length} - int(pos % {self.length} < 0))"
-
-    def deal(self, tokens: DataFrame) -> DataFrame:
-        """Each token once for every ``_chunk`` in which a window that needs it starts."""
-        own = self.own_chunk
-        chunks = f"if(pmod(pos, {self.length}) < {self.window_size}, array({own} - 1, {own}), array({own}))"
-        return tokens.selectExpr("*", f"explode({chunks}) AS _chunk")
-
-    def gather(self, tokens: DataFrame, group: str) -> DataFrame:
-        """The dealt tokens without repeats, after one shuffle by ``group`` and ``_chunk``.
-
-        A task sends one set per chunk, which is no larger than the chunk however often a row is repeated.
-        """
-        others = [name for name in tokens.columns if name != group]
-        sets = self.deal(tokens).groupBy(group, "_chunk").agg(F.collect_set(F.struct(*others)).alias("_tokens"))
-        return sets.selectExpr(group, "_chunk", "inline(_tokens)")
-
-    def windows(self, chunks: DataFrame, keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
-        """The complete windows of each chunk, which ``keys`` identify. Each of ``flags`` becomes an array by place."""
-
-        def places(column: str) -> list[str]:
-            frame = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY pos)"
-            return [column, *(f"lead({column}, {offset}) {frame}" for offset in range(1, self.window_size + 1))]
-
-        *context_ids, target_id = places("token_id")
-        columns = [f"array({', '.join(context_ids)}) AS context_ids", f"{target_id} AS target_id"]
-        if "vec" in chunks.columns:
-            *context_vecs, target_vec = places("vec")
-            columns += [f"concat({', '.join(context_vecs)}) AS features", f"{target_vec} AS target_vec"]
-        columns += [f"array({', '.join(places(flag))}) AS {flag}" for flag in flags]
-        kept = [name for name in chunks.columns if name not in {"_chunk", "token_id", "vec", *flags}]
-        is_whole = f"{places('pos')[-1]} - pos = {self.window_size} AND _chunk = {self.own_chunk}"
-        return chunks.selectExpr(*kept, *columns, f"{is_whole} AS _is_whole").where("_is_whole").drop("_is_whole")
-
-
 def sliding_windows(
-    sequence: TokenSequence, settings: WindowSettings, vocabulary: Vocabulary | None = None
+    sequence: TokenSequence, settings: WindowSettings, vocabulary: Vocabulary | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per window of the sequence, with ``window_idx``, ``batch_no`` and its first token's other columns.
+    """One row per window of the sequence, with ``window_idx`` and ``batch_no``.
+
+    The tokens' columns in ``keep`` come along as arrays over the window's places.
 
     Takes one shuffle, after which each partition holds a run of whole batches, numbered in ``part_no``. A
     broadcast vocabulary is attached after that shuffle, which then moves ids only. For a larger one the tokens are
     stored first, since its join samples them for hot ids before it reads them all.
     """
-    chunking = Chunking.for_windows(settings.window_size, multiple_of=settings.batch_size)
-    first_chunk = sequence.start // chunking.length
-    n_tasks = count_tasks(sequence.tokens.sparkSession, sequence.end - sequence.start)
-    chunks_per_task = ceil_div(sequence.end // chunking.length - first_chunk + 1, n_tasks)
-
-    def distribute(tokens: DataFrame) -> DataFrame:
-        dealt = chunking.deal(tokens).where(f"_chunk >= {first_chunk}")
-        parts = dealt.selectExpr("*", f"int((_chunk - {first_chunk}) div {chunks_per_task}) AS part_no")
-        return parts.repartitionById(n_tasks, "part_no")
+    size, batch_size = settings.window_size, settings.batch_size
+    tokens = sequence.tokens.select("pos", "token_id", *keep)
+    n_tokens = sequence.end - sequence.start
+    tokens_per_task = max(ceil_div(n_tokens, count_tasks(tokens.sparkSession, n_tokens)), chunk_length(size))
+    part_length = batch_size * ceil_div(tokens_per_task, batch_size)
+    first_part, last_part = sequence.start // part_length, sequence.end // part_length
+
+    def distribute(rows: DataFrame) -> DataFrame:
+        parts = with_overlap(rows, size, part_length, "part_no").where(f"part_no >= {first_part}")
+        renumbered = parts.withColumn("part_no", F.expr(f"int(part_no - {first_part})"))
+        return renumbered.repartitionById(last_part - first_part + 1, "part_no")
 
     if vocabulary is None:
-        chunks = distribute(sequence.tokens)
+        tokens = distribute(tokens)
     elif vocabulary.is_small:
-        chunks = vocabulary.attach(distribute(sequence.tokens))
+        tokens = vocabulary.attach(distribute(tokens))
     else:
-        chunks = distribute(vocabulary.attach(staged(sequence.tokens)))
-    windows = chunking.windows(chunks, ["_chunk", "part_no"], vocabulary.flags if vocabulary else ())
-    return windows.selectExpr("pos AS window_idx", f"pos div {settings.batch_size} AS batch_no", "* EXCEPT (pos)")
+        tokens = distribute(vocabulary.attach(staged(tokens)))
+    chunking = Chunking(size, "part_no")
+    windows = chunking.windows(chunking.close(chunking.deal(tokens)))
+    return windows.selectExpr("pos AS window_idx", f"pos div {batch_size} AS batch_no", "* EXCEPT (pos)")
 
 
 def document_tokens(feed: DataFrame) -> DataFrame:
@@ -145,22 +94,23 @@ def document_tokens(feed: DataFrame) -> DataFrame:
 
 def document_windows(feed: DataFrame, size: int, vocabulary: Vocabulary | None = None) -> DataFrame:
     """One row per ``seq_id`` and ``start_pos`` from which ``size`` + 1 consecutive positions have a token."""
-    chunking = Chunking.for_windows(size)
-    chunks = chunking.gather(document_tokens(feed), "seq_id")
+    chunking = Chunking(size, "seq_id")
+    chunks = chunking.close(chunking.deal(document_tokens(feed)), drop_repeats=True)
     if vocabulary is not None:
-        chunks = vocabulary.attach(chunks if vocabulary.is_small else staged(chunks))
-    windows = chunking.windows(chunks, ["seq_id", "_chunk"], vocabulary.flags if vocabulary else ())
-    return windows.withColumnRenamed("pos", "start_pos")
+        tokens = chunking.open(chunks)
+        chunks = chunking.close(vocabulary.attach(tokens if vocabulary.is_small else staged(tokens)))
+    return chunking.windows(chunks).withColumnRenamed("pos", "start_pos")
 
 
 def count_document_windows(feed: DataFrame, size: int) -> DataFrame:
     """Per document: its tokens, the positions in its span that lack one, and its windows."""
-    chunking = Chunking.for_windows(size)
-    places = chunking.gather(feed.selectExpr("seq_id", "pos", "token_id IS NOT NULL AS has_token"), "seq_id")
+    chunking = Chunking(size, "seq_id")
+    dealt = chunking.deal(feed.selectExpr("seq_id", "pos", "token_id IS NOT NULL AS has_token"))
+    places = chunking.open(chunking.close(dealt, drop_repeats=True))
     target_pos = f"lead(pos, {size}) OVER (PARTITION BY seq_id, _chunk, has_token ORDER BY pos)"
     return (
         places.selectExpr("*", f"{target_pos} - pos = {size} AS is_start")
-        .where(f"_chunk = {chunking.own_chunk}")
+        .where(f"_chunk = {stretch_of_pos(chunk_length(size))}")
         .groupBy("seq_id")
         .agg(
             F.expr("count_if(has_token) AS n_tokens"),

@@ -12,6 +12,9 @@ from windrow.settings import WindowSettings
 from windrow.sources.versions import Versions
 from windrow.sources.workspace import checkpointed
 
+# Stands in for a vector that has no plain decimal spelling; no window with it is written.
+_NOT_FINITE = "?"
+
 
 def export_training_lines(
     sequence: TokenSequence, vocabulary: Vocabulary, output_path: str, settings: WindowSettings = WindowSettings()
@@ -24,7 +27,7 @@ def export_training_lines(
     windows = sliding_windows(sequence, settings, _spelt_out(vocabulary, settings.embedding_dim))
     last_value = "substring_index(substring_index(target_vec, ',', -2), ',', 1)"
     lines = (
-        windows.where("features IS NOT NULL AND target_vec IS NOT NULL")
+        windows.where(~F.concat("features", "target_vec").contains(_NOT_FINITE))
         .selectExpr("window_idx", "lpad(part_no, 10, '0') AS part", f"concat(features, {last_value}) AS value")
         .sortWithinPartitions("part", "window_idx")
         .drop("window_idx")
@@ -37,7 +40,7 @@ def export_training_lines(
 
 
 def _spelt_out(vocabulary: Vocabulary, dim: int) -> Vocabulary:
-    """Each vector as text that ends in a comma, formatted once per id; null if it is not finite."""
+    """Each vector as text that ends in a comma, formatted once per id."""
     text = F.concat(F.array_join(F.transform("vec", plain_decimal), ","), F.lit(","))
-    vectors = checkpointed(vocabulary.vectors.withColumn("vec", F.when(is_finite("vec"), text)))
+    vectors = checkpointed(vocabulary.vectors.withColumn("vec", F.when(is_finite("vec"), text).otherwise(_NOT_FINITE)))
     return Vocabulary(vectors, measure_bytes(vectors), F.lit("0.0," * dim))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.vectors import zeros
+from windrow.operators.chunks import chunk_length
 from windrow.operators.embeddings import Vocabulary, latest_embeddings
 from windrow.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
 from windrow.operators.parsing import check_embedding_lines, rejected
-from windrow.operators.windows import Chunking, TokenSequence, sliding_windows
+from windrow.operators.windows import TokenSequence, sliding_windows
 from windrow.settings import WindowSettings
 from windrow.sources.keyed import KeyedTable
 from windrow.sources.workspace import checkpointed, written
@@ -51,7 +52,7 @@ class RefreshableWindows(KeyedTable):
 
         sequence = self._tokens_near(vectors.where("is_changed").select("token_id"), n_changed_ids)
         windows = sliding_windows(sequence, self._settings, Vocabulary.from_vectors(vectors, dim, n_ids))
-        n_changed = " + ".join(f"int(is_changed[{place}] <=> true)" for place in range(self._settings.window_size + 1))
+        n_changed = "size(array_remove(array_compact(is_changed), false))"
         rows = windows.selectExpr("window_idx", f"{n_changed} AS n_changed", "features", "target_vec")
         folder = self.draft()
         vectors.drop("is_changed").write.parquet(f"{folder}/vectors")
@@ -73,7 +74,7 @@ class RefreshableWindows(KeyedTable):
         version, start, end = self.latest_note()["sequence"]
         tokens = self.spark.read.schema("pos bigint, token_id bigint").parquet(f"{self.root}/{version}/tokens")
         size = self._settings.window_size
-        length = Chunking.for_windows(size).length
+        length = chunk_length(size)
         hits = lookup(tokens, token_ids, "token_id", n_ids * ROW_OVERHEAD_BYTES, "semi")
         reached = f"explode(array((pos - {size}) div {length}, (pos + {size}) div {length})) AS stretch"
         stretches = broadcast_if_small(hits.selectExpr(reached).distinct(), (end // length + 2) * ROW_OVERHEAD_BYTES)

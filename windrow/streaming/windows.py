@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from windrow.operators.chunks import Chunking
 from windrow.operators.ordering import FILE_ORDER
-from windrow.operators.windows import Chunking, document_tokens
+from windrow.operators.windows import document_tokens
 from windrow.plans.append import GrowingWindows
 from windrow.sources.versions import Versions
 from windrow.streaming.runtime import write_increments
@@ -33,23 +34,31 @@ def form_document_windows(feed: DataFrame, output_path: str, size: int) -> DataS
 
     Spark's state holds the tokens by chunk of positions, so a long document is many small keys. Each token is
     stamped with its increment's time. A chunk that receives a token is emitted whole, and those of its complete
-    windows are new that have a token which no earlier increment brought. There is no watermark, since a gap may
-    be closed at any time.
+    windows are new that have a new token. There is no watermark, since a gap may be closed at any time.
     """
-    chunking = Chunking.for_windows(size)
-    stamped = document_tokens(feed).withColumn("seen_at", F.current_timestamp())
-    touched = chunking.gather(stamped, "seq_id").withColumn("is_new", F.col("seen_at") == F.current_timestamp())
+    chunking = Chunking(size, "seq_id")
+    stamped = document_tokens(feed).withColumn("seen_at", F.now())
+    touched = chunking.close(chunking.deal(stamped), drop_repeats=True)
+    added = (
+        chunking.windows(_with_new_tokens_marked(touched))
+        .where("array_contains(is_new, true)")
+        .selectExpr("seq_id", "pos AS start_pos", "context_ids", "target_id")
+    )
     output = Versions(feed.sparkSession, output_path)
 
-    def absorb(rows: DataFrame, increment: int) -> None:
-        chunks = rows.groupBy("seq_id", "_chunk", "pos", "token_id").agg(F.bool_and("is_new").alias("is_new"))
-        windows = chunking.windows(chunks, ["seq_id", "_chunk"], flags=["is_new"])
-        added = windows.where("array_contains(is_new, true)").withColumnRenamed("pos", "start_pos").drop("is_new")
+    def absorb(windows: DataFrame, increment: int) -> None:
         folder = output.draft()
-        added.write.parquet(f"{folder}/windows")
+        windows.write.parquet(f"{folder}/windows")
         output.publish_with_note(folder, {"increment": increment})
 
-    return write_increments(touched, output, absorb, mode="update")
+    return write_increments(added, output, absorb, mode="update")
+
+
+def _with_new_tokens_marked(chunks: DataFrame) -> DataFrame:
+    """Each token of a chunk once; it ``is_new`` if no other increment has brought it. Old sightings sort first."""
+    marked = "transform(_tokens, token -> struct(token.pos, token.token_id, token.seen_at = now() AS is_new))"
+    once_each = "filter(_tokens, (token, place) -> place = 0 OR token.pos != _tokens[place - 1].pos)"
+    return chunks.withColumn("_tokens", F.sort_array(F.expr(marked))).withColumn("_tokens", F.expr(once_each))
 
 
 def read_document_windows(spark: SparkSession, output_path: str) -> DataFrame:
