@@ -14,6 +14,7 @@ from windrow.functions.network import Shape
 from windrow.settings import TrainingSettings
 from windrow.sources.models import ModelOutput
 
+PROJECT = Path(__file__).parents[1]
 SLIDING = ["sliding", "--tokens=t", "--embeddings=e", "--output=o"]
 TRAINING = ["training", "--input=i", "--output=o"]
 
@@ -55,6 +56,7 @@ def test_a_query_runs_in_a_process_of_its_own_and_leaves_no_scratch_behind(data_
     options = f"--conf spark.checkpoint.dir={tmp_path}/shared --conf spark.ui.enabled=false pyspark-shell"
     command = [sys.executable, "-m", "windrow.queries", "split_loss", data_dirs["odd"], f"--output={tmp_path}/result"]
     environment = {**os.environ, "PYSPARK_SUBMIT_ARGS": options}
-    subprocess.run(command, cwd=Path(__file__).parents[1], env=environment, check=True, timeout=300)
+    # Capturing the output also waits for the JVM, which shares the pipes and ends a little later than Python.
+    subprocess.run(command, cwd=PROJECT, env=environment, capture_output=True, check=True, timeout=300)
     assert sorted(pq.read_table(tmp_path / "result")["split_name"].to_pylist()) == ["train", "valid"]
-    assert not list(tmp_path.glob("shared/windrow-scratch-*"))
+    assert not [path for path in (tmp_path / "shared").rglob("*") if path.is_file()]

@@ -32,9 +32,9 @@ def extract(text: Column | str, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(text, rf"\A{pattern}\z", group), F.lit(""))
 
 
-def split_fields(text: Column | str, separator: str) -> Column:
-    """The untrimmed fields of a line that has at least one."""
-    return F.split(F.rtrim(text, F.lit(separator)), separator)
+def split_fields(text: str, separator: str) -> Column:
+    """The untrimmed fields of a line that has at least one. ``text`` is a column's name or any SQL expression."""
+    return F.expr(f"split(trim(TRAILING '{separator}' FROM {text}), '{separator}')")
 
 
 def to_token_id(digits: Column) -> Column:
@@ -49,6 +49,6 @@ def number_list(number: str, length: int | None = None, padding: str = PADDING)
     return f"{field}(?:,{field}){further}+,*+"
 
 
-def to_doubles(text: Column | str) -> Column:
+def to_doubles(text: str) -> Column:
     """The values of a text that matches a ``number_list``."""
     return split_fields(text, ",").try_cast("array<double>")

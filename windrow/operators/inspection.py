@@ -25,11 +25,6 @@ class MalformedInputError(ValueError):
     """A strict run met a line that it would otherwise have quarantined."""
 
 
-def checked_once(checked: DataFrame) -> DataFrame:
-    """Checked lines, stored with the text of the malformed ones only, for a job that passes over them again."""
-    return staged(checked.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)")))
-
-
 def rejected_lines(checked_inputs: Mapping[str, DataFrame]) -> DataFrame:
     """The malformed lines of several checked inputs, each under its ``input_name``."""
     parts = (rejected(lines).select(F.lit(name).alias("input_name"), "*") for name, lines in checked_inputs.items())

@@ -13,6 +13,7 @@ from windrow.functions.matrices import to_matrix
 from windrow.operators.epochs import Losses
 from windrow.operators.reduction import Vectors, reduce_to_vectors
 from windrow.operators.split import TRAIN, OrderedSplit
+from windrow.settings import count_tasks
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,7 +46,8 @@ def fit_linear(split: OrderedSplit, input_size: int, penalty: float) -> LinearMo
     rows = split.labelled().selectExpr(
         "concat(array(1D), features, array(target_value)) AS row_values", f"split_name = '{TRAIN}' AS is_train"
     )
-    factors = reduce_to_vectors(rows, rows.rdd.getNumPartitions(), measure, combine)
+    n_tasks = count_tasks(rows.sparkSession, split.n_train + split.n_valid)
+    factors = reduce_to_vectors(rows.coalesce(n_tasks), n_tasks, measure, combine)
     train, valid = (factor.reshape(width, width) / math.sqrt(n) for factor, n in zip(factors, split.sizes.values()))
 
     penalties = math.sqrt(penalty) * np.eye(width)[1:-1]

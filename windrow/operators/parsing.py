@@ -75,11 +75,16 @@ def check_embedding_lines(lines: DataFrame, dim: int) -> DataFrame:
 
 def parse_embeddings(lines: DataFrame, dim: int) -> DataFrame:
     """The well-formed embedding lines, with ``token_id`` and ``vec`` in place of the text."""
-    values = F.expr("replace(replace(split_part(line_text, char(9), 2), '['), ']')")
+    values = "replace(replace(split_part(line_text, char(9), 2), '['), ']')"
     well_formed = check_embedding_lines(lines, dim).where("token_id IS NOT NULL")
     return well_formed.withColumn("vec", F.slice(fields.to_doubles(values), 1, dim)).drop("line_text", "reason")
 
 
+def without_accepted_text(checked: DataFrame) -> DataFrame:
+    """Checked lines with the text of the malformed ones only: a small table for a job to store and pass over again."""
+    return checked.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+
+
 def rejected(checked: DataFrame) -> DataFrame:
     """Place, reason and text of the lines that one of the ``check_*`` functions found fault with."""
     return checked.where("reason IS NOT NULL").select("file_path", "line_no", "reason", "line_text")

@@ -36,7 +36,7 @@ def reduce_to_vectors(
     measure: Callable[[pa.RecordBatch], Iterable[Vectors]],
     combine: Callable[[Vectors, Vectors], Vectors] = add_vectors,
 ) -> Vectors:
-    """Combine everything that ``measure`` yields for the batches of a table that is not empty.
+    """Combine everything that ``measure`` yields for a table that is not empty and has up to ``n_partitions``.
 
     Each task combines its own results. Those of the tasks are combined in a tree and in a fixed order, so no
     process receives more than ``FAN_IN`` of them and a rerun gives the same bits.

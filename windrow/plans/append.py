@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.operators.embeddings import counted_vocabulary
-from windrow.operators.inspection import checked_once, rejected_lines, require_well_formed
+from windrow.operators.inspection import rejected_lines, require_well_formed
 from windrow.operators.joins import lookup, measure_bytes
 from windrow.operators.ordering import FILE_ORDER, RowOrder
-from windrow.operators.parsing import accepted_tokens, check_embedding_lines, check_token_lines, visible
+from windrow.operators.parsing import (
+    accepted_tokens,
+    check_embedding_lines,
+    check_token_lines,
+    visible,
+    without_accepted_text,
+)
 from windrow.operators.windows import TokenSequence, sliding_windows
 from windrow.settings import WindowSettings
 from windrow.sources.statistics import WindowOutput, run_statistics
@@ -68,7 +74,7 @@ class GrowingWindows(WindowOutput):
         layout = [settings.window_size, settings.embedding_dim, settings.batch_size, list(self._columns)]
         if previous.get("layout", layout) != layout:
             raise ValueError(f"{self.root} was written with the sizes and columns {previous['layout']}, not {layout}")
-        checked = checked_once(check_token_lines(token_lines))
+        checked = written(without_accepted_text(check_token_lines(token_lines)), f"{folder}/lines")
         inputs = {"token_lines": checked, **({} if previous else self._static_inputs)}
         if settings.strict:
             require_well_formed(inputs)

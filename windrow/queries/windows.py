@@ -19,6 +19,7 @@ from windrow.plans.refresh import RefreshableWindows
 from windrow.plans.sliding import SlidingRun, read_batches, write_statistics
 from windrow.queries import data
 from windrow.queries.data import WINDOWS
+from windrow.settings import WindowSettings
 from windrow.sources.tables import read_table, table_path
 from windrow.sources.text import read_text_folder
 from windrow.sources.workspace import work_folder
@@ -52,9 +53,9 @@ def sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"stat_name": list(statistics), "stat_value": list(statistics.values())}))
 
 
-def id_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def id_windows(spark: SparkSession, data_dir: str, settings: WindowSettings = WINDOWS) -> DataFrame:
     """The context ids and the target id of every window of the token sequence."""
-    windows = sliding_windows(data.token_sequence(spark, data_dir), WINDOWS)
+    windows = sliding_windows(data.token_sequence(spark, data_dir), settings)
     return windows.select("window_idx", "context_ids", "target_id")
 
 
