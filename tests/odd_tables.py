@@ -35,7 +35,7 @@ _ARROW_TYPES = {
 # The last two sort one way by code point and the other way by UTF-16 unit.
 VISIBLE_PATHS = [
     "B/x.txt", "a b/c+d%20.txt", "a-b/k=v/[1].txt", "a/b_/c.d/e.txt", "a0.txt",
-    "～.txt", "\U0001f600.txt",
+    "\uff5e.txt", "\U0001f600.txt",
 ]
 HIDDEN_PATHS = ["_top.txt", ".top.txt", "a/_k=v/x.txt", "a/.git/x.txt", "a/_metadata"]
 
@@ -118,10 +118,10 @@ def example_line(chance: random.Random, n_features: int = 50) -> str:
 def _training_lines(chance: random.Random) -> list[tuple]:
     texts = [example_line(chance) for _ in range(160)]
     rest = example_line(chance, 49)
-    first_fields = ["+3", ".5", " 2 ", "\t-0", "001", "1.", "1e5", "NaN", "", "１", "1\x85"]
+    first_fields = ["+3", ".5", " 2 ", "\t-0", "001", "1.", "1e5", "NaN", "", "\uff11", "1\x85"]
     first_fields += ["9" * 400, "0." + "3" * 400]
     odd = ["", ",", " ", "5", "1,2,,", f"1,{rest},,", f"1,{rest}, ", f"1,1,{rest}"]
-    odd += [",".join("1" * 6000), "a\x00 b"]
+    odd += [",".join("1" * 6000), "a\x00\u2028b"]
     for text in [*odd, *(f"{field},{rest}" for field in first_fields), texts[20], texts[20]]:
         texts.insert(chance.randrange(4, len(texts)), text)
     return [*_spread(texts, texts[0]), *lines_of({"marked.txt": ["\ufeff1,2", "\ufeff"], "blank.txt": [""]})]
