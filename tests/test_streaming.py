@@ -81,11 +81,13 @@ def test_a_late_token_gives_all_windows_that_it_completes_once(spark, tmp_path,
     assert starts() == [997, 998, 999, 1000, 1001]
 
 
+def iterations(*numbers: int) -> list[tuple]:
+    """Log lines of one run, each of which arrived on the day of its number."""
+    return [(1, n, f"Iteration {n} completed in epoch 0 with score: {n}.5", day(n)) for n in numbers]
+
+
 @on_either_side_of_publishing
 def test_run_progress_counts_repeats_once_and_is_not_set_back_by_a_late_line(spark, tmp_path, after_publishing):
-    def iterations(*numbers):
-        return [(1, n, f"Iteration {n} completed in epoch 0 with score: {n}.5", day(0)) for n in numbers]
-
     feed = Feed(spark, tmp_path, SCHEMAS["training_log_lines"])
     job = monitors.track_run_progress(feed.stream, feed.output)
     feed.send_with_failure(iterations(2, 3, 3), job, after_publishing)
@@ -93,6 +95,24 @@ def test_run_progress_counts_repeats_once_and_is_not_set_back_by_a_late_line(spa
     assert rows_of(monitors.run_progress_table(spark, feed.output).read()) == [(1, 3, 3, 0, 3.5, 1.5)]
 
 
+def test_with_a_bound_on_disorder_old_keys_are_forgotten_but_still_counted(spark, tmp_path):
+    feed = Feed(spark, tmp_path, SCHEMAS["training_log_lines"])
+    job = monitors.track_run_progress(feed.stream, feed.output, max_disorder="3 days")
+    feed.send(iterations(1, 2), job)
+    feed.send(iterations(2, 30), job)
+    assert rows_of(monitors.run_progress_table(spark, feed.output).read(), "n_iterations") == [(3,)]
+    remembered = feed.stream.sparkSession.read.format("statestore").load(f"{feed.output}/_stream", operatorId=1)
+    assert rows_of(remembered, "key.line_no") == [(30,)]
+
+
+def test_a_streaming_session_keeps_the_options_of_its_parent_and_leaves_it_alone(cramped_spark):
+    options = cramped_spark.conf.getAll
+    copied = streaming_session(cramped_spark, expected_rows=4000).conf.getAll
+    assert cramped_spark.conf.getAll == options
+    assert copied.items() >= (options | {"spark.sql.shuffle.partitions": "10"}).items()
+    assert copied["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] == "true"
+
+
 def test_a_late_update_file_does_not_overwrite_a_newer_vector(spark, tmp_path):
     feed = Feed(spark, tmp_path, LINES_SCHEMA)
     starting_lines = lines_frame(spark, {"z": embedding_texts({1: [0.5], 2: [0.5], 3: [0.5]})})

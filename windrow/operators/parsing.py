@@ -27,7 +27,7 @@ def visible(lines: DataFrame) -> DataFrame:
 
 
 def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once.
+    """Add a costly column so that it is computed once, and only after all filters on other columns.
 
     Spark copies a plain column's expression into every filter on it, but not a generator's.
     """
@@ -118,7 +118,8 @@ def parse_numeric_rows(lines: DataFrame) -> DataFrame:
 
 def parse_examples(lines: DataFrame, input_size: int) -> DataFrame:
     """The numeric rows that a network can take: ``input_size`` features and a target, all finite."""
-    return with_features_and_target(visible(lines).where(_is_example(input_size)))
+    checked = with_parsed(visible(lines), "_is_example", _is_example(input_size))
+    return with_features_and_target(checked.where("_is_example").drop("_is_example"))
 
 
 def check_training_lines(lines: DataFrame, input_size: int) -> DataFrame:

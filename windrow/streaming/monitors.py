@@ -1,6 +1,10 @@
-"""Small tables of figures that follow a feed. None has a watermark: a row corrects its figure however late it is.
+"""Small tables of figures that follow a feed. A row corrects its figure however late it is.
 
 Spark's state store holds the running aggregates, and each increment upserts only the rows that it changed.
+
+To count a repeated row once, a job remembers every row's key, by default for ever. If rows are known to reach the
+stream at most some time behind the newest ``arrived_at``, pass that as ``max_disorder``, such as ``"3 days"``.
+Older keys are then forgotten, and a row that breaks the promise may be dropped.
 """
 
 from __future__ import annotations
@@ -43,13 +47,15 @@ def unknown_rate_table(spark: SparkSession, output_path: str) -> KeyedTable:
     return KeyedTable(spark, output_path, schema, "hour_start")
 
 
-def track_unknown_rate(feed: DataFrame, vocabulary: Vocabulary, output_path: str) -> DataStreamWriter:
+def track_unknown_rate(
+    feed: DataFrame, vocabulary: Vocabulary, output_path: str, max_disorder: str | None = None
+) -> DataStreamWriter:
     """Per UTC hour of event time, the share of the tokens that have no vector. Repeated rows count once."""
     timed = feed.where("token_id IS NOT NULL AND emitted_at IS NOT NULL")
-    tokens = timed.select("seq_id", "pos", "token_id", utc_hour("emitted_at").alias("hour_start"))
+    tokens = timed.withColumn("hour_start", utc_hour("emitted_at")).drop("emitted_at")
     flagged = vocabulary.computed().attach(_thinned(tokens)).drop("token_id", "vec")
     hours = (
-        flagged.dropDuplicates(["seq_id", "pos"])
+        _once_each(flagged, ["seq_id", "pos"], max_disorder)
         .groupBy("hour_start")
         .agg(F.count("*").alias("n_tokens"), F.expr("count_if(NOT is_known) AS n_unknown"))
         .withColumn("unknown_share", F.expr("n_unknown / n_tokens"))
@@ -66,16 +72,14 @@ def run_progress_table(spark: SparkSession, output_path: str) -> KeyedTable:
     return KeyedTable(spark, output_path, schema, "run_id")
 
 
-def track_run_progress(log_lines: DataFrame, output_path: str) -> DataStreamWriter:
+def track_run_progress(log_lines: DataFrame, output_path: str, max_disorder: str | None = None) -> DataStreamWriter:
     """Per training run, its number of iterations, the last of them by line number, and its least finite score."""
-    values = ["iteration", "epoch", "score"]
     runs = (
-        _thinned(iteration_lines(log_lines).select("run_id", "line_no", *values))
-        .dropDuplicates(["run_id", "line_no"])
+        _once_each(_thinned(iteration_lines(log_lines)), ["run_id", "line_no"], max_disorder)
         .groupBy("run_id")
         .agg(
             F.count("*").alias("n_iterations"),
-            *(F.max_by(name, "line_no").alias(f"last_{name}") for name in values),
+            *(F.max_by(name, "line_no").alias(f"last_{name}") for name in ("iteration", "epoch", "score")),
             F.expr(f"min({FINITE_SCORE}) AS min_score"),
         )
     )
@@ -95,6 +99,12 @@ def _thinned(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(distinct, stream.schema)
 
 
+def _once_each(stream: DataFrame, keys: list[str], max_disorder: str | None) -> DataFrame:
+    if max_disorder is None:
+        return stream.dropDuplicates(keys)
+    return stream.withWatermark("arrived_at", max_disorder).dropDuplicatesWithinWatermark(keys)
+
+
 def _keep_current(table: KeyedTable, figures: DataFrame) -> DataStreamWriter:
     def absorb(changed: DataFrame, increment: int) -> None:
         table.upsert(changed, increment=increment)

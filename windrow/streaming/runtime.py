@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +16,7 @@ from windrow.sources.folders import exists, make_folder, rename
 from windrow.sources.versions import Versions
 from windrow.sources.workspace import scratch_folder
 
-# No row may be dropped for lateness, so state has no watermark to end it and must not live on the executors' heaps.
+# Without a watermark state only grows, so it must not live on the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,8 +33,10 @@ def streaming_session(spark: SparkSession, expected_rows: int) -> SparkSession:
     """
     session = spark.newSession()
     for option, value in (_STATE_ON_DISK | spark.conf.getAll).items():
-        if session.conf.isModifiable(option) or option.startswith(("spark.windrow.", "fs.")):
-            session.conf.set(option, value)
+        # Options of the whole application cannot be set, and the new session has them anyway.
+        with suppress(AnalysisException):
+            if session.conf.get(option, None) != value:
+                session.conf.set(option, value)
     session.conf.set("spark.sql.shuffle.partitions", count_tasks(spark, expected_rows))
     return session
 
