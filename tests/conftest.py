@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.odd_tables import odd_tables, write_tables
+from tests.odd_tables import odd_tables, scant_tables, write_tables
 from windrow.settings import BROADCAST_BYTES_OPTION, ROWS_PER_TASK_OPTION
 
 _CONCURRENT_QUERIES = 4
@@ -70,6 +70,7 @@ def data_dirs(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathF
         "sample": os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample")),
         "odd": odd,
         "cramped": odd,
+        "scant": write_tables(tmp_path_factory.mktemp("scant"), scant_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
 

@@ -137,7 +137,8 @@ def _sequence_tokens(chance: random.Random) -> list[tuple]:
             token_id = None if seq_id == 1 and chance.random() < 0.01 else chance.randrange(-1, 50)
             emitted_at = None if chance.random() < 0.05 else day(chance.uniform(0, 0.5))
             rows += [(seq_id, pos, token_id, emitted_at, day(chance.uniform(0, 3)))] * chance.choice([1] * 9 + [3])
-    return rows + [rows[100]] * 1000
+    before_1970 = (10, 0, 1, day(-30_000.01), day(0))
+    return [*rows, before_1970] + [rows[100]] * 1000
 
 
 def packed(values: Iterable[float]) -> bytes:
@@ -242,3 +243,14 @@ def odd_tables() -> dict[str, list[tuple]]:
         "events": _events(chance),
         "embeddings": list(enumerate([*wide_vectors, None, [1.0] * 63, [1.0] * 63 + [None], [math.nan] * 64])),
     }
+
+
+def scant_tables() -> dict[str, list[tuple]]:
+    """One example, which leaves nothing to train on, and a document for which no token has a finite vector."""
+    chance = random.Random(2)
+    return {
+        "training_lines": lines_of({"a.txt": ["header", example_line(chance)]}),
+        "embedding_lines": lines_of({"a.txt": ["9\t[NaN, 1, 1, 1]"]}),
+        "sequence_tokens": [(1, pos, 1, None, day(0)) for pos in range(6)],
+        "model_weights": _model_weights(chance),
+    }

@@ -17,6 +17,7 @@ from windrow.queries.inputs_sql import TOKEN_COVERAGE
 from windrow.queries.windows_sql import DOCUMENT_BATCHES, DOCUMENT_WINDOWS, FINITE_WINDOW_EXAMPLES
 
 on_all_tables = pytest.mark.parametrize("tables", ["sample", "odd", "cramped", "empty"])
+on_tables_with_examples = pytest.mark.parametrize("tables", ["sample", "odd", "cramped", "scant"])
 on_filled_tables = pytest.mark.parametrize("tables", ["sample", "odd", "cramped"])
 
 
@@ -64,10 +65,10 @@ def errors_by_split(data_dir: str) -> dict[str, np.ndarray]:
     examples = ordered_examples(data_dir)
     predictions = outputs(stored_layers(data_dir, "rows_main"), matrix(examples, "features"))
     errors, names = matrix(examples, "target_value") - predictions, matrix(examples, "split_name")
-    return {name: errors[names == name] for name in ("train", "valid")}
+    return {name: errors[names == name] for name in np.unique(names).tolist()}
 
 
-@on_filled_tables
+@on_tables_with_examples
 @pytest.mark.parametrize("query", [scoring.approx_error_quantiles])
 def test_error_quantiles_are_within_half_a_percent_of_their_rank(result, data_dir):
     errors = {name: np.sort(np.abs(values)) for name, values in errors_by_split(data_dir).items()}
@@ -81,7 +82,7 @@ def test_error_quantiles_are_within_half_a_percent_of_their_rank(result, data_di
         assert low - 1e-12 <= row["abs_error"] <= high + 1e-12
 
 
-@on_filled_tables
+@on_tables_with_examples
 @pytest.mark.parametrize("query", [scoring.approx_split_loss])
 def test_sampled_loss_is_within_five_standard_errors(result, data_dir):
     errors = errors_by_split(data_dir)
@@ -142,6 +143,12 @@ def test_generated_tokens_equal_those_of_a_full_search(result, data_dir):
     assert [tuple(row.values()) for row in in_order(result, "seq_id", "step_no").to_pylist()] == expected
 
 
+@pytest.mark.parametrize("tables", ["scant"])
+@pytest.mark.parametrize("query", [scoring.approx_next_token, scoring.generate_tokens, training.fit_per_file])
+def test_no_candidate_or_no_training_row_gives_no_rows(result):
+    assert len(result) == 0
+
+
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize(
     "query",

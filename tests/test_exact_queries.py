@@ -75,14 +75,16 @@ UP_TO_ROUNDING = {
     streams.stream_hourly_loss: streams_sql.HOURLY_LOSS,
 }
 
-pytestmark = pytest.mark.parametrize("tables", ["sample", "odd", "cramped", "empty"])
+TABLES = ["sample", "odd", "cramped", "empty"]
 
 
+@pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("query", BIT_FOR_BIT)
 def test_result_is_identical_to_that_of_the_sql(query, result, data_dir):
     assert_same_table(result, run_sql(BIT_FOR_BIT[query], data_dir))
 
 
+@pytest.mark.parametrize("tables", [*TABLES, "scant"])
 @pytest.mark.parametrize("query", UP_TO_ROUNDING)
 def test_result_agrees_with_that_of_the_sql(query, result, data_dir):
     assert_same_table(result, run_sql(UP_TO_ROUNDING[query], data_dir), tolerance=1e-9)

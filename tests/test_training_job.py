@@ -159,6 +159,14 @@ def test_a_prediction_does_not_depend_on_the_rows_around_it():
     assert network.predict(features).tobytes() == one_by_one.tobytes()
 
 
+def test_the_moments_of_dead_units_end_at_zero_and_not_as_subnormal_numbers():
+    shape = Shape(2, 3, 1)
+    state = np.concatenate([np.full(shape.n_weights, -1.0), np.full(2 * shape.n_weights, 0.5)])
+    trained, _ = Learner(shape, 0.001, state).learn(np.ones((8000, 2)), np.ones((8000, 1)), rows_per_update=1)
+    hidden_layer_means, _ = shape.layers(trained.state.reshape(3, -1)[1])
+    assert not hidden_layer_means.any()
+
+
 def test_shards_grow_with_the_training_set_up_to_a_limit():
     small, large, huge, vast = (TrainingSettings().rows_per_shard(10**power) for power in (3, 7, 9, 12))
     assert small < large < huge == vast < 100_000

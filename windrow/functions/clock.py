@@ -16,4 +16,5 @@ def utc_hour(timestamp: str) -> Column:
 
 
 def utc_date(timestamp: str) -> Column:
+    """The UTC date."""
     return F.expr(f"date_from_unix_date(cast({_floored_seconds(timestamp, 86400)} div 86400 AS int))")

@@ -13,5 +13,6 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:
+    """One list per matrix row."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())

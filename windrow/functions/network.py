@@ -16,6 +16,11 @@ EPSILON = 1e-8
 
 _TILE_ROWS = 192
 
+# A dead unit's moments decay into subnormal numbers, which are many times slower to compute with. Every so many
+# steps, moments far too small to move a weight are therefore set to 0.
+_CLEAR_EVERY = 1024
+_NEGLIGIBLE = 1e-200
+
 
 class Shape(NamedTuple):
     """The numbers of inputs, hidden units and outputs."""
@@ -171,3 +176,6 @@ def _adam_step(
     change = np.divide(mean, spread, out=gradient)
     change *= learning_rate * math.sqrt(1 - SQUARE_DECAY**step) / (1 - MEAN_DECAY**step)
     weights -= change
+    if step % _CLEAR_EVERY == 0:
+        for moment in (mean, square):
+            moment[np.abs(moment) < _NEGLIGIBLE] = 0

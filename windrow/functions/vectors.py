@@ -12,6 +12,7 @@ _FULL_PRECISION = "%.341f"
 
 
 def zeros(length: int) -> Column:
+    """The vector that stands in for an unknown token."""
     return F.expr(f"array_repeat(0D, {length})")
 
 

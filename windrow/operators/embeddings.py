@@ -54,6 +54,7 @@ class Vocabulary:
 
     @property
     def is_small(self) -> bool:
+        """Whether the table is broadcast."""
         return fits_broadcast(self.vectors.sparkSession, self.size_bytes)
 
     @property

@@ -18,6 +18,8 @@ from windrow.settings import count_tasks
 
 @dataclass(frozen=True, eq=False)
 class LinearModel:
+    """One coefficient per feature, and the errors that the fit leaves."""
+
     intercept: float
     coefficients: np.ndarray
     losses: Losses

@@ -112,7 +112,10 @@ def score_curve(lines: DataFrame, iterations_per_point: int) -> DataFrame:
 
 
 def run_summary(lines: DataFrame) -> DataFrame:
-    """Per run: whether it finished, stopped or diverged, and its last ended epoch.
+    """Per run: its iterations, its last ended epoch, and its ``outcome``.
+
+    A run ``diverged`` if an iteration's score is not finite. Otherwise it ``finished`` if no work follows its last
+    end line, and else it ``stopped``.
 
     Lines are first condensed into spans of line numbers, where a bit mask makes repeated lines count once.
     """

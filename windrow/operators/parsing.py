@@ -39,7 +39,10 @@ def _token_line(id_field: str) -> str:
 
 
 def check_token_lines(lines: DataFrame) -> DataFrame:
-    """Lines of ``word TAB id TAB frequency`` with either their ``token_id`` or the ``reason`` to reject them."""
+    """Lines of ``word TAB id TAB frequency`` with either their ``token_id`` or the ``reason`` to reject them.
+
+    The reason is ``fields`` (not three) or ``id`` (no 32-bit integer). Word and frequency are not checked.
+    """
     token_id = fields.to_token_id(fields.extract("line_text", _token_line(_ID_FIELD)))
     fault = F.when(fields.matches("line_text", _token_line(_ANY_FIELD)), "id").otherwise("fields")
     return with_parsed(visible(lines), "token_id", token_id).withColumn("reason", F.when(F.isnull("token_id"), fault))
@@ -61,7 +64,11 @@ def _embedding_line(dim: int | None = None) -> str:
 
 
 def check_embedding_lines(lines: DataFrame, dim: int) -> DataFrame:
-    """Lines of ``id TAB [v, v, ...]`` with either their ``token_id`` or the ``reason`` to reject them."""
+    """Lines of ``id TAB [v, v, ...]`` with either their ``token_id`` or the ``reason`` to reject them.
+
+    The reason is the first that applies: ``fields`` (not two), ``id`` (no 32-bit integer), ``number`` (a value is no
+    double, or there is none), ``length`` (not ``dim`` values). The brackets are optional.
+    """
     token_id = fields.to_token_id(fields.extract("line_text", _embedding_line(dim)))
     first_field = F.substring_index("line_text", "\t", 1)
     fault = (

@@ -37,6 +37,7 @@ class OrderedSplit:
         return {TRAIN: self.n_train, VALID: self.n_valid}
 
     def require_training_rows(self) -> None:
+        """Refuse a split with nothing to learn from."""
         if self.n_train == 0:
             raise EmptyTrainingSetError(f"The training set is empty: the input has {self.n_valid} usable row(s)")
 
@@ -49,6 +50,7 @@ class OrderedSplit:
         return _named(self.rows, self._order.before(self.n_train))
 
     def validation_rows(self) -> DataFrame:
+        """The validation rows alone; the scan skips the others where it can."""
         return self.rows.where(~self._order.before(self.n_train))
 
 

@@ -26,6 +26,8 @@ from windrow.sources.workspace import checkpointed, written
 
 _ID_COLUMNS = {"window_idx": "bigint", "batch_no": "bigint", "context_ids": "array<bigint>", "target_id": "bigint"}
 _VECTOR_COLUMNS = {"features": "array<double>", "target_vec": "array<double>"}
+
+# What identifies an appended file. One that is delivered again later, under the same path, is a new file.
 _DELIVERY = "concat(unix_micros(arrived_at), ' ', file_path) AS delivery"
 
 
@@ -46,14 +48,15 @@ class GrowingWindows(WindowOutput):
     ) -> None:
         super().__init__(spark, root)
         self._settings = settings
-        self._columns, self._static_inputs, self._n_embeddings, self._vocabulary = _ID_COLUMNS, {}, 0, None
-        if embedding_lines is not None:
-            dim = settings.embedding_dim
+        self._embedding_lines = embedding_lines
+        if embedding_lines is None:
+            self._columns, self._vocabulary, self._n_embeddings = _ID_COLUMNS, None, 0
+        else:
             self._columns = _ID_COLUMNS | _VECTOR_COLUMNS
-            self._static_inputs = {"embedding_lines": check_embedding_lines(embedding_lines, dim)}
-            self._vocabulary, self._n_embeddings = counted_vocabulary(embedding_lines, dim)
+            self._vocabulary, self._n_embeddings = counted_vocabulary(embedding_lines, settings.embedding_dim)
 
     def read(self) -> DataFrame:
+        """All windows so far."""
         return self.read_all("windows", ", ".join(f"{name} {kind}" for name, kind in self._columns.items()))
 
     def append_files(self, token_lines: DataFrame) -> None:
@@ -75,10 +78,7 @@ class GrowingWindows(WindowOutput):
         if previous.get("layout", layout) != layout:
             raise ValueError(f"{self.root} was written with the sizes and columns {previous['layout']}, not {layout}")
         checked = written(without_accepted_text(check_token_lines(token_lines)), f"{folder}/lines")
-        inputs = {"token_lines": checked, **({} if previous else self._static_inputs)}
-        if settings.strict:
-            require_well_formed(inputs)
-        rejected_lines(inputs).write.parquet(f"{folder}/quarantine")
+        self._quarantine(checked, folder, is_first=not previous)
 
         sequence = self._continued(accepted_tokens(checked), order_by, previous)
         windows = sliding_windows(sequence, settings, self._vocabulary).select(*self._columns)
@@ -87,14 +87,25 @@ class GrowingWindows(WindowOutput):
         n_windows = settings.count_windows(sequence.end)
         self.publish_statistics(folder, run_statistics(settings, self._n_embeddings, sequence.end, n_windows))
 
+    def _quarantine(self, checked_tokens: DataFrame, folder: str, is_first: bool) -> None:
+        """The embedding lines never change, so only the first version reports on them."""
+        inputs = {"token_lines": checked_tokens}
+        if is_first and self._embedding_lines is not None:
+            inputs["embedding_lines"] = check_embedding_lines(self._embedding_lines, self._settings.embedding_dim)
+        if self._settings.strict:
+            require_well_formed(inputs)
+        rejected_lines(inputs).write.parquet(f"{folder}/quarantine")
+
     def _continued(self, tokens: DataFrame, order_by: Sequence[str], previous: dict[str, Any]) -> TokenSequence:
+        """The last stored tokens, followed by the new ones."""
         n_stored, tail = previous.get("n_tokens", 0), previous.get("tail", [])
         start = n_stored - len(tail)
         tail_ids = F.lit(tail).cast("array<bigint>")
-        carried = self.spark.range(start, n_stored, numPartitions=1).select("id", tail_ids[F.col("id") - start])
+        places = self.spark.range(start, n_stored, numPartitions=1).toDF("pos")
+        carried = places.withColumn("token_id", tail_ids[F.col("pos") - start])
         order = RowOrder(tokens, order_by)
         added = order.number(tokens, "pos").selectExpr(f"pos + {n_stored} AS pos", "token_id")
-        return TokenSequence(added.union(carried), start, n_stored + order.total)
+        return TokenSequence(carried.unionByName(added), start, n_stored + order.total)
 
     def _last_tokens(self, sequence: TokenSequence, windows: DataFrame) -> list[int]:
         """The context of the window to come: from the last written window, or all tokens if they gave none."""

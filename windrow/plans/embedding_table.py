@@ -17,6 +17,7 @@ class EmbeddingTable(KeyedTable):
         self._dim = dim
 
     def create(self, embedding_lines: DataFrame) -> None:
+        """Fill the table anew with each id's last well-formed line."""
         self.replace(latest_embeddings(embedding_lines, self._dim).selectExpr("token_id", "vec", "'kept' AS outcome"))
 
     def deliver(self, update_lines: DataFrame) -> None:

@@ -98,6 +98,7 @@ class TrainingRun:
 
     @property
     def is_done(self) -> bool:
+        """Whether the epochs or the patience are used up."""
         return len(self._history) == self._settings.epochs or self._final_losses is not None
 
     def run_epoch(self) -> None:

@@ -20,7 +20,10 @@ def latest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored embedding table after the later deliveries have been merged into it."""
+    """The stored embedding table after the later deliveries have been merged into it.
+
+    ``outcome`` tells whether they ``inserted`` or ``updated`` an id's vector, or whether it was ``kept``.
+    """
     table = EmbeddingTable(spark, work_folder(spark, "embeddings"), WINDOWS.embedding_dim)
     table.create(read_table(spark, data_dir, "embedding_lines"))
     table.deliver(read_table(spark, data_dir, "embedding_updates"))

@@ -5,7 +5,7 @@ from windrow.queries.runs_sql import LOG_LINES
 
 
 def _utc_hour(timestamp: str) -> str:
-    return f"make_timestamp(epoch_us({timestamp}) // 3600000000 * 3600000000)"
+    return f"date_trunc('hour', make_timestamp(epoch_us({timestamp})))"
 
 
 WINDOWS_BY_ARRIVAL = f"""{STARTING_POINTS}

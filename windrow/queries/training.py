@@ -31,7 +31,10 @@ ON_WINDOWS = replace(TRAINING, input_size=WINDOWS.window_size * WINDOWS.embeddin
 
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors before each epoch of the training job, run as the command line would run it."""
+    """The training job: fit and save a network, and report the errors before each epoch.
+
+    Lines that are not numeric are dropped, and rows of another width are quarantined beside the model.
+    """
     model_path = work_folder(spark, "model")
     data.run_training_job(spark, data_dir, model_path)
     return read_metrics(spark, model_path).select("epoch", "n_train", "n_valid", "train_mse", "valid_mse")
@@ -45,7 +48,10 @@ def train_save_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The epochs of a training run that stops half way and is finished by a second attempt."""
+    """The epochs of a training run that stops half way and is finished by a second attempt.
+
+    That attempt has only the saved state to go on, and reaches the same errors as an unbroken run.
+    """
     model_path = work_folder(spark, "model")
     first_attempt = TrainingRun(data.example_split(spark, data_dir), model_path)
     for _ in range(EPOCHS_BEFORE_STOP):
@@ -84,7 +90,10 @@ def fit_averaged_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_full_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights of the main row network after ten steps along the exact gradient."""
+    """The weights of the main row network after ten steps along the exact gradient.
+
+    Each step uses all training rows, so the weights do not depend on how these are sharded.
+    """
     model_path, start = work_folder(spark, "model"), data.stored_network(spark, data_dir, "rows_main")
     TrainingRun(data.example_split(spark, data_dir), model_path, replace(TRAINING, full_batch=True), start).complete()
     return ModelOutput(spark, model_path).weights()
@@ -97,7 +106,7 @@ def fit_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients of a linear fit to the training rows."""
+    """The coefficients of a linear fit to the training rows: the yardstick that a network has to beat."""
     return write_linear_model(data.example_split(spark, data_dir), TRAINING.input_size, work_folder(spark, "model"))
 
 

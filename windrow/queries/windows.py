@@ -29,14 +29,21 @@ EVENT_VECTOR_DIM = 64
 
 
 def sliding_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packed windows that the window job writes, read back from its batches."""
+    """The window job: token and embedding lines to stored batches of packed context and target vectors.
+
+    Malformed lines are quarantined and the statistics file is written last. The rows are read back from the batches.
+    """
     output_path = work_folder(spark, "sliding")
     data.run_sliding_job(spark, data_dir, output_path)
     return read_batches(spark, output_path)
 
 
 def sliding_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window job's output from two attempts, the first of which stops inside the middle batch."""
+    """The window job's output from two attempts, the first of which stops inside the middle batch.
+
+    The second attempt keeps the finished batches, replaces the incomplete one and writes the rest, so the rows are
+    those of ``sliding_job``.
+    """
     output_path = work_folder(spark, "sliding")
     inputs = table_path(data_dir, "token_lines"), table_path(data_dir, "embedding_lines")
     first_attempt = SlidingRun(spark, *inputs, output_path, line_format="parquet")
@@ -47,7 +54,7 @@ def sliding_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six figures of the window job's statistics file."""
+    """The six figures of the window job's statistics file, to size a run beforehand or to check one afterwards."""
     lines = read_table(spark, data_dir, "token_lines"), read_table(spark, data_dir, "embedding_lines")
     statistics = write_statistics(*lines, work_folder(spark, "statistics"), WINDOWS).statistics()
     return spark.createDataFrame(pa.table({"stat_name": list(statistics), "stat_value": list(statistics.values())}))
@@ -71,7 +78,10 @@ def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_slice(spark: SparkSession, data_dir: str, start: int = SLICE_START, end: int = SLICE_END) -> DataFrame:
-    """The windows from ``start`` up to, not including, ``end``. Only their tokens are shuffled."""
+    """The windows from ``start`` up to, not including, ``end``, to inspect or rebuild some batches.
+
+    Only their tokens are shuffled.
+    """
     tokens = data.tokens(spark, data_dir)
     stretch = TokenSequence.from_order(tokens, RowOrder(tokens, FILE_ORDER), start, end + WINDOWS.window_size)
     return sliding_windows(stretch, WINDOWS).select("window_idx", "batch_no", "context_ids", "target_id")
@@ -87,14 +97,20 @@ def export_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_changed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored windows that the later deliveries of vectors change, as rewritten."""
+    """The stored windows that the later deliveries of vectors change, as rewritten.
+
+    All windows are first stored with the old vectors. ``n_changed`` counts a window's places with a changed vector.
+    """
     table = RefreshableWindows(spark, work_folder(spark, "windows"))
     table.build(data.token_sequence(spark, data_dir), data.vocabulary(spark, data_dir))
     return table.refresh(read_table(spark, data_dir, "embedding_updates"))
 
 
 def append_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored windows after the newest day's token files have been appended to those of the days before."""
+    """The stored windows after the newest day's token files have been appended to those of the days before.
+
+    Windows run across the seam, and ``is_new`` marks those that the append added.
+    """
     lines = read_table(spark, data_dir, "token_lines")
     day = F.unix_date(utc_date("arrived_at"))
     is_new = day.eqNullSafe(data.tokens(spark, data_dir).agg(F.max(day)).first()[0])
@@ -117,7 +133,7 @@ def sequence_sliding_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's tokens, missing positions and windows."""
+    """Each document's tokens, missing positions and windows, to find those too short or broken to give any."""
     return count_document_windows(read_table(spark, data_dir, "sequence_tokens"), WINDOWS.window_size)
 
 

@@ -43,7 +43,7 @@ CHANGED_WINDOWS = f"""{STARTING_POINTS}
 SELECT pos AS window_idx, len([same FOR same IN known IF NOT same])::INTEGER AS n_changed, features, target_vec
 FROM ({windows_of(_REFRESHED_TOKENS)}) WHERE n_changed > 0"""
 
-_DAY = "epoch_us(arrived_at) // 86400000000"
+_DAY = "make_timestamp(epoch_us(arrived_at))::DATE"
 _IS_NEW = f"{_DAY} = (SELECT max({_DAY}) FROM tokens)"
 
 APPENDED_WINDOWS = f"""{STARTING_POINTS}

@@ -99,6 +99,7 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
 
 
 def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task is meant to take, where the library chooses the partitioning."""
     return int(spark.conf.get(ROWS_PER_TASK_OPTION, str(DEFAULT_ROWS_PER_TASK)))
 
 

@@ -26,6 +26,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require_inputs(spark: SparkSession, *paths: str) -> None:
+    """Fail, naming them, if any of the paths are missing."""
     missing = [path for path in paths if not exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"Missing input: {', '.join(missing)}")

@@ -80,6 +80,7 @@ class ModelOutput(Versions):
         super().__init__(spark, root, MODEL_FILE)
 
     def publish_description(self, folder: str, **description: Any) -> None:
+        """Finish a draft by writing its ``model.json``."""
         self.publish(folder, json.dumps(description, indent=2))
 
     def save(self, folder: str, network: Network, **details: Any) -> None:
@@ -88,9 +89,11 @@ class ModelOutput(Versions):
         self.publish_description(folder, shape=network.shape._asdict(), **details)
 
     def description(self) -> dict[str, Any]:
+        """The current model's shape, settings and errors."""
         return json.loads(read_file(self.spark, f"{self.current()}/{MODEL_FILE}"))
 
     def weights(self) -> DataFrame:
+        """The current model's table of weights."""
         return self.spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{self.current()}/weights")
 
     def load(self, expected: Shape | None = None) -> Network:
