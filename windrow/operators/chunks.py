@@ -54,7 +54,11 @@ class Chunking:
         return with_overlap(tokens, self.window_size, chunk_length(self.window_size), "_chunk")
 
     def close(self, dealt: DataFrame, drop_repeats: bool = False) -> DataFrame:
-        """One row per chunk, with its ``_tokens`` by position. Tasks drop their own repeats before any shuffle."""
+        """One row per chunk, with its ``_tokens`` by position.
+
+        The array is bounded by the chunk's length. With ``drop_repeats`` that holds however often a row comes, and
+        each task drops its own repeats before the shuffle.
+        """
         token = F.struct("pos", *(name for name in dealt.columns if name not in (self.group, "_chunk", "pos")))
         tokens = F.collect_set(token) if drop_repeats else F.collect_list(token)
         return dealt.groupBy(self.group, "_chunk").agg(F.sort_array(tokens).alias("_tokens"))
@@ -88,6 +92,6 @@ class Chunking:
             chunks.selectExpr(self.group, *(f"_tokens.{name}" for name in token.names))
             .selectExpr("*", "posexplode(pos) AS (_first, _start)")
             .where(f"{target('pos')} - _start = {size}")
-            # Spark merges later steps into a projection but not into a generator, so they never carry whole chunks.
+            # Unlike a plain projection, a generator is not merged with later steps, which would then copy whole chunks.
             .selectExpr(self.group, f"inline(array(struct({window})))")
         )

@@ -19,16 +19,20 @@ _STREAM_SALTS = 16
 
 
 def broadcast_if_small(table: DataFrame, size_bytes: int) -> DataFrame:
-    """Mark a table of at most ``size_bytes`` for broadcast if that is within the limit; else it is shuffled."""
-    return F.broadcast(table) if fits_broadcast(table.sparkSession, size_bytes) else table
+    """Mark a table of at most ``size_bytes`` for broadcast if that is within the limit, and else for a shuffle.
+
+    Spark is not left to choose, since its estimates overlook compression and exploded rows.
+    """
+    return table.hint("broadcast" if fits_broadcast(table.sparkSession, size_bytes) else "merge")
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """An upper bound for the broadcast size of a row of numbers, timestamps and strings.
+    """An upper bound for the broadcast size of a row without arrays or structs.
 
     Every value counts twice, since a hash table stores the key apart from the row.
     """
-    lengths = [f"2 * coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    sized = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    lengths = [f"2 * coalesce(octet_length({name}), 0)" for name in sized]
     return F.expr(" + ".join([f"{ROW_OVERHEAD_BYTES + 16 * len(table.columns)}L", *lengths]))
 
 
@@ -46,14 +50,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, size_bytes: int, how: st
     """
     if fits_broadcast(rows.sparkSession, size_bytes):
         return rows.join(F.broadcast(table), key, how)
-    if rows.isStreaming:
-        sides = [side.withColumn("_n_salts", F.lit(_STREAM_SALTS)) for side in (rows, table)]
-    else:
-        hot_keys = F.broadcast(_hot_keys(rows, key))
-        sides = [side.join(hot_keys, key, "left").fillna(1, "_n_salts") for side in (rows, table)]
-    salted = sides[0].withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_n_salts")).drop("_n_salts")
-    copied = sides[1].withColumn("_salt", F.expr("explode(sequence(0L, _n_salts - 1))")).drop("_n_salts")
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    hot_keys = None if rows.isStreaming else F.broadcast(_hot_keys(rows, key))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        if hot_keys is None:
+            counted = side.withColumn("_n_salts", F.lit(_STREAM_SALTS))
+        else:
+            counted = side.join(hot_keys, key, "left").fillna(1, "_n_salts")
+        return counted.withColumn("_salt", salt).drop("_n_salts")
+
+    spread = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), "_n_salts"))
+    copied = with_salt(table, F.expr("explode(sequence(0L, _n_salts - 1))"))
+    return spread.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A file's steps depend on each other, so they cannot run side by side. They need not share a task, though: a file
 is cut into segments of bounded size, and its learner is handed from one segment to the next through a table in
-the shared folder. No task ever holds more than one segment, and a lost executor costs at most one segment's work.
+the shared folder. No task ever gets a whole long file, and a lost executor sets a file back by at most one segment.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.network import Learner, Network, Shape
-from windrow.operators.joins import lookup
+from windrow.operators.joins import broadcast_if_small, lookup, measure_bytes
 from windrow.operators.ordering import FILE_ORDER, RowOrder
 from windrow.operators.shards import open_block, pack_blocks
 from windrow.operators.split import TRAIN_PERCENT
@@ -127,7 +127,7 @@ def _losses(segments: DataFrame, states: DataFrame, shape: Shape, segment_rows:
     last_segment = f"(greatest(n_train, n_valid) - 1) div {segment_rows}"
     copies = states.selectExpr("file_path", f"explode(sequence(0L, {last_segment})) AS segment_no", "state")
     return (
-        segments.join(copies, ["file_path", "segment_no"])
+        segments.join(broadcast_if_small(copies, measure_bytes(copies)), ["file_path", "segment_no"])
         .withColumn("loss", F.arrow_udf(summed_loss, "double")("block", "state"))
         .groupBy("file_path", "n_train", "n_valid")
         .agg(
