@@ -230,10 +230,16 @@ def test_online_training_keeps_up_with_linear_fits_to_the_earlier_days(result, d
     "query",
     [
         training.training_job,
+        training.train_save_predict,
+        training.training_resume,
+        training.training_log,
+        training.train_early_stopping,
         training.train_settings_search,
+        training.fit_averaged_shards,
         training.fit_full_batch,
         training.linear_baseline,
         training.sliding_then_training,
+        training.export_then_training,
         training.train_from_packed_pairs,
         training.train_next_vector,
     ],
