@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from windrow.settings import fits_broadcast, rows_per_task
 from windrow.sources.workspace import checkpointed
@@ -27,13 +28,27 @@ def broadcast_if_small(table: DataFrame, size_bytes: int) -> DataFrame:
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """An upper bound for the broadcast size of a row without arrays or structs.
+    """An upper bound for the broadcast size of a row.
 
-    Every value counts twice, since a hash table stores the key apart from the row.
+    Every plain value counts twice, since a hash table stores the key apart from the row.
     """
-    sized = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    lengths = [f"2 * coalesce(octet_length({name}), 0)" for name in sized]
-    return F.expr(" + ".join([f"{ROW_OVERHEAD_BYTES + 16 * len(table.columns)}L", *lengths]))
+    size = F.lit(ROW_OVERHEAD_BYTES).cast("bigint")
+    for field in table.schema:
+        copies = 1 if isinstance(field.dataType, ArrayType) else 2
+        size += copies * _value_bytes(F.col(field.name), field.dataType)
+    return size
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 2 * slot)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, 3 * slot, lambda size, element: size + _value_bytes(element, kind.elementType) + 1)
+        return F.coalesce(total, slot)
+    return slot
 
 
 def measure_bytes(table: DataFrame) -> int:

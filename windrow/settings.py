@@ -103,6 +103,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_OPTION, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def limit_tasks(spark: SparkSession, n_wanted: int) -> int:
+    """So many tasks, but enough to occupy every core and no more than a shuffle can keep track of."""
+    return max(spark.sparkContext.defaultParallelism, min(n_wanted, _MAX_TASKS))
+
+
 def count_tasks(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to occupy every core and to keep each of them within ``rows_per_task``."""
-    return max(spark.sparkContext.defaultParallelism, min(ceil_div(n_rows, rows_per_task(spark)), _MAX_TASKS))
+    return limit_tasks(spark, ceil_div(n_rows, rows_per_task(spark)))
