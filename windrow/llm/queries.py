@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.llm.exact_dedup import mark_exact_copies
+from windrow.llm.html_extraction import extract_main_text
+from windrow.llm.jaccard import jaccard_components
+from windrow.llm.licenses import scan_licenses
+from windrow.llm.mixing import Mixture, mixing_rates
 from windrow.llm.packing import pack_pieces, token_pieces
 from windrow.llm.pii import find_personal_data
+from windrow.llm.quality import judge_quality
+from windrow.llm.shingles import Similarity
+from windrow.llm.suffix_dedup import remove_repeats
 from windrow.llm.token_store import write_token_store
 from windrow.llm.tokens import vocabulary_file
 from windrow.sources.tables import read_table
@@ -15,15 +22,53 @@ from windrow.sources.workspace import work_folder
 
 SEQUENCE_TOKENS = 4096
 
+# Three fifths of the tokens without repeating a document: nearly all clean, with large sources damped.
+TRAINING_MIX = Mixture({"clean": 0.96, "low_quality": 0.02, "toxic": 0.02}, budget=0.6, max_rate=1.0)
+
 # The kinds of personal data that are known by their form alone, without a cue.
 _BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text apart from white space."""
     return mark_exact_copies(read_table(spark, data_dir, "documents"))
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names. The score is its best containment, in which a phrase counts as 1."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    best = F.when(F.size("phrases") > 0, 1.0).otherwise(F.array_max("matches.containment"))
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "matches.label")).alias("labels"),
+        F.coalesce(best, F.lit(0.0)).alias("score"),
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The components of documents whose four-word shingles agree to at least 85 percent."""
+    return jaccard_components(read_table(spark, data_dir, "documents"), Similarity(words=4, percent=85))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 4096 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"))
@@ -53,8 +98,38 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents' token ids as wavelet matrices, and read each document's place and checksum back."""
     docs = read_table(spark, data_dir, "documents")
     store = write_token_store(docs, work_folder(spark, "tokens"), vocabulary_file("byte_bpe_50k.json"), end_id=0)
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word counts and tokenizer measures, and whether it is good enough to keep."""
+    judged = judge_quality(read_table(spark, data_dir, "documents"), *quality_vocabularies())
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *judged.drop(*first).columns).withColumn("out_of_band", F.array_join("out_of_band", ","))
+
+
+def quality_vocabularies() -> tuple[str, str]:
+    return vocabulary_file("piece_bpe_32k.model"), vocabulary_file("byte_bpe_50k.json")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's domain posteriors, its rate in the training mix, and how often it was drawn."""
+    rates = mixing_rates(read_table(spark, data_dir, "documents"), labelled_domains(spark, data_dir), TRAINING_MIX)
+    shares = (F.col("posterior")[at].alias(f"p_{domain}") for at, domain in enumerate(TRAINING_MIX.domain_weights))
+    return rates.select("doc_id", "source", "n_tokens", *shares, "rate", "n_copies")
+
+
+def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The domain of each labelled document; null where its labels do not tell."""
+    domain = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality' WHEN quality > toxic THEN 'clean' END"
+    return read_table(spark, data_dir, "labels").select("doc_id", F.expr(domain).alias("domain"))
