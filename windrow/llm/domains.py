@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from windrow.llm.corpus import text_or_empty
 from windrow.settings import ceil_div, require_positive
 from windrow.sources.workspace import checkpointed
 
-_N_FEATURES = 1 << 16
+_N_TERMS = 1024
+_LONGEST_TERM = 100
 _EXAMPLES_PER_TASK = 2_500
 
 
@@ -31,28 +33,43 @@ def domain_posteriors(
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), text_or_empty())
     usable = labelled.select("doc_id", "domain").where(F.col("domain").isin(*domains)).join(docs, "doc_id", "semi")
     sample = checkpointed(usable.orderBy(F.xxhash64("doc_id"), "domain").limit(max_examples))
-    counts = dict(sample.groupBy("domain").count().collect())
-    seen = [domain for domain in domains if domain in counts]
-    scored = _with_features(docs)
-    if len(seen) < 2:
-        posterior = F.lit([float(domain in seen) if seen else 1 / len(domains) for domain in domains])
+    counts = dict(sorted(sample.groupBy("domain").count().collect()))
+    scored = _with_terms(docs)
+    if len(counts) < 2:
+        posterior = F.lit([float(domain in counts) if counts else 1 / len(domains) for domain in domains])
     else:
-        label = (F.array_position(F.lit(seen), F.col("domain")) - 1).alias("label")
-        examples = _with_features(docs.join(F.broadcast(sample), "doc_id")).select(label, "features")
-        learner = LogisticRegression(family="multinomial", maxIter=30, regParam=0.003, elasticNetParam=1.0)
-        model = learner.fit(examples.repartition(ceil_div(sum(counts.values()), _EXAMPLES_PER_TASK)))
-        scored = model.transform(scored).withColumn("shares", vector_to_array("probability"))
-        posterior = F.array(*(F.col("shares")[seen.index(name)] if name in seen else F.lit(0.0) for name in domains))
+        examples = _with_terms(docs.join(F.broadcast(sample), "doc_id")).select("doc_id", "domain", "terms")
+        scored = _fit(examples, counts).transform(scored).withColumn("shares", vector_to_array("probability"))
+        share_of = {domain: F.col("shares")[label] for label, domain in enumerate(counts)}
+        posterior = F.array(*(share_of.get(domain, F.lit(0.0)) for domain in domains))
     return scored.select("doc_id", "source", "n_tokens", posterior.alias("posterior"))
 
 
-def _with_features(docs: DataFrame) -> DataFrame:
-    """Which words a text has, and two marks for how long and how repetitive it is. No word holds a space."""
-    marked = (
+def _with_terms(docs: DataFrame) -> DataFrame:
+    """Which words a text has, and marks for how long and how repetitive it is. Unlike words, marks hold a space."""
+    return (
         docs.withColumn("words", F.regexp_extract_all("text", F.lit(r"\S+"), 0))
         .withColumns({"n_tokens": F.size("words").cast("bigint"), "words": F.array_distinct("words")})
         .withColumn("length", F.expr("concat('length ', floor(log2(n_tokens + 1)))"))
         .withColumn("variety", F.expr("concat('variety ', 10 * size(words) div (n_tokens + 1))"))
         .withColumn("terms", F.expr("concat(words, array(length, variety, concat(length, variety)))"))
     )
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True).transform(marked)
+
+
+def _fit(examples: DataFrame, counts: Mapping[str, int]) -> PipelineModel:
+    """A sparse regression over the terms that tell the domains apart best by the chi-squared test."""
+    n_examples = sum(counts.values())
+    n_tasks = ceil_div(n_examples, _EXAMPLES_PER_TASK)
+    task = F.pmod("doc_id", F.lit(n_tasks)).cast("int")
+    examples = checkpointed(examples.repartitionById(n_tasks, task).sortWithinPartitions("doc_id", "domain"))
+    chi_squared = -F.count("*")
+    for domain, count in counts.items():
+        chi_squared += F.pow(F.count_if(F.col("domain") == domain), 2) / (F.count("*") * (count / n_examples))
+    uses = examples.select("domain", F.explode("terms").alias("term")).where(F.length("term") <= _LONGEST_TERM)
+    telling = uses.groupBy("term").agg(chi_squared.alias("score")).orderBy(F.desc("score"), "term").limit(_N_TERMS)
+
+    vocabulary = [row.term for row in telling.collect()]
+    vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+    label = (F.array_position(F.lit(list(counts)), F.col("domain")) - 1).alias("label")
+    learner = LogisticRegression(family="multinomial", maxIter=25, regParam=0.003, elasticNetParam=1.0)
+    return PipelineModel([vectoriser, learner.fit(vectoriser.transform(examples).select(label, "features"))])
