@@ -65,10 +65,10 @@ class QualityRules:
     max_repeat_percent: int = 50
     min_entropy: float = 3.0
     bands: tuple[Band, ...] = (
-        Band("chars_per_token", 0.3, 0.3),
-        Band("chars_per_byte_token", 0.3, 0.3),
+        Band("chars_per_token", 0.4, 0.4),
+        Band("chars_per_byte_token", 0.3, 0.4),
         Band("byte_fallback_share", None, 0.05),
-        Band("token_entropy", 0.3, None),
+        Band("token_entropy", 0.25, None),
     )
     spreads: float = 6.0
     noise_tokens: int = 300
