@@ -5,13 +5,14 @@ ascending pass puts every suffix that is greater than its successor in place, an
 The valleys are put in order by naming the stretches between them, and sorting the text of names in the same way.
 
 A pass is a loop over a disk-backed priority queue. A tuple is a suffix's place and the length of the prefix that it
-shares with the suffix before it, packed into one integer. Tuples are taken in bulk, as many at once as cannot be
-overtaken by those that they induce. Every array that grows with the text is a ``Spill`` array.
+shares with the suffix before it, packed into one integer. Tuples are taken a block at a time; the few that a block
+induces into its own range join it at once. Every array that grows with the text is a ``Spill`` array.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -21,8 +22,6 @@ from windrow.llm.spill import PriorityQueue, Spill, Tape
 _PREFIX_BITS = 8
 MAX_PREFIX = (1 << _PREFIX_BITS) - 1
 
-_MIN_LOOKAHEAD = 256
-
 
 def descending_suffixes(text: np.ndarray, cap: int, spill: Spill) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of the suffixes' places, greatest suffix first, and of what each shares with the one before, to ``cap``.
@@ -65,7 +64,7 @@ class _Level:
             places = self.valleys[numbers]
             known = np.minimum(self.valleys[numbers + (tuples & MAX_PREFIX)] - places, self.cap)
             limits = np.full(len(places), self.cap)
-            yield places << _PREFIX_BITS | self._extend(places, np.append(previous, places[:-1]), known, limits)
+            yield places << _PREFIX_BITS | self.extend(places, np.append(previous, places[:-1]), known, limits)
             previous = places[-1:]
 
     def _descending_names(self) -> Iterator[np.ndarray]:
@@ -87,7 +86,7 @@ class _Level:
             for start, end in spill.blocks(len(valleys)):
                 places = valleys[start:end]
                 number_at[places >> 1] = np.arange(start, end)
-                yield places[np.argsort(text[places], kind="stable")] << _PREFIX_BITS
+                yield places.take(_stable_order(text.take(places))) << _PREFIX_BITS
 
         by_name, n_names = Tape(spill, np.int64, len(valleys)), 0
         last_place, last_length = 0, 0
@@ -99,7 +98,7 @@ class _Level:
             numbers = number_at[places >> 1].astype(np.int64)
             lengths = valleys[numbers + 1] - places + 1
             limits = lengths * (lengths == np.append(last_length, lengths[:-1]))
-            shared = self._extend(places, np.append(last_place, places[:-1]), np.zeros_like(places), limits)
+            shared = self.extend(places, np.append(last_place, places[:-1]), np.zeros_like(places), limits)
             counted = n_names + np.cumsum(shared < lengths)
             names[numbers] = len(valleys) - counted
             by_name.append(numbers)
@@ -108,61 +107,105 @@ class _Level:
             names[start:end] -= len(valleys) - n_names - 1
         return names, by_name.items, n_names
 
-    def _extend(self, places: np.ndarray, others: np.ndarray, shared: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    def extend(self, places: np.ndarray, others: np.ndarray, shared: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """Lengthen the prefixes that pairs of suffixes are known to share, up to the limits."""
         going = np.flatnonzero(shared < limits)
         while len(going):
-            lengths = shared[going]
-            going = going.compress(self.text[places[going] + lengths] == self.text[others[going] + lengths])
-            shared[going] += 1
-            going = going.compress(shared[going] < limits[going])
+            lengths = shared.take(going)
+            agrees = self.text.take(places.take(going) + lengths) == self.text.take(others.take(going) + lengths)
+            shared[going] = lengths = lengths + agrees
+            going = going.compress(agrees & (lengths < limits.take(going)))
         return shared
 
     def induce(self, valleys: Iterable[np.ndarray], with_prefixes: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All tuples in descending order, and which of them are of suffixes smaller than their successors."""
-        ascending = _in_blocks(self._pass(valleys, False, with_prefixes), self.spill.block)
+        ascending = _Pass(self, descending=False).run(valleys, with_prefixes)
         greater = _reversed((tuples.compress(induced) for tuples, induced in ascending), self.spill, len(self.text))
-        return _in_blocks(self._pass(greater, True, with_prefixes), self.spill.block)
+        return _Pass(self, descending=True).run(greater, with_prefixes)
 
-    def _pass(
-        self, seeds: Iterable[np.ndarray], descending: bool, with_prefixes: bool
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Merge the seeds with the suffixes that they induce, and tell which are which.
 
-        A key is twice the first symbol, counted in the pass's direction, and one more for a seed. A suffix induces
-        the one before it in the text if that one's key is no smaller than its own.
-        """
+@dataclass(frozen=True)
+class _Pass:
+    """A key is twice a suffix's first symbol, counted in the pass's direction, and one more for a seed.
+
+    A suffix induces the one before it in the text, its child, if that one's key is no smaller than its own.
+    """
 
-        def keys_at(places: np.ndarray) -> np.ndarray:
-            symbols = self.text.take(places).astype(self.key_type, copy=False)
-            return 2 * (self.top - symbols if descending else symbols)
+    level: _Level
+    descending: bool
 
-        queue = PriorityQueue(self.spill, self.key_type, len(self.text))
+    def run(self, seeds: Iterable[np.ndarray], with_prefixes: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge the seeds with the suffixes that they induce, and tell which were induced."""
+        level = self.level
+        queue = PriorityQueue(level.spill, level.key_type, len(level.text))
         for tuples in seeds:
-            queue.push(keys_at(tuples >> _PREFIX_BITS) + 1, tuples)
-        prefixes = _Prefixes(self) if with_prefixes else None
-        lookahead, never = _MIN_LOOKAHEAD, 2 * self.top + 2
-        while True:
-            keys, tuples = queue.peek(lookahead)
-            if not len(keys):
-                return
+            queue.push(self._keys_at(tuples >> _PREFIX_BITS) + 1, tuples)
+        prefixes = _Prefixes(level) if with_prefixes else None
+        count = level.spill.block
+        while taken := queue.take(count):
+            keys, tuples = taken
+            overtakers = self._overtakers(keys, tuples >> _PREFIX_BITS, limit=2 * count)
+            if overtakers is None:
+                queue.put_back(keys, tuples)
+                count = max(1, count // 4)
+                continue
+            count = min(2 * count, level.spill.block)
+            early_keys = self._keys_at(overtakers)
+            slots = keys.searchsorted(early_keys, side="right")
+            if len(slots):
+                keys, tuples = np.insert(keys, slots, early_keys), np.insert(tuples, slots, overtakers << _PREFIX_BITS)
+
             places = tuples >> _PREFIX_BITS
-            next_keys = keys_at(places - 1)
-            induces = (next_keys >= keys) & (places > 0)
-            count = np.count_nonzero(keys <= np.minimum.accumulate(np.where(induces, next_keys, never)))
-            queue.pop(count)
-            lookahead = min(max(_MIN_LOOKAHEAD, lookahead // 2 + count), self.spill.block)
-            parents = induces[:count].nonzero()[0]
-            parents = parents.take(next_keys.take(parents).argsort(kind="stable"))
-            child_keys, children = next_keys.take(parents), (places.take(parents) - 1) << _PREFIX_BITS
-            keys, tuples = keys[:count], tuples[:count]
+            parents, child_keys = self._children(keys, places)
+            order = _stable_order(child_keys)
+            parents, child_keys = parents.take(order), child_keys.take(order)
+            children = (places.take(parents) - 1) << _PREFIX_BITS
             if prefixes:
-                shared = prefixes.of_taken(keys, places[:count], tuples.astype(np.uint8))
-                tuples = places[:count] << _PREFIX_BITS | shared
+                shared = prefixes.of_taken(keys, places, tuples.astype(np.uint8), slots + np.arange(len(slots)))
+                tuples = places << _PREFIX_BITS | shared
                 children |= prefixes.of_children(shared, parents, child_keys)
-            queue.push(child_keys, children)
+            queue.push(child_keys[len(overtakers) :], children[len(overtakers) :])
             yield tuples, (keys & 1) == 0
 
+    def _keys_at(self, places: np.ndarray) -> np.ndarray:
+        symbols = self.level.text.take(places).astype(self.level.key_type, copy=False)
+        return 2 * (self.level.top - symbols if self.descending else symbols)
+
+    def _children(self, keys: np.ndarray, places: np.ndarray, below: int | None = None) -> tuple[np.ndarray, ...]:
+        """Which of the suffixes have a child, with a key ``below`` a limit if one is given, and those keys."""
+        next_keys = self._keys_at(places - 1)
+        induces = (next_keys >= keys) & (places > 0)
+        parents = np.flatnonzero(induces if below is None else induces & (next_keys < below))
+        return parents, next_keys.take(parents)
+
+    def _overtakers(self, keys: np.ndarray, places: np.ndarray, limit: int) -> np.ndarray | None:
+        """The places, in order, of the descendants that belong among these suffixes; None for more than ``limit``.
+
+        Among equal keys the order is that of the parents. It is found by doubling along the lines of descent.
+        """
+        last_key, n_taken = keys[-1], len(keys)
+        n_lower = keys.searchsorted(last_key)
+        roots, child_keys = self._children(keys[:n_lower], places[:n_lower], last_key)
+        labels, ancestors = [keys.take(roots).astype(np.int64) * (n_taken + 1) + roots], [np.arange(len(roots))]
+        generations, parents, n_known = [places.take(roots)], ancestors[0], len(roots)
+        while len(parents):
+            ancestors.append(n_known - len(generations[-1]) + parents)
+            generations.append(generations[-1].take(parents) - 1)
+            labels.append(child_keys.astype(np.int64) * (n_taken + 1) + n_taken)
+            n_known += len(parents)
+            if n_known - len(roots) > limit:
+                return None
+            parents, child_keys = self._children(child_keys, generations[-1], last_key)
+
+        ancestor = np.concatenate(ancestors)
+        distinct, ranks = np.unique(np.concatenate(labels), return_inverse=True)
+        while len(distinct) < n_known:
+            distinct, ranks = np.unique(ranks * n_known + ranks.take(ancestor), return_inverse=True)
+            ancestor = ancestor.take(ancestor)
+        by_rank = np.empty_like(ranks)
+        by_rank[ranks] = np.arange(n_known)
+        return np.concatenate(generations).take(by_rank.compress(by_rank >= len(roots)))
+
 
 class _Prefixes:
     """Common prefixes during a pass.
@@ -178,8 +221,13 @@ class _Prefixes:
         self._n_taken = 0
         self._last_key, self._last_place = np.array([2 * level.top + 2], level.key_type), np.zeros(1, np.int64)
 
-    def of_taken(self, keys: np.ndarray, places: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        """Mend what the tuples carry where the key changes. Across one symbol's two keys, just its repeats agree."""
+    def of_taken(self, keys: np.ndarray, places: np.ndarray, shared: np.ndarray, unqueued: np.ndarray) -> np.ndarray:
+        """What the tuples carry, mended where the key changes: across one symbol's two keys just its repeats agree.
+
+        Tuples that never went through the queue carry nothing, and are compared with their neighbours directly.
+        """
+        pairs, limits = (places.take(unqueued), places.take(unqueued - 1)), np.full(len(unqueued), self._level.cap)
+        shared[unqueued] = self._level.extend(*pairs, np.zeros_like(limits), limits)
         previous_keys = np.concatenate([self._last_key, keys[:-1]])
         shared *= keys == previous_keys
         seams = ((keys ^ previous_keys) == 1).nonzero()[0]
@@ -231,14 +279,8 @@ def _reversed(blocks: Iterable[np.ndarray], spill: Spill, capacity: int) -> Iter
         yield backwards[start + 1 : end + 1] & ~MAX_PREFIX | backwards[start:end] & MAX_PREFIX
 
 
-def _in_blocks(pieces: Iterable[tuple[np.ndarray, ...]], size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Join small pieces, so that what follows works on long arrays."""
-    waiting, n_waiting = [], 0
-    for piece in pieces:
-        waiting.append(piece)
-        n_waiting += len(piece[0])
-        if n_waiting >= size:
-            yield tuple(map(np.concatenate, zip(*waiting)))
-            waiting, n_waiting = [], 0
-    if waiting:
-        yield tuple(map(np.concatenate, zip(*waiting)))
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """For 32-bit keys, a plain sort of key and place together is several times as fast as numpy's stable one."""
+    if keys.itemsize != 4:
+        return keys.argsort(kind="stable")
+    return np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)).view(np.int64) & 0xFFFFFFFF

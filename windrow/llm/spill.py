@@ -51,8 +51,7 @@ class Tape:
 class PriorityQueue:
     """Pairs of key and value, taken by smallest key and, among equal keys, in the order of arrival.
 
-    Only the next block or two is held sorted in memory. Other arrivals are sorted into runs on tape, which are
-    written once and read once, front to back.
+    Arrivals are sorted, a block at a time, into runs on tape. These are written once and read once, front to back.
     """
 
     def __init__(self, spill: Spill, key_type: DTypeLike, capacity: int) -> None:
@@ -60,70 +59,53 @@ class PriorityQueue:
         self._keys, self._values = Tape(spill, key_type, capacity), Tape(spill, np.int64, capacity)
         self._runs: list[tuple[int, int]] = []
         self._arrivals: list[tuple[np.ndarray, np.ndarray]] = []
-        self._n_arrivals = 0
-        self._head_keys, self._head_values = self._keys.items, self._values.items
 
     def push(self, keys: np.ndarray, values: np.ndarray) -> None:
         """Add pairs whose keys ascend."""
-        n_early = np.searchsorted(keys, self._head_keys[-1]) if len(self._head_keys) else 0
-        if n_early:
-            self._insert(keys[:n_early], values[:n_early])
-        if n_early < len(keys):
-            self._arrivals.append((keys[n_early:], values[n_early:]))
-            self._n_arrivals += len(keys) - n_early
-        if self._n_arrivals >= self._block:
-            self._write_run()
-
-    def peek(self, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``count`` of the next pairs; none only if the queue is empty."""
-        if not len(self._head_keys):
-            self._write_run()
-            self._refill()
-        return self._head_keys[:count], self._head_values[:count]
-
-    def pop(self, count: int) -> None:
-        """Drop so many of the pairs that ``peek`` showed."""
-        self._head_keys, self._head_values = self._head_keys[count:], self._head_values[count:]
-
-    def _insert(self, keys: np.ndarray, values: np.ndarray) -> None:
-        places = np.searchsorted(self._head_keys, keys, side="right") + np.arange(len(keys))
-        is_old = np.ones(len(self._head_keys) + len(keys), bool)
-        is_old[places] = False
-        merged_keys, merged_values = np.empty(len(is_old), keys.dtype), np.empty(len(is_old), np.int64)
-        merged_keys[is_old], merged_values[is_old] = self._head_keys, self._head_values
-        merged_keys[places], merged_values[places] = keys, values
-        self._head_keys, self._head_values = merged_keys, merged_values
-
-    def _write_run(self) -> None:
-        if not self._arrivals:
-            return
-        keys, values = _merged(self._arrivals)
-        self._arrivals, self._n_arrivals = [], 0
-        start = len(self._keys.items)
-        if self._runs and self._runs[-1][1] == start and self._keys.items[-1] <= keys[0]:
-            start = self._runs.pop()[0]
-        self._keys.append(keys)
-        self._values.append(values)
-        self._runs.append((start, len(self._keys.items)))
-
-    def _refill(self) -> None:
-        """Read all pairs below a key that about a block of them precede, and up to a block with that very key."""
+        if len(keys):
+            self._arrivals.append((keys, values))
+        if sum(len(keys) for keys, _ in self._arrivals) >= self._block:
+            self._write_arrivals()
+
+    def take(self, count: int) -> tuple[np.ndarray, np.ndarray] | None:
+        """The next pairs: all below a key that about ``count`` of them precede, and up to ``count`` with that key."""
+        self._write_arrivals()
         if not self._runs:
-            return
+            return None
         keys, values = self._keys.items, self._values.items
-        stride = max(1, self._block // (2 * len(self._runs)))
-        samples = np.concatenate([keys[start : min(end, start + self._block) : stride] for start, end in self._runs])
-        bound = np.sort(samples)[: self._block // stride][-1]
-        parts, remaining, n_ties = [], [], self._block
+        stride = max(1, count // (2 * len(self._runs)))
+        samples = np.concatenate([keys[start : min(end, start + count) : stride] for start, end in self._runs])
+        bound = np.sort(samples)[: count // stride][-1]
+        parts, remaining, n_ties = [], [], count
         for start, end in self._runs:
-            below, through = (start + keys[start:end].searchsorted(bound, side) for side in ("left", "right"))
-            cut = min(through, below + n_ties)
-            n_ties -= cut - below
-            parts.append((keys[start:cut], values[start:cut]))
+            cut = start
+            if keys[start] < bound or (n_ties and keys[start] == bound):
+                below, through = (start + int(keys[start:end].searchsorted(bound, side)) for side in ("left", "right"))
+                cut = min(through, below + n_ties)
+                n_ties -= cut - below
+                parts.append((keys[start:cut], values[start:cut]))
             if cut < end:
                 remaining.append((cut, end))
         self._runs = remaining
-        self._head_keys, self._head_values = _merged(parts)
+        return _merged(parts)
+
+    def put_back(self, keys: np.ndarray, values: np.ndarray) -> None:
+        """Return the pairs just taken, or the last of them, to the front of the queue."""
+        if len(keys):
+            self._runs.insert(0, self._write_run(keys, values))
+
+    def _write_arrivals(self) -> None:
+        if self._arrivals:
+            start, end = self._write_run(*_merged(self._arrivals))
+            if self._runs and self._runs[-1][1] == start and self._keys.items[start - 1] <= self._keys.items[start]:
+                start = self._runs.pop()[0]
+            self._runs.append((start, end))
+            self._arrivals = []
+
+    def _write_run(self, keys: np.ndarray, values: np.ndarray) -> tuple[int, int]:
+        self._keys.append(keys)
+        self._values.append(values)
+        return len(self._keys.items) - len(keys), len(self._keys.items)
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

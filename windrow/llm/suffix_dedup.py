@@ -97,24 +97,36 @@ def _sort_shards(excerpts: DataFrame, route: Column, n_shards: int, window: int,
                 yield from (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]))
 
         for _, shard in groupby(split_by_shard(), lambda batch: batch["shard"][0].as_py()):
-            yield from _stretches_of(*_load_shard(shard, spill), window, spill)
+            yield from _stretches_of_shard(shard, window, spill)
 
     shard = F.pmod(route, F.lit(max(n_shards, n_tasks))).cast("int").alias("shard")
     dealt = excerpts.select(shard, *_EXCERPT.names, "text").repartitionById(n_tasks, "shard")
     return dealt.sortWithinPartitions("shard", "doc_id").mapInArrow(sort, _STRETCHES)
 
 
-def _load_shard(batches: Iterable[pa.RecordBatch], spill: Spill) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A shard's text, and the descriptions of its excerpts in the batches in which they came."""
+def _stretches_of_shard(batches: Iterable[pa.RecordBatch], window: int, spill: Spill) -> Iterator[pa.RecordBatch]:
+    """Lay the excerpts end to end and sort that text. An excerpt that it already holds need not go in again."""
     text, excerpts, edges = Tape(spill, np.uint16), Tape(spill, _EXCERPT), []
+    holders: dict[bytes, int] = {}
     for batch in batches:
-        data, offsets = flat_bytes(batch["text"])
-        text.append(np.insert(data.astype(np.uint16) + _FIRST_BYTE, offsets[1:], _SEPARATOR))
-        columns = [batch[name].to_numpy(zero_copy_only=False) for name in _EXCERPT.names]
-        excerpts.append(np.rec.fromarrays(columns, dtype=_EXCERPT))
-        edges.append(len(excerpts.items))
+        first_holder = holders.setdefault if 4 * text.items.nbytes < spill.array_bytes else holders.get
+        doc_ids = batch["doc_id"].to_numpy()
+        is_copy = np.fromiter(map(first_holder, batch["text"].to_pylist(), doc_ids.tolist()), np.int64) < doc_ids
+        described = np.rec.fromarrays([batch[name].to_numpy(False) for name in _EXCERPT.names], dtype=_EXCERPT)
+        yield _stretches(*(described[name][is_copy] for name in ("doc_id", "start", "length")))
+        if not is_copy.all():
+            data, offsets = flat_bytes(batch["text"].filter(~is_copy))
+            text.append(np.insert(data.astype(np.uint16) + _FIRST_BYTE, offsets[1:], _SEPARATOR))
+            excerpts.append(described[~is_copy])
+            edges.append(len(excerpts.items))
+    holders.clear()
     text.append(np.zeros(1, np.uint16))
-    return text.items, np.split(excerpts.items, edges[:-1])
+    yield from _stretches_of_text(text.items, np.split(excerpts.items, edges[:-1]), window, spill)
+
+
+def _stretches(doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, texts: pa.Array = None) -> pa.RecordBatch:
+    texts = pa.nulls(len(doc_ids), pa.binary()) if texts is None else texts
+    return pa.record_batch({"doc_id": doc_ids, "start": starts, "end": starts + lengths, "text": texts})
 
 
 def _first_places(text: np.ndarray, window: int, spill: Spill) -> tuple[np.ndarray, np.ndarray]:
@@ -124,14 +136,16 @@ def _first_places(text: np.ndarray, window: int, spill: Spill) -> tuple[np.ndarr
     for places, shared in descending_suffixes(text, window, spill):
         is_new = shared < window
         number_at[places] = np.cumsum(is_new) + (len(first_places.items) - 1)
-        least = np.minimum.reduceat(places, np.union1d(0, np.flatnonzero(is_new)))
+        least = np.minimum.reduceat(places, np.flatnonzero(np.append(True, is_new[1:])))
         if not is_new[0]:
             first_places.items[-1] = min(first_places.items[-1], least[0])
         first_places.append(least[int(not is_new[0]) :])
     return number_at, first_places.items
 
 
-def _stretches_of(text: np.ndarray, batches: list[np.ndarray], window: int, spill: Spill) -> Iterator[pa.RecordBatch]:
+def _stretches_of_text(
+    text: np.ndarray, batches: list[np.ndarray], window: int, spill: Spill
+) -> Iterator[pa.RecordBatch]:
     """Excerpts lie in the order of their documents, so a window repeats if it first stands before its document."""
     number_at, first_places = _first_places(text, window, spill)
     base, last_doc, last_doc_start = 0, None, 0
@@ -147,11 +161,11 @@ def _stretches_of(text: np.ndarray, batches: list[np.ndarray], window: int, spil
             firsts, ends = np.flatnonzero(np.diff(chosen & is_window, prepend=False)).reshape(-1, 2).T
             holder, lengths = offsets.searchsorted(firsts, side="right") - 1, ends - firsts + window - 1
             starts = excerpts["start"][holder] + firsts - offsets[holder]
-            contents = pa.nulls(len(firsts), pa.binary())
+            contents = None
             if chosen is is_open:
                 symbols = text[base + np.repeat(firsts, lengths) + places_within(lengths)]
                 contents = binary_column((symbols - _FIRST_BYTE).astype(np.uint8), offsets_of(lengths))
-            yield pa.record_batch({"doc_id": doc_ids[holder], "start": starts, "end": starts + lengths, "text": contents})
+            yield _stretches(doc_ids[holder], starts, lengths, contents)
         base, last_doc, last_doc_start = base + offsets[-1], doc_ids[-1], doc_starts[-1]
 
 
