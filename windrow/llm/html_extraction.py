@@ -54,7 +54,7 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Template:
     def __init__(self, members: list[dict]) -> None:
         self.members = {member["token"]: member for member in members}
-        elements = [member for member in members if member["token"] & KIND_MASK == START]
+        elements = [m for m in members if m["token"] & KIND_MASK == START and m["class_id"] is not None]
         self._classes_with_tags = {element["class_id"] for element in elements}
         n_fields = Counter(e["class_id"] for e in elements if e["prose"] and e["occurrences"] > e["pages"])
         self.record_roles = {element["token"] for element in elements if n_fields[element["class_id"]] > 1}
@@ -95,7 +95,14 @@ class _Slots:
         last = max((at for at in varying if blocks[at].element not in self._records), default=None)
         if last is not None and blocks[last].element.tag != "h1":
             varying = varying[: varying.index(last) + 1]
-        return "\n".join(blocks[at].text for at in varying)
+        return "\n".join(blocks[at].text for at in [*self._headline_before(slot), *varying])
+
+    def _headline_before(self, slot: Element) -> list[int]:
+        """The nearest varying headline, if the template puts it outside the article's slot."""
+        blocks = self._page.blocks
+        before = () if self._holds_headline(slot) else range(slot.first_block)
+        headlines = (at for at in before if blocks[at].element.tag == "h1" and blocks[at].prose)
+        return [at for at in headlines if not self._is_fixed[at] and blocks[at].element not in self._furniture][-1:]
 
     def _is_copied(self) -> bool:
         """Different articles have different headlines."""

@@ -31,8 +31,9 @@ def deduce_templates(pages: DataFrame, min_support: float = 0.1) -> DataFrame:
     """For each ``host`` of pages with ``html``, the tokens of its ``template``. Identical pages count once.
 
     A token has its ``class_id``, the ``parent_class`` in whose slot that lies, the number of its ``pages`` and of its
-    ``occurrences``, and for an element the mean ``prose`` directly in it. It must stand in two pages and in
-    ``min_support`` of the host's, so a template has at most 1 / ``min_support`` times the tokens of a mean page.
+    ``occurrences``, and for an element the mean ``prose`` directly in it. One without a valid class only fills slots,
+    and has a null ``class_id``. A token must stand in two pages and in ``min_support`` of the host's, so a template
+    has at most 1 / ``min_support`` times the tokens of a mean page.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
@@ -62,11 +63,13 @@ def deduce_templates(pages: DataFrame, min_support: float = 0.1) -> DataFrame:
     valid = (
         judged.mapInArrow(_judge_classes, "host bigint, class_id bigint, ordering bigint, parent_class bigint")
         .groupBy("host", "class_id")
-        .agg(F.min("ordering").alias("least"), F.max("ordering").alias("most"), F.min("parent_class").alias("parent_class"))
+        .agg(F.min("ordering").alias("least"), F.max("ordering").alias("most"), F.min("parent_class").alias("parent"))
         .where((F.col("least") == F.col("most")) & (F.col("least") != _BROKEN))
     )
-    members = F.collect_list(F.struct("token", "class_id", "parent_class", "pages", "occurrences", "prose"))
-    return frequent.join(valid, ["host", "class_id"]).groupBy("host").agg(F.sort_array(members).alias("template"))
+    classed = F.when(F.col("least").isNotNull(), F.col("class_id")).alias("class_id")
+    member = F.struct("token", classed, F.col("parent").alias("parent_class"), "pages", "occurrences", "prose")
+    members = frequent.join(valid, ["host", "class_id"], "left")
+    return members.groupBy("host").agg(F.sort_array(F.collect_list(member)).alias("template"))
 
 
 def _tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
