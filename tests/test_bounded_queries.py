@@ -105,7 +105,7 @@ def candidates(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
 
 @on_filled_tables
 @pytest.mark.parametrize("query", [scoring.approx_next_token])
-def test_every_predicted_token_is_within_five_percent_of_the_nearest(result, data_dir):
+def test_every_predicted_token_is_the_nearest(result, data_dir):
     keys = ["seq_id", "start_pos"]
     features = matrix(in_order(run_sql(DOCUMENT_BATCHES, data_dir), *keys), "features")
     is_finite = np.isfinite(features).all(axis=1)
@@ -117,7 +117,7 @@ def test_every_predicted_token_is_within_five_percent_of_the_nearest(result, dat
     for row, point in zip(in_order(result, *keys).to_pylist(), points):
         distances = np.linalg.norm(vectors - point, axis=1)
         assert math.isclose(row["distance"], distances[ids == row["predicted_id"]].item())
-        assert row["distance"] <= 1.05 * distances.min() + 1e-12
+        assert row["distance"] <= distances.min() + 1e-12
 
 
 @on_filled_tables
@@ -163,3 +163,9 @@ def test_no_candidate_or_no_training_row_gives_no_rows(result):
 )
 def test_empty_tables_give_no_rows(result):
     assert len(result) == 0
+
+
+@pytest.mark.parametrize("tables", ["cramped"])
+@pytest.mark.parametrize("query", [scoring.approx_next_token, inputs.approx_frequent_unknown_tokens])
+def test_rows_do_not_depend_on_whether_the_vocabulary_is_broadcast(query, result, spark, data_dir):
+    assert_same_table(result, query(spark, data_dir).toArrow())

@@ -1,7 +1,6 @@
 """The search for the nearest vector, against comparing all pairs."""
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -22,19 +21,18 @@ def all_distances(points: np.ndarray, items: np.ndarray) -> np.ndarray:
 @settings(database=None, deadline=None, derandomize=True)
 @given(items=grid_points, points=grid_points, leaf_size=st.integers(1, 8))
 def test_the_tree_finds_the_first_of_the_nearest_items(items, points, leaf_size):
-    found, distances = nearest_items(BoxTree.build(items, items, leaf_size), items, points, slack=1.0)
+    found, distances = nearest_items(BoxTree.build(items, items, leaf_size), items, points)
     assert found.tolist() == all_distances(points, items).argmin(axis=1).tolist()
     assert distances.tolist() == all_distances(points, items).min(axis=1).tolist()
 
 
 def test_a_prediction_that_overflowed_is_infinitely_far_from_the_first_item():
     items, points = np.arange(40.0).reshape(20, 2), np.array([[np.nan, 1], [0, -np.inf]])
-    found, distances = nearest_items(BoxTree.build(items, items, 2), items, points, slack=1.0)
+    found, distances = nearest_items(BoxTree.build(items, items, 2), items, points)
     assert (found.tolist(), distances.tolist()) == ([0, 0], [np.inf, np.inf])
 
 
-@pytest.mark.parametrize("slack", [1.0, 1.5])
-def test_candidates_too_many_to_broadcast_are_searched_cell_by_cell(cramped_spark, slack):
+def test_candidates_too_many_to_broadcast_are_searched_cell_by_cell(cramped_spark):
     chance = np.random.default_rng(0)
     vectors, points = chance.integers(-9, 9, (3000, 3)) * 2.0, chance.integers(-25, 25, (1500, 3)) * 1.0
     points[:600] = points[0]
@@ -43,10 +41,9 @@ def test_candidates_too_many_to_broadcast_are_searched_cell_by_cell(cramped_spar
     assert isinstance(index, CellIndex)
 
     rows = frame(cramped_spark, enumerate(points.tolist()), "id bigint, point array<double>")
-    matches = rows_of(index.nearest(rows, F.col("point"), ["id"], slack), "id", "match.token_id", "match.distance")
+    matches = rows_of(index.nearest(rows, F.col("point"), ["id"]), "id", "match.token_id", "match.distance")
     ids, found, distances = map(np.array, zip(*matches))
     exact = all_distances(points, vectors)
     assert ids.tolist() == list(range(len(points)))
     assert distances.tolist() == exact[ids, found].tolist()
-    assert (distances <= slack * exact.min(axis=1)).all()
-    assert slack > 1 or found.tolist() == exact.argmin(axis=1).tolist()
+    assert found.tolist() == exact.argmin(axis=1).tolist()

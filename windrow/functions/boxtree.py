@@ -78,16 +78,14 @@ def _fold(combine: np.ufunc, leaf_items: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.hstack([levels[0], *levels]))
 
 
-def nearest_items(tree: BoxTree, items: np.ndarray, points: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, an item at most ``slack`` times as far as the nearest, and its distance.
+def nearest_items(tree: BoxTree, items: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the nearest item and its distance.
 
-    With a slack of 1 the search is exact, and the first of equally near items wins. A point that is not finite is
-    infinitely far from all of them.
+    The first of equally near items wins. A point that is not finite is infinitely far from all of them.
     """
     points = np.where(np.isnan(points), np.inf, points)
     best = np.full(len(points), len(items))
     best_squares = np.full(len(points), np.inf)
-    squared_radii = best_squares.copy()
     leaf_values = np.ascontiguousarray(items.T[:, tree.members])
 
     def visit(rows: np.ndarray, leaves: np.ndarray) -> None:
@@ -98,9 +96,8 @@ def nearest_items(tree: BoxTree, items: np.ndarray, points: np.ndarray, slack: f
         np.minimum.at(best_squares, rows, found_squares)
         wins = found_squares == best_squares[rows]
         np.minimum.at(best, rows[wins], found[wins])
-        squared_radii[rows] = best_squares[rows] / slack**2
 
     visit(np.arange(len(points)), tree.home_leaves(points))
-    for rows, leaves in tree.leaves_within(points, squared_radii):
+    for rows, leaves in tree.leaves_within(points, best_squares):
         visit(rows, leaves)
     return best, np.sqrt(best_squares)

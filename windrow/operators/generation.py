@@ -14,15 +14,12 @@ from windrow.operators.windows import DOCUMENT_ORDER, document_tokens, document_
 from windrow.settings import require_positive
 
 
-def next_tokens(feed: DataFrame, vocabulary: Vocabulary, network: Network, slack: float) -> DataFrame:
-    """For each document window with a finite context, a token near the predicted vector, and its distance.
-
-    The token is never more than ``slack`` times as far as the nearest one; more slack means less searching.
-    """
+def next_tokens(feed: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFrame:
+    """For each document window with a finite context, the token nearest to the predicted vector, and its distance."""
     n_inputs, _, dim = network.shape
     keep = [*DOCUMENT_ORDER, "target_id"]
     contexts = document_windows(feed, n_inputs // dim, vocabulary).where(is_finite("features"))
-    matched = build_index(vocabulary, dim).nearest(contexts, predict(network), keep, slack)
+    matched = build_index(vocabulary, dim).nearest(contexts, predict(network), keep)
     return matched.selectExpr(*keep, "match.token_id AS predicted_id", "match.distance")
 
 

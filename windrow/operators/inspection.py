@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from functools import reduce
 
@@ -138,19 +137,8 @@ def estimate_distinct_ids(tokens: DataFrame, vocabulary: Vocabulary) -> DataFram
 
 
 def frequent_unknown_tokens(tokens: DataFrame, vocabulary: Vocabulary, share: float) -> DataFrame:
-    """All ids with at least ``share`` of the unknown tokens, and none with less than half of that.
-
-    With a broadcast vocabulary only frequent-items sketches are shuffled. One that tracks m items errs by less
-    than 3/m of the total; with 20/share items that is well inside the quarter of ``share`` that the cut leaves on
-    either side. A larger vocabulary is joined to the counts per id, which makes them exact.
-    """
-    if vocabulary.is_small:
-        unknown = tokens.join(vocabulary.known_ids(), "token_id", "anti")
-        sketch = f"approx_top_k(token_id, {math.ceil(2 / share)}, {math.ceil(20 / share)})"
-        frequent = unknown.selectExpr(f"{sketch} AS items", "count(*) AS n_unknown")
-        listed = frequent.selectExpr("inline(items) AS (token_id, est_count)", "n_unknown")
-    else:
-        counts = tokens.groupBy("token_id").agg(F.count("*").alias("est_count"))
-        unknown = staged(counts.join(vocabulary.known_ids(), "token_id", "anti"))
-        listed = unknown.withColumn("n_unknown", unknown.agg(F.sum("est_count")).scalar())
-    return listed.where(F.col("est_count") >= 0.75 * share * F.col("n_unknown"))
+    """The ids with at least ``share`` of the unknown tokens. Tokens are counted per id before they are looked up."""
+    counts = tokens.groupBy("token_id").agg(F.count("*").alias("est_count"))
+    unknown = staged(counts.join(vocabulary.known_ids(), "token_id", "anti"))
+    listed = unknown.withColumn("n_unknown", unknown.agg(F.sum("est_count")).scalar())
+    return listed.where(F.col("est_count") / F.col("n_unknown") >= share)

@@ -2,7 +2,7 @@
 
 Candidates that fit the broadcast limit are searched in place, through one k-d tree. More candidates are cut into
 cells of neighbouring vectors; a point then visits its own cell, and afterwards only those cells that could still
-hold something nearer. Both ways give the same answer.
+hold something nearer. Both searches are exact, so they give the same answer.
 """
 
 from __future__ import annotations
@@ -41,9 +41,9 @@ def _searchable(candidates: pa.Table, dim: int) -> tuple[np.ndarray, ...]:
     return by_id["token_id"].to_numpy(), vectors, *BoxTree.build(vectors, vectors, _LEAF_SIZE)
 
 
-def _match(searchable: Sequence[np.ndarray], points: pa.Array, slack: float) -> pa.Array:
+def _match(searchable: Sequence[np.ndarray], points: pa.Array) -> pa.Array:
     ids, vectors, *tree = searchable
-    found, distances = nearest_items(BoxTree(*tree), vectors, to_matrix(points, vectors.shape[1]), slack)
+    found, distances = nearest_items(BoxTree(*tree), vectors, to_matrix(points, vectors.shape[1]))
     columns = {"distance": distances, "token_id": ids[found], "vec": to_lists(vectors[found])}
     return pa.record_batch(columns).to_struct_array()
 
@@ -59,10 +59,10 @@ class BroadcastIndex:
         table = candidates.toArrow()
         self._shared = candidates.sparkSession.sparkContext.broadcast(_searchable(table, dim)) if len(table) else None
 
-    def nearest(self, rows: DataFrame, point: Column, keep: Sequence[str], slack: float = 1.0) -> DataFrame:
+    def nearest(self, rows: DataFrame, point: Column, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep``, which must identify a row, and a ``match`` for the row's point.
 
-        The match (``distance``, ``token_id``, ``vec``) is at most ``slack`` times as far as the nearest candidate.
+        The match (``distance``, ``token_id``, ``vec``) is the nearest candidate, and on a tie the smallest id.
         No candidates give no rows.
         """
         shared = self._shared
@@ -70,7 +70,7 @@ class BroadcastIndex:
             return _without_matches(rows.select(*keep))
 
         def match(points: pa.Array) -> pa.Array:
-            return _match(shared.value, points, slack)
+            return _match(shared.value, points)
 
         return rows.select(*keep, F.arrow_udf(match, _MATCH_TYPE)(point).alias("match"))
 
@@ -102,7 +102,7 @@ class CellIndex:
         self._boxes = BoxTree.build(*(to_matrix(boxes[corner], dim) for corner in corners), leaf_size=1)
         self._leaf_cells = boxes["_cell"].to_numpy()[self._boxes.members[:, 0]]
 
-    def nearest(self, rows: DataFrame, point: Column, keep: Sequence[str], slack: float = 1.0) -> DataFrame:
+    def nearest(self, rows: DataFrame, point: Column, keep: Sequence[str]) -> DataFrame:
         """As ``BroadcastIndex.nearest``."""
         if self._n_candidates == 0:
             return _without_matches(rows.select(*keep))
@@ -121,13 +121,13 @@ class CellIndex:
 
         points = rows.select(*keep, point.alias("_point"))
         located = points.withColumn("_cell", F.arrow_udf(home_cell, "bigint")("_point"))
-        at_home = checkpointed(self._search(located, slack))
-        reachable = F.arrow_udf(cells_within, "array<bigint>")("_point", F.col("match.distance") / slack)
+        at_home = checkpointed(self._search(located))
+        reachable = F.arrow_udf(cells_within, "array<bigint>")("_point", "match.distance")
         visits = at_home.withColumn("_cell", F.explode(F.array_except(reachable, F.array("_cell")))).drop("match")
-        matches = at_home.unionByName(self._search(visits, slack))
+        matches = at_home.unionByName(self._search(visits))
         return matches.groupBy(*keep).agg(F.min("match").alias("match"))
 
-    def _search(self, visits: DataFrame, slack: float) -> DataFrame:
+    def _search(self, visits: DataFrame) -> DataFrame:
         """Match each visit within its ``_cell``. A busy cell is copied, so that no task gets too many visits."""
         visits, dim = checkpointed(visits), self._dim
         n_copies = F.ceil(F.count("*") / self._rows_per_task).alias("_n_copies")
@@ -139,7 +139,7 @@ class CellIndex:
         )
 
         def search(visitors: pa.Table, candidates: pa.Table) -> pa.Table:
-            match = _match(_searchable(candidates, dim), visitors["_point"], slack)
+            match = _match(_searchable(candidates, dim), visitors["_point"])
             return visitors.drop_columns("_copy").append_column("match", match)
 
         schema = _without_matches(dealt.drop("_copy")).schema

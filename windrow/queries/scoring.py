@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from windrow.functions.network import Network
 from windrow.operators import generation, scoring
 from windrow.operators.ordering import FILE_ORDER
-from windrow.operators.runs import distinct_records, has_shape, unpack_records
+from windrow.operators.runs import count_records, distinct_records, has_shape, unpack_records
 from windrow.operators.windows import document_windows, sliding_windows
 from windrow.queries import data
 from windrow.queries.data import ROW_NETWORKS, TRAINING, WINDOWS
@@ -21,7 +21,6 @@ N_WORST_ROWS = 100
 ERROR_PERCENTS = (50, 90, 99)
 SAMPLE_SIZE = 10_000
 N_GENERATED_TOKENS = 5
-DISTANCE_SLACK = 1.05
 
 
 def _examples_and_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Network]:
@@ -96,16 +95,20 @@ def loss_by_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loss_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window network's error on the batches of each earlier run, to find the runs that it fits badly."""
-    records = distinct_records(read_table(spark, data_dir, "packed_pairs").where(has_shape(WINDOWS)))
-    network = data.stored_network(spark, data_dir, "windows_main")
-    return scoring.window_loss_by(unpack_records(records), network, "run_id")
+    """The window network's error on the batches of each earlier run, to find the runs that it fits badly.
+
+    Records of another shape or with values that are not finite are skipped; a run with no others has a null error.
+    """
+    pairs, network = read_table(spark, data_dir, "packed_pairs"), data.stored_network(spark, data_dir, "windows_main")
+    records = unpack_records(distinct_records(pairs.where(has_shape(WINDOWS))))
+    runs = count_records(pairs).join(scoring.window_loss_by(records, network, "run_id"), "run_id", "left")
+    return runs.fillna(0, "n_windows").selectExpr("run_id", "n_windows", "n_records - n_windows AS n_skipped", "mse")
 
 
 def approx_next_token(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document window, a token within five percent of the nearest to the predicted vector."""
+    """For every document window, the token whose vector is nearest to the predicted one."""
     feed, network = read_table(spark, data_dir, "sequence_tokens"), data.stored_network(spark, data_dir, "windows_main")
-    return generation.next_tokens(feed, data.vocabulary(spark, data_dir).computed(), network, DISTANCE_SLACK)
+    return generation.next_tokens(feed, data.vocabulary(spark, data_dir).computed(), network)
 
 
 def generate_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

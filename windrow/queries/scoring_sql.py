@@ -49,6 +49,10 @@ SELECT len([flag FOR flag IN known[1:4] IF NOT flag])::INTEGER AS n_unknown_cont
        count(*) AS n_windows, avg(loss) AS mse
 FROM {_scored("token_windows")} GROUP BY ALL"""
 
+_WINDOW_RECORDS = f"(FROM ({UNPACKED_PAIRS}) WHERE len(features) = 16 AND len(target_vec) = 4)"
+
 LOSS_BY_RUN = f"""
-SELECT run_id, count(*) AS n_windows, avg(loss) AS mse
-FROM {_scored(f"(FROM ({UNPACKED_PAIRS}) WHERE len(features) = 16 AND len(target_vec) = 4)")} GROUP BY run_id"""
+SELECT run_id, count(loss) AS n_windows, count(*) - count(loss) AS n_skipped, avg(loss) AS mse
+FROM (SELECT DISTINCT run_id, batch_no, record_no FROM packed_pairs)
+LEFT JOIN {_scored(_WINDOW_RECORDS)} USING (run_id, batch_no, record_no)
+GROUP BY run_id"""
