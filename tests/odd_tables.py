@@ -53,6 +53,7 @@ ODD_EMBEDDING_LINES = [
     "8\t[1d, 0.5F, -0x.8P1f, 7.5E-4,,]", "9\t[0, 0, 0, 0", "41\t[NaN, -NaN, 1, 1]", "42\t[-Infinity, 1e999, 1, 1]",
     "10\t[1e-320, 1.0E-10, -1.2345678901234567e-5, 0.1]", "11\t[.1, .1, .1, .1]", "12\t[.1, .1, .1, .1]",
 ]
+ODD_WIDE_LINES = [*(f"7\t[{'1, ' * n}1]" for n in (3, 298, 300)), f"8\t[NaN, -0.0, -Infinity{', 1' * 297}]"]
 ODD_UPDATE_LINES = [
     "5\t[0.0, .25, 0, 0.125]", "41\t[NaN, NaN, 1, 1]", "44\t[0, -0.0, 0, 0]",
     "45\t[1, 0, 0, 0]", "6\t[]",
@@ -104,8 +105,8 @@ def _token_lines(chance: random.Random) -> list[tuple]:
     return [*_spread(texts, "word\t1\t1"), ("only bad.txt", 1, "header", day(8))]
 
 
-def _embedding_lines(chance: random.Random, ids: Iterable[int], odd_lines: list[str]) -> list[tuple]:
-    texts = [f"{token_id}\t{[round(chance.uniform(-0.5, 0.5), 4) for _ in range(4)]}" for token_id in ids]
+def _embedding_lines(chance: random.Random, ids: Iterable[int], odd_lines: list[str], dim: int = 4) -> list[tuple]:
+    texts = [f"{token_id}\t{[round(chance.uniform(-0.5, 0.5), 4) for _ in range(dim)]}" for token_id in ids]
     return _spread(texts + odd_lines, "3\t[9, 9, 9, 9]")
 
 
@@ -159,7 +160,18 @@ def _packed_pairs(chance: random.Random) -> list[tuple]:
     damaged = [(None, vector(4)), (vector(16), None), (b"", b""), (vector(16)[:-3], vector(4)), (vector(12), vector(4))]
     not_finite = [(packed([math.nan] * 16), vector(4)), (vector(16), packed([-math.inf, -0.0, 5e-324, 1]))]
     rows += [(5, 0, record_no, *pair) for record_no, pair in enumerate(damaged + not_finite)]
-    return rows + rows[-7:] + [rows[3]] * 500
+    return rows + rows[-7:] + [rows[3]] * 500 + _chained_pairs()
+
+
+def _chained_pairs() -> list[tuple]:
+    """Runs whose records continue each other, but for a few that are lost."""
+    vectors = [packed([place % 97, -0.0, 0.5, place % 2]) for place in range(1500)]
+    return [
+        (run_id, start // 100, start % 100, b"".join(vectors[start : start + size]), vectors[start + size])
+        for run_id, size, starts in ((20, 4, range(1400)), (21, 4, range(1400, 1410)), (22, 3, range(30)))
+        for start in starts
+        if start not in (5, 700, 704)
+    ]
 
 
 def _run_stats_lines() -> list[tuple]:
@@ -242,6 +254,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "model_weights": _model_weights(chance),
         "events": _events(chance),
         "embeddings": list(enumerate([*wide_vectors, None, [1.0] * 63, [1.0] * 63 + [None], [math.nan] * 64])),
+        "wide_embedding_lines": _embedding_lines(chance, [*range(30), 3], ODD_WIDE_LINES, dim=300),
     }
 
 

@@ -33,6 +33,8 @@ BIT_FOR_BIT = {
     embeddings.embedding_lookup: embeddings_sql.EMBEDDED_TOKENS,
     embeddings.pack_embeddings: embeddings_sql.PACKED_EMBEDDINGS,
     windows.sliding_job: windows_sql.PACKED_BATCHES,
+    windows.sliding_job_wide_vectors: windows_sql.WIDE_BATCH_DIGESTS,
+    windows.sliding_rerun: windows_sql.LONGER_PACKED_BATCHES,
     windows.sliding_resume: windows_sql.PACKED_BATCHES,
     windows.sliding_stats: windows_sql.RUN_STATISTICS,
     windows.id_windows: windows_sql.ID_WINDOWS,
@@ -50,6 +52,7 @@ BIT_FOR_BIT = {
     runs.audit_runs: runs_sql.RUN_AUDIT,
     runs.missing_batches: runs_sql.MISSING_BATCHES,
     runs.merge_runs: runs_sql.MERGED_RUNS,
+    runs.rewindow_runs: runs_sql.REWINDOWED_RUNS,
     runs.log_epochs: runs_sql.LOGGED_EPOCHS,
     runs.log_run_summary: runs_sql.RUN_OUTCOMES,
     streams.stream_sliding_job: streams_sql.WINDOWS_BY_ARRIVAL,

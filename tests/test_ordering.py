@@ -34,6 +34,15 @@ def test_a_condition_on_the_keys_selects_the_rows_before_a_position(places):
         assert rows_of(places.where(order.before(position))) == PLACES[:position]
 
 
+@pytest.mark.parametrize(("starts", "overlap"), [([0], 0), ([0, 2, 4, 70, 328], 2), ([3, 100, 101], 0)])
+def test_dealing_numbers_the_rows_of_overlapping_parts(places, starts, overlap):
+    order = RowOrder(places, FILE_ORDER)
+    dealt = order.deal(places.where(~order.before(starts[0])), "pos", starts, overlap, n_tasks=2)
+    parts = enumerate(zip(starts, [*starts[1:], len(PLACES)]))
+    spans = [(part_no, range(start, min(end + overlap, len(PLACES)))) for part_no, (start, end) in parts]
+    assert rows_of(dealt) == sorted((pos, *PLACES[pos], part_no) for part_no, span in spans for pos in span)
+
+
 def test_numbering_by_sorting_takes_keys_of_any_type(places):
     numbered, total = number_by_sorting(places, ["line_no", "file_path"], "pos")
     expected = sorted(PLACES, key=lambda place: place[::-1])

@@ -2,20 +2,23 @@
 
 import pytest
 
-from tests.frames import embedding_texts, file_stamps, frame, lines_frame, rows_of, token_texts
+from tests.frames import embedding_texts, file_stamps, frame, lines_frame, rows_of, token_texts, write_files
 from tests.odd_tables import day, packed
 from windrow.operators.embeddings import Vocabulary
 from windrow.operators.windows import TokenSequence
 from windrow.plans.append import GrowingWindows
 from windrow.plans.documents import write_document_batches
 from windrow.plans.embedding_table import EmbeddingTable
+from windrow.plans.export import export_training_lines
 from windrow.plans.merge import merge_runs
 from windrow.plans.refresh import RefreshableWindows
+from windrow.plans.rewindow import rewindow_runs
 from windrow.settings import WindowSettings
 from windrow.sources.batches import read_batch
 from windrow.sources.keyed import KeyedTable
 from windrow.sources.statistics import WindowOutput
 from windrow.sources.tables import SCHEMAS
+from windrow.sources.text import read_text_folder
 from windrow.sources.versions import Versions, read_replaced_table, replace_table
 
 SETTINGS = WindowSettings(window_size=2, embedding_dim=1, batch_size=2)
@@ -72,6 +75,7 @@ def test_appending_continues_across_seams_and_skips_files_that_it_has_seen(spark
 
     stored = file_stamps(tmp_path)
     table.append_files(third)
+    table.append_files(lines_frame(spark, {"b": token_texts([2, 3])}, day(3)))
     assert file_stamps(tmp_path) == stored
     assert rows_of(table.read()) == [(0, 0, [1, 2], 3), (1, 0, [2, 3], 4), (2, 1, [3, 4], 5)]
     assert table.statistics().items() >= {"numTokens": 5, "numWindows": 3, "numBatches": 2}.items()
@@ -79,6 +83,40 @@ def test_appending_continues_across_seams_and_skips_files_that_it_has_seen(spark
         GrowingWindows(spark, str(tmp_path), WindowSettings()).append_files(lines_frame(spark, {"d": token_texts([6])}))
 
 
+def test_a_file_that_comes_again_with_other_lines_is_appended(spark, tmp_path):
+    table = GrowingWindows(spark, str(tmp_path), SETTINGS)
+    for ids in ([1, 2], [2, 1]):
+        table.append_files(lines_frame(spark, {"a": token_texts(ids)}))
+    assert rows_of(table.read()) == [(0, 0, [1, 2], 2), (1, 0, [2, 2], 1)]
+
+
+def test_an_exported_folder_reads_as_its_current_version_alone(spark, tmp_path):
+    vocabulary = Vocabulary.from_lines(lines_frame(spark, {"a": embedding_texts({1: [1.0], 2: [2.0]})}), dim=1)
+    for ids in ([2, 2, 2, 2], [1, 2, 1]):
+        sequence = TokenSequence.from_lines(lines_frame(spark, {"a": token_texts(ids)}))
+        export_training_lines(sequence, vocabulary, str(tmp_path), SETTINGS)
+    write_files(tmp_path, {"version-000003/lines/unfinished.txt": ["9,9,9"]})
+    assert rows_of(read_text_folder(spark, str(tmp_path)), "line_text") == [("1.0,2.0,1.0",)]
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 5])
+def test_stretches_of_earlier_runs_are_cut_to_any_window_size(cramped_spark, tmp_path, size):
+    def windows_of(values: range, length: int) -> list[tuple[bytes, bytes]]:
+        return [(packed(values[at : at + length]), packed([values[at + length]])) for at in range(len(values) - length)]
+
+    stretches = [(range(9), 3), (range(20, 24), 3), (range(30, 37), 2)]
+    old = [pair for values, length in stretches for pair in windows_of(values, length)]
+    records = [(run_id, 0, 2 * number, *pair) for run_id in (1, 2) for number, pair in enumerate(old)]
+    misshapen = (1, 0, 3, None, packed([1]))
+    pairs = frame(cramped_spark, [*records, misshapen] * 2, SCHEMAS["packed_pairs"])
+    stored = rewindow_runs(pairs, str(tmp_path), WindowSettings(size, 1, batch_size=4), old_sizes=(2, 3))
+    new = [pair for values, _ in stretches for pair in windows_of(values, size)]
+    folder = Versions(cramped_spark, str(tmp_path)).current()
+    assert rows_of(stored) == [(run_id, index, index // 4, *pair) for run_id in (1, 2) for index, pair in enumerate(new)]
+    assert cramped_spark.read.parquet(f"{folder}/windows/run_id=2").count() == len(new)
+    assert rows_of(cramped_spark.read.parquet(f"{folder}/quarantine")) == [misshapen]
+
+
 def test_a_refresh_rewrites_only_the_windows_that_change(spark, tmp_path):
     ids = [1] * 4500
     ids[2000] = 2

@@ -1,8 +1,11 @@
 """Streaming jobs under late rows, failures and restarts."""
 
 import random
+from array import array
 from pathlib import Path
+from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,13 +13,15 @@ from pyspark.errors import StreamingQueryException
 from tests.frames import embedding_texts, lines_frame, rows_of, token_texts
 from tests.odd_tables import arrow_table, day, example_line, lines_of
 from windrow.functions.network import Network, Shape
+from windrow.operators.embeddings import Vocabulary
 from windrow.plans.append import GrowingWindows
 from windrow.settings import TrainingSettings, WindowSettings
 from windrow.sources.tables import LINES_SCHEMA, SCHEMAS
 from windrow.sources.versions import Versions
+from windrow.sources.workspace import checkpointed
 from windrow.streaming import ingest, monitors, windows
 from windrow.streaming.online import OnlineTraining
-from windrow.streaming.runtime import drain, read_inbox, streaming_session
+from windrow.streaming.runtime import drain, read_inbox, streaming_session, write_increments
 
 on_either_side_of_publishing = pytest.mark.parametrize("after_publishing", [False, True])
 
@@ -92,17 +97,80 @@ def test_run_progress_counts_repeats_once_and_is_not_set_back_by_a_late_line(spa
     job = monitors.track_run_progress(feed.stream, feed.output)
     feed.send_with_failure(iterations(2, 3, 3), job, after_publishing)
     feed.send(iterations(1, 2), job)
-    assert rows_of(monitors.run_progress_table(spark, feed.output).read()) == [(1, 3, 3, 0, 3.5, 1.5)]
+    assert rows_of(monitors.run_progress_table(spark, feed.output).read()) == [(1, 3, 3, 3, 0, 3.5, 1.5)]
 
 
-def test_with_a_bound_on_disorder_old_keys_are_forgotten_but_still_counted(spark, tmp_path):
-    feed = Feed(spark, tmp_path, SCHEMAS["training_log_lines"])
-    job = monitors.track_run_progress(feed.stream, feed.output, max_disorder="3 days")
-    feed.send(iterations(1, 2), job)
-    feed.send(iterations(2, 30), job)
-    assert rows_of(monitors.run_progress_table(spark, feed.output).read(), "n_iterations") == [(3,)]
-    remembered = feed.stream.sparkSession.read.format("statestore").load(f"{feed.output}/_stream", operatorId=1)
-    assert rows_of(remembered, "key.line_no") == [(30,)]
+def test_a_long_document_leaves_only_masks_and_edge_tokens_however_often_it_is_sent(spark, tmp_path):
+    def state() -> list[tuple]:
+        stored = feed.stream.sparkSession.read.format("statestore").load(f"{feed.output}/_stream")
+        return rows_of(stored, "key._stretch", "value.groupState.mask", "value.groupState.edge_tokens")
+
+    feed = Feed(spark, tmp_path, SCHEMAS["sequence_tokens"])
+    job = windows.form_document_windows(feed.stream, feed.output, size=4)
+    document = [(1, pos, pos, None, day(0)) for pos in range(100, 20_100)]
+    feed.send(document, job)
+    first = state()
+    feed.send(document, job)
+    _, masks, edge_tokens = zip(*first)
+    assert state() == first
+    assert sum(map(len, masks)) < len(document) / 8
+    assert array("q", b"".join(edge_tokens)).tolist() == [*range(100, 104), *range(20_096, 20_100)]
+    assert windows.read_document_windows(spark, feed.output).count() == 19_996
+
+
+@on_either_side_of_publishing
+def test_the_unknown_rate_survives_a_failure_and_counts_repeats_once(cramped_spark, tmp_path, after_publishing):
+    feed = Feed(cramped_spark, tmp_path, SCHEMAS["sequence_tokens"])
+    vocabulary = Vocabulary.from_lines(lines_frame(cramped_spark, {"a": embedding_texts({1: [0.5]})}), dim=1)
+    job = monitors.track_unknown_rate(feed.stream, vocabulary, feed.output)
+    feed.send([(1, 0, 1, day(0), day(0)), (1, 1, 9, day(1), day(1))], job)
+    feed.send_with_failure([(1, 1, 9, day(1), day(1)), (65, 0, 9, day(0), day(5))], job, after_publishing)
+    feed.send([(65, 0, 9, day(0), day(5))], job)
+    hours = monitors.unknown_rate_table(cramped_spark, feed.output).read()
+    assert [row[1:] for row in rows_of(hours)] == [(2, 1, 0.5), (1, 1, 1.0)]
+
+
+@on_either_side_of_publishing
+def test_the_hourly_loss_survives_a_failure(spark, tmp_path, after_publishing):
+    feed = Feed(spark, tmp_path, LINES_SCHEMA)
+    job = monitors.track_hourly_loss(feed.stream, Network(Shape(1, 1, 1), np.zeros(4)), feed.output)
+    feed.send(lines_of({"a": ["0,1"]}), job)
+    feed.send_with_failure(lines_of({"b": ["0,3"]}) + lines_of({"c": ["0,2"]}, day(1)), job, after_publishing)
+    feed.send(lines_of({"d": ["0,4"]}, day(1)), job)
+    assert [row[1:] for row in rows_of(monitors.hourly_loss_table(spark, feed.output).read())] == [(2, 5.0), (2, 10.0)]
+
+
+def test_ingesting_ignores_the_files_of_an_increment_that_failed_halfway(spark, tmp_path):
+    fault = tmp_path / "fault"
+
+    def fail_once(batches):
+        for batch in batches:
+            yield batch
+            if "b" in batch["file_path"].to_pylist() and not fault.exists():
+                fault.touch()
+                raise InterruptedError
+
+    feed = Feed(spark, tmp_path, LINES_SCHEMA)
+    job = ingest.ingest_examples(feed.stream.mapInArrow(fail_once, LINES_SCHEMA), feed.output, input_size=1)
+    feed.send(lines_of({"a": ["1,2"]}), job)
+    with pytest.raises(StreamingQueryException):
+        feed.send(lines_of({"b": ["3,4", "x"]}), job)
+    drain(job)
+    assert rows_of(ingest.read_examples(spark, feed.output), "target_value") == [(2,), (4,)]
+    assert ingest.read_rejected_lines(spark, feed.output).count() == 1
+
+
+def test_no_increment_leaves_its_checkpoints_behind(spark, tmp_path):
+    feed, files = Feed(spark, tmp_path, LINES_SCHEMA), []
+
+    def absorb(rows, increment: int) -> None:
+        files.extend(Path(urlparse(uri).path) for uri in checkpointed(rows).inputFiles())
+        assert [file.exists() for file in files] == [False] * increment + [True]
+
+    job = write_increments(feed.stream, Versions(spark, feed.output), absorb)
+    for _ in range(10):
+        feed.send(lines_of({"a": ["x"]}), job)
+    assert [file.exists() for file in files] == [False] * 10
 
 
 def test_a_streaming_session_keeps_the_options_of_its_parent_and_leaves_it_alone(cramped_spark):

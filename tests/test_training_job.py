@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from tests.odd_tables import example_line
 from windrow.cli import run_job
 from windrow.functions.network import Learner, Network, Shape
 from windrow.operators import logs
+from windrow.operators.epochs import run_epoch
 from windrow.operators.ordering import FILE_ORDER
 from windrow.operators.parsing import parse_examples
 from windrow.operators.per_file import fit_per_file
@@ -90,13 +92,15 @@ def test_resuming_starts_clean_on_other_examples(spark, split, tmp_path):
     assert TrainingRun(reversed_split, str(tmp_path), SETTINGS, resume=True).folder != stopped.folder
 
 
-def test_early_stopping_saves_the_best_epoch_and_not_the_last(spark, tmp_path):
+def test_early_stopping_saves_the_best_epoch_and_not_the_last(spark, tmp_path, monkeypatch):
     """Training drives the output towards 3, so on its way it passes the 1 that the validation rows want."""
     lines = lines_frame(spark, {"a": ["1,1,1,1,3"] * 40 + ["1,1,1,1,1"] * 10})
     split = OrderedSplit(parse_examples(lines, 4), FILE_ORDER)
+    monkeypatch.setattr("windrow.plans.training.run_epoch", counted := Mock(wraps=run_epoch))
     TrainingRun(split, str(tmp_path), replace(SETTINGS, epochs=30, patience=2)).complete()
     _, errors, is_kept = zip(*rows_of(read_metrics(spark, str(tmp_path)), "epoch", "valid_mse_after", "is_kept"))
     assert is_kept.index(True) == np.argmin(errors) == len(errors) - 3
+    assert counted.call_count == len(errors)
     saved = layers(ModelOutput(spark, str(tmp_path)).load())
     assert mse(saved, Rows(np.ones((1, 4)), np.ones((1, 1)))) == pytest.approx(min(errors))
 
@@ -120,9 +124,10 @@ def test_the_written_log_is_understood_by_the_log_reports(spark, split, tmp_path
     assert rows_of(logs.run_summary(lines), "last_ended_epoch", "outcome") == [(3, "finished")]
 
 
-def test_a_file_of_many_segments_is_trained_as_if_in_one_piece(split):
+@pytest.mark.parametrize("leg_segments", [2, 100])
+def test_a_file_of_many_segments_is_trained_as_if_in_one_piece(split, leg_segments):
     start = new_network(SETTINGS)
-    models = fit_per_file(split.rows, Learner.starting_from(start, 0.001), epochs=2, segment_rows=20)
+    models = fit_per_file(split.rows, Learner.starting_from(start, 0.001), 2, 20, leg_segments)
     train, valid = ROWS.part(slice(20, None)).split()
     expected = Adam.of(layers(start)).row_by_row(train).row_by_row(train).layers
     for actual, wanted in zip(layers_of(models.weights.where("file_path = 'b'").toArrow(), *start.shape), expected):
@@ -165,8 +170,3 @@ def test_the_moments_of_dead_units_end_at_zero_and_not_as_subnormal_numbers():
     trained, _ = Learner(shape, 0.001, state).learn(np.ones((8000, 2)), np.ones((8000, 1)), rows_per_update=1)
     hidden_layer_means, _ = shape.layers(trained.state.reshape(3, -1)[1])
     assert not hidden_layer_means.any()
-
-
-def test_shards_grow_with_the_training_set_up_to_a_limit():
-    small, large, huge, vast = (TrainingSettings().rows_per_shard(10**power) for power in (3, 7, 9, 12))
-    assert small < large < huge == vast < 100_000

@@ -24,7 +24,7 @@ from windrow.plans.training import new_network
 from windrow.queries import streams, training
 from windrow.queries.runs_sql import UNPACKED_PAIRS
 from windrow.queries.streams_sql import INGESTED_EXAMPLES
-from windrow.queries.windows_sql import DOCUMENT_BATCHES, FINITE_WINDOW_EXAMPLES
+from windrow.queries.windows_sql import DOCUMENT_BATCHES, FINITE_WINDOW_EXAMPLES, LONGER_PACKED_BATCHES
 
 on_filled_tables = pytest.mark.parametrize("tables", ["sample", "cramped"])
 
@@ -161,6 +161,22 @@ def test_network_with_four_outputs_predicts_the_validation_vectors(result, data_
     assert_predicts_validation_rows(result, finite, ["seq_id", "start_pos"], "target_vec")
 
 
+@on_filled_tables
+@pytest.mark.parametrize("query", [training.window_size_search])
+def test_every_window_size_keeps_up_with_a_linear_fit_to_the_same_targets(result, data_dir):
+    pairs = in_order(run_sql(LONGER_PACKED_BATCHES, data_dir), "window_idx").to_pylist()
+    values = np.array([np.frombuffer(pair["feature_bytes"] + pair["target_bytes"], ">f8") for pair in pairs], float)
+    values = values[np.isfinite(values).all(axis=1)]
+    trials = in_order(result, "window_size").to_pylist()
+    assert columns_of(result) == "window_size int32, n_train int64, n_valid int64, valid_mse double, is_best bool"
+    assert [trial["window_size"] for trial in trials] == [2, 4, 8]
+    for trial in trials:
+        assert (trial["n_train"], trial["n_train"] + trial["n_valid"]) == (len(values) * 4 // 5, len(values))
+        assert trial["is_best"] == (trial is min(trials, key=lambda other: other["valid_mse"]))
+        context = values[:, 32 - 4 * trial["window_size"] : 32]
+        assert_keeps_up_with_a_linear_fit(trial["valid_mse"], Rows(context, values[:, -1:]))
+
+
 @on_filled_tables
 @pytest.mark.parametrize("query", [training.fit_averaged_shards])
 def test_averaged_shards_equal_plain_adam(result, rows, data_dir):
@@ -235,6 +251,7 @@ def test_online_training_keeps_up_with_linear_fits_to_the_earlier_days(result, d
         training.training_log,
         training.train_early_stopping,
         training.train_settings_search,
+        training.window_size_search,
         training.fit_averaged_shards,
         training.fit_full_batch,
         training.linear_baseline,

@@ -43,7 +43,7 @@ class _Contribution(NamedTuple):
 
 
 def _loss_sums(network: Network, shard: Shard) -> np.ndarray:
-    loss = network.summed_loss(shard.features, shard.targets)
+    loss = network.summed_loss(*shard.seen_by(network.shape))
     return np.array([loss, 0.0] if shard.is_train else [0.0, loss])
 
 
@@ -82,7 +82,7 @@ def _averaged_epoch(shards: Shards, learners: Sequence[Learner], rows_per_update
         loss_sums = _loss_sums(learner.network, shard)
         if not shard.is_train:
             return _Contribution(loss_sums)
-        trained, step_losses = learner.learn(shard.features, shard.targets, rows_per_update)
+        trained, step_losses = learner.learn(*shard.seen_by(learner.shape), rows_per_update)
         share = len(shard.features) / n_train
         return _Contribution(loss_sums, trained.state * share, step_losses, np.ones_like(step_losses))
 
@@ -103,7 +103,7 @@ def _full_batch_epoch(shards: Shards, learner: Learner) -> Epoch:
         if not shard.is_train:
             return [_loss_sums(network, shard), _NOTHING]
         n_rows = len(shard.features)
-        loss, gradient = network.gradient(shard.features, shard.targets)
+        loss, gradient = network.gradient(*shard.seen_by(network.shape))
         return [np.array([loss * n_rows, 0.0]), gradient * (n_rows / n_train)]
 
     loss_sums, gradient = shards.sum(contribution)

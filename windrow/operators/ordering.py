@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from windrow.functions import masks
 from windrow.operators.joins import broadcast_if_small, row_bytes
@@ -14,13 +15,15 @@ from windrow.sources.workspace import checkpointed
 
 FILE_ORDER = ("file_path", "line_no")
 
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+
 
 class RowOrder:
     """The position of every row when ordered by non-null ``keys``, of which the last is an integer.
 
-    The rows are never sorted. One aggregation condenses them into spans of the last key, each with a bit mask of
-    the values that occur, and only the spans are sorted and summed up. A row's position is its span's start plus
-    the number of bits below its own. Gaps in the last key take no position, and rows with equal keys share one.
+    One aggregation condenses the rows into spans of the last key, each with a bit mask of the values that occur,
+    and only the spans are sorted and summed up. A row's position is its span's start plus the number of bits below
+    its own. Gaps in the last key take no position, and rows with equal keys share one.
 
     ``total`` is the number of positions, and ``size_bytes`` bounds the size of the table of spans.
     """
@@ -44,11 +47,58 @@ class RowOrder:
         return rows.withColumn("_span", masks.span_of(self._place))
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
-        """The ordered rows, or any of them, with their positions from 0 in a new first column."""
-        joined = self._with_span(rows).join(broadcast_if_small(self._spans, self.size_bytes), self._span_keys)
+        """The ordered rows, or any of them, with their positions from 0 in a new first column.
+
+        This is a join to the spans. Rows that must be shuffled by position anyway are better numbered by ``deal``.
+        """
+        return self._number(rows, name, self._spans)
+
+    def number_in_groups(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like ``number``, but counting from 0 for each value of the leading keys."""
+        firsts = broadcast_if_small(self.groups().drop("n_rows"), self.size_bytes)
+        spans = self._spans.join(firsts, self._groups).withColumn("_start", F.expr("_start - first_position"))
+        return self._number(rows, name, spans.drop("first_position"))
+
+    def _number(self, rows: DataFrame, name: str, spans: DataFrame) -> DataFrame:
+        joined = self._with_span(rows).join(broadcast_if_small(spans, self.size_bytes), self._span_keys)
         position = F.col("_start") + masks.count_below("_mask", self._place)
         return joined.select(position.alias(name), *rows.columns)
 
+    def deal(
+        self, rows: DataFrame, name: str, starts: Sequence[int], overlap: int = 0, n_tasks: int | None = None
+    ) -> DataFrame:
+        """Shuffle consecutive rows, from position ``starts[0]``, into parts that begin at ``starts``, and number them.
+
+        A row finds its ``part_no`` by comparing its key with the parts' first keys, so this is the only shuffle at
+        any size. Each part also gets the first ``overlap`` rows of the next. Parts go to ``n_tasks`` tasks in turn.
+        """
+        key = F.struct(*self._groups, self._place)
+        shared_ends = [min(start + overlap, self.total) - 1 for start in starts[1:]] if overlap else []
+        first_keys, last_shared_keys = self._keys_at(starts[1:], shared_ends)
+        parts = rows.withColumn("part_no", _count_up_to(first_keys, len(starts) - 1, key))
+        if overlap:
+            own, previous = F.col("part_no"), F.col("part_no") - 1
+            holders = F.when(key <= F.get(last_shared_keys, previous), F.array(previous, own)).otherwise(F.array(own))
+            parts = parts.withColumn("part_no", F.explode(holders))
+        rank = F.dense_rank().over(Window.partitionBy("part_no").orderBy(*self._groups, self._place))
+        position = F.get(_long_array(starts), "part_no") + rank - 1
+        return parts.repartitionById(n_tasks or len(starts), "part_no").select(position.alias(name), "*")
+
+    def _keys_at(self, *position_lists: Sequence[int]) -> list[Column]:
+        """For each list of positions, which has one per task at most, a constant array of their keys."""
+        wanted = sorted({position for positions in position_lists for position in positions})
+        listed = _long_array(wanted)
+        n_before, n_through = (
+            _count_up_to(listed, len(wanted), F.expr(f"_start + {size} - 1")) for size in ("0", "bit_count(_mask)")
+        )
+        bit = "filter(sequence(0, 63), bit -> getbit(_mask, bit) = 1)[int(_position - _start)]"
+        keys = self._spans.withColumn("_position", F.explode(F.slice(listed, n_before + 1, n_through - n_before))).select(
+            "_position", F.struct(*self._groups, F.expr(f"shiftleft(_span, 6) + {bit}").alias(self._place)).alias("key")
+        )
+        found = dict(keys.select("_position", F.to_json("key", _EXACT_JSON)).collect()) if wanted else {}
+        texts = (f"[{','.join(found[position] for position in positions)}]" for positions in position_lists)
+        return [F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), _EXACT_JSON) for text in texts]
+
     def before(self, position: int) -> Column:
         """A condition on the keys alone that holds for the first ``position`` rows; scans can push it down."""
         if not 0 < position < self.total:
@@ -84,4 +134,17 @@ def _range_start(ranges: list[Row]) -> Column:
     """The number of rows before the row's ``_range``, from one size per shuffle partition."""
     sizes = {row["_range"]: row.size for row in ranges}
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]")
+    return _long_array(starts)[F.col("_range")]
+
+
+def _long_array(values: Iterable[int]) -> Column:
+    """A constant array that costs one call into the JVM, however long it is."""
+    return F.from_json(F.lit(str(list(values))), "array<bigint>")
+
+
+def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
+    """How many members of an array are no greater than the value, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(max(1, length).bit_length()))])
+    return F.aggregate(
+        strides, F.lit(0), lambda n, stride: F.when(F.get(ascending, n + stride - 1) <= value, n + stride).otherwise(n)
+    )

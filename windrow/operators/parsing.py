@@ -133,3 +133,13 @@ def check_training_lines(lines: DataFrame, input_size: int) -> DataFrame:
     """Training lines with a ``reason`` unless they are examples: ``not_numeric``, or else ``unfit``."""
     reason = F.when(_is_example(input_size), None).when(_is_numeric(), "unfit").otherwise("not_numeric")
     return with_parsed(visible(lines), "reason", reason)
+
+
+def sort_out_training_lines(lines: DataFrame, input_size: int) -> DataFrame:
+    """Checked training lines with either ``features`` and ``target_value``, or ``reason`` and ``rejected_text``."""
+    parted = check_training_lines(lines, input_size).selectExpr(
+        "* EXCEPT (line_text)",
+        "if(reason IS NULL, line_text, NULL) AS line_text",
+        "if(reason IS NULL, NULL, line_text) AS rejected_text",
+    )
+    return with_features_and_target(parted)

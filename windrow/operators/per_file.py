@@ -1,13 +1,15 @@
 """Row-by-row training of one network per input file, for all files at once.
 
-A file's steps depend on each other, so they cannot run side by side. They need not share a task, though: a file
-is cut into segments of bounded size, and its learner is handed from one segment to the next through a table in
-the shared folder. No task ever gets a whole long file, and a lost executor sets a file back by at most one segment.
+A file's steps depend on each other, so they cannot run side by side. A file is cut into segments of bounded size,
+which stream through a task in order. After a leg of many segments the learners are stored in the shared folder, so
+no task ever gets all of a huge file, and a lost executor sets a file back by at most one leg.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +21,17 @@ from windrow.operators.joins import broadcast_if_small, lookup, measure_bytes
 from windrow.operators.ordering import FILE_ORDER, RowOrder
 from windrow.operators.shards import open_block, pack_blocks
 from windrow.operators.split import TRAIN_PERCENT
-from windrow.settings import require_positive
+from windrow.settings import ceil_div, require_positive
 from windrow.sources.models import WEIGHTS_SCHEMA, weight_columns
 from windrow.sources.tables import read_parquet
 from windrow.sources.workspace import checkpointed, scratch_folder, written
 
-SEGMENT_ROWS = 65_536
+SEGMENT_ROWS = 8192
+LEG_SEGMENTS = 2048
 
 _STATES_SCHEMA = "file_path string, n_train bigint, n_valid bigint, is_last boolean, state binary"
 
-# A segment takes many megabytes. By default Parquet would gather a hundred rows before it looks at a page's size.
+# A segment takes megabytes. By default Parquet would gather a hundred rows before it looks at a page's size.
 _LARGE_ROWS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
@@ -44,31 +47,35 @@ class FileModels:
     losses: DataFrame
 
 
-def fit_per_file(examples: DataFrame, start: Learner, epochs: int, segment_rows: int = SEGMENT_ROWS) -> FileModels:
+def fit_per_file(
+    examples: DataFrame, start: Learner, epochs: int, segment_rows: int = SEGMENT_ROWS, leg_segments: int = LEG_SEGMENTS
+) -> FileModels:
     """Train from ``start`` on the first 80 percent of each file, one Adam step per row; the rest validates.
 
     Files too short to have a training row are left out.
     """
-    require_positive(epochs=epochs, segment_rows=segment_rows)
+    require_positive(epochs=epochs, segment_rows=segment_rows, leg_segments=leg_segments)
     spark = examples.sparkSession
-    segments, n_segments = _cut_into_segments(examples, start.shape, segment_rows)
+    segments, n_legs = _cut_into_segments(examples, start.shape, segment_rows, leg_segments)
     states = read_parquet(spark, [], _STATES_SCHEMA)
     for epoch in range(epochs):
         folder = scratch_folder(spark)
-        paths = [f"{folder}/{segment_no}" for segment_no in range(n_segments)]
-        for segment_no, path in enumerate(paths):
-            due = segments.where(f"is_train AND segment_no = {segment_no}")
+        paths = [f"{folder}/{leg_no}" for leg_no in range(n_legs)]
+        for leg_no, path in enumerate(paths):
+            due = segments.where(f"is_train AND leg_no = {leg_no}")
             states = written(_advance(due, states, start, epoch, segment_rows), path)
         states = read_parquet(spark, paths, _STATES_SCHEMA).where("is_last")
     return FileModels(_weights(states, start.shape), _losses(segments, states, start.shape, segment_rows))
 
 
-def _cut_into_segments(examples: DataFrame, shape: Shape, segment_rows: int) -> tuple[DataFrame, int]:
-    """The packed segments, stored by their number in the file, and the most training segments of any file."""
+def _cut_into_segments(
+    examples: DataFrame, shape: Shape, segment_rows: int, leg_segments: int
+) -> tuple[DataFrame, int]:
+    """The packed segments, stored by their leg, and the most training legs of any file."""
     order = RowOrder(examples, FILE_ORDER)
     sizes = order.groups().selectExpr("*", f"n_rows * {TRAIN_PERCENT} div 100 AS n_train")
     files = checkpointed(sizes.where("n_train > 0"))
-    n_segments = files.selectExpr(f"coalesce((max(n_train) - 1) div {segment_rows} + 1, 0)").first()[0]
+    n_legs = ceil_div(files.agg(F.max("n_train")).first()[0] or 0, segment_rows * leg_segments)
 
     placed = lookup(order.number(examples, "row_idx"), files, "file_path", order.size_bytes, "inner")
     rows = placed.selectExpr(
@@ -78,30 +85,35 @@ def _cut_into_segments(examples: DataFrame, shape: Shape, segment_rows: int) ->
         f"(row_idx - first_position - if(is_train, 0, n_train)) div {segment_rows} AS segment_no",
     )
     segments = pack_blocks(rows, ["file_path", "is_train", "segment_no", "n_train", "n_valid"], shape)
+    segments = segments.withColumn("leg_no", F.expr(f"segment_no div {leg_segments}"))
     path = f"{scratch_folder(examples.sparkSession)}/segments"
-    segments.write.options(**_LARGE_ROWS).partitionBy("segment_no").parquet(path)
-    return examples.sparkSession.read.schema(segments.schema).parquet(path), n_segments
+    segments.write.options(**_LARGE_ROWS).partitionBy("leg_no").parquet(path)
+    return examples.sparkSession.read.schema(segments.schema).parquet(path), n_legs
 
 
 def _advance(segments: DataFrame, states: DataFrame, start: Learner, epoch: int, segment_rows: int) -> DataFrame:
-    """Each file's learner after its one segment in ``segments``; a file without a state begins at ``start``."""
-
-    def learn(blocks: pa.Array, saved_states: pa.Array, steps: pa.Array) -> pa.Array:
-        results = []
-        for block, saved, step in zip(blocks, saved_states, steps.to_pylist()):
-            learner = start.at(np.frombuffer(saved.as_buffer()), start.step + step) if saved.is_valid else start
-            trained, _ = learner.learn(*open_block(block, start.shape), rows_per_update=1)
-            results.append(trained.state.tobytes())
-        return pa.array(results, pa.binary())
-
-    steps_done = F.expr(f"{epoch} * n_train + segment_no * {segment_rows}")
-    return segments.join(states.select("file_path", "state"), "file_path", "left").select(
-        "file_path",
-        "n_train",
-        "n_valid",
-        F.expr(f"(segment_no + 1) * {segment_rows} >= n_train AS is_last"),
-        F.arrow_udf(learn, "binary")("block", "state", steps_done).alias("state"),
-    )
+    """Each file's learner after its segments in this leg; a file without a state begins at ``start``."""
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for file_path, file_rows in groupby(rows, lambda row: row["file_path"].as_py()):
+            state, n_done = start.state, 0
+            for row in file_rows:
+                if row["state"].is_valid:
+                    state = np.frombuffer(row["state"].as_py())
+                    continue
+                n_train, n_valid, segment_no = (row[name].as_py() for name in ("n_train", "n_valid", "segment_no"))
+                learner = start.at(state, start.step + epoch * n_train + segment_no * segment_rows)
+                state = learner.learn(*open_block(row["block"], start.shape), rows_per_update=1)[0].state
+                n_done = (segment_no + 1) * segment_rows
+            if n_done:
+                sizes = {"file_path": file_path, "n_train": n_train, "n_valid": n_valid}
+                yield pa.RecordBatch.from_pylist([{**sizes, "is_last": n_done >= n_train, "state": state.tobytes()}])
+
+    # A stored state has no segment number, so it sorts before its file's segments.
+    rows = segments.unionByName(states.select("file_path", "state"), allowMissingColumns=True)
+    by_file = rows.repartition("file_path").sortWithinPartitions("file_path", "segment_no")
+    return by_file.mapInArrow(learn, _STATES_SCHEMA)
 
 
 def _network(state: pa.BinaryScalar, shape: Shape) -> Network:

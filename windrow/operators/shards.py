@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,8 @@ from windrow.operators.split import OrderedSplit
 from windrow.settings import ceil_div, count_tasks
 from windrow.sources.workspace import checkpointed
 
+_SHARD_KEYS = ["shard_no", "is_train", "part_no"]
+
 
 class Shard(NamedTuple):
     """Some examples of one side of the split, one matrix row each."""
@@ -26,6 +28,10 @@ class Shard(NamedTuple):
     features: np.ndarray
     targets: np.ndarray
 
+    def seen_by(self, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+        """Features and targets. A network with fewer inputs sees the last features: those nearest to the target."""
+        return self.features[:, -shape.inputs :], self.targets
+
 
 def pack_blocks(examples: DataFrame, groups: Sequence[str], shape: Shape) -> DataFrame:
     """One row per group, whose ``block`` holds the group's examples by ``row_idx``. Groups must be of bounded size.
@@ -62,33 +68,35 @@ class Shards:
     def of_split(cls, split: OrderedSplit, shape: Shape, shard_rows: int) -> Shards:
         """Each side of the split cut into runs of ``shard_rows`` consecutive rows, whatever the cluster's size.
 
-        The input is parsed and shuffled once, into a checkpoint; each later pass is a plain scan.
+        The rows are shuffled once, into a checkpoint; each later pass is a plain scan. Every task gets a run of
+        training shards and a run of validation shards, so all have about the same work.
         """
         split.require_training_rows()
-        n_train_shards = ceil_div(split.n_train, shard_rows)
-        n_shards = n_train_shards + ceil_div(split.n_valid, shard_rows)
-        valid_shard_no = f"{n_train_shards} + (row_idx - {split.n_train}) div {shard_rows}"
-        examples = split.numbered().selectExpr(
+        n_train, n_rows = split.n_train, split.n_train + split.n_valid
+        n_train_shards = ceil_div(n_train, shard_rows)
+        n_tasks = min(n_train_shards + ceil_div(split.n_valid, shard_rows), count_tasks(split.rows.sparkSession, n_rows))
+        starts = [
+            start
+            for first, end in ((0, n_train), (n_train, n_rows))
+            for start in range(first, end, shard_rows * ceil_div(end - first, shard_rows * n_tasks))
+        ]
+        valid_shard_no = f"{n_train_shards} + (row_idx - {n_train}) div {shard_rows}"
+        examples = split.dealt(starts, n_tasks).selectExpr(
             "*",
-            f"row_idx < {split.n_train} AS is_train",
+            f"row_idx < {n_train} AS is_train",
             f"if(is_train, row_idx div {shard_rows}, {valid_shard_no}) AS shard_no",
         )
-        shards = cls._packed(examples, shape, n_shards, split.n_train, split.n_valid)
-        return replace(shards, blocks=checkpointed(shards.blocks))
+        return cls(checkpointed(pack_blocks(examples, _SHARD_KEYS, shape)), shape, n_tasks, n_train, split.n_valid)
 
     @classmethod
     def shuffled(cls, examples: DataFrame, keys: Sequence[str], n_rows: int, shape: Shape, shard_rows: int) -> Shards:
         """Training shards for a single pass. A hash of its keys deals each example to a shard and orders it there."""
         n_shards = ceil_div(n_rows, shard_rows)
-        hashed = examples.withColumn("row_idx", F.xxhash64(*keys))
-        dealt = hashed.selectExpr("*", "true AS is_train", f"pmod(row_idx, {n_shards}) AS shard_no")
-        return cls._packed(dealt, shape, n_shards, n_rows, 0)
-
-    @classmethod
-    def _packed(cls, examples: DataFrame, shape: Shape, n_shards: int, n_train: int, n_valid: int) -> Shards:
-        n_tasks = min(n_shards, count_tasks(examples.sparkSession, n_train + n_valid))
-        dealt = examples.selectExpr("*", f"int(shard_no % {n_tasks}) AS task_no").repartitionById(n_tasks, "task_no")
-        return cls(pack_blocks(dealt, ["shard_no", "is_train", "task_no"], shape), shape, n_tasks, n_train, n_valid)
+        n_tasks = min(n_shards, count_tasks(examples.sparkSession, n_rows))
+        dealt = examples.withColumn("row_idx", F.xxhash64(*keys)).selectExpr(
+            "*", "true AS is_train", f"pmod(row_idx, {n_shards}) AS shard_no", f"int(shard_no % {n_tasks}) AS part_no"
+        )
+        return cls(pack_blocks(dealt.repartitionById(n_tasks, "part_no"), _SHARD_KEYS, shape), shape, n_tasks, n_rows, 0)
 
     def checksum(self) -> int:
         """Changes with any value or the order of the examples."""

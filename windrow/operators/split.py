@@ -45,6 +45,10 @@ class OrderedSplit:
         """The rows with ``row_idx`` from 0 and ``split_name``."""
         return _named(self._order.number(self.rows, "row_idx"), F.col("row_idx") < self.n_train)
 
+    def dealt(self, starts: Sequence[int], n_tasks: int) -> DataFrame:
+        """The rows with ``row_idx`` and ``part_no``, after one shuffle into parts that begin at ``starts``."""
+        return self._order.deal(self.rows, "row_idx", starts, n_tasks=n_tasks)
+
     def labelled(self) -> DataFrame:
         """The rows with ``split_name`` only, which needs no join: keys are compared with the key at the cut."""
         return _named(self.rows, self._order.before(self.n_train))

@@ -8,7 +8,7 @@ up before windows are formed: once each, not once per window.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,16 +26,20 @@ DOCUMENT_ORDER = ("seq_id", "start_pos")
 
 @dataclass(frozen=True, eq=False)
 class TokenSequence:
-    """Tokens (``pos``, ``token_id``) at distinct positions from ``start`` up to, not including, ``end``."""
+    """Tokens at distinct positions from ``start`` up to, not including, ``end``.
 
-    tokens: DataFrame
+    The ``rows`` have a ``token_id``, and either their ``pos`` or the keys by which ``order`` finds it.
+    """
+
+    rows: DataFrame
     start: int
     end: int
+    order: RowOrder | None = None
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> TokenSequence:
-        """The ids of all well-formed token lines, as one sequence in file order."""
-        tokens = parse_tokens(lines).select(*FILE_ORDER, "token_id")
+        """The ids of all well-formed token lines, as one sequence in file order. The lines are parsed once."""
+        tokens = staged(parse_tokens(lines).select(*FILE_ORDER, "token_id"))
         return cls.from_order(tokens, RowOrder(tokens, FILE_ORDER))
 
     @classmethod
@@ -43,7 +47,7 @@ class TokenSequence:
         """A stretch of the ordered tokens. The others are skipped in the scan."""
         end = order.total if end is None else min(end, order.total)
         start = min(max(start, 0), end)
-        return cls(order.number(tokens.where(~order.before(start) & order.before(end)), "pos"), start, end)
+        return cls(tokens.where(~order.before(start) & order.before(end)), start, end, order)
 
     @classmethod
     def from_table(cls, table: DataFrame, token: str, order_by: Sequence[str]) -> TokenSequence:
@@ -52,6 +56,21 @@ class TokenSequence:
         numbered, total = number_by_sorting(tokens, order_by, "_pos")
         return cls(numbered.selectExpr("_pos AS pos", "_token AS token_id"), 0, total)
 
+    @property
+    def tokens(self) -> DataFrame:
+        """The rows with their ``pos``."""
+        return self.order.number(self.rows, "pos") if self.order else self.rows
+
+    def in_parts(self, part_length: int, overlap: int) -> DataFrame:
+        """The ``tokens`` after one shuffle into parts, numbered in ``part_no``, that end at multiples of the length."""
+        first_part, last_part = self.start // part_length, max(self.start, self.end - 1) // part_length
+        if self.order:
+            starts = [self.start, *range((first_part + 1) * part_length, self.end, part_length)]
+            return self.order.deal(self.rows, "pos", starts, overlap)
+        parts = with_overlap(self.rows, overlap, part_length, "part_no").where(f"part_no >= {first_part}")
+        renumbered = parts.withColumn("part_no", F.expr(f"int(part_no - {first_part})"))
+        return renumbered.repartitionById(last_part - first_part + 1, "part_no")
+
 
 def sliding_windows(
     sequence: TokenSequence, settings: WindowSettings, vocabulary: Vocabulary | None = None, keep: Sequence[str] = ()
@@ -60,30 +79,22 @@ def sliding_windows(
 
     The tokens' columns in ``keep`` come along as arrays over the window's places.
 
-    Takes one shuffle, after which each partition holds a run of whole batches, numbered in ``part_no``. A
-    broadcast vocabulary is attached after that shuffle, which then moves ids only. For a larger one the tokens are
-    stored first, since its join samples them for hot ids before it reads them all.
+    Takes one shuffle, after which each partition holds a run of whole batches in order, numbered in ``part_no``. A
+    broadcast vocabulary is attached after that shuffle, which then moves no vectors.
     """
     size, batch_size = settings.window_size, settings.batch_size
-    tokens = sequence.tokens.select("pos", "token_id", *keep)
     n_tokens = sequence.end - sequence.start
-    tokens_per_task = max(ceil_div(n_tokens, count_tasks(tokens.sparkSession, n_tokens)), chunk_length(size))
+    tokens_per_task = max(ceil_div(n_tokens, count_tasks(sequence.rows.sparkSession, n_tokens)), chunk_length(size))
     part_length = batch_size * ceil_div(tokens_per_task, batch_size)
-    first_part, last_part = sequence.start // part_length, sequence.end // part_length
-
-    def distribute(rows: DataFrame) -> DataFrame:
-        parts = with_overlap(rows, size, part_length, "part_no").where(f"part_no >= {first_part}")
-        renumbered = parts.withColumn("part_no", F.expr(f"int(part_no - {first_part})"))
-        return renumbered.repartitionById(last_part - first_part + 1, "part_no")
-
+    unwanted = set(sequence.rows.columns) - {"pos", "token_id", *keep}
     if vocabulary is None:
-        tokens = distribute(tokens)
+        tokens = sequence.in_parts(part_length, size)
     elif vocabulary.is_small:
-        tokens = vocabulary.attach(distribute(tokens))
+        tokens = vocabulary.attach(sequence.in_parts(part_length, size))
     else:
-        tokens = distribute(vocabulary.attach(staged(tokens)))
+        tokens = replace(sequence, rows=vocabulary.attach(sequence.rows)).in_parts(part_length, size)
     chunking = Chunking(size, "part_no")
-    windows = chunking.windows(chunking.close(chunking.deal(tokens)))
+    windows = chunking.windows(chunking.close(chunking.deal(tokens.drop(*unwanted))).sortWithinPartitions("_chunk"))
     return windows.selectExpr("pos AS window_idx", f"pos div {batch_size} AS batch_no", "* EXCEPT (pos)")
 
 

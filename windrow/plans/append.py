@@ -27,9 +27,6 @@ from windrow.sources.workspace import checkpointed, written
 _ID_COLUMNS = {"window_idx": "bigint", "batch_no": "bigint", "context_ids": "array<bigint>", "target_id": "bigint"}
 _VECTOR_COLUMNS = {"features": "array<double>", "target_vec": "array<double>"}
 
-# What identifies an appended file. One that is delivered again later, under the same path, is a new file.
-_DELIVERY = "concat(unix_micros(arrived_at), ' ', file_path) AS delivery"
-
 
 class GrowingWindows(WindowOutput):
     """Every extension is a new version that holds only the added windows; stored ones are never rewritten.
@@ -46,7 +43,7 @@ class GrowingWindows(WindowOutput):
         settings: WindowSettings = WindowSettings(),
         embedding_lines: DataFrame | None = None,
     ) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, appended=["windows", "deliveries", "quarantine"])
         self._settings = settings
         self._embedding_lines = embedding_lines
         if embedding_lines is None:
@@ -60,16 +57,16 @@ class GrowingWindows(WindowOutput):
         return self.read_all("windows", ", ".join(f"{name} {kind}" for name, kind in self._columns.items()))
 
     def append_files(self, token_lines: DataFrame) -> None:
-        """Append files in file order. A file that was appended before, with the same arrival time, is skipped."""
-        lines = visible(token_lines).selectExpr("*", _DELIVERY)
-        if self.latest() is not None:
-            appended = self.read_all("deliveries", "delivery string")
-            lines = lookup(lines, appended, "delivery", measure_bytes(appended), "anti")
-        deliveries = checkpointed(lines.select("delivery").distinct())
+        """Append files in file order. One that was appended before, with the same path and lines, is skipped."""
+        lines = visible(token_lines)
+        content = F.concat_ws(" ", F.count("*"), F.bit_xor(F.xxhash64("line_no", "line_text")))
+        files = lines.groupBy("file_path").agg(content.alias("content"))
+        appended = self.read_all("deliveries", "file_path string, content string")
+        deliveries = checkpointed(files.join(appended, ["file_path", "content"], "anti"))
         if self.latest() is None or not deliveries.isEmpty():
             folder = self.draft()
-            deliveries.write.parquet(f"{folder}/deliveries")
-            self.extend(lines.drop("delivery"), FILE_ORDER, folder)
+            paths = written(deliveries, f"{folder}/deliveries").select("file_path")
+            self.extend(lookup(lines, paths, "file_path", measure_bytes(paths), "semi"), FILE_ORDER, folder)
 
     def extend(self, token_lines: DataFrame, order_by: Sequence[str], folder: str, **note: Any) -> None:
         """Publish the draft ``folder`` with the windows whose target is in these lines, and new statistics."""

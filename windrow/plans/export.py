@@ -22,7 +22,7 @@ def export_training_lines(
     """Publish one line per wholly finite window, and return the folder of text files.
 
     A line holds the context's values and then the target's last value, each without an exponent and exact. The
-    files, read by path and then by line, are in window order.
+    files, read by path and then by line, are in window order. Reading ``output_path`` as text gives just these.
     """
     windows = sliding_windows(sequence, settings, _spelt_out(vocabulary, settings.embedding_dim))
     last_value = "substring_index(substring_index(target_vec, ',', -2), ',', 1)"
@@ -33,6 +33,7 @@ def export_training_lines(
         .drop("window_idx")
     )
     output = Versions(lines.sparkSession, output_path)
+    output.mark_root()
     folder = output.draft()
     lines.write.partitionBy("part").option("maxRecordsPerFile", 0).text(f"{folder}/lines")
     output.publish(folder)

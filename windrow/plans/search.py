@@ -1,4 +1,7 @@
-"""Training under several settings at once, to keep the network that validates best."""
+"""Training under several settings at once, to keep the network that validates best.
+
+All trials learn from a shard while it is in memory, so a search reads the data no more often than a single run.
+"""
 
 from __future__ import annotations
 
@@ -9,17 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from windrow.functions.network import Learner
+from windrow.operators.embeddings import Vocabulary
 from windrow.operators.epochs import best_index, evaluate, run_epoch
 from windrow.operators.shards import Shards
 from windrow.operators.split import OrderedSplit
+from windrow.operators.windows import TokenSequence, only_finite, sliding_windows
 from windrow.plans.training import new_network
-from windrow.settings import TrainingSettings
+from windrow.settings import TrainingSettings, WindowSettings
 from windrow.sources.models import ModelOutput
-from windrow.sources.workspace import written
-
-_TRIALS_SCHEMA = (
-    "hidden_size int, learning_rate double, n_train bigint, train_mse double, valid_mse double, is_best boolean"
-)
+from windrow.sources.workspace import staged, written
 
 
 def search_settings(
@@ -31,34 +32,51 @@ def search_settings(
 ) -> DataFrame:
     """Train every combination, save the one that validates best, and return one row of final errors for each.
 
-    All combinations learn from a shard while it is in memory, so the search reads the data no more often than a
-    single run. Each runs for all epochs. Ties go to the smaller network, then the smaller rate.
+    Ties go to the smaller network, then the smaller rate.
     """
-    trials = [
-        replace(settings, hidden_size=size, learning_rate=rate, patience=None)
-        for size in sorted(hidden_sizes)
-        for rate in sorted(learning_rates)
+    labels = [
+        {"hidden_size": size, "learning_rate": rate} for size in sorted(hidden_sizes) for rate in sorted(learning_rates)
     ]
+    trials = _search(split, output_path, [replace(settings, **label) for label in labels], labels)
+    return trials.selectExpr("int(hidden_size)", "double(learning_rate)", "n_train", "train_mse", "valid_mse", "is_best")
+
+
+def search_window_sizes(
+    sequence: TokenSequence,
+    vocabulary: Vocabulary,
+    output_path: str,
+    window_sizes: Sequence[int],
+    embedding_dim: int,
+    settings: TrainingSettings = TrainingSettings(),
+) -> DataFrame:
+    """Like ``search_settings``, for contexts of several lengths before the same targets; ties go to the shorter.
+
+    The examples are the wholly finite windows of the greatest size, and the target is the target vector's last value.
+    """
+    shapes = [WindowSettings(size, embedding_dim) for size in sorted(window_sizes)]
+    windows = only_finite(sliding_windows(sequence, shapes[-1], vocabulary))
+    examples = staged(windows.selectExpr("window_idx", "features", "element_at(target_vec, -1) AS target_value"))
+    trials = [replace(settings, input_size=shape.window_size * embedding_dim) for shape in shapes]
+    labels = [{"window_size": shape.window_size} for shape in shapes]
+    results = _search(OrderedSplit(examples, ["window_idx"]), output_path, trials, labels)
+    return results.selectExpr("int(window_size)", "n_train", "n_valid", "valid_mse", "is_best")
+
+
+def _search(split: OrderedSplit, output_path: str, trials: list[TrainingSettings], labels: list[dict]) -> DataFrame:
+    """Run all trials for all epochs, and publish the best network with its label. The last trial is the widest."""
     learners = [Learner.starting_from(new_network(trial), trial.learning_rate) for trial in trials]
-    shards = Shards.of_split(split, learners[0].shape, settings.rows_per_shard(split.n_train))
-    for _ in range(settings.epochs):
-        learners = [epoch.learner for epoch in run_epoch(shards, learners, settings)]
+    shards = Shards.of_split(split, learners[-1].shape, trials[-1].shard_rows)
+    for _ in range(trials[-1].epochs):
+        learners = [epoch.learner for epoch in run_epoch(shards, learners, trials[-1])]
     losses = evaluate(shards, [learner.network for learner in learners])
     best = best_index(losses)
 
     results = [
-        {
-            "hidden_size": trial.hidden_size,
-            "learning_rate": trial.learning_rate,
-            "n_train": split.n_train,
-            **loss._asdict(),
-            "is_best": index == best,
-        }
-        for index, (trial, loss) in enumerate(zip(trials, losses))
+        {**label, "n_train": split.n_train, "n_valid": split.n_valid, **loss._asdict(), "is_best": index == best}
+        for index, (label, loss) in enumerate(zip(labels, losses))
     ]
     output = ModelOutput(split.rows.sparkSession, output_path)
     folder = output.draft()
-    table = output.spark.createDataFrame(pa.Table.from_pylist(results), _TRIALS_SCHEMA)
-    stored = written(table.coalesce(1), f"{folder}/trials")
-    output.save(folder, learners[best].network, settings=asdict(trials[best]), **losses[best]._asdict())
+    stored = written(output.spark.createDataFrame(pa.Table.from_pylist(results)).coalesce(1), f"{folder}/trials")
+    output.save(folder, learners[best].network, **labels[best], settings=asdict(trials[best]), **losses[best]._asdict())
     return stored

@@ -7,6 +7,7 @@ epoch), ``training.log``, and ``states/`` (the full state after each epoch, from
 from __future__ import annotations
 
 import logging
+import math
 import re
 import time
 from dataclasses import asdict
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.functions.network import Learner, Network, Shape
 from windrow.operators.epochs import Losses, best_index, evaluate, run_epoch
 from windrow.operators.ordering import FILE_ORDER
-from windrow.operators.parsing import check_training_lines, parse_examples, rejected
+from windrow.operators.parsing import sort_out_training_lines
 from windrow.operators.runs import packed_examples
 from windrow.operators.shards import Shards
 from windrow.operators.split import OrderedSplit
@@ -58,7 +59,7 @@ class TrainingRun:
         start = start or new_network(settings)
         self._spark = split.rows.sparkSession
         self._settings = settings
-        self._shards = Shards.of_split(split, start.shape, settings.rows_per_shard(split.n_train))
+        self._shards = Shards.of_split(split, start.shape, settings.shard_rows)
         self.output = ModelOutput(self._spark, output_path)
         run = {"settings": asdict(settings), "examples": self._shards.checksum(), "start": start.checksum()}
         self.folder = self.output.draft_for(run, resume)
@@ -68,6 +69,7 @@ class TrainingRun:
         self._final_losses: Losses | None = None
         self._attempt = 1
         self._restore()
+        self._check_patience()
         # Times come from a steady clock, set so that they never fall, even on another machine after a restart.
         not_before = self._history[-1].ended_us if self._history else 0
         self._clock_offset_us = max(time.time_ns() // 1000, not_before) - time.monotonic_ns() // 1000
@@ -101,18 +103,20 @@ class TrainingRun:
         """Whether the epochs or the patience are used up."""
         return len(self._history) == self._settings.epochs or self._final_losses is not None
 
-    def run_epoch(self) -> None:
-        """Train for one epoch and save the state.
+    def _check_patience(self) -> None:
+        """If the patience is used up unless the newest epoch is the best, measure that before training any further."""
+
+        def is_used_up(newest: Losses) -> bool:
+            return len(self._history) - 1 - best_index(self._losses_after(newest)) >= self._settings.patience
 
-        The same pass measures the previous epoch's result. If that exhausts the patience, the new epoch is dropped.
-        """
+        if self._settings.patience is not None and is_used_up(Losses(math.nan, math.nan)):
+            (losses,) = evaluate(self._shards, [self._learner.network])
+            self._final_losses = losses if is_used_up(losses) else None
+
+    def run_epoch(self) -> None:
+        """Train for one epoch and save the state. The same pass measures the previous epoch's result."""
         settings, started_us = self._settings, self._now_us()
         (epoch,) = run_epoch(self._shards, [self._learner], settings)
-        if settings.patience is not None and self._history:
-            epochs_since_best = len(self._history) - 1 - best_index(self._losses_after(epoch.before))
-            if epochs_since_best >= settings.patience:
-                self._final_losses = epoch.before
-                return
         steps = enumerate(epoch.step_losses.tolist(), start=self._learner.step)
         record = EpochRecord(
             epoch=len(self._history) + 1,
@@ -129,6 +133,7 @@ class TrainingRun:
         records = [asdict(record) for record in self._history]
         save_learner(self._spark, self._state_path(record.epoch, record.attempt), self._learner, records)
         logger.info("Epoch %d began with train_mse %g and valid_mse %g", record.epoch, *epoch.before)
+        self._check_patience()
 
     def complete(self) -> Network:
         """Run the remaining epochs, write metrics and log, and publish the network, which is returned."""
@@ -166,10 +171,11 @@ def train_on_lines(
 ) -> Network:
     """Train on comma-separated lines. Numeric rows that the network cannot take are kept in ``quarantine/``."""
     require_inputs(spark, input_path)
-    lines = read_lines(spark, input_path, line_format)
-    split = OrderedSplit(parse_examples(lines, settings.input_size), FILE_ORDER)
+    lines = read_lines(spark, input_path, line_format).drop("arrived_at")
+    checked = staged(sort_out_training_lines(lines, settings.input_size))
+    split = OrderedSplit(checked.where("reason IS NULL").drop("reason", "rejected_text"), FILE_ORDER)
     run = TrainingRun(split, output_path, settings, resume=resume)
-    unfit = rejected(check_training_lines(lines, settings.input_size)).where("reason = 'unfit'")
+    unfit = checked.where("reason = 'unfit'").selectExpr(*FILE_ORDER, "reason", "rejected_text AS line_text")
     run.output.set_aside(run.folder, "quarantine")
     unfit.write.parquet(f"{run.folder}/quarantine")
     return run.complete()

@@ -58,9 +58,11 @@ def stored_network(spark: SparkSession, data_dir: str, name: str) -> Network:
     return read_networks(read_table(spark, data_dir, "model_weights"), {name: STORED_NETWORKS[name]})[name]
 
 
-def run_sliding_job(spark: SparkSession, data_dir: str, output_path: str, *options: str) -> None:
+def run_sliding_job(
+    spark: SparkSession, data_dir: str, output_path: str, *options: str, embeddings: str = "embedding_lines"
+) -> None:
     """Run the window job on the token and embedding tables, as the command line would."""
-    inputs = {"tokens": "token_lines", "embeddings": "embedding_lines"}
+    inputs = {"tokens": "token_lines", "embeddings": embeddings}
     paths = (f"--{option}={table_path(data_dir, table)}" for option, table in inputs.items())
     run_job(spark, ["sliding", "--format=parquet", *paths, f"--output={output_path}", *options])
 

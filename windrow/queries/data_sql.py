@@ -58,13 +58,13 @@ def visible(table: str) -> str:
     return f"(SELECT * FROM {table} WHERE NOT regexp_matches(file_path, '(^|/)[_.]'))"
 
 
-def _checked_vectors(table: str) -> str:
+def _checked_vectors(table: str, dim: int = 4) -> str:
     inner = r"regexp_replace(regexp_replace(parts[2], '^\[', ''), '\]$', '')"
     return f"""
         SELECT *, CASE WHEN len(parts) != 2 THEN 'fields'
                        WHEN token_id IS NULL THEN 'id'
                        WHEN len(vec) = 0 OR list_count(vec) < len(vec) THEN 'number'
-                       WHEN len(vec) != 4 THEN 'length' END AS reason
+                       WHEN len(vec) != {dim} THEN 'length' END AS reason
         FROM (SELECT *, {to_id("parts[1]")} AS token_id, [{to_double("item")} FOR item IN {fields(inner, "','")}] AS vec
               FROM (SELECT *, {fields("line_text", "chr(9)")} AS parts FROM {visible(table)}))"""
 
@@ -76,6 +76,19 @@ def _last_vectors(checked: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY token_id ORDER BY file_path DESC, line_no DESC) = 1"""
 
 
+def packed_windows(table: str, dim: int, size: int, batch_size: int) -> str:
+    """The token windows of any size with their batch, over the packed vectors of a table of embedding lines."""
+    context = " || ".join(f"lead(bytes, {step}) OVER in_order" for step in range(size))
+    return f"""
+        SELECT row_number() OVER in_order - 1 AS window_idx, printf('batch_%04d', window_idx // {batch_size}) AS batch_name,
+               {context} AS feature_bytes, lead(bytes, {size}) OVER in_order AS target_bytes
+        FROM (SELECT file_path, line_no, coalesce(known, unhex(repeat('00', {8 * dim}))) AS bytes
+              FROM tokens LEFT JOIN (SELECT token_id, {packed("vec")} AS known
+                                     FROM ({_last_vectors(f"({_checked_vectors(table, dim)})")})) USING (token_id))
+        WINDOW in_order AS (ORDER BY file_path, line_no)
+        QUALIFY target_bytes IS NOT NULL"""
+
+
 def windows_of(tokens: str, partition: str = "") -> str:
     """Every five consecutive positions of a relation with ``pos``, ``token_id``, ``vec`` and ``is_known``."""
     return f"""

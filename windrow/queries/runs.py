@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.operators import logs, runs
-from windrow.plans import merge
+from windrow.plans import merge, rewindow
 from windrow.queries.data import TRAINING
+from windrow.settings import WindowSettings
 from windrow.sources.tables import read_table
 from windrow.sources.workspace import work_folder
 
+EARLIER_WINDOW_SIZES = (3, 4)
+
 
 def _pairs_and_statistics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "packed_pairs"), read_table(spark, data_dir, "run_stats_lines")
@@ -40,6 +43,12 @@ def merge_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_runs(read_table(spark, data_dir, "packed_pairs"), work_folder(spark, "merged"))
 
 
+def rewindow_runs(spark: SparkSession, data_dir: str, window_size: int = 8) -> DataFrame:
+    """The batches of earlier runs cut anew to one longer window size, from their packed vectors alone."""
+    pairs, output_path = read_table(spark, data_dir, "packed_pairs"), work_folder(spark, "rewindowed")
+    return rewindow.rewindow_runs(pairs, output_path, WindowSettings(window_size), EARLIER_WINDOW_SIZES)
+
+
 def log_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, duration and score of every epoch in the training logs."""
     return logs.epoch_metrics(read_table(spark, data_dir, "training_log_lines"))

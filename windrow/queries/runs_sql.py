@@ -64,6 +64,25 @@ SELECT run_id, try_cast(lag(batch_no, 1, -1) OVER (PARTITION BY run_id ORDER BY
        (batch_no - 1)::BIGINT AS last_batch
 FROM posts QUALIFY first_batch <= last_batch"""
 
+REWINDOWED_RUNS = f"""
+WITH kept AS (
+    SELECT run_id, row_number() OVER in_order AS place, hex(feature_bytes) AS context, hex(target_bytes) AS target,
+           context IS DISTINCT FROM lag(context[65:] || target) OVER in_order AS starts_stretch
+    FROM {_RECORDS} WHERE octet_length(feature_bytes) IN (96, 128) AND octet_length(target_bytes) = 32
+    WINDOW in_order AS (PARTITION BY run_id ORDER BY batch_no, record_no)
+), stretches AS (
+    SELECT run_id, stretch_no, string_agg(if(starts_stretch, context, '') || target, '' ORDER BY place) AS vectors
+    FROM (SELECT *, sum(starts_stretch::INTEGER) OVER (PARTITION BY run_id ORDER BY place) AS stretch_no FROM kept)
+    GROUP BY ALL
+), windows AS (
+    SELECT run_id, stretch_no, unnest(range(length(vectors) // 64 - 8)) AS skipped,
+           unnest([vectors[64 * n + 1 : 64 * n + 576] FOR n IN range(length(vectors) // 64 - 8)]) AS nine
+    FROM stretches
+)
+SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY stretch_no, skipped) - 1 AS window_idx,
+       window_idx // 1000 AS new_batch_no, unhex(nine[:512]) AS feature_bytes, unhex(nine[513:]) AS target_bytes
+FROM windows"""
+
 MERGED_RUNS = f"""
 SELECT row_number() OVER (ORDER BY run_id, batch_no, record_no) - 1 AS pair_idx, pair_idx // 1000 AS new_batch_no, *
 FROM {_RECORDS} WHERE octet_length(feature_bytes) = 128 AND octet_length(target_bytes) = 32"""

@@ -67,7 +67,7 @@ def stream_log_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training run's latest iteration and score, followed through its arriving log lines."""
     path = work_folder(spark, "stream")
     replay(read_table(spark, data_dir, "training_log_lines"), lambda lines: monitors.track_run_progress(lines, path))
-    return monitors.run_progress_table(spark, path).read()
+    return monitors.run_progress_table(spark, path).read().drop("last_line_no")
 
 
 def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:

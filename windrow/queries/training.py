@@ -13,7 +13,7 @@ from windrow.operators.split import OrderedSplit
 from windrow.operators.windows import DOCUMENT_ORDER, document_windows, only_finite
 from windrow.plans.baselines import write_file_models, write_linear_model
 from windrow.plans.export import export_training_lines
-from windrow.plans.search import search_settings
+from windrow.plans.search import search_settings, search_window_sizes
 from windrow.plans.training import TrainingRun, new_network, read_metrics, split_of_batches, train_on_lines
 from windrow.queries import data
 from windrow.queries.data import TRAINING, WINDOWS
@@ -25,6 +25,7 @@ EPOCHS_BEFORE_STOP = 5
 PATIENCE = 2
 HIDDEN_SIZES = (8, 128)
 LEARNING_RATES = (0.001, 0.01)
+WINDOW_SIZES = (2, 4, 8)
 EPOCHS_PER_FILE = 2
 ROW_BY_ROW = replace(TRAINING, rows_per_update=1, shard_rows=1000)
 ON_WINDOWS = replace(TRAINING, input_size=WINDOWS.window_size * WINDOWS.embedding_dim)
@@ -82,6 +83,12 @@ def train_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_settings(split, work_folder(spark, "model"), HIDDEN_SIZES, LEARNING_RATES)
 
 
+def window_size_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation errors for three context sizes on the same targets; the best network is saved with its size."""
+    sequence, vocabulary = data.token_sequence(spark, data_dir), data.vocabulary(spark, data_dir)
+    return search_window_sizes(sequence, vocabulary, work_folder(spark, "model"), WINDOW_SIZES, WINDOWS.embedding_dim)
+
+
 def fit_averaged_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the main row network as it is trained on, row by row, in shards of a thousand."""
     model_path, start = work_folder(spark, "model"), data.stored_network(spark, data_dir, "rows_main")

@@ -20,12 +20,16 @@ from windrow.plans.sliding import SlidingRun, read_batches, write_statistics
 from windrow.queries import data
 from windrow.queries.data import WINDOWS
 from windrow.settings import WindowSettings
+from windrow.sources.batches import find_batch_folders
+from windrow.sources.statistics import WindowOutput
 from windrow.sources.tables import read_table, table_path
 from windrow.sources.text import read_text_folder
 from windrow.sources.workspace import work_folder
 
 SLICE_START, SLICE_END = 1500, 2500
 EVENT_VECTOR_DIM = 64
+WIDE_VECTOR_DIM = 300
+RERUN = WindowSettings(window_size=8, batch_size=2000)
 
 
 def sliding_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +42,29 @@ def sliding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, output_path)
 
 
+def sliding_job_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window job with vectors of 300 values; digests of the stored bytes stand for them in the result.
+
+    A table of vectors that is too large to broadcast is joined by a shuffle, with frequent ids salted.
+    """
+    output_path, dim = work_folder(spark, "sliding"), f"--embedding-dim={WIDE_VECTOR_DIM}"
+    data.run_sliding_job(spark, data_dir, output_path, dim, embeddings="wide_embedding_lines")
+    digests = (f"sha2({side}_bytes, 256) AS {side}_sha256" for side in ("feature", "target"))
+    return read_batches(spark, output_path).selectExpr("window_idx", "batch_name", *digests)
+
+
+def sliding_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window below an output folder that the window job has filled twice, the second time with longer windows.
+
+    Both runs write through one output object, which removes its first version once the second is finished.
+    """
+    output = WindowOutput(spark, work_folder(spark, "sliding"))
+    inputs = table_path(data_dir, "token_lines"), table_path(data_dir, "embedding_lines")
+    for settings in (WINDOWS, RERUN):
+        SlidingRun(spark, *inputs, output, settings, line_format="parquet").complete()
+    return find_batch_folders(spark, output.root)
+
+
 def sliding_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window job's output from two attempts, the first of which stops inside the middle batch.
 

@@ -1,12 +1,18 @@
 """The results of ``windrow.queries.windows`` in DuckDB's SQL."""
 
-from windrow.queries.data_sql import STARTING_POINTS, all_finite, packed, sequence_by, windows_of
+from windrow.queries.data_sql import STARTING_POINTS, all_finite, packed, packed_windows, sequence_by, windows_of
 
 PACKED_BATCHES = f"""{STARTING_POINTS}
 SELECT window_idx, printf('batch_%04d', batch_no) AS batch_name,
        {packed("features")} AS feature_bytes, {packed("target_vec")} AS target_bytes
 FROM token_windows"""
 
+WIDE_BATCH_DIGESTS = f"""{STARTING_POINTS}
+SELECT window_idx, batch_name, sha256(feature_bytes) AS feature_sha256, sha256(target_bytes) AS target_sha256
+FROM ({packed_windows("wide_embedding_lines", dim=300, size=4, batch_size=1000)})"""
+
+LONGER_PACKED_BATCHES = STARTING_POINTS + packed_windows("embedding_lines", dim=4, size=8, batch_size=2000)
+
 RUN_STATISTICS = f"""{STARTING_POINTS}
 SELECT 'numEmbeddings' AS stat_name, count(*) AS stat_value FROM checked_embeddings WHERE reason IS NULL
 UNION ALL SELECT 'numTokens', count(*) FROM tokens

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from py4j.java_gateway import JavaObject
@@ -38,6 +40,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, as it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder, without checksums and other dot files; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -52,6 +60,30 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+class OwnFolder:
+    """A folder that this object makes itself, which is what entitles it to remove that folder again."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A folder with a fresh name in ``parent``, for the time of a block."""
+    folder = OwnFolder(spark, f"{parent}/windrow-scratch-{uuid.uuid4().hex}")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a fresh name in ``parent``. That folder, and nothing else, is removed when the JVM ends."""
     folder = f"{parent}/windrow-scratch-{uuid.uuid4().hex}"

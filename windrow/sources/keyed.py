@@ -23,7 +23,7 @@ class KeyedTable(Versions):
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, key: str, precedence: Sequence[str] = ()) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, appended=["quarantine"])
         self._stored_schema = f"{schema}, _upsert_no bigint"
         self._key = key
         self._precedence = precedence

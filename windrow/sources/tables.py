@@ -10,6 +10,7 @@ SCHEMAS = {
     "token_lines": LINES_SCHEMA,
     "embedding_lines": LINES_SCHEMA,
     "embedding_updates": LINES_SCHEMA,
+    "wide_embedding_lines": LINES_SCHEMA,
     "training_lines": LINES_SCHEMA,
     "sequence_tokens": "seq_id bigint, pos bigint, token_id bigint, emitted_at timestamp, arrived_at timestamp",
     "packed_pairs": "run_id bigint, batch_no bigint, record_no bigint, feature_bytes binary, target_bytes binary",

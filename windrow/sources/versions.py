@@ -2,8 +2,8 @@
 
 A job writes into a new numbered folder below its output path and finishes by creating one marker file there.
 Readers look only at folders with a marker. A stop therefore leaves the earlier output in force, and a finished
-rerun replaces it, without the library deleting anything that an earlier run wrote. One job at a time may write
-to an output path.
+rerun replaces it. Only the object that made a version can remove it, so what an earlier application wrote is never
+deleted. One job at a time may write to an output path.
 """
 
 from __future__ import annotations
@@ -11,25 +11,32 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.sources.folders import exists, list_names, make_folder, read_file, rename, write_file
+from windrow.sources.folders import OwnFolder, exists, list_names, read_file, rename, write_file
 from windrow.sources.tables import read_parquet
 from windrow.sources.workspace import written
 
 _NOTE_FILE = "_note.json"
+_PARTS_FILE = "_parts.json"
+_ROOT_MARKER = "_VERSIONED"
 
 
 class Versions:
-    """The numbered folders of one output path."""
+    """The numbered folders of one output path. Versions add to the ``appended`` tables instead of replacing them."""
 
-    def __init__(self, spark: SparkSession, root: str, marker: str = "_PUBLISHED") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, marker: str = "_PUBLISHED", appended: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.marker = marker
+        self._appended = appended
         self._known_numbers: list[int] = []
+        self._made: list[OwnFolder] = []
 
     def _numbers(self) -> list[int]:
         """The path is listed once; later calls only look for successors, so a stream does not slow with age."""
@@ -52,10 +59,6 @@ class Versions:
         """How notes refer to a version, so that the output can be moved as a whole."""
         return folder.rsplit("/", 1)[1]
 
-    def published(self) -> list[str]:
-        """The finished folders, oldest first."""
-        return list(filter(self._is_published, map(self._folder, self._numbers())))
-
     def latest(self) -> str | None:
         """The newest finished folder, if there is one."""
         return next(filter(self._is_published, map(self._folder, reversed(self._numbers()))), None)
@@ -69,9 +72,13 @@ class Versions:
 
     def draft(self) -> str:
         """A new, empty folder that readers ignore until it is published."""
-        folder = self._folder(max(self._numbers(), default=0) + 1)
-        make_folder(self.spark, folder)
-        return folder
+        self._made.append(OwnFolder(self.spark, self._folder(max(self._numbers(), default=0) + 1)))
+        return self._made[-1].path
+
+    def mark_root(self) -> None:
+        """Let ``current_input`` know the path for a versioned one."""
+        if not exists(self.spark, f"{self.root}/{_ROOT_MARKER}"):
+            write_file(self.spark, f"{self.root}/{_ROOT_MARKER}", b"")
 
     def draft_for(self, run: dict[str, Any], resume: bool) -> str:
         """The folder of the run that ``run`` describes: on ``resume`` the unfinished one, if it is still the same."""
@@ -91,8 +98,31 @@ class Versions:
 
     def publish(self, folder: str, marker_text: str = "") -> None:
         """Make a draft the current version."""
+        if self._appended:
+            self._record_parts(folder)
         write_file(self.spark, f"{folder}/{self.marker}", marker_text.encode())
 
+    def remove_superseded(self) -> None:
+        """Remove the versions that this object made, but for the current one, which must not build on them."""
+        current = self.current()
+        for folder in self._made:
+            if folder.path != current:
+                folder.remove()
+        self._made = [folder for folder in self._made if folder.path == current]
+
+    def _parts(self) -> dict[str, list[list[int]]]:
+        """For each appended table, the first and last numbers of the runs of versions that have a part of it."""
+        latest = self.latest()
+        return json.loads(read_file(self.spark, f"{latest}/{_PARTS_FILE}")) if latest else {}
+
+    def _record_parts(self, folder: str) -> None:
+        parts, number = self._parts(), int(folder.rsplit("-", 1)[1])
+        for table in set(self._appended).intersection(list_names(self.spark, folder)):
+            runs = parts.setdefault(table, [])
+            runs.append([runs.pop()[0] if runs and runs[-1][1] == number - 1 else number, number])
+        write_file(self.spark, f"{folder}/{_PARTS_FILE}", json.dumps(parts).encode())
+        self._made.clear()
+
     def write_note(self, folder: str, note: dict[str, Any]) -> None:
         """Keep the few values with a version that its successor needs."""
         write_file(self.spark, f"{folder}/{_NOTE_FILE}", json.dumps(note).encode())
@@ -111,9 +141,14 @@ class Versions:
         return self._note(self.latest())
 
     def read_all(self, table: str, schema: str) -> DataFrame:
-        """A table to which versions append: the union of its parts in all finished folders."""
-        parts = [f"{folder}/{table}" for folder in self.published()]
-        return read_parquet(self.spark, [part for part in parts if exists(self.spark, part)], schema)
+        """An appended table. The newest version lists its parts, so no older one is looked at for that."""
+        numbers = (number for first, last in self._parts().get(table, []) for number in range(first, last + 1))
+        return read_parquet(self.spark, [f"{self._folder(number)}/{table}" for number in numbers], schema)
+
+
+def current_input(spark: SparkSession, path: str) -> str:
+    """What to read of an input path: if ``mark_root`` marked it, just its current version."""
+    return Versions(spark, path).current() if exists(spark, f"{path}/{_ROOT_MARKER}") else path
 
 
 def replace_table(rows: DataFrame, root: str) -> DataFrame:

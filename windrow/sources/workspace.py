@@ -3,43 +3,64 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.sources.folders import make_temporary_folder
+from windrow.sources.folders import exists, make_temporary_folder, temporary_folder
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
-    """
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names in ``spark.checkpoint.dir``, or else one of its own in the warehouse."""
     context = spark.sparkContext
     active = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or active
-    if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="windrow-")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or active or _own_folder(spark)
     if active is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _own_folder(spark: SparkSession) -> str:
+    """Only a local session may do without the setting. If its warehouse is read-only, Spark's own folder serves."""
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    folder = make_temporary_folder(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/"))
+    return folder if exists(spark, folder) else make_temporary_folder(spark, SparkFiles.getRootDirectory())
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for an output that is to outlive the application."""
+    """An unused path in the shared folder, for an output that is to last as long as that folder."""
     return f"{shared_folder(spark)}/windrow-{purpose}-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, which lasts as long as the application."""
+    """A new folder in the shared folder, which lasts as long as the application or the current ``step``."""
+    if step_folder := _step_folder.get():
+        return f"{step_folder}/{uuid.uuid4().hex}"
     return make_temporary_folder(spark, shared_folder(spark))
 
 
+@contextmanager
+def step(spark: SparkSession) -> Iterator[None]:
+    """Release the intermediate results made in the block when it ends, so that a long job does not pile them up."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        previous = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(previous)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows, computed once and kept in the shared folder."""
+    if _step_folder.get():
+        return staged(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from windrow.operators.embeddings import latest_embeddings
 from windrow.operators.ordering import FILE_ORDER
-from windrow.operators.parsing import check_embedding_lines, check_training_lines, rejected, with_features_and_target
+from windrow.operators.parsing import check_embedding_lines, rejected, sort_out_training_lines
 from windrow.sources.keyed import KeyedTable
 from windrow.streaming.runtime import resumable, write_increments
 
@@ -24,13 +24,8 @@ def ingest_examples(lines: DataFrame, output_path: str, input_size: int) -> Data
 
     The two are partitions of one file sink, so one pass fills both and Spark commits them together.
     """
-    sorted_out = check_training_lines(lines, input_size).selectExpr(
-        "* EXCEPT (line_text)",
-        "if(reason IS NULL, 'examples', 'quarantine') AS part",
-        "if(reason IS NULL, line_text, NULL) AS line_text",
-        "if(reason IS NULL, NULL, line_text) AS rejected_text",
-    )
-    writer = resumable(with_features_and_target(sorted_out), output_path)
+    part = F.expr("if(reason IS NULL, 'examples', 'quarantine')")
+    writer = resumable(sort_out_training_lines(lines, input_size).withColumn("part", part), output_path)
     return writer.format("parquet").partitionBy("part").option("path", f"{output_path}/lines")
 
 

@@ -1,18 +1,11 @@
 """Small tables of figures that follow a feed. A row corrects its figure however late it is.
 
-Spark's state store holds the running aggregates, and each increment upserts only the rows that it changed.
-
-To count a repeated row once, a job remembers every row's key, by default for ever. If rows are known to reach the
-stream at most some time behind the newest ``arrived_at``, pass that as ``max_disorder``, such as ``"3 days"``.
-Older keys are then forgotten, and a row that breaks the promise may be dropped.
+Each increment upserts only the figures that it changed. To count a repeated row once, a job remembers a bit per row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,6 +17,9 @@ from windrow.operators.parsing import parse_examples
 from windrow.operators.scoring import SQUARED_ERROR, score_examples
 from windrow.sources.keyed import KeyedTable
 from windrow.streaming.runtime import write_increments
+from windrow.streaming.state import first_sightings
+
+_OF_LAST_LINE = ("line_no", "iteration", "epoch", "score")
 
 
 def hourly_loss_table(spark: SparkSession, output_path: str) -> KeyedTable:
@@ -38,7 +34,12 @@ def track_hourly_loss(lines: DataFrame, network: Network, output_path: str) -> D
         .groupBy(utc_hour("arrived_at").alias("hour_start"))
         .agg(F.count("*").alias("n_examples"), F.expr(f"avg({SQUARED_ERROR}) AS mse"))
     )
-    return _keep_current(hourly_loss_table(lines.sparkSession, output_path), hours)
+    table = hourly_loss_table(lines.sparkSession, output_path)
+
+    def absorb(changed: DataFrame, increment: int) -> None:
+        table.upsert(changed, increment=increment)
+
+    return write_increments(hours, table, absorb, mode="update")
 
 
 def unknown_rate_table(spark: SparkSession, output_path: str) -> KeyedTable:
@@ -47,66 +48,61 @@ def unknown_rate_table(spark: SparkSession, output_path: str) -> KeyedTable:
     return KeyedTable(spark, output_path, schema, "hour_start")
 
 
-def track_unknown_rate(
-    feed: DataFrame, vocabulary: Vocabulary, output_path: str, max_disorder: str | None = None
-) -> DataStreamWriter:
-    """Per UTC hour of event time, the share of the tokens that have no vector. Repeated rows count once."""
+def track_unknown_rate(feed: DataFrame, vocabulary: Vocabulary, output_path: str) -> DataStreamWriter:
+    """Per UTC hour of event time, the share of the tokens that have no vector. Repeated rows count once.
+
+    Tokens are counted per id and hour before they are looked up, so no id is hot in that join.
+    """
+    table, known_ids = unknown_rate_table(feed.sparkSession, output_path), vocabulary.computed().known_ids()
     timed = feed.where("token_id IS NOT NULL AND emitted_at IS NOT NULL")
-    tokens = timed.withColumn("hour_start", utc_hour("emitted_at")).drop("emitted_at")
-    flagged = vocabulary.computed().attach(_thinned(tokens)).drop("token_id", "vec")
-    hours = (
-        _once_each(flagged, ["seq_id", "pos"], max_disorder)
-        .groupBy("hour_start")
-        .agg(F.count("*").alias("n_tokens"), F.expr("count_if(NOT is_known) AS n_unknown"))
-        .withColumn("unknown_share", F.expr("n_unknown / n_tokens"))
-    )
-    return _keep_current(unknown_rate_table(feed.sparkSession, output_path), hours)
+    tokens = timed.select("seq_id", "pos", "token_id", F.unix_seconds(utc_hour("emitted_at")).alias("hour"))
+
+    def absorb(new_tokens: DataFrame, increment: int) -> None:
+        counts = new_tokens.groupBy("token_id", "hour").count().join(known_ids, "token_id", "left")
+        added = counts.selectExpr(
+            "timestamp_seconds(hour) AS hour_start", "count AS n_tokens", "if(is_known, 0, count) AS n_unknown"
+        )
+        hours = _combined(table, added, *(F.sum(name).alias(name) for name in ("n_tokens", "n_unknown")))
+        table.upsert(hours.withColumn("unknown_share", F.expr("n_unknown / n_tokens")), increment=increment)
+
+    return write_increments(first_sightings(tokens, "seq_id", "pos"), table, absorb)
 
 
 def run_progress_table(spark: SparkSession, output_path: str) -> KeyedTable:
     """The table that ``track_run_progress`` keeps."""
     schema = (
-        "run_id bigint, n_iterations bigint, last_iteration bigint, last_epoch bigint, last_score double, "
-        "min_score double"
+        "run_id bigint, n_iterations bigint, last_line_no bigint, last_iteration bigint, last_epoch bigint, "
+        "last_score double, min_score double"
     )
     return KeyedTable(spark, output_path, schema, "run_id")
 
 
-def track_run_progress(log_lines: DataFrame, output_path: str, max_disorder: str | None = None) -> DataStreamWriter:
+def track_run_progress(log_lines: DataFrame, output_path: str) -> DataStreamWriter:
     """Per training run, its number of iterations, the last of them by line number, and its least finite score."""
-    runs = (
-        _once_each(_thinned(iteration_lines(log_lines)), ["run_id", "line_no"], max_disorder)
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("n_iterations"),
-            *(F.max_by(name, "line_no").alias(f"last_{name}") for name in ("iteration", "epoch", "score")),
-            F.expr(f"min({FINITE_SCORE}) AS min_score"),
+    table = run_progress_table(log_lines.sparkSession, output_path)
+    iterations = iteration_lines(log_lines).select("run_id", *_OF_LAST_LINE)
+
+    def absorb(new_lines: DataFrame, increment: int) -> None:
+        added = new_lines.fillna(float("nan"), "score").selectExpr(
+            "run_id",
+            "1L AS n_iterations",
+            *(f"{name} AS last_{name}" for name in _OF_LAST_LINE),
+            f"{FINITE_SCORE} AS min_score",
         )
-    )
-    return _keep_current(run_progress_table(log_lines.sparkSession, output_path), runs)
-
-
-def _thinned(stream: DataFrame) -> DataFrame:
-    """Without the repeats inside each Arrow batch.
-
-    On a stream, ``dropDuplicates`` shuffles every row, so a row that came very often would swamp one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema)
-
-
-def _once_each(stream: DataFrame, keys: list[str], max_disorder: str | None) -> DataFrame:
-    if max_disorder is None:
-        return stream.dropDuplicates(keys)
-    return stream.withWatermark("arrived_at", max_disorder).dropDuplicatesWithinWatermark(keys)
+        runs = _combined(
+            table,
+            added,
+            F.sum("n_iterations").alias("n_iterations"),
+            *(F.max_by(f"last_{name}", "last_line_no").alias(f"last_{name}") for name in _OF_LAST_LINE),
+            F.min("min_score").alias("min_score"),
+        )
+        table.upsert(runs, increment=increment)
 
+    return write_increments(first_sightings(iterations, "run_id", "line_no"), table, absorb)
 
-def _keep_current(table: KeyedTable, figures: DataFrame) -> DataStreamWriter:
-    def absorb(changed: DataFrame, increment: int) -> None:
-        table.upsert(changed, increment=increment)
 
-    return write_increments(figures, table, absorb, mode="update")
+def _combined(table: KeyedTable, added: DataFrame, *figures: Column) -> DataFrame:
+    """The figures over the stored and the added rows, for the keys in the first column of the added ones."""
+    stored = table.read().select(*added.columns, F.lit(False).alias("is_added"))
+    groups = stored.union(added.withColumn("is_added", F.lit(True))).groupBy(added.columns[0])
+    return groups.agg(*figures, F.bool_or("is_added").alias("is_changed")).where("is_changed").drop("is_changed")

@@ -45,7 +45,7 @@ class OnlineTraining(Versions):
     """
 
     def __init__(self, spark: SparkSession, root: str, start: Network, settings: TrainingSettings) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, appended=["predictions"])
         self._start = Learner.starting_from(start, settings.learning_rate)
         self._settings = settings
 
@@ -101,7 +101,7 @@ class OnlineTraining(Versions):
         """Learn once from a waiting day's examples, save the state in ``folder``, and enter both in ``progress``."""
         parts = progress.waiting.pop(day)
         n_rows = sum(parts.values())
-        shard_rows = self._settings.rows_per_shard(n_rows)
+        shard_rows = self._settings.shard_rows
         shards = Shards.shuffled(self._examples(list(parts)), FILE_ORDER, n_rows, self._start.shape, shard_rows)
         (epoch,) = run_epoch(shards, [self._learner(progress)], self._settings)
         path = f"{self.name_of(folder)}/states/{day}.npz"

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from windrow.settings import count_tasks, require_positive
 from windrow.sources.folders import exists, make_folder, rename
 from windrow.sources.versions import Versions
-from windrow.sources.workspace import scratch_folder
+from windrow.sources.workspace import scratch_folder, step
 
 # Without a watermark state only grows, so it must not live on the executors' heaps.
 _STATE_ON_DISK = {
@@ -58,12 +58,13 @@ def write_increments(
 
     ``absorb`` must end by publishing a version of ``output`` that notes the increment's number as ``increment``.
     After a stop Spark repeats the last increment: a half-written draft is then ignored, and a published one is
-    recognised by that number.
+    recognised by that number. Intermediate results last only as long as their increment.
     """
 
     def handle(rows: DataFrame, increment: int) -> None:
         if increment > output.latest_note().get("increment", -1):
-            absorb(rows, increment)
+            with step(output.spark):
+                absorb(rows, increment)
         else:
             # Spark commits the state of an aggregation only if the increment is read to its end.
             rows.write.format("noop").save(mode="append")

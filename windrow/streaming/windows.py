@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from windrow.operators.chunks import Chunking
 from windrow.operators.ordering import FILE_ORDER
 from windrow.operators.windows import document_tokens
 from windrow.plans.append import GrowingWindows
 from windrow.sources.versions import Versions
 from windrow.streaming.runtime import write_increments
-
-_DOCUMENT_WINDOWS_SCHEMA = "seq_id bigint, start_pos bigint, context_ids array<bigint>, target_id bigint"
+from windrow.streaming.state import DOCUMENT_WINDOWS_SCHEMA, completed_windows
 
 
 def extend_windows(token_lines: DataFrame, windows: GrowingWindows) -> DataStreamWriter:
@@ -30,37 +27,17 @@ def extend_windows(token_lines: DataFrame, windows: GrowingWindows) -> DataStrea
 
 
 def form_document_windows(feed: DataFrame, output_path: str, size: int) -> DataStreamWriter:
-    """Append each document window once its last token is there, though tokens come late, unordered or twice.
-
-    Spark's state holds the tokens by chunk of positions, so a long document is many small keys. Each token is
-    stamped with its increment's time. A chunk that receives a token is emitted whole, and those of its complete
-    windows are new that have a new token. There is no watermark, since a gap may be closed at any time.
-    """
-    chunking = Chunking(size, "seq_id")
-    stamped = document_tokens(feed).withColumn("seen_at", F.now())
-    touched = chunking.close(chunking.deal(stamped), drop_repeats=True)
-    added = (
-        chunking.windows(_with_new_tokens_marked(touched))
-        .where("array_contains(is_new, true)")
-        .selectExpr("seq_id", "pos AS start_pos", "context_ids", "target_id")
-    )
-    output = Versions(feed.sparkSession, output_path)
+    """Append each document window once its last token is there, though tokens come late, unordered or twice."""
+    output = Versions(feed.sparkSession, output_path, appended=["windows"])
 
     def absorb(windows: DataFrame, increment: int) -> None:
         folder = output.draft()
         windows.write.parquet(f"{folder}/windows")
         output.publish_with_note(folder, {"increment": increment})
 
-    return write_increments(added, output, absorb, mode="update")
-
-
-def _with_new_tokens_marked(chunks: DataFrame) -> DataFrame:
-    """Each token of a chunk once; it ``is_new`` if no other increment has brought it. Old sightings sort first."""
-    marked = "transform(_tokens, token -> struct(token.pos, token.token_id, token.seen_at = now() AS is_new))"
-    once_each = "filter(_tokens, (token, place) -> place = 0 OR token.pos != _tokens[place - 1].pos)"
-    return chunks.withColumn("_tokens", F.sort_array(F.expr(marked))).withColumn("_tokens", F.expr(once_each))
+    return write_increments(completed_windows(document_tokens(feed), size), output, absorb)
 
 
 def read_document_windows(spark: SparkSession, output_path: str) -> DataFrame:
     """The windows that ``form_document_windows`` has published."""
-    return Versions(spark, output_path).read_all("windows", _DOCUMENT_WINDOWS_SCHEMA)
+    return Versions(spark, output_path).read_all("windows", DOCUMENT_WINDOWS_SCHEMA)
