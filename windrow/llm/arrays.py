@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive items starts, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
     return offsets
 
 

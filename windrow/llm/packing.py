@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     text is one piece with just the end id.
     """
     require_positive(capacity=capacity)
-    encoder = per_worker(docs.sparkSession, tokenizer_file, Encoder)
+    encoder = per_worker(docs.sparkSession, Encoder, tokenizer_file)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices_by_size(batches, "text", ENCODE_BYTES):

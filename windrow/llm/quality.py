@@ -11,10 +11,9 @@ null or rare is held against its script; if that is rare too, only the fixed lim
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from windrow.llm.arrays import slices_by_size, starts_run
+from windrow.llm.arrays import binary_column, offsets_of, slices_by_size, starts_run
 from windrow.llm.corpus import identified, join_by_key, text_or_empty, without_ids
-from windrow.llm.tokens import ENCODE_BYTES, Encoder, per_worker
+from windrow.llm.shingles import window_hashes
+from windrow.llm.tokens import ENCODE_BYTES, TOKEN_ID, Encoder, WordCache, per_worker
 from windrow.sources.workspace import checkpointed
 
 # Unicode scripts that get bands of their own. A text belongs to the one with most of its characters.
@@ -36,7 +36,6 @@ SCRIPTS = (
 
 _SCRIPT_CODE_POINTS = 0x34000
 _ENTROPY_WINDOW = 64
-_SEGMENT = re.compile(r".{1,65536}(?: |\Z)|.{65536}", re.DOTALL)
 _WHITE_SPACE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
 
@@ -114,24 +113,23 @@ def measure_texts(docs: DataFrame, piece_file: str, byte_file: str) -> DataFrame
     ``byte_fallback_share`` and ``token_entropy``. The entropy, in bits, is averaged over windows of 64 tokens, which
     makes it independent of the text's length. ``byte_file``, a byte-level vocabulary, gives ``chars_per_byte_token``.
     """
-    piece_model = per_worker(docs.sparkSession, piece_file, _PieceModel)
-    byte_encoder = per_worker(docs.sparkSession, byte_file, Encoder)
+    vocabularies = per_worker(docs.sparkSession, _Vocabularies, piece_file, byte_file)
     script_of = _script_table()
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices_by_size(batches, "text", ENCODE_BYTES):
             texts = batch["text"].to_pylist()
             n_chars = np.array([len(text) for text in texts])
-            n_tokens, n_fallbacks, total_bits = np.array([piece_model().spell(text) for text in texts]).T
+            n_tokens, n_byte_tokens, n_fallbacks, total_bits = vocabularies().count(texts)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     **dict(zip(_COUNTS, np.array([_count_words(text) for text in texts]).T)),
                     "lang": batch["lang"],
                     "script": [_main_script(text, script_of) for text in texts],
-                    "n_tokens": n_tokens.astype(np.int64),
+                    "n_tokens": n_tokens,
                     "chars_per_token": _ratio(n_chars, n_tokens),
-                    "chars_per_byte_token": _ratio(n_chars, np.diff(byte_encoder().encode(batch["text"])[1])),
+                    "chars_per_byte_token": _ratio(n_chars, n_byte_tokens),
                     "byte_fallback_share": _ratio(n_fallbacks, n_tokens),
                     "token_entropy": _ratio(total_bits, n_tokens),
                 }
@@ -167,28 +165,36 @@ def _count_words(text: str) -> tuple[int, ...]:
     raw = text.encode()
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip()]
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    n_repeat_words = 0
-    if len(counts) < len(windows):
-        is_repeated = np.fromiter(map(counts.__getitem__, windows), np.int64, len(windows)) > 1
+    windows = window_hashes(words, 3)
+    ordered = np.sort(windows)
+    repeats, n_repeat_words = ordered[1:][ordered[1:] == ordered[:-1]], 0
+    if len(repeats):
+        is_repeated = repeats[repeats[:-1].searchsorted(windows)] == windows
         n_repeat_words = np.count_nonzero(np.convolve(is_repeated, np.ones(3)))
     n_spaces, n_symbols = (len(raw) - len(raw.translate(None, chars)) for chars in (_WHITE_SPACE, _SYMBOLS))
     return len(words), len(text) - n_spaces, n_symbols, len(lines) - len(set(lines)), n_repeat_words
 
 
-class _PieceModel:
-    def __init__(self, content: bytes) -> None:
-        self._model = SentencePieceProcessor(model_proto=content)
+class _Vocabularies:
+    def __init__(self, piece_model: bytes, byte_definition: bytes) -> None:
+        self._model = SentencePieceProcessor(model_proto=piece_model)
         self._is_fallback = np.array(self._model.is_byte(list(range(len(self._model)))))
         # Line breaks and tabs have no pieces of their own, and are no sign of trouble.
         self._is_fallback[[self._model.piece_to_id(f"<0x{byte:02X}>") for byte in _WHITE_SPACE]] = False
-
-    def spell(self, text: str) -> tuple[int, int, float]:
-        """The number of tokens, of byte fallbacks among them, and the former times the entropy."""
-        segments = [self._model.encode(segment.removesuffix(" ")) for segment in _SEGMENT.findall(text)]
-        ids = np.concatenate([np.array(segment, np.int32) for segment in ([], *segments)])
-        return len(ids), np.count_nonzero(self._is_fallback[ids]), len(ids) and len(ids) * _window_entropy(ids)
+        self._cache = WordCache(self._spell, Encoder(byte_definition).spell)
+
+    def count(self, texts: list[str]) -> tuple[np.ndarray, ...]:
+        """Per text: its pieces, its byte-level tokens, its byte fallbacks, and its pieces times their entropy."""
+        (ids, offsets), (_, byte_offsets) = self._cache.encode(pa.array([text and f" {text}" for text in texts]))
+        n_tokens, fallbacks = np.diff(offsets), np.flatnonzero(self._is_fallback[ids])
+        entropies = [len(own) and _window_entropy(own) for own in np.split(ids, offsets[1:-1])]
+        return n_tokens, np.diff(byte_offsets), np.diff(fallbacks.searchsorted(offsets)), n_tokens * entropies
+
+    def _spell(self, words: pa.Array) -> pa.Array:
+        """The model puts a space before all it encodes. A line break parts that from the word, and both are cut off."""
+        lead, *spelt = self._model.encode([f"\n{word}" for word in ("", *words.to_numpy(False))], num_threads=1)
+        spelt = [ids[len(lead) :] for ids in spelt]
+        return binary_column(np.fromiter(chain.from_iterable(spelt), TOKEN_ID), offsets_of(list(map(len, spelt))))
 
 
 def _window_entropy(ids: np.ndarray) -> float:

@@ -29,12 +29,7 @@ class Similarity:
     def shingles(self, text: bytes) -> np.ndarray:
         """Words lie between ASCII white space, with A-Z in lower case. Fewer words than a shingle's make one."""
         words = text.lower().split()
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        width = min(self.words, len(words))
-        combined = hashes[: len(words) - width + 1]
-        for place in range(1, width):
-            combined = combined * _ODD_MULTIPLIER + hashes[place : place + len(combined)]
-        ordered = np.sort(scrambled(combined))
+        ordered = np.sort(scrambled(window_hashes(words, min(self.words, len(words)))))
         return ordered[starts_run(ordered)]
 
     def is_met(self, size_sum: np.ndarray | int, n_different: np.ndarray | int) -> np.ndarray | bool:
@@ -72,6 +67,15 @@ class Similarity:
         return labels
 
 
+def window_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive words."""
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    combined = hashes[: max(0, len(words) - width + 1)]
+    for place in range(1, width):
+        combined = combined * _ODD_MULTIPLIER + hashes[place : place + len(combined)]
+    return combined
+
+
 def bitmap_of(shingles: np.ndarray) -> bytes:
     """The parity of the shingles in each of about twice as many slots. Halves can be folded by exclusive or."""
     n_bits = min(max(_MIN_BITMAP_BITS, 2 << len(shingles).bit_length()), _MAX_BITMAP_BITS)

@@ -36,7 +36,7 @@ def write_token_store(
 ) -> TokenStore:
     """Write the documents to a new folder. A shard is closed once it holds ``shard_tokens`` ids."""
     require_positive(shard_tokens=shard_tokens)
-    encoder = per_worker(docs.sparkSession, tokenizer_file, Encoder)
+    encoder = per_worker(docs.sparkSession, Encoder, tokenizer_file)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n_waiting, n_written = [], 0, 0

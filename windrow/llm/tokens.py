@@ -6,7 +6,9 @@ import json
 import os
 import string
 from collections.abc import Callable
+from itertools import count, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from tokenizers import Tokenizer
 from windrow.llm.arrays import binary_column, flat_bytes, offsets_of
 
 TOKEN_ID = np.dtype("<u4")
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 3 << 20
 
 _CACHED_WORDS = 2_000_000
 _WORDS_PER_CALL = 256
@@ -29,58 +31,61 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _STOPS = b".,;:!?"
 
+# Letters that are in normal form and change case one to one, with at most a space before them.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+\z"
+
+# Byte-level vocabularies spell the bytes that are no visible Latin-1 characters with code points from 256 on.
+_BYTE_SPELLING = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(256)))
+
+
+class _WordStyle(NamedTuple):
+    drops_space: bool
+    lowers: bool
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default in the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def per_worker[T](spark: SparkSession, path: str, load: Callable[[bytes], T]) -> Callable[[], T]:
-    """Broadcast a vocabulary file. The function returned gives ``load`` of its content, made once per worker."""
-    shared = spark.sparkContext.broadcast({"content": Path(path).read_bytes()})
+def per_worker[T](spark: SparkSession, load: Callable[..., T], *paths: str) -> Callable[[], T]:
+    """Broadcast vocabulary files. The function returned gives ``load`` of their contents, made once per worker."""
+    shared = spark.sparkContext.broadcast({"contents": [Path(path).read_bytes() for path in paths]})
 
     def loaded() -> T:
         if "loaded" not in shared.value:
-            shared.value["loaded"] = load(shared.value["content"])
+            shared.value["loaded"] = load(*shared.value["contents"])
         return shared.value["loaded"]
 
     return loaded
 
 
-class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times as fast.
+class WordCache:
+    """Encodes texts word by word, with each of some ``spellers`` that turn a column of words into packed ids.
 
-    BPE vocabularies never merge across words, and most words of a corpus are repeats. Texts are therefore cut
-    where the tokenizer is sure to cut too, and only words that are not yet in a bounded cache go through it. A
-    tokenizer of any other make encodes whole texts.
+    BPE vocabularies never merge across words, and most words of a corpus are repeats. So only the words that are
+    not yet in a bounded cache are spelt.
     """
 
-    def __init__(self, definition: bytes) -> None:
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_words = _cuts_between_words(json.loads(definition))
+    def __init__(self, *spellers: Callable[[pa.Array], pa.Array]) -> None:
+        self._spellers = spellers
         self._forget()
 
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, each followed by ``end_id`` if there is one, and the texts' offsets."""
+    def encode(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each speller, the ids of all texts end to end, and the texts' offsets."""
+        pa.default_memory_pool().release_unused()
         data, text_offsets = flat_bytes(texts)
-        if self._by_words:
-            cuts = _word_cuts(data, text_offsets)
-            words = binary_column(data, cuts).dictionary_encode()
-            id_bytes, offsets = flat_bytes(self._cached(words.dictionary).take(words.indices))
-            offsets = offsets[np.searchsorted(cuts, text_offsets)]
-        else:
-            id_bytes, offsets = flat_bytes(self._encoded(texts))
-        ids, offsets = id_bytes.view(TOKEN_ID), offsets // TOKEN_ID.itemsize
-        if end_id is None:
-            return ids, offsets
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        cuts = _word_cuts(data, text_offsets)
+        words = binary_column(data, cuts).dictionary_encode()
+        slots, first_words = self._slots_of(words.dictionary), np.searchsorted(cuts, text_offsets)
+        spelt = (_unpacked(column.take(slots).take(words.indices)) for column in self._spellings)
+        return [(ids, offsets[first_words]) for ids, offsets in spelt]
 
     def _forget(self) -> None:
-        self._words = self._word_ids = pa.array([], pa.binary())
+        self._words = pa.array([], pa.binary())
+        self._spellings = [self._words] * len(self._spellers)
 
-    def _cached(self, words: pa.Array) -> pa.Array:
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
         if len(self._words) > _CACHED_WORDS:
             self._forget()
         asked_at = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
@@ -90,15 +95,53 @@ class Encoder:
         misses = np.flatnonzero(slots < 0)
         slots[misses] = len(self._words) + np.arange(len(misses))
         unknown = words.take(misses)
-        self._words, self._word_ids = (
-            pa.concat_arrays([self._words, unknown]),
-            pa.concat_arrays([self._word_ids, self._encoded(unknown)]),
-        )
-        return self._word_ids.take(slots)
+        spelt = [spell(unknown.cast(pa.string())) for spell in self._spellers]
+        self._words, *self._spellings = map(pa.concat_arrays, zip([self._words, *self._spellings], [unknown, *spelt]))
+        return slots
+
+
+class Encoder:
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times as fast.
+
+    A tokenizer that is sure to cut between words goes through a ``WordCache``; any other encodes whole texts.
+    """
+
+    def __init__(self, definition: bytes) -> None:
+        self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._style = _word_style(json.loads(definition))
+        self._cache = WordCache(self.spell)
+
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, each followed by ``end_id`` if there is one, and the texts' offsets."""
+        ids, offsets = self._cache.encode(texts)[0] if self._style else _unpacked(self.spell(texts))
+        if end_id is None:
+            return ids, offsets
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+    def spell(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece of text, encoded on its own."""
+        if not self._style:
+            return self._encoded(pieces)
+        is_plain = np.asarray(pc.match_substring_regex(pieces, _PLAIN_WORD))
+        spelt = pa.concat_arrays([self._merged(pieces.filter(is_plain)), self._encoded(pieces.filter(~is_plain))])
+        return spelt.take(np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1)
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """Nothing could split plain words further, so they go straight to the model."""
+        words = pc.utf8_lower(words) if self._style.lowers else words
+        words = pc.ascii_ltrim(words, " ") if self._style.drops_space else words
+        data, offsets = flat_bytes(words)
+        spelt, tokenize = data.tobytes().decode("latin-1").translate(_BYTE_SPELLING), self._tokenizer.model.tokenize
+        ids, edges = [], [0]
+        for start, end in pairwise(offsets.tolist()):
+            ids += [token.id for token in tokenize(spelt[start:end])]
+            edges.append(len(ids))
+        return binary_column(np.array(ids, TOKEN_ID), np.array(edges))
 
     def _encoded(self, pieces: pa.Array) -> pa.Array:
-        """The packed ids of each piece, encoded on its own."""
-        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        texts = pieces.to_numpy(zero_copy_only=False).tolist()
         ids, lengths = [np.empty(0, TOKEN_ID)], [np.empty(0, np.int64)]
         for start in range(0, len(texts), _WORDS_PER_CALL):
             some = texts[start : start + _WORDS_PER_CALL]
@@ -108,6 +151,11 @@ class Encoder:
         return binary_column(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
 
 
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(packed)
+    return data.view(TOKEN_ID), offsets // TOKEN_ID.itemsize
+
+
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Offsets before the last white space of a run, between a letter and a stop, and around each text."""
     before_visible = data[1:] > 0x20
@@ -121,8 +169,8 @@ def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _cuts_between_words(definition: dict) -> bool:
-    """Whether the tokenizer is known to cut at all of ``_word_cuts``, and to treat the parts independently."""
+def _word_style(definition: dict) -> _WordStyle | None:
+    """None unless the tokenizer is known to cut at all of ``_word_cuts``, and to treat the parts independently."""
 
     def steps(stage: str, members: str) -> list[dict]:
         step = definition.get(stage)
@@ -137,7 +185,7 @@ def _cuts_between_words(definition: dict) -> bool:
     drops_space = splitters[:1] == [by_pattern]
     others = splitters[1:] if drops_space else splitters
     if [step["type"] for step in others] != ["ByteLevel"] or others[0]["add_prefix_space"]:
-        return False
+        return None
     plain_markers = all(
         token["content"].startswith("<")
         and not (token["lstrip"] or token["rstrip"] or token["single_word"])
@@ -146,4 +194,7 @@ def _cuts_between_words(definition: dict) -> bool:
     )
     splits = drops_space or others[0].get("use_regex", True)
     repeatable = not definition["model"].get("dropout")
-    return splits and repeatable and plain_markers and all(map(is_local, steps("normalizer", "normalizers")))
+    normalisers = steps("normalizer", "normalizers")
+    if not (splits and repeatable and plain_markers and all(map(is_local, normalisers))):
+        return None
+    return _WordStyle(drops_space, lowers={"type": "Lowercase"} in normalisers)
