@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from windrow.llm.arrays import flat_bytes, places_within, scrambled, starts_run
-from windrow.llm.fingerprints import Columns, Fingerprinter, summarise_recurring
+from windrow.llm.exchange import Columns
+from windrow.llm.fingerprints import Fingerprinter, summarise_recurring
 from windrow.settings import ceil_div
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -89,7 +90,7 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _excerpts(
-    _: np.ndarray, owners: np.ndarray, doc_ids: np.ndarray, *runs: np.ndarray, window: int, joined: bool
+    doc_ids: np.ndarray, _: np.ndarray, owners: np.ndarray, *runs: np.ndarray, window: int, joined: bool
 ) -> pa.Table:
     order = np.lexsort((runs[0], doc_ids))
     owners, doc_ids, starts, lengths = (column[order].astype(np.int64) for column in (owners, doc_ids, *runs))

@@ -1,8 +1,7 @@
 """Which fingerprints of a document occur in other documents too, for corpora with one every few bytes.
 
-A row per fingerprint would shuffle several times the corpus. So fingerprints travel in compressed blocks of
-columns: first to the bucket of their value, where they are counted, and those that recur on to the bucket of their
-document. Buckets grow in number, not in size, with the corpus.
+Fingerprints go first to the bucket of their value, where they are counted, and those that recur on to the bucket of
+their document. Buckets grow in number, not in size, with the corpus.
 
 Each recurring fingerprint gets a count and an owner, the first document that has it. Only two things are promised:
 no recurring fingerprint is missed, and equal fingerprints get equal answers. Fingerprints are shortened on the way,
@@ -11,23 +10,21 @@ so a few are merged by chance. Those too frequent for one bucket are known from
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.arrays import offsets_of, scrambled, slices_by_size, starts_run
+from windrow.llm.arrays import scrambled, slices_by_size, starts_run
+from windrow.llm.exchange import BLOCKS_SCHEMA, Columns, Exchange
 from windrow.settings import ceil_div, count_tasks, rows_per_task
 
-Columns = Sequence[np.ndarray]
-
-_BLOCKS = "bucket int, block binary"
 _EXTRACT_BYTES = 4 << 20
 _MIN_BUCKETS = 128
+_BUCKETS_PER_TASK = 4
 _FINGERPRINTS_PER_ROW = 2
 _MAX_FREQUENT = 1 << 20
 _SAMPLED_OF_FREQUENT = 20
@@ -37,7 +34,7 @@ _SAMPLED_OF_FREQUENT = 20
 class Fingerprinter:
     """``extract`` turns a batch of texts into columns: 64-bit fingerprints, their doc ids, and any integer details.
 
-    ``summarise`` gets counts, owners, doc ids and details of all recurring fingerprints of some documents, and makes
+    ``summarise`` gets doc ids, counts, owners and details of all recurring fingerprints of some documents, and makes
     rows of ``schema``. ``owner`` gets doc ids and details; a fingerprint's owner is the least of its values.
     ``bytes_each`` is about how much text makes one fingerprint.
     """
@@ -54,8 +51,8 @@ def summarise_recurring(texts: DataFrame, method: Fingerprinter) -> DataFrame:
     spark = texts.sparkSession
     n_fingerprints = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // method.bytes_each
     bucket_size = _FINGERPRINTS_PER_ROW * rows_per_task(spark)
-    n_buckets = max(_MIN_BUCKETS, ceil_div(n_fingerprints, bucket_size))
-    n_tasks = count_tasks(spark, n_fingerprints // (4 * _FINGERPRINTS_PER_ROW))
+    n_tasks = count_tasks(spark, n_fingerprints // (_BUCKETS_PER_TASK * _FINGERPRINTS_PER_ROW))
+    exchange = Exchange.of(max(_MIN_BUCKETS, n_tasks, ceil_div(n_fingerprints, bucket_size)), n_tasks)
     frequent = spark.sparkContext.broadcast(_frequent(texts, method, bucket_size // 4))
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,26 +64,22 @@ def summarise_recurring(texts: DataFrame, method: Fingerprinter) -> DataFrame:
                 nearest = np.searchsorted(known[:-1], fingerprints)
                 slots[:] = np.where(known[nearest] == fingerprints, nearest + 1, 0)
                 fingerprints = np.where(slots, scrambled(fingerprints + doc_ids.view(np.uint64)), fingerprints)
-            buckets = (fingerprints >> 32) % n_buckets
-            yield from _blocks(buckets, [doc_ids, fingerprints.astype(np.uint32), slots, *details]).to_batches()
+            records = [doc_ids, fingerprints.astype(np.uint32), slots, *details]
+            yield from exchange.send(fingerprints >> 32, records, int(fingerprints.sum()) >> 32).to_batches()
 
-    def count(bucket: pa.Table) -> pa.Table:
-        doc_ids, keys, slots, *details = _columns(bucket)
+    def count(bucket: int, doc_ids: np.ndarray, keys: np.ndarray, slots: np.ndarray, *details: np.ndarray) -> pa.Table:
         counts, owners = _count_keys(keys, doc_ids, method.owner(doc_ids, *details))
         sampled = np.flatnonzero(slots)
         counts[sampled], owners[sampled] = (answers[slots[sampled] - 1] for answers in frequent.value[1:])
         recurring = np.flatnonzero(counts)
         answers = [column[recurring] for column in (doc_ids, counts, owners, *details)]
-        return _blocks(scrambled(answers[0].view(np.uint64)) % n_buckets, answers)
-
-    def summarise(bucket: pa.Table) -> pa.Table:
-        doc_ids, counts, owners, *details = _columns(bucket)
-        return method.summarise(counts, owners, doc_ids, *details)
+        return exchange.send(scrambled(answers[0].view(np.uint64)), answers, bucket)
 
-    def per_bucket(blocks: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        return blocks.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(function, schema)
+    def summarise(_: int, *columns: np.ndarray) -> pa.Table:
+        return method.summarise(*columns)
 
-    return per_bucket(per_bucket(texts.mapInArrow(scatter, _BLOCKS), count, _BLOCKS), summarise, method.schema)
+    answered = exchange.receive(texts.mapInArrow(scatter, BLOCKS_SCHEMA), count, BLOCKS_SCHEMA)
+    return exchange.receive(answered, summarise, method.schema)
 
 
 def _frequent(texts: DataFrame, method: Fingerprinter, min_count: int) -> Columns:
@@ -118,37 +111,3 @@ def _count_keys(keys: np.ndarray, doc_ids: np.ndarray, claims: np.ndarray) -> tu
     counts[entries] = np.repeat(sizes * is_shared, sizes)
     owners[entries] = np.repeat(np.minimum.reduceat(claims[entries], firsts), sizes)
     return counts, owners
-
-
-def _blocks(buckets: np.ndarray, columns: Columns) -> pa.Table:
-    """One block per bucket: the columns' types, and their bytes plane by plane, with doc ids as differences."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets = buckets[order]
-    firsts = np.flatnonzero(starts_run(buckets))
-    doc_ids, *others = (column[order] for column in columns)
-    steps = np.diff(doc_ids, prepend=0)
-    steps[firsts] = doc_ids[firsts]
-    planes = [column.view(np.uint8).reshape(-1, column.itemsize) for column in (steps, *others)]
-    header = "".join(column.dtype.char for column in columns).encode() + b":"
-    compress = zstandard.ZstdCompressor(level=1).compress
-    blocks = [
-        header + compress(b"".join(plane[start:end].T.tobytes() for plane in planes))
-        for start, end in zip(firsts, [*firsts[1:], len(order)])
-    ]
-    return pa.table({"bucket": buckets[firsts].astype(np.int32), "block": pa.array(blocks, pa.binary())})
-
-
-def _columns(bucket: pa.Table) -> Columns:
-    """The columns of a bucket's blocks, end to end."""
-    headers, bodies = zip(*(block.split(b":", 1) for block in bucket["block"].to_pylist()))
-    types = [np.dtype(char) for char in headers[0].decode()]
-    plane_edges = offsets_of([kind.itemsize for kind in types])
-    edges = offsets_of([zstandard.frame_content_size(body) // plane_edges[-1] for body in bodies])
-    columns = [np.empty(edges[-1], kind) for kind in types]
-    decompress = zstandard.ZstdDecompressor().decompress
-    for body, start, end in zip(bodies, edges, edges[1:]):
-        planes = np.frombuffer(decompress(body), np.uint8).reshape(-1, end - start)
-        for column, first, last in zip(columns, plane_edges, plane_edges[1:]):
-            column[start:end].view(np.uint8).reshape(end - start, -1).T[:] = planes[first:last]
-        np.cumsum(columns[0][start:end], out=columns[0][start:end])
-    return columns

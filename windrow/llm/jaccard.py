@@ -22,13 +22,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.arrays import slices_by_size, starts_run
 from windrow.llm.components import connected_components
 from windrow.llm.corpus import identified, join_by_key, texts_of, without_ids
-from windrow.llm.fingerprints import Columns, Fingerprinter, summarise_recurring
+from windrow.llm.exchange import Columns
+from windrow.llm.fingerprints import Fingerprinter, summarise_recurring
 from windrow.llm.shingles import Similarity, bitmap_of
 from windrow.settings import require_positive
 from windrow.sources.workspace import checkpointed
@@ -92,7 +93,7 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _rank_owners(counts: np.ndarray, owners: np.ndarray, doc_ids: np.ndarray) -> pa.Table:
+def _rank_owners(doc_ids: np.ndarray, counts: np.ndarray, owners: np.ndarray) -> pa.Table:
     """Per document, the owners of its shared shingles, rarest first, and how many shingles follow from each on.
 
     If a shingle is the rarest that two sets share, they overlap in no more than that number.
