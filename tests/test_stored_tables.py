@@ -112,7 +112,7 @@ def test_stretches_of_earlier_runs_are_cut_to_any_window_size(cramped_spark, tmp
     stored = rewindow_runs(pairs, str(tmp_path), WindowSettings(size, 1, batch_size=4), old_sizes=(2, 3))
     new = [pair for values, _ in stretches for pair in windows_of(values, size)]
     folder = Versions(cramped_spark, str(tmp_path)).current()
-    assert rows_of(stored) == [(run_id, index, index // 4, *pair) for run_id in (1, 2) for index, pair in enumerate(new)]
+    assert rows_of(stored) == [(run_id, idx, idx // 4, *pair) for run_id in (1, 2) for idx, pair in enumerate(new)]
     assert cramped_spark.read.parquet(f"{folder}/windows/run_id=2").count() == len(new)
     assert rows_of(cramped_spark.read.parquet(f"{folder}/quarantine")) == [misshapen]
 

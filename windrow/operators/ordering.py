@@ -92,9 +92,9 @@ class RowOrder:
             _count_up_to(listed, len(wanted), F.expr(f"_start + {size} - 1")) for size in ("0", "bit_count(_mask)")
         )
         bit = "filter(sequence(0, 63), bit -> getbit(_mask, bit) = 1)[int(_position - _start)]"
-        keys = self._spans.withColumn("_position", F.explode(F.slice(listed, n_before + 1, n_through - n_before))).select(
-            "_position", F.struct(*self._groups, F.expr(f"shiftleft(_span, 6) + {bit}").alias(self._place)).alias("key")
-        )
+        key = F.struct(*self._groups, F.expr(f"shiftleft(_span, 6) + {bit}").alias(self._place))
+        holders = self._spans.withColumn("_position", F.explode(F.slice(listed, n_before + 1, n_through - n_before)))
+        keys = holders.select("_position", key.alias("key"))
         found = dict(keys.select("_position", F.to_json("key", _EXACT_JSON)).collect()) if wanted else {}
         texts = (f"[{','.join(found[position] for position in positions)}]" for positions in position_lists)
         return [F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType), _EXACT_JSON) for text in texts]

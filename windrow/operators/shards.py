@@ -74,7 +74,8 @@ class Shards:
         split.require_training_rows()
         n_train, n_rows = split.n_train, split.n_train + split.n_valid
         n_train_shards = ceil_div(n_train, shard_rows)
-        n_tasks = min(n_train_shards + ceil_div(split.n_valid, shard_rows), count_tasks(split.rows.sparkSession, n_rows))
+        n_shards = n_train_shards + ceil_div(split.n_valid, shard_rows)
+        n_tasks = min(n_shards, count_tasks(split.rows.sparkSession, n_rows))
         starts = [
             start
             for first, end in ((0, n_train), (n_train, n_rows))
@@ -96,7 +97,8 @@ class Shards:
         dealt = examples.withColumn("row_idx", F.xxhash64(*keys)).selectExpr(
             "*", "true AS is_train", f"pmod(row_idx, {n_shards}) AS shard_no", f"int(shard_no % {n_tasks}) AS part_no"
         )
-        return cls(pack_blocks(dealt.repartitionById(n_tasks, "part_no"), _SHARD_KEYS, shape), shape, n_tasks, n_rows, 0)
+        blocks = pack_blocks(dealt.repartitionById(n_tasks, "part_no"), _SHARD_KEYS, shape)
+        return cls(blocks, shape, n_tasks, n_rows, 0)
 
     def checksum(self) -> int:
         """Changes with any value or the order of the examples."""

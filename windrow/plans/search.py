@@ -38,7 +38,7 @@ def search_settings(
         {"hidden_size": size, "learning_rate": rate} for size in sorted(hidden_sizes) for rate in sorted(learning_rates)
     ]
     trials = _search(split, output_path, [replace(settings, **label) for label in labels], labels)
-    return trials.selectExpr("int(hidden_size)", "double(learning_rate)", "n_train", "train_mse", "valid_mse", "is_best")
+    return trials.selectExpr("int(hidden_size)", "learning_rate", "n_train", "train_mse", "valid_mse", "is_best")
 
 
 def search_window_sizes(

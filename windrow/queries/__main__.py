@@ -4,33 +4,41 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.cli import own_session
 from windrow.queries import embeddings, inputs, runs, scoring, streams, training, windows
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the query modules, by name."""
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions of the modules, by name."""
     return {
         name: function
-        for module in (inputs, embeddings, windows, runs, scoring, training, streams)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="python -m windrow.queries", description="Run one of these queries.")
+def all_queries() -> dict[str, Query]:
+    return queries_in(inputs, embeddings, windows, runs, scoring, training, streams)
+
+
+def run_query(command_name: str, queries: dict[str, Query]) -> None:
+    """Run the query that the command line names, in a session of its own."""
+    parser = argparse.ArgumentParser(prog=command_name, description="Run one of these queries.")
     names = parser.add_subparsers(dest="name", required=True, metavar="NAME")
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         command = names.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__)
         command.add_argument("data_dir", help="the folder that holds the Parquet tables")
         command.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
         command.set_defaults(query=query)
-    options = parser.parse_args(arguments)
+    options = parser.parse_args()
 
     with own_session(options.name) as spark:
         result = options.query(spark, options.data_dir)
@@ -41,4 +49,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 if __name__ == "__main__":
-    main()
+    run_query("python -m windrow.queries", all_queries())

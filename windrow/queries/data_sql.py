@@ -80,7 +80,8 @@ def packed_windows(table: str, dim: int, size: int, batch_size: int) -> str:
     """The token windows of any size with their batch, over the packed vectors of a table of embedding lines."""
     context = " || ".join(f"lead(bytes, {step}) OVER in_order" for step in range(size))
     return f"""
-        SELECT row_number() OVER in_order - 1 AS window_idx, printf('batch_%04d', window_idx // {batch_size}) AS batch_name,
+        SELECT row_number() OVER in_order - 1 AS window_idx,
+               printf('batch_%04d', window_idx // {batch_size}) AS batch_name,
                {context} AS feature_bytes, lead(bytes, {size}) OVER in_order AS target_bytes
         FROM (SELECT file_path, line_no, coalesce(known, unhex(repeat('00', {8 * dim}))) AS bytes
               FROM tokens LEFT JOIN (SELECT token_id, {packed("vec")} AS known
