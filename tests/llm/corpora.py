@@ -27,7 +27,7 @@ AWKWARD_ROWS: list[Row] = [
     (9004, "the same row twice"),
     (9005, "one id"),
     (9005, "one id, two texts"),
-    (9006, "naïve 日本語 \U0001f600   İKK \x00"),
+    (9006, "naïve 日本語 \U0001f600 \u00a0 İK\u212a \x00"),
 ]
 
 

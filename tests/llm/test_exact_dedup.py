@@ -29,7 +29,7 @@ def rows_with_copies() -> list[tuple]:
     rng = random.Random(2)
     long_text = prose(rng, 100_000)
     texts = [f"a frequent{' ' * rng.randint(0, 3)}text" for _ in range(100)] + [prose(rng, 2) for _ in range(200)]
-    texts += ["é é", "é\t\té", "É é", "é é", long_text, long_text + "\n", long_text + "!"]
+    texts += ["é é", "é\t\té", "É é", "é\u00a0é", long_text, long_text + "\n", long_text + "!"]
     rng.shuffle(texts)
     return [*enumerate(texts), *AWKWARD_ROWS]
 
@@ -58,7 +58,8 @@ def test_a_summary_is_small_and_undercounts_little():
 
 
 def test_only_digests_that_prove_frequent_are_broadcast(spark):
-    digests = spark.range(300).selectExpr("id AS doc_id", "1 AS n_chars", "if(id % 3 = 1, 'hot', string(id)) text_sha256")
+    digest = "if(id % 3 = 1, 'hot', string(id)) AS text_sha256"
+    digests = spark.range(300).selectExpr("id AS doc_id", "1 AS n_chars", digest)
     assert frequent_winners(digests, counters=4).collect() == [("hot", 1, 100)]
 
 

@@ -11,10 +11,11 @@ from windrow.llm.exchange import BLOCKS_SCHEMA, MAX_FAN_OUT, Exchange
 def test_every_record_reaches_the_bucket_of_its_hash(spark, fan_out, n_passes):
     exchange = Exchange(fan_out, n_passes, n_tasks=3)
     ids = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 2000)
-    sent = [exchange.send(part.view(np.uint64), [part, part.astype(np.uint8)], n) for n, part in enumerate(np.split(ids, 40))]
+    parts = enumerate(np.split(ids, 40))
+    sent = [exchange.send(part.view(np.uint64), [part, part.astype(np.uint8)], sender) for sender, part in parts]
 
-    def listed(bucket, *columns):
-        return pa.table([np.full(len(columns[0]), bucket), *(column.astype(np.int64) for column in columns)], ["a", "b", "c"])
+    def listed(bucket, values, low_bytes):
+        return pa.table({"a": np.full(len(values), bucket), "b": values, "c": low_bytes.astype(np.int64)})
 
     blocks = spark.createDataFrame(pa.concat_tables(sent), BLOCKS_SCHEMA)
     received = exchange.receive(blocks, listed, "a bigint, b bigint, c bigint").collect()

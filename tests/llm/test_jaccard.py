@@ -53,7 +53,8 @@ def rows_around_the_threshold() -> list[tuple]:
     texts = [edited(crowd, rng.randint(0, 6)) for _ in range(160)]
     texts += [" ".join(chain[start : start + 150]) for start in range(0, 350, 9)]
     texts += [" ".join(long_text[:length]) for length in (20_000, 17_100, 14_000, 103, 88, 74)]
-    texts += [prose(rng, 40) for _ in range(20)] + ["Two words", "two  WORDS", "two words more", "É", "é", "la " * 900, "la " * 5]
+    texts += [prose(rng, 40) for _ in range(20)]
+    texts += ["Two words", "two  WORDS", "two words more", "É", "é", "la " * 900, "la " * 5]
     rng.shuffle(texts)
     return [*enumerate(texts), *AWKWARD_ROWS]
 
@@ -79,7 +80,11 @@ def test_one_document_of_each_component_stays(spark):
 
 
 @settings(deadline=None)
-@given(st.sets(st.integers(0, 2**64 - 1), min_size=1), st.sets(st.integers(0, 2**64 - 1), max_size=4), st.integers(1, 100))
+@given(
+    common=st.sets(st.integers(0, 2**64 - 1), min_size=1),
+    extra=st.sets(st.integers(0, 2**64 - 1), max_size=4),
+    percent=st.integers(1, 100),
+)
 def test_bitmaps_never_rule_out_a_link(common, extra, percent):
     first, second = (np.array(sorted(members), np.uint64) for members in (common, common | extra))
     similarity = Similarity(percent=percent)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import AWKWARD_ROWS, by_id, documents, keyed, prose, sample_dir
-from windrow.llm import queries
+from windrow.llm import defaults, queries
 from windrow.llm.domains import domain_posteriors
 from windrow.llm.mixing import Mixture, fit_rates, mix, mixing_rates
 
@@ -43,7 +43,7 @@ def test_targets_out_of_reach_give_the_least_squares_solution(spark):
 
 
 def test_the_classifier_is_right_on_held_out_labels(spark):
-    domains, labelled = list(queries.TRAINING_MIX.domain_weights), queries.labelled_domains(spark, sample_dir())
+    domains, labelled = list(defaults.TRAINING_MIX.domain_weights), defaults.labelled_domains(spark, sample_dir())
     docs = spark.read.parquet(f"{sample_dir()}/documents.parquet")
     posteriors = domain_posteriors(docs, labelled.where("doc_id % 3 > 0"), [*domains, "unseen"])
     held_out = posteriors.join(labelled.where("doc_id % 3 = 0"), "doc_id").collect()
@@ -68,13 +68,14 @@ def test_documents_come_as_often_as_they_are_drawn(cramped_spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a b"), (2, "c d")]])
 @pytest.mark.parametrize("labels", [[], [(1, "a")]])
 def test_without_anything_to_tell_apart_all_rates_are_the_budget(spark, rows, labels):
-    rated = mixing_rates(documents(spark, rows), spark.createDataFrame(labels, LABELS), Mixture({"a": 3, "b": 1}, budget=0.5))
+    mixture = Mixture({"a": 3, "b": 1}, budget=0.5)
+    rated = mixing_rates(documents(spark, rows), spark.createDataFrame(labels, LABELS), mixture)
     assert [row.rate for row in rated.collect()] == pytest.approx([0.5] * len(rows))
 
 
 def test_the_query_reaches_the_training_mix(spark):
     rated = queries.source_mix(spark, sample_dir()).toPandas()
     tokens = rated.rate * rated.n_tokens / (0.6 * rated.n_tokens.sum())
-    reached = {domain: tokens @ rated[f"p_{domain}"] for domain in queries.TRAINING_MIX.domain_weights}
-    assert reached == pytest.approx(queries.TRAINING_MIX.domain_weights, abs=2e-3)
+    reached = {domain: tokens @ rated[f"p_{domain}"] for domain in defaults.TRAINING_MIX.domain_weights}
+    assert reached == pytest.approx(defaults.TRAINING_MIX.domain_weights, abs=2e-3)
     assert set(rated.n_copies) == {0, 1}

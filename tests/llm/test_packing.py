@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpora import AWKWARD_ROWS, documents, prose, sample_dir, sample_texts
 from tests.llm.test_tokens import packed, plain_ids
-from windrow.llm import queries
+from windrow.llm import defaults, queries
 from windrow.llm.packing import assemble_sequences, best_fit, pack_pieces, token_pieces
 from windrow.llm.tokens import vocabulary_file
 
@@ -71,7 +71,7 @@ def test_pieces_that_cannot_be_merged_end_the_rounds(spark):
 
 
 def test_an_empty_table(spark):
-    assert queries.packing_plan(documents(spark, [])).count() == 0
+    assert defaults.packing_plan(documents(spark, [])).count() == 0
 
 
 def test_the_query_over_the_sample(spark):

@@ -7,7 +7,7 @@ from collections import Counter
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import AWKWARD_ROWS, documents, keyed, prose, sample_dir, sample_texts
-from windrow.llm import queries
+from windrow.llm import defaults, queries
 from windrow.llm.quality import drop_low_quality, judge_quality, measure_texts
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -29,14 +29,14 @@ def brute_force(text: str) -> tuple:
 def test_counts_of_awkward_rows(spark):
     texts = ["a a a a", "a b c\na b c\n \n \na b c\r", "x y z 1 x y z é#<>", prose(random.Random(0), 40_000)]
     rows = [*enumerate(texts), *AWKWARD_ROWS]
-    judged = judge_quality(documents(spark, rows), *queries.quality_vocabularies())
+    judged = judge_quality(documents(spark, rows), *defaults.quality_vocabularies())
     expected = Counter((doc_id, *brute_force(text or ""), doc_id == 3) for doc_id, text in rows)
     assert Counter(map(tuple, judged.select("doc_id", *COUNTS, "kept").collect())) == expected
-    assert judge_quality(documents(spark, []), *queries.quality_vocabularies()).count() == 0
+    assert judge_quality(documents(spark, []), *defaults.quality_vocabularies()).count() == 0
 
 
 def test_measures_are_those_of_the_tokenizer(spark):
-    piece_file, byte_file = queries.quality_vocabularies()
+    piece_file, byte_file = defaults.quality_vocabularies()
     long_text = prose(random.Random(1), 30_000)
     rows = [(1, "the cat the cat"), (2, "\U00013000\n"), (3, None), (4, long_text), (5, "x слово")]
     measured = measure_texts(documents(spark, rows), piece_file, byte_file)
@@ -59,7 +59,7 @@ def test_a_text_is_held_against_its_own_language_or_script(cramped_spark):
     garbled = " ".join(word + chr(0x13000 + rng.randrange(900)) for word in prose(rng, 300).split())
     junk = [(shouted(), "en"), (shouted(), None), (shouted(), "rare"), (garbled, "en"), (prose(rng, 49), "en")]
     docs = documents(cramped_spark, [(doc_id, *row) for doc_id, row in enumerate(normal + junk)] + AWKWARD_ROWS)
-    kept = drop_low_quality(docs, *queries.quality_vocabularies())
+    kept = drop_low_quality(docs, *defaults.quality_vocabularies())
     assert kept.dtypes == docs.dtypes
     assert set(keyed(kept)) == set(range(len(normal)))
 

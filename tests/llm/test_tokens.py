@@ -20,7 +20,8 @@ from windrow.llm.token_store import TokenStore, write_token_store
 from windrow.llm.tokens import Encoder, vocabulary_file
 from windrow.llm.wavelet import BitPlane, WaveletMatrix
 
-PARTS = [*"    \n\n\t\r.,!?'<1ΣςİßÄÿ×µЖё́\u0085  　\x1c\x00日", "The", "it", "'s", "'ll", "é", "<|endoftext|>"]
+PARTS = [*"    \n\n\t\r.,!?'<1ΣςİßÄÿ×µЖё\u0301\u0085\u00a0\u2003\u3000\x1c\x00日"]
+PARTS += ["The", "it", "'s", "'ll", "é", "<|endoftext|>"]
 
 
 @functools.cache

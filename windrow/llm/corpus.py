@@ -10,7 +10,8 @@ from windrow.sources.workspace import checkpointed
 
 
 def text_or_empty(name: str = "text") -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    """The column as text that is never null. Bytes that are no UTF-8 become replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -18,22 +19,23 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty())
 
 
-def free_name(docs: DataFrame, name: str) -> str:
-    """A name for a helper column that none of the caller's columns has."""
-    taken = {column.lower() for column in docs.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def join_by_key(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join to a stored table with one row per key: by broadcast if it measures small, else by a salted shuffle."""
     return lookup(rows, table, key, measure_bytes(table), how)
 
 
+def join_by_id(rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+    """Like ``join_by_key`` on ``doc_id``, for rows among which no id is frequent."""
+    return rows.join(broadcast_if_small(table, measure_bytes(table)), "doc_id", how)
+
+
+def nested(docs: DataFrame) -> DataFrame:
+    """``doc_id``, and the whole ``row`` in one column, where its names cannot clash with an operator's."""
+    return docs.select("doc_id", F.struct("*").alias("row"))
+
+
 def _filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    nested = docs.select("doc_id", F.struct("*").alias("row"))
-    return nested.join(broadcast_if_small(ids, measure_bytes(ids)), "doc_id", how).select("row.*")
+    return join_by_id(nested(docs), ids, how).select("row.*")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

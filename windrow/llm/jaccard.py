@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from windrow.llm.arrays import slices_by_size, starts_run
 from windrow.llm.components import connected_components
-from windrow.llm.corpus import identified, join_by_key, texts_of, without_ids
+from windrow.llm.corpus import identified, join_by_id, join_by_key, texts_of, without_ids
 from windrow.llm.exchange import Columns
 from windrow.llm.fingerprints import Fingerprinter, summarise_recurring
 from windrow.llm.shingles import Similarity, bitmap_of
@@ -88,7 +88,7 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     texts = texts.withColumn("text", F.col("text").cast("binary"))
     schema = "doc_id bigint, owners array<bigint>, n_onwards array<bigint>"
     shared = checkpointed(summarise_recurring(texts, Fingerprinter(extract, _rank_owners, schema, _BYTES_PER_WORD)))
-    return join_by_key(texts, shared, "doc_id").mapInArrow(
+    return join_by_id(texts, shared).mapInArrow(
         build, "doc_id bigint, n_shingles bigint, owners array<bigint>, bitmap binary, shingles binary"
     )
 
@@ -129,7 +129,7 @@ def _band_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return join_by_key(rows, roots.toDF("doc_id", "label"), "doc_id").withColumn("label", F.coalesce("label", "doc_id"))
+    return join_by_id(rows, roots.toDF("doc_id", "label")).withColumn("label", F.coalesce("label", "doc_id"))
 
 
 def _remaining_tiles(members: DataFrame, tile_size: int) -> DataFrame:

@@ -41,7 +41,7 @@ TEMPLATES = (
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc0", "CC0 Public Domain Dedication"),
     ("gpl", "licensed under the GNU General Public License"),
-    ("gpl", "free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
     ("lgpl", "GNU Lesser General Public License"),
     ("mit", "under the MIT License"),

@@ -26,6 +26,9 @@ from windrow.sources.workspace import checkpointed
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
+# Leftovers that need nearly as many groups as before are too large to share bins, so a further round is futile.
+_MAX_PARENT_SHARE = 0.9
+
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Each document's ids and ``end_id``, cut into pieces of ``capacity``; only the last piece may be shorter.
@@ -83,7 +86,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, min_fill: float = 0.995, group
         finished.append(packed.where("is_final"))
         unfinished = packed.where("NOT is_final")
         n_parents = ceil_div(unfinished.count(), group_rows)
-        if not 0 < n_parents < n_groups:
+        if not 0 < n_parents <= _MAX_PARENT_SHARE * n_groups:
             return reduce(DataFrame.union, finished, unfinished).select("piece.*", "sequence_id", "offset")
         n_groups = n_parents
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.llm.defaults import TRAINING_MIX, labelled_domains, packing_plan, quality_vocabularies
 from windrow.llm.exact_dedup import mark_exact_copies
 from windrow.llm.html_extraction import extract_main_text
 from windrow.llm.jaccard import jaccard_components
 from windrow.llm.licenses import scan_licenses
-from windrow.llm.mixing import Mixture, mixing_rates
-from windrow.llm.packing import pack_pieces, token_pieces
+from windrow.llm.mixing import mixing_rates
 from windrow.llm.pii import find_personal_data
 from windrow.llm.quality import judge_quality
 from windrow.llm.shingles import Similarity
@@ -20,11 +20,6 @@ from windrow.llm.tokens import vocabulary_file
 from windrow.sources.tables import read_table
 from windrow.sources.workspace import work_folder
 
-SEQUENCE_TOKENS = 4096
-
-# Three fifths of the tokens without repeating a document: nearly all clean, with large sources damped.
-TRAINING_MIX = Mixture({"clean": 0.96, "low_quality": 0.02, "toxic": 0.02}, budget=0.6, max_rate=1.0)
-
 # The kinds of personal data that are known by their form alone, without a cue.
 _BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -74,12 +69,6 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The placed pieces of the documents, with a checksum in place of their ids."""
-    pieces = token_pieces(docs, vocabulary_file("word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=1)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
-
-
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of personal data in each document, with counts and a digest of the four basic kinds."""
 
@@ -115,11 +104,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts and tokenizer measures, and whether it is good enough to keep."""
     judged = judge_quality(read_table(spark, data_dir, "documents"), *quality_vocabularies())
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judged.select(*first, *judged.drop(*first).columns).withColumn("out_of_band", F.array_join("out_of_band", ","))
-
-
-def quality_vocabularies() -> tuple[str, str]:
-    return vocabulary_file("piece_bpe_32k.model"), vocabulary_file("byte_bpe_50k.json")
+    listed = judged.withColumn("out_of_band", F.array_join("out_of_band", ","))
+    return listed.select(*first, *listed.drop(*first).columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +113,3 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = mixing_rates(read_table(spark, data_dir, "documents"), labelled_domains(spark, data_dir), TRAINING_MIX)
     shares = (F.col("posterior")[at].alias(f"p_{domain}") for at, domain in enumerate(TRAINING_MIX.domain_weights))
     return rates.select("doc_id", "source", "n_tokens", *shares, "rate", "n_copies")
-
-
-def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The domain of each labelled document; null where its labels do not tell."""
-    domain = "CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality' WHEN quality > toxic THEN 'clean' END"
-    return read_table(spark, data_dir, "labels").select("doc_id", F.expr(domain).alias("domain"))

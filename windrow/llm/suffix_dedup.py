@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from windrow.llm.anchors import shared_excerpts
 from windrow.llm.arrays import binary_column, flat_bytes, offsets_of, places_within, slices_by_size, starts_run
-from windrow.llm.corpus import identified, join_by_key, texts_of
+from windrow.llm.corpus import identified, join_by_id, join_by_key, texts_of
 from windrow.llm.induced_sort import MAX_PREFIX, descending_suffixes
 from windrow.llm.spill import Spill, Tape
 from windrow.settings import ceil_div, limit_tasks, require_positive
@@ -56,7 +56,7 @@ def remove_repeats(
     texts = texts_of(identified(docs)).withColumn("text", F.col("text").cast("binary"))
 
     def excerpts_of(listed: DataFrame) -> DataFrame:
-        excerpts = join_by_key(texts, listed, "doc_id", "inner").select("doc_id", "text", F.inline("excerpts"))
+        excerpts = join_by_id(texts, listed, "inner").select("doc_id", "text", F.inline("excerpts"))
         return excerpts.withColumn("text", F.expr("substring(text, start + 1, length)"))
 
     def sort_shards(listed: DataFrame, excerpts: DataFrame, route: Column) -> DataFrame:
@@ -78,7 +78,7 @@ def remove_repeats(
     spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     repeats = checkpointed(stretches.where("text IS NULL").groupBy("doc_id").agg(spans))
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
-    return join_by_key(texts, repeats, "doc_id").mapInArrow(_cut_out, schema)
+    return join_by_id(texts, repeats).mapInArrow(_cut_out, schema)
 
 
 def _mounted_folder(spark: SparkSession) -> str | None:
