@@ -50,7 +50,16 @@ def slices_by_size(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int)
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1]
         edges = [*np.flatnonzero(starts_run(starts // n_bytes)), batch.num_rows]
-        yield from (batch.slice(start, end - start) for start, end in zip(edges, edges[1:]))
+        for start, end in zip(edges, edges[1:]):
+            release_memory()
+            yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would keep the peak of each allocator."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

@@ -181,11 +181,12 @@ class _Vocabularies:
         self._is_fallback = np.array(self._model.is_byte(list(range(len(self._model)))))
         # Line breaks and tabs have no pieces of their own, and are no sign of trouble.
         self._is_fallback[[self._model.piece_to_id(f"<0x{byte:02X}>") for byte in _WHITE_SPACE]] = False
-        self._cache = WordCache(self._spell, Encoder(byte_definition).spell)
+        self._byte_level, self._cache = Encoder(byte_definition), WordCache(n_vocabularies=2)
 
     def count(self, texts: list[str]) -> tuple[np.ndarray, ...]:
         """Per text: its pieces, its byte-level tokens, its byte fallbacks, and its pieces times their entropy."""
-        (ids, offsets), (_, byte_offsets) = self._cache.encode(pa.array([text and f" {text}" for text in texts]))
+        spaced = pa.array([text and f" {text}" for text in texts])
+        (ids, offsets), (_, byte_offsets) = self._cache.encode(spaced, self._spell, self._byte_level.spell)
         n_tokens, fallbacks = np.diff(offsets), np.flatnonzero(self._is_fallback[ids])
         entropies = [len(own) and _window_entropy(own) for own in np.split(ids, offsets[1:-1])]
         return n_tokens, np.diff(byte_offsets), np.diff(fallbacks.searchsorted(offsets)), n_tokens * entropies

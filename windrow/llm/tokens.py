@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count, pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -18,10 +18,14 @@ from tokenizers import Tokenizer
 
 from windrow.llm.arrays import binary_column, flat_bytes, offsets_of
 
+# Turns a column of words into one of their packed ids.
+Speller = Callable[[pa.Array], pa.Array]
+
 TOKEN_ID = np.dtype("<u4")
-ENCODE_BYTES = 3 << 20
+ENCODE_BYTES = 2 << 20
 
-_CACHED_WORDS = 2_000_000
+_CACHED_WORDS = 600_000
+_WORDS_PER_SPELLING = 16_384
 _WORDS_PER_CALL = 256
 
 # The expression by which word-level BPE vocabularies split a text.
@@ -61,42 +65,38 @@ def per_worker[T](spark: SparkSession, load: Callable[..., T], *paths: str) -> C
 
 
 class WordCache:
-    """Encodes texts word by word, with each of some ``spellers`` that turn a column of words into packed ids.
+    """Encodes texts word by word, with one or more vocabularies.
 
     BPE vocabularies never merge across words, and most words of a corpus are repeats. So only the words that are
-    not yet in a bounded cache are spelt.
+    not yet in a bounded cache are spelt. A full cache keeps its older half, which holds the frequent words.
     """
 
-    def __init__(self, *spellers: Callable[[pa.Array], pa.Array]) -> None:
-        self._spellers = spellers
-        self._forget()
+    def __init__(self, n_vocabularies: int) -> None:
+        self._columns = [pa.array([], pa.binary())] * (1 + n_vocabularies)
 
-    def encode(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each speller, the ids of all texts end to end, and the texts' offsets."""
-        pa.default_memory_pool().release_unused()
+    def encode(self, texts: pa.Array, *spellers: Speller) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vocabulary's speller, the ids of all texts end to end, and the texts' offsets."""
         data, text_offsets = flat_bytes(texts)
         cuts = _word_cuts(data, text_offsets)
         words = binary_column(data, cuts).dictionary_encode()
-        slots, first_words = self._slots_of(words.dictionary), np.searchsorted(cuts, text_offsets)
-        spelt = (_unpacked(column.take(slots).take(words.indices)) for column in self._spellings)
-        return [(ids, offsets[first_words]) for ids, offsets in spelt]
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._spellings = [self._words] * len(self._spellers)
-
-    def _slots_of(self, words: pa.Array) -> np.ndarray:
-        if len(self._words) > _CACHED_WORDS:
-            self._forget()
-        asked_at = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        slots, first_words = self._slots_of(words.dictionary, spellers), np.searchsorted(cuts, text_offsets)
+        for spellings in self._columns[1:]:
+            ids, offsets = _unpacked(spellings.take(slots).take(words.indices))
+            yield ids, offsets[first_words]
+
+    def _slots_of(self, words: pa.Array, spellers: Sequence[Speller]) -> np.ndarray:
+        if len(self._columns[0]) > _CACHED_WORDS:
+            self._columns = [column[: _CACHED_WORDS // 2] for column in self._columns]
+        asked_at = pc.index_in(self._columns[0], value_set=words).fill_null(-1).to_numpy()
         hits = np.flatnonzero(asked_at >= 0)
         slots = np.full(len(words), -1)
         slots[asked_at[hits]] = hits
         misses = np.flatnonzero(slots < 0)
-        slots[misses] = len(self._words) + np.arange(len(misses))
-        unknown = words.take(misses)
-        spelt = [spell(unknown.cast(pa.string())) for spell in self._spellers]
-        self._words, *self._spellings = map(pa.concat_arrays, zip([self._words, *self._spellings], [unknown, *spelt]))
+        slots[misses] = len(self._columns[0]) + np.arange(len(misses))
+        unknown = words.take(misses).cast(pa.string())
+        portions = [unknown.slice(start, _WORDS_PER_SPELLING) for start in range(0, len(unknown), _WORDS_PER_SPELLING)]
+        for place, spell in enumerate([lambda portion: portion.cast(pa.binary()), *spellers]):
+            self._columns[place] = pa.concat_arrays([self._columns[place], *map(spell, portions)])
         return slots
 
 
@@ -111,11 +111,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._style = _word_style(json.loads(definition))
-        self._cache = WordCache(self.spell)
+        self._cache = WordCache(n_vocabularies=1)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id`` if there is one, and the texts' offsets."""
-        ids, offsets = self._cache.encode(texts)[0] if self._style else _unpacked(self.spell(texts))
+        ids, offsets = next(self._cache.encode(texts, self.spell)) if self._style else _unpacked(self.spell(texts))
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
