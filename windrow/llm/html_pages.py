@@ -21,10 +21,10 @@ KIND_MASK = 3
 # HTML tags by what they do. A tag that is in none of these sets is inline and leaves no trace.
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE_BLOCKS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_BLOCKS = frozenset("aside dialog footer form menu nav".split())
 _BLOCKS = (CONTAINERS | _HEADINGS | _FURNITURE_BLOCKS).union(
     "address blockquote caption dd details dl dt fieldset figcaption figure hgroup legend li ol p pre summary".split(),
-    "tfoot th thead ul".split(),
+    "header tfoot th thead ul".split(),
 )
 _FURNITURE_INLINE = frozenset("audio button canvas datalist label object select svg video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,6 +45,9 @@ _FURNITURE_WORDS = frozenset(
     popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
 )
 
+# Tags and words that mark an article, inside which a header is its title and no furniture.
+_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?)""",
     re.DOTALL,
@@ -64,6 +67,7 @@ class Element:
     role: int
     parent: Element | None
     is_furniture: bool
+    in_article: bool
     first_block: int
     end_block: int = 0
     children: list[Element] = field(default_factory=list)
@@ -82,7 +86,7 @@ class Page:
     """``elements``, the page itself first, ``blocks`` and ``tokens``, each in the order of the source."""
 
     def __init__(self, source: str) -> None:
-        self._open = Element("", 0, None, False, 0)
+        self._open = Element("", 0, None, is_furniture=False, in_article=False, first_block=0)
         self.elements, self.blocks, self.tokens = [self._open], [], []
         self._n_open: Counter[str] = Counter()
         self._texts: list[str] = []
@@ -118,11 +122,11 @@ class Page:
         if tag in _BLOCKS:
             self._end_block()
             self._close_implied(tag)
-            if tag == "header" or "header" in names.split():
-                is_furniture |= not (self._n_open["article"] or self._n_open["main"] or " " in names)
+            words = {tag, *names.split()}
+            in_article = self._open.in_article or not _ARTICLE_WORDS.isdisjoint(words)
+            is_furniture |= tag in _FURNITURE_BLOCKS or ("header" in words and not in_article)
             role = xxh3_64_intdigest(f"{tag} {names}", self._open.role) >> 3 << 2
-            is_furniture |= tag in _FURNITURE_BLOCKS and (tag != "header" or self._open.parent is None)
-            self._open = Element(tag, role, self._open, is_furniture, len(self.blocks))
+            self._open = Element(tag, role, self._open, is_furniture, in_article, len(self.blocks))
             self._open.parent.children.append(self._open)
             self._n_open[tag] += 1
             self.elements.append(self._open)

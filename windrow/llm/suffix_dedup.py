@@ -124,7 +124,9 @@ def _stretches_of_shard(batches: Iterable[pa.RecordBatch], window: int, spill: S
     yield from _stretches_of_text(text.items, np.split(excerpts.items, edges[:-1]), window, spill)
 
 
-def _stretches(doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, texts: pa.Array = None) -> pa.RecordBatch:
+def _stretches(
+    doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, texts: pa.Array | None = None
+) -> pa.RecordBatch:
     texts = pa.nulls(len(doc_ids), pa.binary()) if texts is None else texts
     return pa.record_batch({"doc_id": doc_ids, "start": starts, "end": starts + lengths, "text": texts})
 
