@@ -18,8 +18,8 @@ from windrow.operators.chunks import Chunking, chunk_length, stretch_of_pos, wit
 from windrow.operators.embeddings import Vocabulary
 from windrow.operators.ordering import FILE_ORDER, RowOrder, number_by_sorting
 from windrow.operators.parsing import parse_tokens
-from windrow.settings import WindowSettings, ceil_div, count_tasks
-from windrow.sources.workspace import staged
+from windrow.settings import WindowSettings, ceil_div, count_tasks, fits_broadcast
+from windrow.sources.workspace import checkpointed, staged
 
 DOCUMENT_ORDER = ("seq_id", "start_pos")
 
@@ -39,7 +39,7 @@ class TokenSequence:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> TokenSequence:
         """The ids of all well-formed token lines, as one sequence in file order. The lines are parsed once."""
-        tokens = staged(parse_tokens(lines).select(*FILE_ORDER, "token_id"))
+        tokens = checkpointed(parse_tokens(lines).select(*FILE_ORDER, "token_id"))
         return cls.from_order(tokens, RowOrder(tokens, FILE_ORDER))
 
     @classmethod
@@ -62,12 +62,15 @@ class TokenSequence:
         return self.order.number(self.rows, "pos") if self.order else self.rows
 
     def in_parts(self, part_length: int, overlap: int) -> DataFrame:
-        """The ``tokens`` after one shuffle into parts, numbered in ``part_no``, that end at multiples of the length."""
+        """The ``tokens`` after one shuffle into parts, numbered in ``part_no``, that end at multiples of the length.
+
+        Spans that can be broadcast number the rows beforehand, which spares shuffling their keys and sorting by them.
+        """
         first_part, last_part = self.start // part_length, max(self.start, self.end - 1) // part_length
-        if self.order:
+        if self.order and not fits_broadcast(self.rows.sparkSession, self.order.size_bytes):
             starts = [self.start, *range((first_part + 1) * part_length, self.end, part_length)]
             return self.order.deal(self.rows, "pos", starts, overlap)
-        parts = with_overlap(self.rows, overlap, part_length, "part_no").where(f"part_no >= {first_part}")
+        parts = with_overlap(self.tokens, overlap, part_length, "part_no").where(f"part_no >= {first_part}")
         renumbered = parts.withColumn("part_no", F.expr(f"int(part_no - {first_part})"))
         return renumbered.repartitionById(last_part - first_part + 1, "part_no")
 
