@@ -160,12 +160,12 @@ def _packed_pairs(chance: random.Random) -> list[tuple]:
     damaged = [(None, vector(4)), (vector(16), None), (b"", b""), (vector(16)[:-3], vector(4)), (vector(12), vector(4))]
     not_finite = [(packed([math.nan] * 16), vector(4)), (vector(16), packed([-math.inf, -0.0, 5e-324, 1]))]
     rows += [(5, 0, record_no, *pair) for record_no, pair in enumerate(damaged + not_finite)]
-    return rows + rows[-7:] + [rows[3]] * 500 + _chained_pairs()
+    return rows + rows[-7:] + [rows[3]] * 500 + _chained_pairs(random.Random(3))
 
 
-def _chained_pairs() -> list[tuple]:
+def _chained_pairs(chance: random.Random) -> list[tuple]:
     """Runs whose records continue each other, but for a few that are lost."""
-    vectors = [packed([place % 97, -0.0, 0.5, place % 2]) for place in range(1500)]
+    vectors = [packed([-0.0, *(chance.uniform(-1, 1) for _ in range(3))]) for _ in range(1500)]
     return [
         (run_id, start // 100, start % 100, b"".join(vectors[start : start + size]), vectors[start + size])
         for run_id, size, starts in ((20, 4, range(1400)), (21, 4, range(1400, 1410)), (22, 3, range(30)))
