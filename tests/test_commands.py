@@ -52,11 +52,13 @@ def test_training_takes_its_input_size_from_the_batches_of_the_window_job(spark,
     assert ModelOutput(spark, f"{tmp_path}/model").load().shape == Shape(6, 128, 1)
 
 
-def test_a_query_runs_in_a_process_of_its_own_and_leaves_no_scratch_behind(data_dirs, tmp_path):
-    options = f"--conf spark.checkpoint.dir={tmp_path}/shared --conf spark.ui.enabled=false pyspark-shell"
+@pytest.mark.parametrize("setting", ["spark.checkpoint.dir", "spark.sql.warehouse.dir"])
+def test_a_query_runs_in_a_process_of_its_own_and_leaves_no_scratch_behind(data_dirs, tmp_path, setting):
+    options = f"--conf {setting}={tmp_path}/shared --conf spark.ui.enabled=false pyspark-shell"
     command = [sys.executable, "-m", "windrow.queries", "split_loss", data_dirs["odd"], f"--output={tmp_path}/result"]
-    environment = {**os.environ, "PYSPARK_SUBMIT_ARGS": options}
+    environment = {**os.environ, "PYSPARK_SUBMIT_ARGS": options, "SPARK_CONF_DIR": str(tmp_path)}
     # Capturing the output also waits for the JVM, which shares the pipes and ends a little later than Python.
     subprocess.run(command, cwd=PROJECT, env=environment, capture_output=True, check=True, timeout=300)
     assert sorted(pq.read_table(tmp_path / "result")["split_name"].to_pylist()) == ["train", "valid"]
+    assert (tmp_path / "shared").is_dir()
     assert not [path for path in (tmp_path / "shared").rglob("*") if path.is_file()]
