@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from windrow.functions import masks
+from windrow.functions.bounds import count_up_to, long_array
 from windrow.operators.joins import broadcast_if_small, row_bytes
 from windrow.sources.workspace import checkpointed
 
@@ -75,21 +76,21 @@ class RowOrder:
         key = F.struct(*self._groups, self._place)
         shared_ends = [min(start + overlap, self.total) - 1 for start in starts[1:]] if overlap else []
         first_keys, last_shared_keys = self._keys_at(starts[1:], shared_ends)
-        parts = rows.withColumn("part_no", _count_up_to(first_keys, len(starts) - 1, key))
+        parts = rows.withColumn("part_no", count_up_to(first_keys, len(starts) - 1, key))
         if overlap:
             own, previous = F.col("part_no"), F.col("part_no") - 1
             holders = F.when(key <= F.get(last_shared_keys, previous), F.array(previous, own)).otherwise(F.array(own))
             parts = parts.withColumn("part_no", F.explode(holders))
         rank = F.dense_rank().over(Window.partitionBy("part_no").orderBy(*self._groups, self._place))
-        position = F.get(_long_array(starts), "part_no") + rank - 1
+        position = F.get(long_array(starts), "part_no") + rank - 1
         return parts.repartitionById(n_tasks or len(starts), "part_no").select(position.alias(name), "*")
 
     def _keys_at(self, *position_lists: Sequence[int]) -> list[Column]:
         """For each list of positions, which has one per task at most, a constant array of their keys."""
         wanted = sorted({position for positions in position_lists for position in positions})
-        listed = _long_array(wanted)
+        listed = long_array(wanted)
         n_before, n_through = (
-            _count_up_to(listed, len(wanted), F.expr(f"_start + {size} - 1")) for size in ("0", "bit_count(_mask)")
+            count_up_to(listed, len(wanted), F.expr(f"_start + {size} - 1")) for size in ("0", "bit_count(_mask)")
         )
         bit = "filter(sequence(0, 63), bit -> getbit(_mask, bit) = 1)[int(_position - _start)]"
         key = F.struct(*self._groups, F.expr(f"shiftleft(_span, 6) + {bit}").alias(self._place))
@@ -134,17 +135,4 @@ def _range_start(ranges: list[Row]) -> Column:
     """The number of rows before the row's ``_range``, from one size per shuffle partition."""
     sizes = {row["_range"]: row.size for row in ranges}
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    return _long_array(starts)[F.col("_range")]
-
-
-def _long_array(values: Iterable[int]) -> Column:
-    """A constant array that costs one call into the JVM, however long it is."""
-    return F.from_json(F.lit(str(list(values))), "array<bigint>")
-
-
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many members of an array are no greater than the value, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(1, length).bit_length()))])
-    return F.aggregate(
-        strides, F.lit(0), lambda n, stride: F.when(F.get(ascending, n + stride - 1) <= value, n + stride).otherwise(n)
-    )
+    return long_array(starts)[F.col("_range")]
