@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from windrow.llm.exchange import BLOCKS_SCHEMA, MAX_FAN_OUT, Exchange
+from windrow.llm.arrays import scrambled
+from windrow.llm.exchange import BLOCKS_SCHEMA, MAX_FAN_OUT, Exchange, _unpack
+from windrow.llm.fingerprints import Fingerprinter, summarise_recurring
 
 
 @pytest.mark.parametrize(("fan_out", "n_passes"), [(27, 1), (3, 3)])
@@ -28,3 +30,27 @@ def test_more_buckets_take_more_shuffles_and_not_smaller_blocks(n_buckets, n_pas
     exchange = Exchange.of(n_buckets, n_tasks=1)
     assert exchange.n_passes == n_passes and exchange.fan_out <= MAX_FAN_OUT
     assert n_buckets <= exchange.fan_out**n_passes <= 1.1 * n_buckets
+
+
+def test_consecutive_senders_fill_all_buckets_of_the_first_shuffle():
+    ids = np.arange(27)
+    sent = pa.concat_tables(Exchange(3, 3, n_tasks=1).send(ids.view(np.uint64), [ids], sender) for sender in range(9))
+    assert sorted(sent["bucket"].to_pylist()) == list(range(27))
+
+
+def test_a_task_that_gets_its_rows_in_another_order_sends_them_the_same_way(cramped_spark, monkeypatch):
+    """After the loss of an executor, some receivers have read a task's first attempt and others read its second."""
+    monkeypatch.setattr("windrow.llm.exchange.MAX_FAN_OUT", 6)
+    monkeypatch.setattr(Exchange, "receive", lambda self, blocks, function, schema: blocks)
+
+    def extract(batch):
+        return scrambled(batch["doc_id"].to_numpy().view(np.uint64)), batch["doc_id"].to_numpy()
+
+    def first_stops(ascending: bool) -> dict[int, int]:
+        texts = cramped_spark.range(600).selectExpr("id AS doc_id", "binary('text') AS text")
+        texts = texts.sortWithinPartitions("doc_id", ascending=ascending)
+        blocks = summarise_recurring(texts, Fingerprinter(extract, None, "", bytes_each=4)).collect()
+        return {doc_id: bucket for bucket, block in blocks for doc_id in _unpack([bytes(block)])[0].tolist()}
+
+    first, second = first_stops(True), first_stops(False)
+    assert len(first) == 600 and first == second

@@ -40,10 +40,11 @@ class Exchange:
     def send(self, hashes: np.ndarray, columns: Columns, sender: int) -> pa.Table:
         """Blocks that take records to the buckets of their hashes. The first column holds 64-bit ids.
 
-        ``sender`` is any number that differs evenly between calls. It spreads the blocks until their last shuffle.
+        ``sender`` numbers the partition or bucket that the records come from, and spreads the blocks until their last
+        shuffle. It must not depend on the order of rows: a task that is run again has to send each record the same way.
         """
         n_buckets = self.fan_out**self.n_passes
-        return self._forward(0, sender % n_buckets, (hashes % n_buckets).astype(np.uint32), columns)
+        return self._forward(0, sender * self.fan_out % n_buckets, (hashes % n_buckets).astype(np.uint32), columns)
 
     def receive(self, blocks: DataFrame, function: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Call ``function`` with the number and the columns of each bucket."""

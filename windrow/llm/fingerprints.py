@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ def summarise_recurring(texts: DataFrame, method: Fingerprinter) -> DataFrame:
     frequent = spark.sparkContext.broadcast(_frequent(texts, method, bucket_size // 4))
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value[0]
+        known, sender = frequent.value[0], TaskContext.get().partitionId()
         for batch in slices_by_size(batches, "text", _EXTRACT_BYTES):
             fingerprints, doc_ids, *details = method.extract(batch)
             slots = np.zeros(len(doc_ids), np.uint32)
@@ -65,7 +66,7 @@ def summarise_recurring(texts: DataFrame, method: Fingerprinter) -> DataFrame:
                 slots[:] = np.where(known[nearest] == fingerprints, nearest + 1, 0)
                 fingerprints = np.where(slots, scrambled(fingerprints + doc_ids.view(np.uint64)), fingerprints)
             records = [doc_ids, fingerprints.astype(np.uint32), slots, *details]
-            yield from exchange.send(fingerprints >> 32, records, int(fingerprints.sum()) >> 32).to_batches()
+            yield from exchange.send(fingerprints >> 32, records, sender).to_batches()
 
     def count(bucket: int, doc_ids: np.ndarray, keys: np.ndarray, slots: np.ndarray, *details: np.ndarray) -> pa.Table:
         counts, owners = _count_keys(keys, doc_ids, method.owner(doc_ids, *details))
