@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.operators.joins import broadcast_if_small, lookup, measure_bytes
+from windrow.operators.joins import lookup, measure_bytes
+from windrow.settings import ceil_div, fits_broadcast, limit_tasks
 from windrow.sources.workspace import checkpointed
 
+# The share of a table of ids that a task aims for, and the most that it may hold as a hash table.
+_TASK_TABLE_BYTES = 8 << 20
+_MAX_TASK_TABLE_BYTES = 64 << 20
+
 
 def text_or_empty(name: str = "text") -> Column:
     """The column as text that is never null. Bytes that are no UTF-8 become replacement characters."""
@@ -25,8 +30,18 @@ def join_by_key(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
 
 
 def join_by_id(rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-    """Like ``join_by_key`` on ``doc_id``, for rows among which no id is frequent."""
-    return rows.join(broadcast_if_small(table, measure_bytes(table)), "doc_id", how)
+    """Like ``join_by_key`` on ``doc_id``, for rows among which no id is frequent.
+
+    A table that is too large to broadcast is dealt to a number of tasks that grows with it. While each task's share
+    fits a hash table, the rows stream past that, so their texts are neither sorted nor spilled.
+    """
+    spark, size = rows.sparkSession, measure_bytes(table)
+    if fits_broadcast(spark, size):
+        return rows.join(F.broadcast(table), "doc_id", how)
+    n_wanted = max(ceil_div(size, _TASK_TABLE_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = limit_tasks(spark, n_wanted)
+    strategy = "shuffle_hash" if size <= n_tasks * _MAX_TASK_TABLE_BYTES else "merge"
+    return rows.join(table.repartition(n_tasks, "doc_id").hint(strategy), "doc_id", how)
 
 
 def nested(docs: DataFrame) -> DataFrame:
