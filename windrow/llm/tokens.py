@@ -6,7 +6,7 @@ import json
 import os
 import string
 from collections.abc import Callable, Iterator, Sequence
-from itertools import count, pairwise
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -33,13 +33,14 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # First bytes of the UTF-8 forms of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_STOPS = b".,;:!?"
+_STOPS = b".,;:!?#$%&*()\"/"
 
 # Letters that are in normal form and change case one to one, with at most a space before them.
 _PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+\z"
 
 # Byte-level vocabularies spell the bytes that are no visible Latin-1 characters with code points from 256 on.
-_BYTE_SPELLING = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(256)))
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = np.array([256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)], "<u2")
 
 
 class _WordStyle(NamedTuple):
@@ -133,7 +134,7 @@ class Encoder:
         words = pc.utf8_lower(words) if self._style.lowers else words
         words = pc.ascii_ltrim(words, " ") if self._style.drops_space else words
         data, offsets = flat_bytes(words)
-        spelt, tokenize = data.tobytes().decode("latin-1").translate(_BYTE_SPELLING), self._tokenizer.model.tokenize
+        spelt, tokenize = _BYTE_SPELLING.take(data).tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
         ids, edges = [], [0]
         for start, end in pairwise(offsets.tolist()):
             ids += [token.id for token in tokenize(spelt[start:end])]
@@ -157,13 +158,14 @@ def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Offsets before the last white space of a run, between a letter and a stop, and around each text."""
+    """Offsets before a run's last white space, at a line's start, between a letter and a stop, and around texts."""
     before_visible = data[1:] > 0x20
     for byte in b"<" + _WIDE_SPACE_LEADS:
         before_visible &= data[1:] != byte
     at_stop = np.logical_or.reduce([data[1:] == byte for byte in _STOPS])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & before_visible
+    is_cut[1:-1] |= (data[:-1] == ord("\n")) & before_visible
     is_cut[1:-1] |= ((data[:-1] | 0x20) - np.uint8(ord("a")) < len(string.ascii_lowercase)) & at_stop
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
