@@ -7,6 +7,7 @@ from collections import Counter
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import AWKWARD_ROWS, documents, keyed, prose, sample_dir, sample_texts
+from tests.llm.test_tokens import PARTS, plain_ids
 from windrow.llm import defaults, queries
 from windrow.llm.quality import drop_low_quality, judge_quality, measure_texts
 
@@ -48,6 +49,15 @@ def test_measures_are_those_of_the_tokenizer(spark):
     assert found[5][0] == "Cyrillic"
 
 
+def test_counting_word_by_word_agrees_with_whole_texts_wherever_words_are_cut(spark):
+    piece_file, byte_file = defaults.quality_vocabularies()
+    rng, model = random.Random(4), SentencePieceProcessor(model_file=piece_file)
+    rows = [(doc_id, "".join(rng.choices(PARTS, k=rng.randint(1, 30)))) for doc_id in range(3000)]
+    measured = measure_texts(documents(spark, rows), piece_file, byte_file)
+    expected = {doc: (len(model.encode(text)), len(text) / len(plain_ids(f" {text}")[:-1])) for doc, text in rows}
+    assert keyed(measured, "n_tokens", "chars_per_byte_token") == expected
+
+
 def test_a_text_is_held_against_its_own_language_or_script(cramped_spark):
     rng = random.Random(10)
 

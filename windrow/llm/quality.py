@@ -112,6 +112,7 @@ def measure_texts(docs: DataFrame, piece_file: str, byte_file: str) -> DataFrame
     ``piece_file`` is a SentencePiece model with byte fallback; it gives ``n_tokens``, ``chars_per_token``,
     ``byte_fallback_share`` and ``token_entropy``. The entropy, in bits, is averaged over windows of 64 tokens, which
     makes it independent of the text's length. ``byte_file``, a byte-level vocabulary, gives ``chars_per_byte_token``.
+    Both see a space before the text, so that its first word is spelt like any other.
     """
     vocabularies = per_worker(docs.sparkSession, _Vocabularies, piece_file, byte_file)
     script_of = _script_table()

@@ -158,16 +158,22 @@ def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Offsets before a run's last white space, at a line's start, between a letter and a stop, and around texts."""
+    """Offsets before spaces, around the break that starts a line, between a letter and a stop, and around each text.
+
+    White space that ends a text stays in one piece, and so does a run of spaces, since vocabularies merge those.
+    """
     before_visible = data[1:] > 0x20
     for byte in b"<" + _WIDE_SPACE_LEADS:
         before_visible &= data[1:] != byte
-    at_stop = np.logical_or.reduce([data[1:] == byte for byte in _STOPS])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & before_visible
-    is_cut[1:-1] |= (data[:-1] == ord("\n")) & before_visible
-    is_cut[1:-1] |= ((data[:-1] | 0x20) - np.uint8(ord("a")) < len(string.ascii_lowercase)) & at_stop
     is_cut[text_offsets] = True
+    before_visible &= ~is_cut[1:-1]
+    is_space, starts_line = data == ord(" "), (data[:-1] == ord("\n")) & before_visible
+    is_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < len(string.ascii_lowercase)
+    at_stop = np.logical_or.reduce([data[1:] == byte for byte in _STOPS])
+    is_cut[1:-2] |= ~is_space[:-2] & is_space[1:-1] & before_visible[1:]
+    is_cut[:-2] |= starts_line
+    is_cut[1:-1] |= starts_line | (is_letter & (at_stop | is_space[1:]))
     return np.flatnonzero(is_cut)
 
 
