@@ -3,8 +3,9 @@
 import functools
 import json
 import random
+import re
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tests.frames import plan_of
 from tests.llm.corpora import AWKWARD_ROWS, by_id, documents, keyed, prose, sample_dir, sample_texts
 from windrow.llm import queries
 from windrow.llm.token_store import TokenStore, write_token_store
@@ -21,7 +23,7 @@ from windrow.llm.tokens import Encoder, vocabulary_file
 from windrow.llm.wavelet import BitPlane, WaveletMatrix
 
 PARTS = [*"    \n\n\t\r.,!?'<1ΣςİßÄÿ×µЖё\u0301\u0085\u00a0\u2003\u3000\x1c\x00日"]
-PARTS += ["The", "it", "'s", "'ll", "é", "<|endoftext|>"]
+PARTS += [*'#$%&*()"/', "The", "it", "'s", "'ll", "é", "<|endoftext|>"]
 
 
 @functools.cache
@@ -50,6 +52,13 @@ def test_encoding_by_words_gives_the_tokenizers_ids(variant, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_no_short_text_is_spelt_differently_because_of_its_neighbours(name):
+    texts = ["".join(chars) for length in range(5) for chars in product(" \n\ta.'é#", repeat=length)]
+    ids, offsets = both_encoders(name)[0].encode(pa.array(texts), end_id=0)
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [plain_ids(text, name) for text in texts]
+
+
 @settings(max_examples=60, deadline=None)
 @given(length=st.sampled_from([1, 2, 63, 64, 511, 512, 513, 3000]), skew=st.floats(1.05, 30), seed=st.integers(0, 99))
 def test_a_wavelet_matrix_answers_like_its_array(length, skew, seed):
@@ -77,6 +86,8 @@ def test_a_store_of_many_shards_reads_back_and_answers_lookups(cramped_spark, tm
     stored = keyed(store.documents(), "start", "n_tokens", "ids")
     assert stored == {doc: (starts[doc], len(ids[doc]), packed(ids[doc])) for doc in ids}
     assert sorted(store.tokens_between(2500, 9000).collect()) == tokens[2500:9000]
+    assert re.search("PushedFilters: .*part_offset", plan_of(store.tokens_between(2500, 9000), "formatted"))
+    assert store.tokens_between(len(tokens), len(tokens) + 5).count() == 0
     assert sorted(store.occurrences([0, 13, 50_000]).collect()) == [token for token in tokens if token[1] in (0, 13)]
     assert dict(store.counts([13, 50_000]).collect()) == {13: sum(token[1] == 13 for token in tokens), 50_000: 0}
 

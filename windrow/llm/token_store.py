@@ -18,11 +18,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from windrow.functions.bounds import count_up_to, long_array
 from windrow.llm.arrays import binary_column, offsets_of, slices_by_size
 from windrow.llm.corpus import identified, texts_of
 from windrow.llm.tokens import ENCODE_BYTES, TOKEN_ID, Encoder, per_worker
 from windrow.llm.wavelet import BitPlane, WaveletMatrix
-from windrow.settings import require_positive
+from windrow.settings import count_tasks, require_positive
+
+# A document is as much work for a task as this many rows of the tables that ``count_tasks`` is made for.
+_ROWS_PER_DOCUMENT = 25
+_SAMPLED_IDS_PER_PART = 50
 
 # A part is the range of documents that one task wrote; part_offset counts the part's ids before the shard.
 _SHARD_FILE = (
@@ -50,11 +55,22 @@ def write_token_store(
         if waiting:
             yield _shard_row(n_written, *map(np.concatenate, zip(*waiting)))
 
-    ordered = texts_of(identified(docs)).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = _in_id_order(texts_of(identified(docs)))
     ordered.mapInArrow(build, _SHARD_FILE).write.option("maxRecordsPerFile", 1).parquet(path)
     return TokenStore(docs.sparkSession, path)
 
 
+def _in_id_order(texts: DataFrame) -> DataFrame:
+    """Sort into parts of bounded size. Their bounds come from the ids alone; a range shuffle would read texts twice."""
+    n_docs = texts.count()
+    n_parts = count_tasks(texts.sparkSession, _ROWS_PER_DOCUMENT * n_docs)
+    sampled = texts.select("doc_id").sample(min(1.0, _SAMPLED_IDS_PER_PART * n_parts / max(1, n_docs)), seed=0)
+    ranges = np.array_split(np.sort(sampled.toArrow()["doc_id"].to_numpy()), n_parts)
+    first_ids = [int(ids[0]) for ids in ranges[1:] if len(ids)]
+    part = count_up_to(long_array(first_ids), len(first_ids), F.col("doc_id"))
+    return texts.withColumn("part", part).repartitionById(n_parts, "part").sortWithinPartitions("doc_id")
+
+
 def _shard_row(part_offset: int, doc_ids: np.ndarray, doc_lengths: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     matrix = WaveletMatrix.of(ids)
     row = {
@@ -125,6 +141,13 @@ class TokenStore:
                 yield shard.describe(some, shard.matrix.access(some))
 
         overlapping = self.shards.where((F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start))
+        # Files do not know their start, so the scan is given their parts and offsets to skip the others by.
+        first, last = overlapping.selectExpr("min((part, part_offset))", "max((part, part_offset))").first()
+        if first is not None:
+            overlapping = overlapping.where(
+                f"(part > {first.part} OR part = {first.part} AND part_offset >= {first.part_offset}) AND "
+                f"(part < {last.part} OR part = {last.part} AND part_offset <= {last.part_offset})"
+            )
         return _per_shard(overlapping, look_up, self._TOKENS)
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
