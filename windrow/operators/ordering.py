@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType
 from windrow.functions import masks
 from windrow.functions.bounds import count_up_to, long_array
 from windrow.operators.joins import broadcast_if_small, row_bytes
+from windrow.settings import fits_broadcast
 from windrow.sources.workspace import checkpointed
 
 FILE_ORDER = ("file_path", "line_no")
@@ -65,6 +66,13 @@ class RowOrder:
         position = F.col("_start") + masks.count_below("_mask", self._place)
         return joined.select(position.alias(name), *rows.columns)
 
+    def number_in_parts(self, rows: DataFrame, name: str, part_length: int) -> DataFrame:
+        """Like ``number`` for all rows, with each ``part_length`` positions in a partition; one shuffle at any size."""
+        starts = range(0, max(1, self.total), part_length)
+        if fits_broadcast(rows.sparkSession, self.size_bytes):
+            return self.number(rows, name).repartitionById(len(starts), F.expr(f"int({name} div {part_length})"))
+        return self.deal(rows, name, starts).drop("part_no")
+
     def deal(
         self, rows: DataFrame, name: str, starts: Sequence[int], overlap: int = 0, n_tasks: int | None = None
     ) -> DataFrame:

@@ -77,7 +77,7 @@ def _cut_into_segments(
     files = checkpointed(sizes.where("n_train > 0"))
     n_legs = ceil_div(files.agg(F.max("n_train")).first()[0] or 0, segment_rows * leg_segments)
 
-    placed = lookup(order.number(examples, "row_idx"), files, "file_path", order.size_bytes, "inner")
+    placed = lookup(order.number(examples, "row_idx"), files, "file_path", measure_bytes(files), "inner")
     rows = placed.selectExpr(
         "*",
         "n_rows - n_train AS n_valid",

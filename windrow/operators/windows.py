@@ -28,13 +28,15 @@ DOCUMENT_ORDER = ("seq_id", "start_pos")
 class TokenSequence:
     """Tokens at distinct positions from ``start`` up to, not including, ``end``.
 
-    The ``rows`` have a ``token_id``, and either their ``pos`` or the keys by which ``order`` finds it.
+    The ``rows`` have a ``token_id``, and either their ``pos`` or the keys by which ``order`` finds it, counting
+    from ``origin``.
     """
 
     rows: DataFrame
     start: int
     end: int
     order: RowOrder | None = None
+    origin: int = 0
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> TokenSequence:
@@ -59,7 +61,10 @@ class TokenSequence:
     @property
     def tokens(self) -> DataFrame:
         """The rows with their ``pos``."""
-        return self.order.number(self.rows, "pos") if self.order else self.rows
+        return self._from_origin(self.order.number(self.rows, "pos")) if self.order else self.rows
+
+    def _from_origin(self, numbered: DataFrame) -> DataFrame:
+        return numbered.withColumn("pos", F.col("pos") + self.origin)
 
     def in_parts(self, part_length: int, overlap: int) -> DataFrame:
         """The ``tokens`` after one shuffle into parts, numbered in ``part_no``, that end at multiples of the length.
@@ -69,7 +74,8 @@ class TokenSequence:
         first_part, last_part = self.start // part_length, max(self.start, self.end - 1) // part_length
         if self.order and not fits_broadcast(self.rows.sparkSession, self.order.size_bytes):
             starts = [self.start, *range((first_part + 1) * part_length, self.end, part_length)]
-            return self.order.deal(self.rows, "pos", starts, overlap)
+            dealt = self.order.deal(self.rows, "pos", [start - self.origin for start in starts], overlap)
+            return self._from_origin(dealt)
         parts = with_overlap(self.tokens, overlap, part_length, "part_no").where(f"part_no >= {first_part}")
         renumbered = parts.withColumn("part_no", F.expr(f"int(part_no - {first_part})"))
         return renumbered.repartitionById(last_part - first_part + 1, "part_no")

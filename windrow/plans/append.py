@@ -94,20 +94,24 @@ class GrowingWindows(WindowOutput):
         rejected_lines(inputs).write.parquet(f"{folder}/quarantine")
 
     def _continued(self, tokens: DataFrame, order_by: Sequence[str], previous: dict[str, Any]) -> TokenSequence:
-        """The last stored tokens, followed by the new ones."""
+        """The last stored tokens, followed by the new ones. The former get keys that order them by their position."""
         n_stored, tail = previous.get("n_tokens", 0), previous.get("tail", [])
         start = n_stored - len(tail)
-        tail_ids = F.lit(tail).cast("array<bigint>")
-        places = self.spark.range(start, n_stored, numPartitions=1).toDF("pos")
-        carried = places.withColumn("token_id", tail_ids[F.col("pos") - start])
-        order = RowOrder(tokens, order_by)
-        added = order.number(tokens, "pos").selectExpr(f"pos + {n_stored} AS pos", "token_id")
-        return TokenSequence(carried.unionByName(added), start, n_stored + order.total)
+        added = tokens.select(F.lit(True).alias("is_new"), *order_by, "token_id")
+        carried = self.spark.range(len(tail), numPartitions=1).select(
+            F.lit(False),
+            *(F.lit(0).cast(tokens.schema[key].dataType) for key in order_by[:-1]),
+            "id",
+            F.lit(tail).cast("array<bigint>")[F.col("id")],
+        )
+        rows = added.union(carried)
+        order = RowOrder(rows, ["is_new", *order_by])
+        return TokenSequence(rows, start, start + order.total, order, origin=start)
 
     def _last_tokens(self, sequence: TokenSequence, windows: DataFrame) -> list[int]:
         """The context of the window to come: from the last written window, or all tokens if they gave none."""
         size = self._settings.window_size
         if sequence.end - sequence.start <= size:
-            return [token_id for _, token_id in sorted(sequence.tokens.collect())]
+            return [token_id for _, token_id in sorted(sequence.tokens.select("pos", "token_id").collect())]
         (last,) = windows.where(f"window_idx = {sequence.end - size - 1}").select("context_ids", "target_id").collect()
         return [*last.context_ids[1:], last.target_id]

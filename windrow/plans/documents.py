@@ -26,14 +26,12 @@ def write_document_batches(
         require_well_formed(inputs)
     vocabulary, n_embeddings = counted_vocabulary(embedding_lines, dim)
     order = RowOrder(document_windows(feed, size), DOCUMENT_ORDER)
-    windows = order.number(document_windows(feed, size, vocabulary), "window_idx").selectExpr(
-        "window_idx", f"window_idx div {settings.batch_size} AS batch_no", *DOCUMENT_ORDER, "features", "target_vec"
-    )
+    windows = document_windows(feed, size, vocabulary).select(*DOCUMENT_ORDER, "features", "target_vec")
 
     output = WindowOutput(feed.sparkSession, output_path)
     folder = output.draft()
     rejected_lines(inputs).write.parquet(f"{folder}/quarantine")
-    stored = write_batch_ranges(windows, f"{folder}/windows", "window_idx", order.total, settings.batch_size)
+    stored = write_batch_ranges(windows, order, f"{folder}/windows", settings.batch_size, "window_idx")
     output.publish_statistics(folder, run_statistics(settings, n_embeddings, _count_tokens(feed), order.total))
     return stored
 

@@ -18,12 +18,11 @@ def merge_runs(pairs: DataFrame, output_path: str, settings: WindowSettings = Wi
     """
     kept = pairs.where(has_shape(settings))
     order = RowOrder(kept, RECORD_ORDER)
-    merged = order.number(distinct_records(kept), "pair_idx").selectExpr(
-        "pair_idx", f"pair_idx div {settings.batch_size} AS new_batch_no", *pairs.columns
-    )
     output = Versions(pairs.sparkSession, output_path)
     folder = output.draft()
     distinct_records(pairs.where(~has_shape(settings))).write.parquet(f"{folder}/quarantine")
-    stored = write_batch_ranges(merged, f"{folder}/pairs", "pair_idx", order.total, settings.batch_size)
+    stored = write_batch_ranges(
+        distinct_records(kept), order, f"{folder}/pairs", settings.batch_size, "pair_idx", "new_batch_no"
+    )
     output.publish(folder)
     return stored
