@@ -20,6 +20,11 @@ def mask_of(number: str) -> Column:
     return F.expr(f"coalesce(bit_or(shiftleft(1L, int({number} & 63))), 0L)")
 
 
+def holds(mask: str, number: str) -> Column:
+    """Whether a number of the mask's span is a member. A null mask has no members."""
+    return F.expr(f"getbit({mask}, int({number} & 63)) <=> 1")
+
+
 def count_below(mask: str, number: str) -> Column:
     """How many members of the mask are smaller than a number of the same span."""
     return F.expr(f"bit_count({mask} & ~shiftleft(-1L, int({number} & 63)))")
