@@ -1,17 +1,54 @@
 """Decisions about ids are applied to the documents with as little movement of text as their number allows."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tests.frames import plan_of
 from tests.llm.corpora import documents, keyed
-from windrow.llm.corpus import without_ids
+from windrow.llm.corpus import with_copies, without_ids
+from windrow.llm.exact_dedup import drop_exact_copies
+from windrow.settings import BROADCAST_BYTES_OPTION
+
+# Both ends of a span of 64, on either side of zero and at the limits of the type.
+EDGE_IDS = [-(2**63), -(2**63) + 63, -65, -64, -1, 0, 1, 62, 63, 64, 127, 2**63 - 64, 2**63 - 1]
+
+
+def moves_of_text(rows) -> list[str]:
+    return re.findall(r"\) (Exchange|Sort)\nInput .*(?:row|text)#", plan_of(rows, "formatted"))
 
 
 @pytest.mark.parametrize(("session", "n_shuffles"), [("spark", 0), ("cramped_spark", 1)])
 def test_texts_are_not_sorted_and_move_only_if_the_ids_are_too_many_to_broadcast(request, session, n_shuffles):
     docs = documents(request.getfixturevalue(session), [(1, "a"), (2, "b"), (3, None)])
     kept = without_ids(docs, docs.where("doc_id = 2"))
-    assert re.findall(r"\) (Exchange|Sort)\nInput .*row#", plan_of(kept, "formatted")) == ["Exchange"] * n_shuffles
+    assert moves_of_text(kept) == ["Exchange"] * n_shuffles
     assert keyed(kept, "text") == {1: ("a",), 3: (None,)}
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_neighbouring_and_extreme_ids_are_told_apart(request, session):
+    spark = request.getfixturevalue(session)
+    docs = documents(spark, [(doc_id, str(doc_id)) for doc_id in [*EDGE_IDS, None]])
+    counts = {doc_id: place % 4 for place, doc_id in enumerate(EDGE_IDS[1:])}
+    listed = spark.createDataFrame([*counts.items(), (None, 2), (5, 1)], "doc_id bigint, n_copies bigint")
+
+    kept, drawn = without_ids(docs, listed.where("n_copies > 1")), with_copies(docs, listed)
+
+    assert kept.dtypes == drawn.dtypes == docs.dtypes
+    assert keyed(kept, "text") == {doc: (str(doc),) for doc in [*EDGE_IDS, None] if counts.get(doc, 0) < 2}
+    assert Counter(int(row.text) for row in drawn.collect()) == Counter(counts)
+
+
+def test_dense_ids_are_broadcast_in_two_bytes_each(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_OPTION, str(2 * 6400))
+    docs = session.range(6400).selectExpr("id AS doc_id", "string(id) AS text")
+    kept = without_ids(docs, docs.where("doc_id % 10 > 0"))
+    assert moves_of_text(kept) == [] and keyed(kept).keys() == set(range(0, 6400, 10))
+
+
+def test_dropping_exact_copies_moves_no_text(spark):
+    kept = drop_exact_copies(documents(spark, [(1, "a b"), (2, "a  b"), (3, "c")]))
+    assert moves_of_text(kept) == [] and keyed(kept).keys() == {2, 3}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions import masks
 from windrow.operators.joins import lookup, measure_bytes
 from windrow.settings import ceil_div, fits_broadcast, limit_tasks
 from windrow.sources.workspace import checkpointed
@@ -29,33 +30,30 @@ def join_by_key(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     return lookup(rows, table, key, measure_bytes(table), how)
 
 
-def join_by_id(rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-    """Like ``join_by_key`` on ``doc_id``, for rows among which no id is frequent.
+def join_by_id(rows: DataFrame, table: DataFrame, how: str = "left", key: str = "doc_id") -> DataFrame:
+    """Like ``join_by_key``, for rows among which no value of the key is frequent.
 
     A table that is too large to broadcast is dealt to a number of tasks that grows with it. While each task's share
     fits a hash table, the rows stream past that, so their texts are neither sorted nor spilled.
     """
     spark, size = rows.sparkSession, measure_bytes(table)
     if fits_broadcast(spark, size):
-        return rows.join(F.broadcast(table), "doc_id", how)
+        return rows.join(F.broadcast(table), key, how)
     n_wanted = max(ceil_div(size, _TASK_TABLE_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
     n_tasks = limit_tasks(spark, n_wanted)
     strategy = "shuffle_hash" if size <= n_tasks * _MAX_TASK_TABLE_BYTES else "merge"
-    return rows.join(table.repartition(n_tasks, "doc_id").hint(strategy), "doc_id", how)
-
-
-def nested(docs: DataFrame) -> DataFrame:
-    """``doc_id``, and the whole ``row`` in one column, where its names cannot clash with an operator's."""
-    return docs.select("doc_id", F.struct("*").alias("row"))
-
-
-def _filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    return join_by_id(nested(docs), ids, how).select("row.*")
+    return rows.join(table.repartition(n_tasks, key).hint(strategy), key, how)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``ids``."""
-    return _filter_by_ids(docs, checkpointed(ids.select("doc_id")), "anti")
+    return _outside(docs, _id_masks(ids))
+
+
+def with_copies(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each document, with all its columns, as often as ``n_copies`` says for its ``doc_id``; without a count, never."""
+    copies = counts.where("n_copies > 0").selectExpr("doc_id", "explode(sequence(1, n_copies)) AS copy")
+    return _inside(docs, _id_masks(copies, "copy"))
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -68,6 +66,33 @@ def identified(docs: DataFrame) -> DataFrame:
     repeated = checkpointed(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return docs
+    repeated = _id_masks(repeated)
     rank = F.struct(F.col("text"), F.to_json(F.struct("*")))
-    chosen = _filter_by_ids(docs, repeated, "semi").groupBy("doc_id").agg(F.max_by(F.struct("*"), rank).alias("row"))
-    return _filter_by_ids(docs, repeated, "anti").union(chosen.select("row.*"))
+    chosen = _inside(docs, repeated).groupBy("doc_id").agg(F.max_by(F.struct("*"), rank).alias("row"))
+    return _outside(docs, repeated).union(chosen.select("row.*"))
+
+
+def _id_masks(ids: DataFrame, *layers: str) -> DataFrame:
+    """The ids as a stored table with a ``mask`` for each ``span`` of 64, and for each value of ``layers``.
+
+    Where ids are dense it has up to 64 times fewer rows. So it can be broadcast, and the texts stay where they are,
+    for a corpus that much larger.
+    """
+    numbers = ids.select(F.col("doc_id").cast("bigint"), *layers)
+    spans = numbers.groupBy(masks.span_of("doc_id").alias("span"), *layers)
+    return checkpointed(spans.agg(masks.mask_of("doc_id").alias("mask")).select("span", "mask"))
+
+
+def _inside(docs: DataFrame, id_masks: DataFrame) -> DataFrame:
+    """Each document once for every mask that holds its id."""
+    return _beside_masks(docs, id_masks, "inner").where(masks.holds("mask", "doc_id")).select("row.*")
+
+
+def _outside(docs: DataFrame, id_masks: DataFrame) -> DataFrame:
+    return _beside_masks(docs, id_masks, "left").where(~masks.holds("mask", "doc_id")).select("row.*")
+
+
+def _beside_masks(docs: DataFrame, id_masks: DataFrame, how: str) -> DataFrame:
+    """The whole ``row`` goes in one column, where its names cannot clash with those of the join."""
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    return join_by_id(rows.withColumn("span", masks.span_of("doc_id")), id_masks, how, key="span")

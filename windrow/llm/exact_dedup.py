@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.llm.corpus import identified, text_or_empty
+from windrow.llm.corpus import identified, text_or_empty, without_ids
 from windrow.settings import require_positive
 from windrow.sources.workspace import checkpointed
 
@@ -28,7 +28,17 @@ DEFAULT_COUNTERS = 20_000
 
 def mark_exact_copies(docs: DataFrame, counters: int = DEFAULT_COUNTERS) -> DataFrame:
     """For each document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
-    digests = checkpointed(identified(docs).select(*_digest_columns()))
+    return _marks(identified(docs), counters)
+
+
+def drop_exact_copies(docs: DataFrame, counters: int = DEFAULT_COUNTERS) -> DataFrame:
+    """The documents that stay, with all their columns. Each text is hashed once, and only the digests are grouped."""
+    docs = identified(docs)
+    return without_ids(docs, _marks(docs, counters).where("NOT kept"))
+
+
+def _marks(docs: DataFrame, counters: int) -> DataFrame:
+    digests = checkpointed(docs.select(*_digest_columns()))
     winners = F.broadcast(frequent_winners(digests, counters))
     group = Window.partitionBy("text_sha256")
     frequent = digests.join(winners, "text_sha256")
@@ -39,15 +49,6 @@ def mark_exact_copies(docs: DataFrame, counters: int = DEFAULT_COUNTERS) -> Data
     return frequent.unionByName(rare).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
 
-def drop_exact_copies(docs: DataFrame, counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """The documents that stay, with all their columns. Copies of frequent texts never reach the shuffle."""
-    rows = identified(docs).select(*_digest_columns(), F.struct("*").alias("row"))
-    winners = F.broadcast(frequent_winners(checkpointed(rows.drop("row")), counters))
-    remaining = rows.join(winners, "text_sha256", "left").where("keep_id IS NULL OR keep_id = doc_id")
-    place = F.row_number().over(Window.partitionBy("text_sha256").orderBy(_rank()))
-    return remaining.withColumn("place", place).where("place = 1").select("row.*")
-
-
 def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
     """``keep_id`` and ``group_size`` of every repeated digest with more than one in ``counters + 1`` of the rows.
 

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.corpus import identified, join_by_id, nested, text_or_empty
+from windrow.llm.corpus import identified, text_or_empty, with_copies
 from windrow.llm.domains import domain_posteriors
 from windrow.settings import count_tasks
 from windrow.sources.workspace import checkpointed
@@ -69,10 +69,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, mixture: Mixture) -> Data
 def mix(docs: DataFrame, labelled: DataFrame, mixture: Mixture) -> DataFrame:
     """Each document, with all its columns, as often as it was drawn."""
     docs = identified(docs)
-    rates = fit_rates(domain_posteriors(docs, labelled, list(mixture.domain_weights)), mixture)
-    drawn = checkpointed(rates.where("n_copies > 0").select("doc_id", "n_copies"))
-    chosen = join_by_id(nested(docs), drawn, "inner")
-    return chosen.withColumn("copy", F.expr("explode(sequence(1, n_copies))")).select("row.*")
+    return with_copies(docs, fit_rates(domain_posteriors(docs, labelled, list(mixture.domain_weights)), mixture))
 
 
 def fit_rates(members: DataFrame, mixture: Mixture) -> DataFrame:
