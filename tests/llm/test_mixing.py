@@ -33,6 +33,29 @@ def test_expected_and_drawn_totals_meet_the_targets(spark):
     assert by_source[["big", "small"]].tolist() == pytest.approx([(1 - unweighted) / 2] * 2, abs=1e-3)
 
 
+@pytest.mark.parametrize("session, n_hot", [("spark", 0), ("cramped_spark", 3000)])
+def test_each_of_thousands_of_sources_meets_its_own_target(request, session, n_hot):
+    sources = [f"s{n}" for n in range(3000) for _ in range(1 + n % 3)] + ["hot"] * n_hot + ["warm"] * (n_hot // 35)
+    random.Random(13).shuffle(sources)
+    rows = [(n, source, 50 + n % 7, [1.0]) for n, source in enumerate(sources)]
+    members = request.getfixturevalue(session).createDataFrame([*rows, (-1, "wordless", 0, [1.0])], MEMBERS)
+    rated = fit_rates(members, Mixture({"a": 1}, budget=0.6)).where("n_tokens > 0").toPandas()
+    weights = rated.groupby("source").n_tokens.sum() ** 0.5
+    reached = (rated.rate * rated.n_tokens).groupby(rated.source).sum() / (0.6 * rated.n_tokens.sum())
+    assert len(rated) == len(rows)
+    np.testing.assert_allclose(reached, weights / weights.sum(), rtol=0.02)
+
+
+def test_rates_do_not_depend_on_which_sources_are_gathered(spark):
+    members = soft_members(spark).selectExpr(
+        "doc_id", "if(source = 'big', source, string(int(sqrt(doc_id)))) AS source", "n_tokens", "posterior"
+    )
+    weights = {source: size**0.5 for source, size in members.groupBy("source").sum("n_tokens").collect()}
+    mixtures = (Mixture({"a": 2, "b": 1, "c": 1}, given, max_rate=2, max_steps=12) for given in (None, weights))
+    gathered, listed = (fit_rates(members, mixture).toPandas().sort_values("doc_id").rate for mixture in mixtures)
+    np.testing.assert_allclose(gathered, listed, atol=1e-9)
+
+
 def test_targets_out_of_reach_give_the_least_squares_solution(spark):
     members = spark.createDataFrame([(1, "s", 900, [1.0, 0.0]), (2, "s", 100, [0.2, 0.8])], MEMBERS)
     rates = keyed(fit_rates(members, Mixture({"a": 1, "b": 1}, max_rate=2)), "rate")

@@ -8,6 +8,9 @@ targets cannot all be met, that is the nearest mix that can.
 A step is one pass over a narrow table that returns only the totals. Tasks rebuild their documents' rates from the
 short history of steps, so nothing is stored or shuffled per step and a lost executor loses no state.
 
+There may be any number of sources. When they are weighted by size, each small one is first gathered in one task,
+which works out its target and its misses by itself. Only the totals of the large ones, a few per task, are collected.
+
 A null source counts as the source "". A text without words has no bearing on any total. Rows without an id or with
 a repeated one: see ``corpus.identified``.
 """
@@ -17,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,27 +30,30 @@ from pyspark.sql import functions as F
 
 from windrow.llm.corpus import identified, text_or_empty, with_copies
 from windrow.llm.domains import domain_posteriors
-from windrow.settings import count_tasks
+from windrow.settings import ceil_div, count_tasks
 from windrow.sources.workspace import checkpointed
 
 # Every document counts once among the domains and once among the sources, so the gradient is 2-Lipschitz.
 _STEP_SIZE = 0.5
 
+# Sources are dealt out in parts of a task's share of the documents, so that the tasks' loads even out.
+_PARTS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Mixture:
     """The mix is to hold ``budget`` times the corpus's tokens, with no document more than ``max_rate`` times.
 
     Weights are relative, and those of domains or sources without tokens go to the others. Without
-    ``source_weights``, the ``max_sources`` largest sources are weighted by their tokens to the power
-    ``source_exponent``. Sources without a weight are pooled and keep their share of the corpus. The fit ends when no
-    total misses by more than ``tolerance`` of the budget, when the totals stand still, or after ``max_steps``.
+    ``source_weights``, every source is weighted by its tokens to the power ``source_exponent``. With them, the sources
+    that they leave out are pooled and keep their share of the corpus. The fit ends when neither a domain's miss nor
+    the sum of the sources' misses exceeds ``tolerance`` of the budget, when the totals stand still, or after
+    ``max_steps``.
     """
 
     domain_weights: Mapping[str, float]
     source_weights: Mapping[str, float] | None = None
     source_exponent: float = 0.5
-    max_sources: int = 1000
     budget: float = 1.0
     max_rate: float = 4.0
     tolerance: float = 5e-4
@@ -78,88 +85,175 @@ def fit_rates(members: DataFrame, mixture: Mixture) -> DataFrame:
     The posterior is in the order of ``domain_weights``. The draw depends only on the id and the seed.
     """
     members = checkpointed(members.select("doc_id", text_or_empty("source"), "n_tokens", "posterior"))
-    members = members.coalesce(count_tasks(members.sparkSession, members.count()))
-    source_weights = mixture.source_weights or _tempered_weights(members, mixture)
-    descent = _Descent(list(source_weights), len(mixture.domain_weights), mixture.budget, mixture.max_rate)
-    totals = previous = descent.totals(members)
-    available = totals / mixture.budget
-    targets = _targets(totals, mixture.domain_weights, source_weights)
+    n_docs = members.count()
+    if mixture.source_weights:
+        sources, tempering = list(mixture.source_weights), None
+    else:
+        sizes = checkpointed(members.groupBy("source").agg(F.count("*").alias("docs"), F.sum("n_tokens").alias("size")))
+        tempering = _Tempering.of(sizes, mixture)
+        members, sources = _gather_sources(members, sizes, n_docs)
+    members = members.coalesce(count_tasks(members.sparkSession, n_docs))
+    descent = _Descent(sources, tempering, len(mixture.domain_weights), mixture.budget, mixture.max_rate)
+    totals, gathered = descent.totals(members)
+    previous, available = totals, totals / mixture.budget
+    targets = _targets(totals, mixture, tempering)
     allowance = mixture.tolerance * totals[: descent.n_domains].sum()
 
-    def relative_miss(reached: np.ndarray) -> np.ndarray:
-        return np.divide(reached - targets, available, out=np.zeros_like(targets), where=available > 0)
+    def distance(other: np.ndarray, of_gathered: float) -> float:
+        """Sources count together, since among many each one alone is smaller than the allowance."""
+        of_domains, of_sources = np.split(np.abs(totals - other), [descent.n_domains])
+        return max(of_domains.max(), of_sources.sum() + of_gathered)
+
+    def loss() -> float:
+        return _relative_miss(totals, targets, available) @ (totals - targets) + gathered.loss
 
     n_descents = 0
-    while len(descent.steps) < mixture.max_steps and np.abs(totals - targets).max() > allowance:
+    while len(descent.steps) < mixture.max_steps and distance(targets, gathered.from_targets) > allowance:
         momentum = n_descents / (n_descents + 3)
         ahead = totals + momentum * (totals - previous)
-        descent = replace(descent, steps=(*descent.steps, (momentum, relative_miss(ahead))))
-        previous, totals = totals, descent.totals(members)
-        if max(np.abs(totals - previous).max(), np.abs(totals - ahead).max()) < allowance / 20:
+        descent = replace(descent, steps=(*descent.steps, (momentum, _relative_miss(ahead, targets, available))))
+        previous, previous_loss = totals, loss()
+        totals, gathered = descent.totals(members)
+        if max(distance(previous, gathered.from_previous), distance(ahead, gathered.from_ahead)) < allowance / 20:
             break
-        overshot = relative_miss(totals) @ (totals - targets) > relative_miss(previous) @ (previous - targets)
-        n_descents = 0 if overshot else n_descents + 1
+        n_descents = 0 if loss() > previous_loss else n_descents + 1
 
     def add_rates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.append_column("rate", pa.array(descent.rates(batch))) for batch in batches)
+        for batch in descent.whole_sources(batches):
+            rates, _ = descent.replay(batch)
+            yield batch.append_column("rate", pa.array(rates))
 
     rated = members.mapInArrow(add_rates, members.withColumn("rate", F.lit(None).cast("double")).schema)
     uniform = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(mixture.seed)), 11) / float(1 << 53)
     return rated.withColumn("n_copies", F.floor(F.col("rate") + uniform))
 
 
-def _tempered_weights(members: DataFrame, mixture: Mixture) -> dict[str, float]:
-    sizes = members.groupBy("source").agg(F.sum("n_tokens").alias("size"))
-    largest = sizes.orderBy(F.desc("size"), "source").limit(mixture.max_sources)
-    return {source: size**mixture.source_exponent for source, size in largest.collect()}
+def _gather_sources(members: DataFrame, sizes: DataFrame, n_docs: int) -> tuple[DataFrame, list[str]]:
+    """The members with each source in one run of rows, and the sources that are too large for that and lie in parts."""
+    n_tasks = count_tasks(members.sparkSession, n_docs)
+    part_rows = max(1, ceil_div(n_docs, _PARTS_PER_TASK * n_tasks))
+    large = sizes.select("source", F.ceil(F.col("docs") / part_rows).alias("n_parts")).where("n_parts > 1")
+    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_parts", F.lit(1)))
+    dealt = members.join(F.broadcast(large), "source", "left").repartition(n_tasks, "source", part)
+    in_runs = dealt.select(members.columns).sortWithinPartitions("source", "doc_id")
+    return checkpointed(in_runs), sorted(row.source for row in large.collect())
 
 
-def _targets(unmixed: np.ndarray, domain_weights: Mapping, source_weights: Mapping) -> np.ndarray:
-    """The tokens wanted of each domain, each weighted source and the pool, given those at one rate for all."""
+def _targets(unmixed: np.ndarray, mixture: Mixture, tempering: _Tempering | None) -> np.ndarray:
+    """The tokens wanted of each domain, each listed source and the pool, given those at one rate for all."""
 
     def shared_out(tokens: np.ndarray, weights: Mapping[str, float]) -> np.ndarray:
         shares = np.array(list(weights.values())) * (tokens > 0)
         return shares / shares.sum() * tokens.sum() if shares.any() else np.zeros_like(tokens)
 
-    of_domains, of_sources, of_pool = np.split(unmixed, [len(domain_weights), -1])
-    return np.concatenate([shared_out(of_domains, domain_weights), shared_out(of_sources, source_weights), of_pool])
+    of_domains, of_sources, of_pool = np.split(unmixed, [len(mixture.domain_weights), -1])
+    if tempering:
+        for_sources = tempering.targets(of_sources / mixture.budget)
+    else:
+        for_sources = shared_out(of_sources, mixture.source_weights)
+    return np.concatenate([shared_out(of_domains, mixture.domain_weights), for_sources, of_pool])
+
+
+def _relative_miss(reached: np.ndarray, targets: np.ndarray, available: np.ndarray) -> np.ndarray:
+    return np.divide(reached - targets, available, out=np.zeros_like(targets), where=available > 0)
+
+
+@dataclass(frozen=True)
+class _Tempering:
+    """A source is to give ``scale`` times its tokens to the power ``exponent``."""
+
+    exponent: float
+    scale: float
+
+    @classmethod
+    def of(cls, sizes: DataFrame, mixture: Mixture) -> _Tempering:
+        weight = F.pow("size", F.lit(mixture.source_exponent))
+        n_tokens, weights = sizes.where("size > 0").agg(F.sum("size"), F.sum(weight)).first()
+        return cls(mixture.source_exponent, mixture.budget * n_tokens / weights if weights else 0.0)
+
+    def targets(self, available: np.ndarray) -> np.ndarray:
+        return self.scale * np.power(available, self.exponent, out=np.zeros_like(available), where=available > 0)
+
+
+class _Gathered(NamedTuple):
+    """Sums over the gathered sources: their part of the loss, and how far their totals lie from three other points."""
+
+    loss: float
+    from_targets: float
+    from_previous: float
+    from_ahead: float
 
 
 @dataclass(frozen=True)
 class _Descent:
-    """The steps so far: for each, its momentum and the relative misses of the domains, the sources and the pool."""
+    """The steps so far: for each, its momentum and the relative misses of the domains, the ``sources`` and the pool.
+
+    With a ``tempering`` the pool is empty: every source that is not listed is gathered and has a target of its own.
+    """
 
     sources: list[str]
+    tempering: _Tempering | None
     n_domains: int
     first_rate: float
     max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
 
-    def rates(self, batch: pa.RecordBatch) -> np.ndarray:
-        posteriors, source = self._memberships(batch)
+    def whole_sources(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same rows in batches that never end inside a gathered source."""
+        listed, held = set(self.sources), []
+        for batch in filter(len, batches):
+            last = batch["source"][-1]
+            may_go_on = self.tempering and last.as_py() not in listed
+            cut = pc.index(batch["source"], last).as_py() if may_go_on else batch.num_rows
+            if cut or (held and held[0]["source"][0] != last):
+                yield from pa.Table.from_batches([*held, batch[:cut]]).combine_chunks().to_batches()
+                held = []
+            if may_go_on:
+                held.append(batch[cut:])
+        if held:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+    def replay(self, batch: pa.RecordBatch) -> tuple[np.ndarray, _Gathered]:
+        """The rates in a batch of whole sources after all steps, and where its gathered sources stand."""
+        posteriors, source, is_gathered = self._memberships(batch)
+        own, tokens = batch["source"].dictionary_encode().indices.to_numpy(), batch["n_tokens"].to_numpy() * is_gathered
+        available = np.bincount(own, tokens)
+        targets = self.tempering.targets(available) if self.tempering else np.zeros_like(available)
         rates = previous = np.full(batch.num_rows, float(self.first_rate))
+        totals = before = ahead = self.first_rate * available
         for momentum, misses in self.steps:
-            gradient = posteriors @ misses[: self.n_domains] + misses[self.n_domains + source]
+            ahead = totals + momentum * (totals - before)
+            of_source = misses[self.n_domains + source] + _relative_miss(ahead, targets, available)[own]
+            gradient = posteriors @ misses[: self.n_domains] + of_source
             moved = rates + momentum * (rates - previous) - _STEP_SIZE * gradient
             previous, rates = rates, moved.clip(0, self.max_rate)
-        return rates
+            before, totals = totals, np.bincount(own, rates * tokens)
+        loss = _relative_miss(totals, targets, available) @ (totals - targets)
+        return rates, _Gathered(loss, *(np.abs(totals - other).sum() for other in (targets, before, ahead)))
 
-    def totals(self, members: DataFrame) -> np.ndarray:
-        """The expected tokens of each domain, each source and the pool."""
+    def totals(self, members: DataFrame) -> tuple[np.ndarray, _Gathered]:
+        """The expected tokens of each domain, each listed source and the pool, and where the gathered sources stand."""
         n_totals = self.n_domains + len(self.sources) + 1
+        n_sums = n_totals + len(_Gathered._fields)
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(n_totals)
-            for batch in batches:
-                posteriors, source = self._memberships(batch)
-                tokens = self.rates(batch) * batch["n_tokens"].to_numpy()
-                sums += np.append(tokens @ posteriors, np.bincount(source, tokens, len(self.sources) + 1))
-            yield pa.record_batch({"total": np.arange(n_totals), "tokens": sums})
-
-        partial_sums = members.mapInArrow(add_up, "total bigint, tokens double")
-        sums = dict(partial_sums.groupBy("total").sum("tokens").collect())
-        return np.array([sums.get(total, 0.0) for total in range(n_totals)])
-
-    def _memberships(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        source = pc.index_in(batch["source"], pa.array(self.sources, pa.string())).fill_null(len(self.sources))
-        return batch["posterior"].flatten().to_numpy().reshape(-1, self.n_domains), source.to_numpy()
+            sums = np.zeros(n_sums)
+            for batch in self.whole_sources(batches):
+                posteriors, source, is_gathered = self._memberships(batch)
+                rates, gathered = self.replay(batch)
+                tokens = rates * batch["n_tokens"].to_numpy()
+                of_sources = np.bincount(source, tokens * ~is_gathered, len(self.sources) + 1)
+                sums += np.concatenate([tokens @ posteriors, of_sources, gathered])
+            yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+        partial_sums = members.mapInArrow(add_up, "place bigint, value double")
+        found = dict(partial_sums.groupBy("place").sum("value").collect())
+        sums = np.array([found.get(place, 0.0) for place in range(n_sums)])
+        return sums[:n_totals], _Gathered(*sums[n_totals:])
+
+    def _memberships(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each document's posteriors, its source's place in the list, and whether that source is gathered instead."""
+        listed = pc.index_in(batch["source"], pa.array(self.sources, pa.string()))
+        source = listed.fill_null(len(self.sources)).to_numpy()
+        is_gathered = (source == len(self.sources)) & (self.tempering is not None)
+        return batch["posterior"].flatten().to_numpy().reshape(-1, self.n_domains), source, is_gathered
