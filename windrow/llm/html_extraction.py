@@ -1,7 +1,7 @@
-"""The main text of web pages: what fills the article's slot in the template of the page's host.
+"""The main text of web pages: what fills the article's slot in the template of the page's layout.
 
 The template tells which text is fixed, which elements are repeated records such as comments and teasers, and how
-much varying prose each slot holds over all pages of the host. The article is found by following the most prose
+much varying prose each slot holds over all pages of the layout. The article is found by following the most prose
 inwards, so even a page with a very short article gets the right slot. Markup that declares itself a menu, an advert
 or the like counts for nothing, and markup that declares itself the article takes precedence.
 
@@ -13,17 +13,17 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.arrays import slices_by_size
-from windrow.llm.corpus import join_by_key, text_or_empty
+from windrow.llm.corpus import text_or_empty
 from windrow.llm.html_pages import CONTAINERS, KIND_MASK, START, Block, Element, Page
-from windrow.llm.html_templates import PARSE_BYTES, deduce_templates
-from windrow.sources.workspace import checkpointed
+from windrow.llm.html_templates import PARSE_BYTES, with_templates
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
@@ -37,21 +37,26 @@ def extract_main_text(pages: DataFrame, min_support: float = 0.1) -> DataFrame:
     name = F.regexp_extract(F.lower("url"), _HOST, 1)
     host = F.when(name != "", F.xxhash64(name)).alias("host")
     pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), host, text_or_empty("html"))
-    templated = join_by_key(pages, checkpointed(deduce_templates(pages, min_support)), "host")
-    return templated.mapInArrow(_extract, "page_id bigint, url string, text string")
+    return with_templates(pages, min_support).mapInArrow(_extract, "page_id bigint, url string, text string")
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices_by_size(batches, "html", PARSE_BYTES):
-        hosts = batch["host"].to_pylist()
-        a_row_of = {host: row for row, host in enumerate(hosts)}
-        templates = {host: _Template(batch["template"][row].as_py() or []) for host, row in a_row_of.items()}
+        layouts = batch["layout"].to_pylist()
+        a_row_of = {layout: row for row, layout in enumerate(layouts)}
+        layers = {layout: _layers(batch["template"][row].as_py() or []) for layout, row in a_row_of.items()}
         pages = map(Page, batch["html"].to_pylist())
-        texts = [_Slots(page, templates[host]).article() for host, page in zip(hosts, pages)]
+        texts = [_Slots(page, _Template(page, layers[layout])).article() for layout, page in zip(layouts, pages)]
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
 
-class _Template:
+def _layers(members: list[dict]) -> list[_Layer]:
+    return [_Layer(list(layer)) for _, layer in groupby(members, itemgetter("depth"))]
+
+
+class _Layer:
+    """What was deduced at one depth."""
+
     def __init__(self, members: list[dict]) -> None:
         self.members = {member["token"]: member for member in members}
         elements = [m for m in members if m["token"] & KIND_MASK == START and m["class_id"] is not None]
@@ -59,15 +64,51 @@ class _Template:
         n_fields = Counter(e["class_id"] for e in elements if e["prose"] and e["occurrences"] > e["pages"])
         self.record_roles = {element["token"] for element in elements if n_fields[element["class_id"]] > 1}
 
+    def goes_with_tags(self, block: Block) -> bool:
+        return block.token in self.members and self.members[block.token]["class_id"] in self._classes_with_tags
+
     def writes(self, block: Block) -> bool:
         """Whether the text is the template's own. Text that pages merely share has no tag in its class."""
-        text = self.members.get(block.token)
-        if text is None or text["class_id"] not in self._classes_with_tags:
+        if not self.goes_with_tags(block):
             return False
+        text = self.members[block.token]
         fills_element = text["class_id"] == self.members.get(block.element.role, {}).get("class_id")
         return (fills_element and block.element.tag != "h1") or text["pages"] >= _PAGES_FOR_LOOSE_TEXT
 
 
+class _Template:
+    """The layers that hold for a page. An inner one rests on fewer pages, so it adds to the outer ones' findings."""
+
+    def __init__(self, page: Page, layers: list[_Layer]) -> None:
+        self.members: dict[int, dict] = {}
+        self.record_roles: set[int] = set()
+        self._fixed: set[int] = set()
+        for layer in layers:
+            if self.members and self._is_of_copies(page, layer):
+                break
+            self._fixed |= {block.token for block in page.blocks if self._adds(layer, block)}
+            self.record_roles |= {role for role in layer.record_roles if role not in self.members}
+            self.members = layer.members | self.members if self.members else layer.members
+
+    def writes(self, block: Block) -> bool:
+        return block.token in self._fixed
+
+    def _adds(self, layer: _Layer, block: Block) -> bool:
+        """A few pages may agree by chance on what varies in the outer layout."""
+        return layer.writes(block) and (
+            block.element.role not in self.members or layer.members[block.token]["pages"] >= _PAGES_FOR_LOOSE_TEXT
+        )
+
+    def _is_of_copies(self, page: Page, layer: _Layer) -> bool:
+        """Pages share an article, not a layout, if they agree on the outer slots' headline or most of their prose."""
+        if not all(layer.goes_with_tags(block) for block in page.blocks if block.element.tag == "h1"):
+            return False
+        varying = [block for block in page.blocks if block.element.role in self.members and not self.writes(block)]
+        has_headline = any(block.element.tag == "h1" and block.token not in self.members for block in varying)
+        repeated = sum(block.prose for block in varying if layer.goes_with_tags(block))
+        return has_headline or 2 * repeated > sum(block.prose for block in varying)
+
+
 class _Slots:
     """A page laid over its template."""
 

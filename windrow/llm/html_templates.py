@@ -4,6 +4,9 @@ A token's occurrence vector says how often it stands in each page of its host. T
 writes have the same vector, so they form a class. A class is valid if on every page its tokens come in one order
 and nest with the stronger classes. The valid classes are the template, and the gaps between their tokens its slots.
 
+A host may have many layouts. Pages that share an element which is too rare for the host's template form a layout of
+their own, and the deduction is repeated on them, and so on inside that layout until no shared element is left over.
+
 Vectors are compared by a hash that is combined page by page, so no task ever holds a host, however large.
 """
 
@@ -11,9 +14,10 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.arrays import slices_by_size
@@ -28,23 +32,60 @@ _LONGS = pa.list_(pa.int64())
 
 
 def deduce_templates(pages: DataFrame, min_support: float = 0.1) -> DataFrame:
-    """For each ``host`` of pages with ``html``, the tokens of its ``template``. Identical pages count once.
+    """For each ``layout`` of pages with ``host`` and ``html``, the tokens of its ``template``.
 
     A token has its ``class_id``, the ``parent_class`` in whose slot that lies, the number of its ``pages`` and of its
     ``occurrences``, and for an element the mean ``prose`` directly in it. One without a valid class only fills slots,
-    and has a null ``class_id``. A token must stand in two pages and in ``min_support`` of the host's, so a template
-    has at most 1 / ``min_support`` times the tokens of a mean page.
+    and has a null ``class_id``. Identical pages count once.
+
+    The host itself is the layout of ``depth`` 0, and a template includes those of the layouts around it. A token must
+    stand in two pages and in ``min_support`` of its layout's, so each depth has at most 1 / ``min_support`` times the
+    tokens of a mean page. Rarer elements lead to the next depth.
     """
+    return _deduce_layouts(pages, min_support)[0]
+
+
+def with_templates(pages: DataFrame, min_support: float = 0.1) -> DataFrame:
+    """The pages, each with its innermost ``layout`` and that layout's ``template``."""
+    templates, inner_pages = map(checkpointed, _deduce_layouts(pages, min_support))
+    keyed = pages.withColumn("page_key", _page_key(F.xxhash64("html")))
+    placed = join_by_key(keyed, inner_pages, "page_key").withColumn("layout", F.coalesce("layout", "host"))
+    return join_by_key(placed.drop("page_key"), templates, "layout")
+
+
+def _deduce_layouts(pages: DataFrame, min_support: float) -> tuple[DataFrame, DataFrame]:
+    """The templates, and by ``page_key`` the innermost ``layout`` of each page for which that is not its host."""
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
     sources = pages.where(F.col("host").isNotNull()).select("host", F.xxhash64("html").alias("page"), "html")
     schema = "host bigint, page bigint, tokens array<bigint>, counts array<bigint>, prose array<bigint>"
-    sequences = checkpointed(sources.mapInArrow(_tokenise, schema).distinct())
+    sequences = checkpointed(sources.mapInArrow(_tokenise, schema).distinct()).withColumn("layout", F.col("host"))
+
+    templates, places = [], []
+    while True:
+        depth = F.lit(len(templates)).alias("depth")
+        shared = _shared_tokens(sequences, min_support)
+        own = _templates(sequences, shared.where("is_frequent"), depth)
+        templates.append(checkpointed(_with_outer(own, sequences, templates[-1]) if templates else own))
+        places.append(sequences.select(_page_key(F.col("page")).alias("page_key"), "layout", depth))
+        rare = shared.where("NOT is_frequent")
+        if rare.isEmpty():
+            break
+        sequences = _inner_layouts(sequences, rare)
+    inner_pages = reduce(DataFrame.union, places).where("depth > 0").groupBy("page_key")
+    return reduce(DataFrame.union, templates), inner_pages.agg(F.max_by("layout", "depth").alias("layout"))
+
+
+def _page_key(page: Column) -> Column:
+    return F.xxhash64(F.col("host").cast("bigint"), page)
+
 
+def _shared_tokens(sequences: DataFrame, min_support: float) -> DataFrame:
+    """Each layout's frequent tokens, and the rare elements that two or more of its pages share."""
     vectors = (
-        sequences.select("host", "page", F.inline(F.arrays_zip("tokens", "counts", "prose")))
+        sequences.select("layout", "page", F.inline(F.arrays_zip("tokens", "counts", "prose")))
         .where("counts > 0")
-        .groupBy("host", F.col("tokens").alias("token"))
+        .groupBy("layout", F.col("tokens").alias("token"))
         .agg(
             F.bit_xor(F.xxhash64("page", "counts")).alias("class_id"),
             F.count("*").alias("pages"),
@@ -53,23 +94,49 @@ def deduce_templates(pages: DataFrame, min_support: float = 0.1) -> DataFrame:
         )
         .where("pages > 1")
     )
-    host_sizes = checkpointed(sequences.groupBy("host").count())
-    is_frequent = F.col("pages") >= min_support * F.col("count")
-    frequent = checkpointed(join_by_key(vectors, host_sizes, "host").where(is_frequent).drop("count"))
+    sized = join_by_key(vectors, checkpointed(sequences.groupBy("layout").count()), "layout")
+    marked = sized.withColumn("is_frequent", F.col("pages") >= min_support * F.col("count")).drop("count")
+    return checkpointed(marked.where(F.col("is_frequent") | _is_start(F.col("token"))))
+
+
+def _is_start(token: Column) -> Column:
+    return token.bitwiseAND(KIND_MASK) == START
+
+
+def _inner_layouts(sequences: DataFrame, rare: DataFrame) -> DataFrame:
+    """The pages with rare elements, each in a new ``layout``: that of the commonest of them, inside its ``outer`` one.
+
+    A new layout has less than ``min_support`` of the outer one's pages, so the repetition soon ends.
+    """
+    inner = F.xxhash64("layout", "token").alias("inner")
+    roles = sequences.withColumn("token", F.explode(F.array_distinct(F.filter("tokens", _is_start))))
+    options = join_by_key(roles.select("layout", "page", inner), rare.select(inner, "pages"), "inner", "inner")
+    chosen = options.groupBy("layout", "page").agg(F.max(F.struct("pages", "inner"))["inner"].alias("inner"))
+    moved = sequences.drop("outer").join(chosen, ["layout", "page"])
+    return checkpointed(moved.withColumnRenamed("layout", "outer").withColumnRenamed("inner", "layout"))
+
+
+def _with_outer(own: DataFrame, sequences: DataFrame, outer: DataFrame) -> DataFrame:
+    """Each layout's template after that of the layout around it. Either may be missing."""
+    layouts = sequences.select("layout", "outer").distinct().join(own, "layout", "left")
+    both = join_by_key(layouts, outer.toDF("outer", "inherited"), "outer")
+    return both.select("layout", F.flatten(F.array_compact(F.array("inherited", "template"))).alias("template"))
+
 
+def _templates(sequences: DataFrame, frequent: DataFrame, depth: Column) -> DataFrame:
     strongest_first = F.struct((-F.col("pages")).alias("rarity"), "occurrences", "class_id", "token")
-    classes = checkpointed(frequent.groupBy("host").agg(F.sort_array(F.collect_list(strongest_first)).alias("classes")))
-    judged = join_by_key(sequences.select("host", "page", "tokens"), classes, "host", "inner")
+    classes = frequent.groupBy("layout").agg(F.sort_array(F.collect_list(strongest_first)).alias("classes"))
+    judged = join_by_key(sequences.select("layout", "page", "tokens"), checkpointed(classes), "layout", "inner")
     valid = (
-        judged.mapInArrow(_judge_classes, "host bigint, class_id bigint, ordering bigint, parent_class bigint")
-        .groupBy("host", "class_id")
+        judged.mapInArrow(_judge_classes, "layout bigint, class_id bigint, ordering bigint, parent_class bigint")
+        .groupBy("layout", "class_id")
         .agg(F.min("ordering").alias("least"), F.max("ordering").alias("most"), F.min("parent_class").alias("parent"))
         .where((F.col("least") == F.col("most")) & (F.col("least") != _BROKEN))
     )
     classed = F.when(F.col("least").isNotNull(), F.col("class_id")).alias("class_id")
-    member = F.struct("token", classed, F.col("parent").alias("parent_class"), "pages", "occurrences", "prose")
-    members = frequent.join(valid, ["host", "class_id"], "left")
-    return members.groupBy("host").agg(F.sort_array(F.collect_list(member)).alias("template"))
+    member = F.struct("token", classed, F.col("parent").alias("parent_class"), "pages", "occurrences", "prose", depth)
+    members = frequent.join(valid, ["layout", "class_id"], "left")
+    return members.groupBy("layout").agg(F.sort_array(F.collect_list(member)).alias("template"))
 
 
 def _tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,17 +157,17 @@ def _sequence_of(source: str) -> tuple[list[int], list[int], list[int]]:
 
 def _judge_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts: dict[int, tuple[list[int], dict[int, int]]] = {}
+        layouts: dict[int, tuple[list[int], dict[int, int]]] = {}
         findings = set()
-        for row, host in enumerate(batch["host"].to_pylist()):
-            if host not in hosts:
-                hosts[host] = _number_classes(batch["classes"][row].as_py())
-            class_ids, class_of = hosts[host]
+        for row, layout in enumerate(batch["layout"].to_pylist()):
+            if layout not in layouts:
+                layouts[layout] = _number_classes(batch["classes"][row].as_py())
+            class_ids, class_of = layouts[layout]
             for number, ordering, parent in _nest(batch["tokens"][row].values.to_numpy().tolist(), class_of):
-                findings.add((host, class_ids[number], ordering, None if parent is None else class_ids[parent]))
+                findings.add((layout, class_ids[number], ordering, None if parent is None else class_ids[parent]))
         if findings:
             columns = [pa.array(column, pa.int64()) for column in zip(*findings)]
-            yield pa.record_batch(columns, ["host", "class_id", "ordering", "parent_class"])
+            yield pa.record_batch(columns, ["layout", "class_id", "ordering", "parent_class"])
 
 
 def _number_classes(members: list[dict]) -> tuple[list[int], dict[int, int]]:
