@@ -70,6 +70,14 @@ def test_pieces_that_cannot_be_merged_end_the_rounds(spark):
     assert loads_of(placed.collect(), 10) == [6] * 500
 
 
+@pytest.mark.parametrize("session, length, group_rows", [("spark", 100, 130), ("cramped_spark", 1000, 12)])
+def test_part_filled_bins_meet_although_no_bin_is_ever_final(request, session, length, group_rows):
+    pieces = request.getfixturevalue(session).range(2000).selectExpr("id", f"{length} AS length")
+    placed = pack_pieces(pieces, 4096, group_rows=group_rows).collect()
+    assert sorted(row.id for row in placed) == list(range(2000))
+    assert sum(sorted(loads_of(placed, 4096))[:2]) > 4096
+
+
 def test_an_empty_table(spark):
     assert defaults.packing_plan(documents(spark, [])).count() == 0
 

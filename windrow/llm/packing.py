@@ -2,7 +2,8 @@
 
 Every piece starts as a bin of its own. In a round, each group of bins is packed best-fit in decreasing order. Bins
 that come out nearly full are final. The others go on as single items to a round with fewer groups, where they meet
-the leftovers of other groups. No group grows with the corpus.
+the leftovers of other groups. No group grows with the corpus. When the leftovers stop shrinking, the rounds go on
+with one row per bin, among the bins that can still be merged, until one group has seen them all.
 
 Every row is packed, also one whose id is null or repeated, so a document that was drawn twice is packed twice.
 """
@@ -19,14 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.arrays import binary_column, places_within, slices_by_size
-from windrow.llm.corpus import texts_of
+from windrow.llm.corpus import join_by_id, texts_of
 from windrow.llm.tokens import ENCODE_BYTES, Encoder, per_worker
 from windrow.settings import ceil_div, require_positive
 from windrow.sources.workspace import checkpointed
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-# Leftovers that need nearly as many groups as before are too large to share bins, so a further round is futile.
+# Leftovers that need nearly as many groups as before are mostly too large to share bins, and not worth moving.
 _MAX_PARENT_SHARE = 0.9
 
 
@@ -62,7 +63,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, min_fill: float = 0.995, group
     """The pieces with the ``sequence_id`` and ``offset`` at which they go; columns of those names are replaced.
 
     A piece is a row with a ``length`` from 1 to ``capacity``. A bin is final once ``min_fill`` of it is taken. Rounds
-    end when one group has seen all leftovers, or when these no longer fit fewer groups of ``group_rows`` pieces.
+    take groups of about ``group_rows`` rows. In the end no two of the bins that are not final fit into one.
     """
     require_positive(capacity=capacity, group_rows=group_rows)
 
@@ -87,8 +88,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, min_fill: float = 0.995, group
         unfinished = packed.where("NOT is_final")
         n_parents = ceil_div(unfinished.count(), group_rows)
         if not 0 < n_parents <= _MAX_PARENT_SHARE * n_groups:
-            return reduce(DataFrame.union, finished, unfinished).select("piece.*", "sequence_id", "offset")
+            break
         n_groups = n_parents
+    if n_parents and n_groups > 1:
+        unfinished = _merge_leftovers(unfinished, capacity, group_rows)
+    return reduce(DataFrame.union, finished, unfinished).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -136,3 +140,32 @@ def _merge_bins(group: pa.Table, capacity: int, min_fill: float) -> pa.Table:
     offset = group["offset"].to_numpy() + offsets[item]
     columns = [group["piece"], group["length"], bin_ids[opener], offset, is_final[opener], group["node"]]
     return pa.table(columns, schema=group.schema)
+
+
+def _merge_leftovers(placed: DataFrame, capacity: int, group_rows: int) -> DataFrame:
+    """Merge the pieces' bins, as one row each, until no two of them fit into one.
+
+    Every merge takes a small bin, one that is at most half full, and best fit leaves at most one of those per group.
+    The last group also gets as many of the roomiest other bins as it has small ones, which is all that they can use.
+    """
+
+    def move_bins(group: pa.Table) -> pa.Table:
+        group = group.sort_by("sequence_id")
+        openers, offsets = best_fit(group["load"].to_numpy(), capacity)
+        bin_ids = group["sequence_id"].to_numpy()
+        return pa.table({"sequence_id": bin_ids, "opener": bin_ids[openers], "shift": offsets})
+
+    moved = {"sequence_id": F.coalesce("opener", "sequence_id"), "offset": F.expr("offset + coalesce(shift, 0)")}
+    while True:
+        bins = checkpointed(placed.groupBy("sequence_id").agg(F.sum("length").alias("load")))
+        small = bins.where(2 * F.col("load") <= capacity)
+        n_small = small.count()
+        if not n_small:
+            return placed
+        n_groups = ceil_div(n_small, max(2, group_rows // 2))
+        items = small if n_groups > 1 else bins.orderBy("load", "sequence_id").limit(2 * n_small)
+        groups = items.withColumn("node", F.pmod(F.xxhash64("sequence_id"), F.lit(n_groups))).groupBy("node")
+        moves = checkpointed(groups.applyInArrow(move_bins, "sequence_id bigint, opener bigint, shift bigint"))
+        placed = join_by_id(placed, moves, key="sequence_id").withColumns(moved).select(placed.columns)
+        if n_groups == 1:
+            return placed
