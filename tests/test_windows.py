@@ -1,10 +1,11 @@
 """Windows of any size, across chunks and partitions."""
 
 import random
+import re
 
 import pytest
 
-from tests.frames import embedding_texts, frame, lines_frame, rows_of, token_texts
+from tests.frames import embedding_texts, frame, lines_frame, plan_of, rows_of, token_texts
 from windrow.operators.embeddings import Vocabulary
 from windrow.operators.ordering import FILE_ORDER, RowOrder
 from windrow.operators.parsing import parse_tokens
@@ -57,3 +58,20 @@ def test_gaps_nulls_and_document_borders_break_windows(spark):
     assert rows_of(count_document_windows(feed, size=2)) == [(1, 5, 1, 1), (2, 3, 1, 0)]
     with pytest.raises(ValueError, match="window_size"):
         document_windows(feed, size=0)
+
+
+@pytest.mark.parametrize(("start", "end"), [(0, 30), (0, 1200), (700, 1900)])
+def test_wide_vectors_are_not_shuffled_with_every_token(cramped_spark, start, end):
+    vectors = {token_id: [token_id + place / 7 for place in range(128)] for token_id in (1, 2, 4, 9)}
+    table = frame(cramped_spark, vectors.items(), "token_id bigint, vec array<double>")
+    tokens = frame(cramped_spark, enumerate(IDS[start:end], start), "pos bigint, token_id bigint")
+    vocabulary = Vocabulary.from_vectors(table, 128, len(vectors))
+    windows = sliding_windows(TokenSequence(tokens, start, end), WindowSettings(2, 128, 100), vocabulary)
+
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(windows, "formatted"))
+    (with_tokens,) = [columns for columns in shuffled if "pos#" in columns]
+    assert "vec#" not in with_tokens
+    values = [vectors.get(token_id, [0.0] * 128) for token_id in IDS]
+    expected = [(at, values[at] + values[at + 1], values[at + 2], True) for at in range(start, end - 2)]
+    placed = windows.selectExpr("window_idx", "features", "target_vec", "part_no = spark_partition_id()")
+    assert placed.collect() == expected
