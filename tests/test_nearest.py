@@ -1,14 +1,17 @@
 """The search for the nearest vector, against comparing all pairs."""
 
+import re
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.frames import frame, rows_of
+from tests.frames import frame, plan_of, rows_of
 from windrow.functions.boxtree import BoxTree, nearest_items
 from windrow.operators.embeddings import Vocabulary
-from windrow.operators.nearest import CellIndex, build_index
+from windrow.operators.nearest import BroadcastIndex, CellIndex, build_index
+from windrow.settings import BROADCAST_BYTES_OPTION
 
 # Small whole coordinates make many distances tie.
 grid_points = st.lists(st.tuples(*[st.integers(-4, 4)] * 3), min_size=1, max_size=60).map(np.float64)
@@ -47,3 +50,27 @@ def test_candidates_too_many_to_broadcast_are_searched_cell_by_cell(cramped_spar
     assert ids.tolist() == list(range(len(points)))
     assert distances.tolist() == exact[ids, found].tolist()
     assert found.tolist() == exact.argmin(axis=1).tolist()
+
+
+def vocabulary_of(spark, vectors: np.ndarray) -> Vocabulary:
+    table = frame(spark, enumerate(vectors.tolist()), "token_id bigint, vec array<double>")
+    return Vocabulary.from_vectors(table, vectors.shape[1], len(vectors))
+
+
+def test_a_tree_within_the_limit_is_broadcast_even_if_the_table_of_its_vectors_is_not(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_OPTION, "80000")
+    vocabulary = vocabulary_of(session, np.random.default_rng(0).normal(size=(1025, 4)))
+    index = build_index(vocabulary, dim=4)
+    assert not vocabulary.is_small and isinstance(index, BroadcastIndex)
+    assert sum(array.nbytes for array in index._shared.value) <= 80_000
+
+
+def test_cells_shuffle_no_matched_vector_that_was_not_asked_for(cramped_spark):
+    vectors, points = np.random.default_rng(0).normal(size=(2, 1000, 3))
+    rows = frame(cramped_spark, enumerate(points.tolist()), "id bigint, point array<double>")
+    index = build_index(vocabulary_of(cramped_spark, vectors), dim=3)
+    matches = index.nearest(rows, F.col("point"), ["id"], with_vec=False)
+    assert matches.schema["match"].dataType.names == ["distance", "token_id"]
+    assert not re.search("ReadSchema: .*vec:", plan_of(matches, "formatted"))
+    assert rows_of(matches, "id", "match.token_id") == list(enumerate(all_distances(points, vectors).argmin(axis=1)))

@@ -37,6 +37,10 @@ class BoxTree(NamedTuple):
     def depth(self) -> int:
         return len(self.members).bit_length() - 1
 
+    def by_leaf(self, items: np.ndarray) -> np.ndarray:
+        """The items' values indexed ``[axis, leaf, member]``."""
+        return np.ascontiguousarray(items.T[:, self.members])
+
     def _squared_gaps(self, points: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         total = np.zeros(len(nodes))
         for values, lows, highs in zip(points.T, self.lows, self.highs):
@@ -83,16 +87,20 @@ def nearest_items(tree: BoxTree, items: np.ndarray, points: np.ndarray) -> tuple
 
     The first of equally near items wins. A point that is not finite is infinitely far from all of them.
     """
+    return nearest_members(tree, tree.by_leaf(items), points)
+
+
+def nearest_members(tree: BoxTree, leaf_values: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``nearest_items`` for items that are laid out ``by_leaf``. Only the leaves near the points are read."""
     points = np.where(np.isnan(points), np.inf, points)
-    best = np.full(len(points), len(items))
+    best = np.full(len(points), tree.members.size)
     best_squares = np.full(len(points), np.inf)
-    leaf_values = np.ascontiguousarray(items.T[:, tree.members])
 
     def visit(rows: np.ndarray, leaves: np.ndarray) -> None:
         squares = sum(np.square(values[leaves] - axis[rows, None]) for axis, values in zip(points.T, leaf_values))
         places = squares.argmin(axis=1)
         found, found_squares = tree.members[leaves, places], squares[np.arange(len(rows)), places]
-        best[rows[found_squares < best_squares[rows]]] = len(items)
+        best[rows[found_squares < best_squares[rows]]] = tree.members.size
         np.minimum.at(best_squares, rows, found_squares)
         wins = found_squares == best_squares[rows]
         np.minimum.at(best, rows[wins], found[wins])

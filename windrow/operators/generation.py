@@ -19,7 +19,7 @@ def next_tokens(feed: DataFrame, vocabulary: Vocabulary, network: Network) -> Da
     n_inputs, _, dim = network.shape
     keep = [*DOCUMENT_ORDER, "target_id"]
     contexts = document_windows(feed, n_inputs // dim, vocabulary).where(is_finite("features"))
-    matched = build_index(vocabulary, dim).nearest(contexts, predict(network), keep)
+    matched = build_index(vocabulary, dim).nearest(contexts, predict(network), keep, with_vec=False)
     return matched.selectExpr(*keep, "match.token_id AS predicted_id", "match.distance")
 
 

@@ -1,6 +1,6 @@
 """The token whose vector is nearest to a given point, without comparing all pairs.
 
-Candidates that fit the broadcast limit are searched in place, through one k-d tree. More candidates are cut into
+Candidates whose k-d tree fits the broadcast limit are searched in place, through that tree. More candidates are cut into
 cells of neighbouring vectors; a point then visits its own cell, and afterwards only those cells that could still
 hold something nearer. Both searches are exact, so they give the same answer.
 """
@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.boxtree import BoxTree, nearest_items
+from windrow.functions.boxtree import BoxTree, nearest_members
 from windrow.functions.matrices import to_lists, to_matrix
+from windrow.functions.packing import VALUE_BYTES
 from windrow.functions.vectors import is_finite
 from windrow.operators.embeddings import Vocabulary
-from windrow.settings import ceil_div, rows_per_task
-from windrow.sources.workspace import checkpointed
+from windrow.settings import ceil_div, fits_broadcast, rows_per_task
+from windrow.sources.workspace import checkpointed, staged
 
 _MATCH_TYPE = "struct<distance: double, token_id: bigint, vec: array<double>>"
 _LEAF_SIZE = 32
@@ -31,20 +32,35 @@ def build_index(vocabulary: Vocabulary, dim: int) -> BroadcastIndex | CellIndex:
     """An index of the vocabulary's finite vectors. Of ids that share a vector, the smallest stands for all."""
     finite = vocabulary.vectors.where(is_finite("vec"))
     candidates = finite.groupBy("vec").agg(F.min("token_id").alias("token_id"))
-    return BroadcastIndex(candidates, dim) if vocabulary.is_small else CellIndex(candidates, dim)
+    if vocabulary.is_small:
+        return BroadcastIndex(candidates, dim)
+    candidates = checkpointed(candidates)
+    fits = fits_broadcast(candidates.sparkSession, _searchable_bytes(candidates.count(), dim))
+    return BroadcastIndex(candidates, dim) if fits else CellIndex(candidates, dim)
+
+
+def _searchable_bytes(n_candidates: int, dim: int) -> int:
+    """A bound for the arrays of ``_searchable``, which take less than a hash table of the same vectors."""
+    n_leaves = ceil_div(2 * n_candidates, _LEAF_SIZE)
+    return VALUE_BYTES * (2 * n_candidates + (n_candidates + n_leaves) * (dim + 1) + 4 * n_leaves * dim)
 
 
 def _searchable(candidates: pa.Table, dim: int) -> tuple[np.ndarray, ...]:
-    """Ids, vectors and the arrays of their tree, by rising id so that ties go to the smallest."""
+    """Rising ids, so that ties go to the smallest, their places in the leaves, the leaves' values, and the tree."""
     by_id = candidates.sort_by("token_id")
     vectors = to_matrix(by_id["vec"], dim)
-    return by_id["token_id"].to_numpy(), vectors, *BoxTree.build(vectors, vectors, _LEAF_SIZE)
+    tree = BoxTree.build(vectors, vectors, _LEAF_SIZE)
+    places = np.empty(len(vectors), np.int64)
+    places[tree.members.ravel()] = np.arange(tree.members.size)
+    return by_id["token_id"].to_numpy(), places, tree.by_leaf(vectors), *tree
 
 
 def _match(searchable: Sequence[np.ndarray], points: pa.Array) -> pa.Array:
-    ids, vectors, *tree = searchable
-    found, distances = nearest_items(BoxTree(*tree), vectors, to_matrix(points, vectors.shape[1]))
-    columns = {"distance": distances, "token_id": ids[found], "vec": to_lists(vectors[found])}
+    ids, places, leaf_values, *tree = searchable
+    dim = len(leaf_values)
+    found, distances = nearest_members(BoxTree(*tree), leaf_values, to_matrix(points, dim))
+    vectors = leaf_values.reshape(dim, -1)[:, places[found]].T
+    columns = {"distance": distances, "token_id": ids[found], "vec": to_lists(vectors)}
     return pa.record_batch(columns).to_struct_array()
 
 
@@ -52,6 +68,10 @@ def _without_matches(rows: DataFrame) -> DataFrame:
     return rows.limit(0).withColumn("match", F.lit(None).cast(_MATCH_TYPE))
 
 
+def _trimmed(matches: DataFrame, with_vec: bool) -> DataFrame:
+    return matches if with_vec else matches.withColumn("match", F.col("match").dropFields("vec"))
+
+
 class BroadcastIndex:
     """For candidates whose size has been checked against the broadcast limit."""
 
@@ -59,27 +79,26 @@ class BroadcastIndex:
         table = candidates.toArrow()
         self._shared = candidates.sparkSession.sparkContext.broadcast(_searchable(table, dim)) if len(table) else None
 
-    def nearest(self, rows: DataFrame, point: Column, keep: Sequence[str]) -> DataFrame:
+    def nearest(self, rows: DataFrame, point: Column, keep: Sequence[str], with_vec: bool = True) -> DataFrame:
         """The columns ``keep``, which must identify a row, and a ``match`` for the row's point.
 
-        The match (``distance``, ``token_id``, ``vec``) is the nearest candidate, and on a tie the smallest id.
-        No candidates give no rows.
+        The match (``distance``, ``token_id`` and, if asked for, ``vec``) is the nearest candidate, and on a tie the
+        smallest id. No candidates give no rows.
         """
         shared = self._shared
         if shared is None:
-            return _without_matches(rows.select(*keep))
+            return _trimmed(_without_matches(rows.select(*keep)), with_vec)
 
         def match(points: pa.Array) -> pa.Array:
             return _match(shared.value, points)
 
-        return rows.select(*keep, F.arrow_udf(match, _MATCH_TYPE)(point).alias("match"))
+        return _trimmed(rows.select(*keep, F.arrow_udf(match, _MATCH_TYPE)(point).alias("match")), with_vec)
 
 
 class CellIndex:
-    """For any number of candidates. Only a bounded sample and one box per cell leave the executors."""
+    """For any number of stored candidates. Only a bounded sample and one box per cell leave the executors."""
 
     def __init__(self, candidates: DataFrame, dim: int) -> None:
-        candidates = checkpointed(candidates)
         self._dim = dim
         self._rows_per_task = rows_per_task(candidates.sparkSession)
         self._n_candidates = candidates.count()
@@ -102,10 +121,10 @@ class CellIndex:
         self._boxes = BoxTree.build(*(to_matrix(boxes[corner], dim) for corner in corners), leaf_size=1)
         self._leaf_cells = boxes["_cell"].to_numpy()[self._boxes.members[:, 0]]
 
-    def nearest(self, rows: DataFrame, point: Column, keep: Sequence[str]) -> DataFrame:
-        """As ``BroadcastIndex.nearest``."""
+    def nearest(self, rows: DataFrame, point: Column, keep: Sequence[str], with_vec: bool = True) -> DataFrame:
+        """As ``BroadcastIndex.nearest``. A point that no other cell is near enough to is shuffled only once."""
         if self._n_candidates == 0:
-            return _without_matches(rows.select(*keep))
+            return _trimmed(_without_matches(rows.select(*keep)), with_vec)
         boxes, leaf_cells, dim = self._boxes, self._leaf_cells, self._dim
 
         def home_cell(points: pa.Array) -> pa.Array:
@@ -120,16 +139,20 @@ class CellIndex:
             return pa.ListArray.from_arrays(offsets.astype(np.int32), leaf_cells[leaves[np.argsort(owners)]])
 
         points = rows.select(*keep, point.alias("_point"))
-        located = points.withColumn("_cell", F.arrow_udf(home_cell, "bigint")("_point"))
-        at_home = checkpointed(self._search(located))
+        located = staged(points.withColumn("_cell", F.arrow_udf(home_cell, "bigint")("_point")))
         reachable = F.arrow_udf(cells_within, "array<bigint>")("_point", "match.distance")
-        visits = at_home.withColumn("_cell", F.explode(F.array_except(reachable, F.array("_cell")))).drop("match")
-        matches = at_home.unionByName(self._search(visits))
-        return matches.groupBy(*keep).agg(F.min("match").alias("match"))
+        searched = self._search(located).withColumn("_others", F.array_except(reachable, F.array("_cell")))
+        is_open = F.size("_others") > 0
+        at_home = staged(_trimmed(searched, with_vec).withColumn("_point", F.when(is_open, F.col("_point"))))
+        visits = at_home.selectExpr(*keep, "_point", "match.distance AS _reach", "explode(_others) AS _cell")
+        rivals = _trimmed(self._search(visits).where("match.distance <= _reach"), with_vec)
+        contested = at_home.where(is_open).select(*keep, "match").unionByName(rivals.select(*keep, "match"))
+        decided = contested.groupBy(*keep).agg(F.min("match").alias("match"))
+        return at_home.where(~is_open).select(*keep, "match").unionByName(decided)
 
     def _search(self, visits: DataFrame) -> DataFrame:
-        """Match each visit within its ``_cell``. A busy cell is copied, so that no task gets too many visits."""
-        visits, dim = checkpointed(visits), self._dim
+        """Match each stored visit within its ``_cell``. A busy cell is copied, so that no task gets too many visits."""
+        dim = self._dim
         n_copies = F.ceil(F.count("*") / self._rows_per_task).alias("_n_copies")
         loads = F.broadcast(visits.groupBy("_cell").agg(n_copies))
         copy_no = F.pmod(F.xxhash64(*visits.columns), F.col("_n_copies"))
