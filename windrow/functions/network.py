@@ -35,22 +35,21 @@ class Shape(NamedTuple):
 
     def layers(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Both layers as views indexed ``[from_unit, to_unit]``; row -1 holds the biases."""
-        cut = (self.inputs + 1) * self.hidden
-        return weights[:cut].reshape(-1, self.hidden), weights[cut:].reshape(-1, self.outputs)
+        cut, stack = (self.inputs + 1) * self.hidden, weights.shape[:-1]
+        return weights[..., :cut].reshape(*stack, -1, self.hidden), weights[..., cut:].reshape(*stack, -1, self.outputs)
 
 
 class _Parts(NamedTuple):
-    """Views of a flat vector of weights, or of their derivatives."""
+    """Views of a flat vector of weights, of their derivatives, or of a stack of such vectors."""
 
-    hidden_links: np.ndarray
-    hidden_biases: np.ndarray
+    hidden_layer: np.ndarray
     output_links: np.ndarray
     output_biases: np.ndarray
 
     @classmethod
     def of(cls, shape: Shape, values: np.ndarray) -> _Parts:
         first, second = shape.layers(values)
-        return cls(first[:-1], first[-1], second[:-1], second[-1])
+        return cls(first, second[..., :-1, :], second[..., -1:, :])
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,12 +78,12 @@ class Network:
         Rows are multiplied in tiles of one size, so a row's result does not depend, even in its last bit, on
         how Spark happened to batch it.
         """
-        weights = _Parts.of(self.shape, self.weights)
-        padded = np.pad(features, ((0, -len(features) % _TILE_ROWS), (0, 0)))
+        weights, units = _Parts.of(self.shape, self.weights), _Units.of(self.shape, _TILE_ROWS)
+        padded = _inputs(features, n_padding=-len(features) % _TILE_ROWS)
         outputs = np.empty((len(padded), self.shape.outputs))
         for start in range(0, len(padded), _TILE_ROWS):
             tile = slice(start, start + _TILE_ROWS)
-            _, outputs[tile] = _forward(weights, padded[tile])
+            outputs[tile] = _forward(weights, padded[tile], units)
         return outputs[: len(features)]
 
     def summed_loss(self, features: np.ndarray, targets: np.ndarray) -> float:
@@ -94,29 +93,61 @@ class Network:
     def gradient(self, features: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
         """The rows' mean squared error and its derivative by every weight."""
         gradient = np.empty_like(self.weights)
-        loss = _backward(_Parts.of(self.shape, self.weights), features, targets, _Parts.of(self.shape, gradient))
-        return loss, gradient
+        weights, units = _Parts.of(self.shape, self.weights), _Units.of(self.shape, len(features))
+        errors = _backward(weights, _inputs(features), targets, units, _Parts.of(self.shape, gradient))
+        return np.vdot(errors, errors) / errors.size, gradient
 
 
-def _forward(weights: _Parts, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hidden = features.dot(weights.hidden_links)
-    hidden += weights.hidden_biases
-    np.maximum(hidden, 0.0, out=hidden)
-    return hidden, hidden.dot(weights.output_links) + weights.output_biases
+class _Units(NamedTuple):
+    """Room for one value per row and hidden unit, which block after block reuses."""
 
+    values: np.ndarray
+    is_active: np.ndarray
+    zeros: np.ndarray
 
-def _backward(weights: _Parts, features: np.ndarray, targets: np.ndarray, gradient: _Parts) -> float:
-    """Return the rows' mean squared error, and fill ``gradient`` with its derivatives."""
-    hidden, outputs = _forward(weights, features)
-    errors = outputs - targets
-    output_slopes = errors * (2 / errors.size)
-    hidden_slopes = output_slopes.dot(weights.output_links.T)
-    hidden_slopes *= hidden > 0.0
-    features.T.dot(hidden_slopes, out=gradient.hidden_links)
-    np.add.reduce(hidden_slopes, out=gradient.hidden_biases)
-    hidden.T.dot(output_slopes, out=gradient.output_links)
-    np.add.reduce(output_slopes, out=gradient.output_biases)
-    return np.vdot(errors, errors) / errors.size
+    @classmethod
+    def of(cls, shape: Shape, *row_axes: int) -> _Units:
+        size = *row_axes, shape.hidden
+        return cls(np.empty(size), np.empty(size, bool), np.zeros(size[-2:]))
+
+
+def _inputs(features: np.ndarray, n_padding: int = 0) -> np.ndarray:
+    """The features and a last column of ones, through which one product also takes in the biases."""
+    *stack, n_rows, width = features.shape
+    inputs = np.ones((*stack, n_rows + n_padding, width + 1))
+    inputs[..., :n_rows, :-1] = features
+    return inputs
+
+
+def _forward(weights: _Parts, inputs: np.ndarray, units: _Units) -> np.ndarray:
+    """Return the outputs, and leave the hidden values in ``units``."""
+    hidden = np.matmul(inputs, weights.hidden_layer, out=units.values)
+    # Numpy takes the maximum of two arrays faster than that of an array and a number.
+    np.maximum(hidden, units.zeros, out=hidden)
+    return hidden @ weights.output_links + weights.output_biases
+
+
+def _backward(weights: _Parts, inputs: np.ndarray, targets: np.ndarray, units: _Units, gradient: _Parts) -> np.ndarray:
+    """Return the rows' errors, and fill ``gradient`` with the derivatives of their mean square."""
+    errors = _forward(weights, inputs, units) - targets
+    n_rows, n_outputs = errors.shape[-2:]
+    output_slopes = errors * (2 / (n_rows * n_outputs))
+    hidden, is_active, _ = units
+    np.matmul(hidden.mT, output_slopes, out=gradient.output_links)
+    np.add.reduce(output_slopes, axis=-2, keepdims=True, out=gradient.output_biases)
+    np.greater(hidden, 0.0, out=is_active)
+    # Over a single row, a matrix product is a plain product, and numpy computes it faster as that.
+    over_rows = np.multiply if n_rows == 1 else np.matmul
+    if n_outputs == 1 and n_rows > 1:
+        # A unit's slope is then a factor of the row times a factor of the unit, and neither needs a full matrix.
+        np.copyto(hidden, is_active)
+        sums = over_rows((inputs * output_slopes).mT, hidden, out=gradient.hidden_layer)
+        sums *= weights.output_links.mT
+    else:
+        hidden_slopes = np.matmul(output_slopes, weights.output_links.mT, out=hidden)
+        hidden_slopes *= is_active
+        over_rows(inputs.mT, hidden_slopes, out=gradient.hidden_layer)
+    return errors
 
 
 @dataclass(frozen=True, eq=False)
@@ -149,15 +180,29 @@ class Learner:
 
     def learn(self, features: np.ndarray, targets: np.ndarray, rows_per_update: int) -> tuple[Learner, np.ndarray]:
         """The learner after one pass over the rows in order, and the loss that each step saw."""
-        state, gradient = self.state.copy(), np.empty(self.shape.n_weights)
-        weights, mean, square = state.reshape(3, -1)
+        return self.learn_each(features[None], targets[None], rows_per_update)[0]
+
+    def learn_each(
+        self, features: np.ndarray, targets: np.ndarray, rows_per_update: int
+    ) -> list[tuple[Learner, np.ndarray]]:
+        """What ``learn`` returns for each block of a stack ``[block, row, value]``, all from this same state.
+
+        The blocks take their steps side by side, since one step alone is too small to outweigh numpy's cost per call.
+        """
+        n_blocks, n_rows, _ = features.shape
+        state = self.state.reshape(3, 1, -1).repeat(n_blocks, axis=1)
+        (weights, mean, square), gradient = state, np.empty_like(state[0])
         weight_parts, gradient_parts = _Parts.of(self.shape, weights), _Parts.of(self.shape, gradient)
-        losses = []
-        for start in range(0, len(features), rows_per_update):
+        inputs, errors, starts = _inputs(features), np.empty(targets.shape), np.arange(0, n_rows, rows_per_update)
+        units = _Units.of(self.shape, n_blocks, min(rows_per_update, n_rows))
+        for step, start in enumerate(starts.tolist(), self.step + 1):
             rows = slice(start, start + rows_per_update)
-            losses.append(_backward(weight_parts, features[rows], targets[rows], gradient_parts))
-            _adam_step(weights, mean, square, gradient, self.step + len(losses), self.learning_rate)
-        return self.at(state, self.step + len(losses)), np.array(losses)
+            if rows.stop > n_rows:
+                units = _Units.of(self.shape, n_blocks, n_rows - start)
+            errors[:, rows] = _backward(weight_parts, inputs[:, rows], targets[:, rows], units, gradient_parts)
+            _adam_step(weights, mean, square, gradient, step, self.learning_rate)
+        losses = np.add.reduceat(np.square(errors).mean(axis=2), starts, axis=1) / np.diff(starts, append=n_rows)
+        return [(self.at(state[:, no].ravel(), self.step + len(starts)), losses[no]) for no in range(n_blocks)]
 
 
 def _adam_step(

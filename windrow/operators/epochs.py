@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import batched
 from typing import NamedTuple
 
@@ -63,34 +63,47 @@ def evaluate(shards: Shards, networks: Sequence[Network]) -> list[Losses]:
     return [_mean_losses(totals, shards) for totals in sums]
 
 
-def run_epoch(shards: Shards, learners: Sequence[Learner], settings: TrainingSettings) -> list[Epoch]:
-    """One epoch of the kind that the settings ask for, for each learner."""
+def run_epoch(
+    shards: Shards, learners: Sequence[Learner], settings: TrainingSettings, measured: bool = True
+) -> list[Epoch]:
+    """One epoch of the kind that the settings ask for, for each learner.
+
+    A caller that has no use for the errors before the epoch turns ``measured`` off, and they may then be NaN.
+    """
     if settings.full_batch:
         return [_full_batch_epoch(shards, learner) for learner in learners]
-    return _averaged_epoch(shards, learners, settings.rows_per_update)
+    return _averaged_epoch(shards, learners, settings.rows_per_update, measured)
 
 
-def _averaged_epoch(shards: Shards, learners: Sequence[Learner], rows_per_update: int) -> list[Epoch]:
+def _averaged_epoch(shards: Shards, learners: Sequence[Learner], rows_per_update: int, measured: bool) -> list[Epoch]:
     """Train on every shard separately from the common state, then average (McDonald, Hall and Mann, 2010).
 
     Weights and moments are weighted by shard size, and the step count continues from the longest shard's.
     Validation shards are only measured. Several learners share the one pass over the data.
     """
     n_train = shards.n_train
-
-    def contribution(learner: Learner, shard: Shard) -> _Contribution:
-        loss_sums = _loss_sums(learner.network, shard)
-        if not shard.is_train:
-            return _Contribution(loss_sums)
-        trained, step_losses = learner.learn(*shard.seen_by(learner.shape), rows_per_update)
-        share = len(shard.features) / n_train
-        return _Contribution(loss_sums, trained.state * share, step_losses, np.ones_like(step_losses))
+    passed = shards if measured else replace(shards, blocks=shards.blocks.where("is_train"))
+
+    def contributions(learner: Learner, stack: Sequence[Shard]) -> list[_Contribution]:
+        loss_sums = [_loss_sums(learner.network, shard) if measured else np.full(2, np.nan) for shard in stack]
+        if not stack[0].is_train:
+            return list(map(_Contribution, loss_sums))
+        features, targets = map(np.stack, zip(*(shard.seen_by(learner.shape) for shard in stack)))
+        share = features.shape[1] / n_train
+        return [
+            _Contribution(sums, trained.state * share, step_losses, np.ones_like(step_losses))
+            for sums, (trained, step_losses) in zip(loss_sums, learner.learn_each(features, targets, rows_per_update))
+        ]
+
+    def measure(stack: Sequence[Shard]) -> Iterator[list[np.ndarray]]:
+        for of_shard in zip(*(contributions(learner, stack) for learner in learners)):
+            yield [vector for contribution in of_shard for vector in contribution]
 
     def epoch(learner: Learner, total: _Contribution) -> Epoch:
         averaged = learner.at(total.state, learner.step + len(total.step_losses))
         return Epoch(averaged, _mean_losses(total.loss_sums, shards), total.step_losses / total.n_shards)
 
-    sums = shards.sum(lambda shard: [vector for learner in learners for vector in contribution(learner, shard)])
+    sums = passed.sum_by_stack(measure)
     totals = map(_Contribution._make, batched(sums, len(_Contribution._fields)))
     return [epoch(learner, total) for learner, total in zip(learners, totals, strict=True)]
 

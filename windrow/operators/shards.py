@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,10 @@ from windrow.sources.workspace import checkpointed
 
 _SHARD_KEYS = ["shard_no", "is_train", "part_no"]
 
+# The most shards, and the most rows, that a task works on side by side.
+_STACK_SHARDS = 8
+_STACK_ROWS = 1 << 15
+
 
 class Shard(NamedTuple):
     """Some examples of one side of the split, one matrix row each."""
@@ -106,10 +111,17 @@ class Shards:
 
     def sum(self, measure: Callable[[Shard], Vectors]) -> Vectors:
         """The sums over all shards of the vectors that ``measure`` returns for each."""
+        return self.sum_by_stack(lambda stack: map(measure, stack))
+
+    def sum_by_stack(self, measure: Callable[[Sequence[Shard]], Iterable[Vectors]]) -> Vectors:
+        """Like ``sum``, but ``measure`` gets a few shards of one side and size, and yields the vectors of each."""
         shape = self.shape
 
         def measure_batch(batch: pa.RecordBatch) -> Iterator[Vectors]:
-            for is_train, block in zip(batch["is_train"].to_pylist(), batch["block"]):
-                yield measure(Shard(is_train, *open_block(block, shape)))
+            sides = batch["is_train"].to_pylist()
+            shards = (Shard(is_train, *open_block(block, shape)) for is_train, block in zip(sides, batch["block"]))
+            for (_, n_rows), alike in groupby(shards, lambda shard: (shard.is_train, len(shard.features))):
+                for stack in batched(alike, max(1, min(_STACK_SHARDS, _STACK_ROWS // n_rows))):
+                    yield from measure(stack)
 
         return reduce_to_vectors(self.blocks, self.n_tasks, measure_batch)

@@ -20,7 +20,7 @@ from windrow.operators.windows import TokenSequence, only_finite, sliding_window
 from windrow.plans.training import new_network
 from windrow.settings import TrainingSettings, WindowSettings
 from windrow.sources.models import ModelOutput
-from windrow.sources.workspace import staged, written
+from windrow.sources.workspace import checkpointed, written
 
 
 def search_settings(
@@ -55,7 +55,7 @@ def search_window_sizes(
     """
     shapes = [WindowSettings(size, embedding_dim) for size in sorted(window_sizes)]
     windows = only_finite(sliding_windows(sequence, shapes[-1], vocabulary))
-    examples = staged(windows.selectExpr("window_idx", "features", "element_at(target_vec, -1) AS target_value"))
+    examples = checkpointed(windows.selectExpr("window_idx", "features", "element_at(target_vec, -1) AS target_value"))
     trials = [replace(settings, input_size=shape.window_size * embedding_dim) for shape in shapes]
     labels = [{"window_size": shape.window_size} for shape in shapes]
     results = _search(OrderedSplit(examples, ["window_idx"]), output_path, trials, labels)
@@ -67,7 +67,7 @@ def _search(split: OrderedSplit, output_path: str, trials: list[TrainingSettings
     learners = [Learner.starting_from(new_network(trial), trial.learning_rate) for trial in trials]
     shards = Shards.of_split(split, learners[-1].shape, trials[-1].shard_rows)
     for _ in range(trials[-1].epochs):
-        learners = [epoch.learner for epoch in run_epoch(shards, learners, trials[-1])]
+        learners = [epoch.learner for epoch in run_epoch(shards, learners, trials[-1], measured=False)]
     losses = evaluate(shards, [learner.network for learner in learners])
     best = best_index(losses)
 
