@@ -11,7 +11,8 @@ from windrow.operators.embeddings import Vocabulary
 from windrow.operators.nearest import build_index
 from windrow.operators.scoring import predict
 from windrow.operators.windows import DOCUMENT_ORDER, document_tokens, document_windows
-from windrow.settings import require_positive
+from windrow.settings import count_tasks, require_positive
+from windrow.sources.workspace import checkpointed
 
 
 def next_tokens(feed: DataFrame, vocabulary: Vocabulary, network: Network) -> DataFrame:
@@ -26,13 +27,17 @@ def next_tokens(feed: DataFrame, vocabulary: Vocabulary, network: Network) -> Da
 def prompts(feed: DataFrame, vocabulary: Vocabulary, size: int) -> DataFrame:
     """``seq_id`` and ``features`` of the last ``size`` tokens of every document that has so many, all finite.
 
-    Spark applies the filter on the rank before the shuffle too, so a task passes on at most ``size`` tokens of
-    any document.
+    Spark applies the filter on the rank before the shuffle too, so a task passes on at most ``size`` positions of
+    any document. Only among these are repeated rows dropped.
     """
-    rank = "row_number() OVER (PARTITION BY seq_id ORDER BY pos DESC)"
-    last_tokens = document_tokens(feed).distinct().selectExpr("*", f"{rank} AS rank").where(f"rank <= {size}")
+
+    def last(tokens: DataFrame, ranking: str) -> DataFrame:
+        rank = f"{ranking}() OVER (PARTITION BY seq_id ORDER BY pos DESC)"
+        return tokens.selectExpr("*", f"{rank} AS rank").where(f"rank <= {size}").drop("rank")
+
+    last_tokens = last(last(document_tokens(feed), "dense_rank").distinct(), "row_number")
     joined = (
-        vocabulary.attach(last_tokens)
+        vocabulary.attach(last_tokens if vocabulary.is_small else checkpointed(last_tokens))
         .groupBy("seq_id")
         .agg(F.count("*").alias("n"), F.expr("flatten(sort_array(collect_list(struct(pos, vec))).vec) AS features"))
     )
@@ -40,17 +45,22 @@ def prompts(feed: DataFrame, vocabulary: Vocabulary, size: int) -> DataFrame:
 
 
 def generate_tokens(feed: DataFrame, vocabulary: Vocabulary, network: Network, n_steps: int) -> DataFrame:
-    """Continue all documents at once: predict a vector, append the nearest token, slide the window, and repeat."""
+    """Continue all documents at once: predict a vector, append the nearest token, slide the window, and repeat.
+
+    Every step is stored, so a task holds one copy of the index however many steps there are.
+    """
     require_positive(n_steps=n_steps)
     n_inputs, _, dim = network.shape
     index = build_index(vocabulary, dim)
     no_steps = F.expr("cast(array() AS array<struct<token_id: bigint, distance: double>>)")
-    documents = prompts(feed, vocabulary, n_inputs // dim).withColumn("steps", no_steps)
+    started = checkpointed(prompts(feed, vocabulary, n_inputs // dim))
+    documents = started.repartition(count_tasks(feed.sparkSession, started.count())).withColumn("steps", no_steps)
     for _ in range(n_steps):
-        documents = index.nearest(documents, predict(network), documents.columns).selectExpr(
+        continued = index.nearest(documents, predict(network), documents.columns).selectExpr(
             "seq_id",
             f"concat(slice(features, {dim + 1}, {n_inputs - dim}), match.vec) AS features",
             "array_append(steps, struct(match.token_id, match.distance)) AS steps",
         )
+        documents = checkpointed(continued)
     steps = documents.selectExpr("seq_id", "posexplode_outer(steps) AS (place, step)")
     return steps.selectExpr("seq_id", "place + 1 AS step_no", "step.token_id", "step.distance")
