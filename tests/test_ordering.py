@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.frames import frame, rows_of
+from tests.frames import frame, plan_of, rows_of
 from windrow.operators.joins import lookup
 from windrow.operators.ordering import FILE_ORDER, RowOrder, number_by_sorting
 from windrow.operators.split import OrderedSplit
+from windrow.settings import BROADCAST_BYTES_OPTION
 
 PLACES = sorted(
     (path, line_no)
@@ -65,3 +66,17 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(cramped_spark)
     hot_rows_per_task = joined.withColumn("task", F.spark_partition_id()).where("key = 7").groupBy("task").count()
     assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
     assert max(count for _, count in hot_rows_per_task.collect()) < 6000
+
+
+@pytest.mark.parametrize("beyond_a_gap", [[], [("b", 2001)]])
+def test_files_without_gaps_are_numbered_in_place_even_if_their_spans_are_too_many(spark, beyond_a_gap):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_OPTION, "2000")
+    files = {"a": range(-70, 900), "b": range(63, 2000), "c": [2**63 - 1], "d": [-(2**63)]}
+    keys = sorted([(path, line_no) for path, line_numbers in files.items() for line_no in line_numbers] + beyond_a_gap)
+    lines = frame(session, keys[::-1], "file_path string, line_no bigint")
+    order = RowOrder(lines, FILE_ORDER)
+    numbered = order.number(lines, "pos")
+    assert order.size_bytes > 2000
+    assert ("SortMergeJoin" in plan_of(numbered)) == bool(beyond_a_gap)
+    assert rows_of(numbered) == [(pos, *key) for pos, key in enumerate(keys)]

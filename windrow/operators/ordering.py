@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from windrow.functions import masks
 from windrow.functions.bounds import count_up_to, long_array
-from windrow.operators.joins import broadcast_if_small, row_bytes
+from windrow.operators.joins import broadcast_if_small, measure_bytes, row_bytes
 from windrow.settings import fits_broadcast
 from windrow.sources.workspace import checkpointed
 
@@ -51,10 +51,30 @@ class RowOrder:
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """The ordered rows, or any of them, with their positions from 0 in a new first column.
 
-        This is a join to the spans. Rows that must be shuffled by position anyway are better numbered by ``deal``.
+        This is a join to the spans or, where these are too many to broadcast and there are no gaps, to one row per
+        value of the leading keys. Rows that must be shuffled by position anyway are better numbered by ``deal``.
         """
+        spark = rows.sparkSession
+        if self._groups and not fits_broadcast(spark, self.size_bytes):
+            runs = checkpointed(self._runs())
+            if fits_broadcast(spark, measure_bytes(runs)) and runs.where("_has_gap").isEmpty():
+                position = F.col("_start") + (F.col(self._place) - F.col("_first"))
+                return rows.join(F.broadcast(runs), self._groups).select(position.alias(name), *rows.columns)
         return self._number(rows, name, self._spans)
 
+    def _runs(self) -> DataFrame:
+        """For each value of the leading keys: its first position, its least last key, and whether that key has gaps."""
+        lowest_bit = "bit_count(~_mask & coalesce(try_subtract(_mask, 1L), -1L))"
+        highest_bit = "length(bin(_mask)) - 1"
+        runs = self._spans.groupBy(*self._groups).agg(
+            F.min("_start").alias("_start"),
+            F.expr(f"min(shiftleft(_span, 6) + {lowest_bit}) AS _first"),
+            F.expr(f"max(shiftleft(_span, 6) + ({highest_bit})) AS _last"),
+            F.expr("if(every(_span IS NOT NULL), sum(bit_count(_mask)), -1) AS _size"),
+        )
+        has_gap = "try_subtract(_last, _first) IS DISTINCT FROM _size - 1"
+        return runs.selectExpr(*self._groups, "_start", "_first", f"{has_gap} AS _has_gap")
+
     def number_in_groups(self, rows: DataFrame, name: str) -> DataFrame:
         """Like ``number``, but counting from 0 for each value of the leading keys."""
         firsts = broadcast_if_small(self.groups().drop("n_rows"), self.size_bytes)

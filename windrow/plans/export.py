@@ -17,12 +17,17 @@ _NOT_FINITE = "?"
 
 
 def export_training_lines(
-    sequence: TokenSequence, vocabulary: Vocabulary, output_path: str, settings: WindowSettings = WindowSettings()
+    sequence: TokenSequence,
+    vocabulary: Vocabulary,
+    output_path: str,
+    settings: WindowSettings = WindowSettings(),
+    compression: str | None = None,
 ) -> str:
     """Publish one line per wholly finite window, and return the folder of text files.
 
     A line holds the context's values and then the target's last value, each without an exponent and exact. The
     files, read by path and then by line, are in window order. Reading ``output_path`` as text gives just these.
+    Each line repeats most of the one before, so a ``compression`` such as gzip, which readers undo, saves much room.
     """
     windows = sliding_windows(sequence, settings, _spelt_out(vocabulary, settings.embedding_dim))
     last_value = "substring_index(substring_index(target_vec, ',', -2), ',', 1)"
@@ -35,7 +40,7 @@ def export_training_lines(
     output = Versions(lines.sparkSession, output_path)
     output.mark_root()
     folder = output.draft()
-    lines.write.partitionBy("part").option("maxRecordsPerFile", 0).text(f"{folder}/lines")
+    lines.write.partitionBy("part").option("maxRecordsPerFile", 0).text(f"{folder}/lines", compression=compression)
     output.publish(folder)
     return f"{folder}/lines"
 

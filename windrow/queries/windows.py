@@ -115,9 +115,10 @@ def window_slice(spark: SparkSession, data_dir: str, start: int = SLICE_START, e
 
 
 def export_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finite windows written as numeric text and read back as the training job would read them."""
+    """The finite windows written as gzipped numeric text and read back as the training job would read them."""
     sequence, vocabulary = data.token_sequence(spark, data_dir), data.vocabulary(spark, data_dir)
-    lines = read_text_folder(spark, export.export_training_lines(sequence, vocabulary, work_folder(spark, "export")))
+    folder = export.export_training_lines(sequence, vocabulary, work_folder(spark, "export"), compression="gzip")
+    lines = read_text_folder(spark, folder)
     rows = parse_numeric_rows(lines.withColumn("written_text", F.col("line_text")))
     numbered = RowOrder(lines, FILE_ORDER).number(rows, "row_idx")
     return numbered.selectExpr("row_idx", "written_text AS line_text", "features", "target_value")

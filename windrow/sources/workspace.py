@@ -65,12 +65,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, path: str) -> DataFrame:
+def written(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write the rows as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def staged(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: for large results of which later steps read only a part."""
-    return written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return written(rows, f"{scratch_folder(rows.sparkSession)}/rows", compression="zstd")
