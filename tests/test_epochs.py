@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from windrow.functions.network import Learner, Network, Shape
@@ -24,3 +25,13 @@ def test_an_epoch_learns_the_same_without_measuring_its_starting_errors(shards):
     (measured,), (unmeasured,) = (run_epoch(shards, [learner], TrainingSettings(), flag) for flag in (True, False))
     assert unmeasured.learner.state.tolist() == measured.learner.state.tolist()
     assert all(map(math.isfinite, measured.before)) and all(map(math.isnan, unmeasured.before))
+
+
+def test_a_pass_takes_every_shard_once_in_bounded_stacks_of_one_side_and_size(shards):
+    def measure(stack):
+        assert len(stack) <= 8 and len({(shard.is_train, len(shard.features)) for shard in stack}) == 1
+        return ([np.array([len(shard.features), 1, 1 / len(stack)])] for shard in stack)
+
+    ((n_rows, n_shards, n_stacks),) = shards.sum_by_stack(measure)
+    assert (n_rows, n_shards) == (1010, 52)
+    assert n_stacks < n_shards / 3

@@ -1,6 +1,6 @@
 """The token whose vector is nearest to a given point, without comparing all pairs.
 
-Candidates whose k-d tree fits the broadcast limit are searched in place, through that tree. More candidates are cut into
+Candidates whose k-d tree fits the broadcast limit are searched in place, through that tree. More are cut into
 cells of neighbouring vectors; a point then visits its own cell, and afterwards only those cells that could still
 hold something nearer. Both searches are exact, so they give the same answer.
 """
