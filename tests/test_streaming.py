@@ -118,6 +118,58 @@ def test_a_long_document_leaves_only_masks_and_edge_tokens_however_often_it_is_s
     assert windows.read_document_windows(spark, feed.output).count() == 19_996
 
 
+def test_short_documents_share_one_state_key_and_a_long_one_takes_a_key_per_stretch(spark, tmp_path):
+    def n_keys() -> int:
+        return feed.stream.sparkSession.read.format("statestore").load(f"{feed.output}/_stream").count()
+
+    feed = Feed(spark, tmp_path, SCHEMAS["sequence_tokens"])
+    job = windows.form_document_windows(feed.stream, feed.output, size=4)
+    feed.send([(seq_id, pos, pos, None, day(0)) for seq_id in range(256) for pos in range(10)], job)
+    assert n_keys() == 1
+    feed.send([(7, pos, pos, None, day(0)) for pos in range(5 * 1024)], job)
+    assert n_keys() == 1 + 5
+
+
+@pytest.mark.parametrize("size", [1, 4, 300])
+def test_streamed_windows_are_exact_with_gaps_nulls_repeats_and_extreme_numbers(cramped_spark, tmp_path, size):
+    chance, least, greatest = random.Random(size), -(2**63), 2**63 - 1
+    documents = {
+        0: range(2500),
+        1: range(size),
+        255: range(-1500, 400),
+        256: range(1, size + 2),
+        least: range(greatest - 1100, greatest + 1),
+        greatest: range(least, least + 1100),
+    }
+    places = [(seq_id, pos) for seq_id, positions in documents.items() for pos in positions]
+    tokens = {place: chance.randint(least, greatest) for place in places if place != (0, 1700)} | {(255, -700): None}
+    rows = [(*place, token_id, None, day(0)) for place, token_id in tokens.items()]
+    rows += chance.sample(rows, 500)
+    chance.shuffle(rows)
+
+    feed = Feed(cramped_spark, tmp_path, SCHEMAS["sequence_tokens"])
+    for increment in (rows[:4000], [], rows[4000:-20], rows[-20:]):
+        feed.send(increment, windows.form_document_windows(feed.stream, feed.output, size))
+    slices = {(seq_id, pos): [tokens.get((seq_id, pos + at)) for at in range(size + 1)] for seq_id, pos in places}
+    expected = [(*place, ids[:-1], ids[-1]) for place, ids in slices.items() if None not in ids]
+    assert rows_of(windows.read_document_windows(cramped_spark, feed.output)) == sorted(expected)
+
+
+@pytest.mark.parametrize("place", [(None, 0), (1, None)])
+def test_a_token_without_a_document_or_a_position_stops_the_stream(spark, tmp_path, place):
+    feed = Feed(spark, tmp_path, SCHEMAS["sequence_tokens"])
+    with pytest.raises(StreamingQueryException):
+        feed.send([(*place, 5, None, day(0))], windows.form_document_windows(feed.stream, feed.output, size=4))
+
+
+def test_document_windows_do_not_resume_from_state_in_another_layout(spark, tmp_path):
+    feed = Feed(spark, tmp_path, SCHEMAS["sequence_tokens"])
+    output = Versions(spark, feed.output)
+    output.publish_with_note(output.draft(), {"increment": 0})
+    with pytest.raises(ValueError, match="another layout"):
+        windows.form_document_windows(feed.stream, feed.output, size=4)
+
+
 @on_either_side_of_publishing
 def test_the_unknown_rate_survives_a_failure_and_counts_repeats_once(cramped_spark, tmp_path, after_publishing):
     feed = Feed(cramped_spark, tmp_path, SCHEMAS["sequence_tokens"])

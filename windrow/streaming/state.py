stream_sequence_windows: cross into Python less often

Symptom: 2.0 million tokens took 132 CPU seconds, 117 of them in Python.
Evidence: A worker profile puts most of that in the fixed cost of each state key and the rest in converting one list per window. Every 64 ids took two keys, one of them only for copies of their first tokens.
Fix: The openings of 256 documents now share one key that is a quarter as long; later stretches keep their size. Python returns runs of tokens and Spark slices the windows. An output with state in the older layout is refused and must be replayed into a new folder.
Effect: at 1 GB of input CPU 1686 -> 537 s, shuffle 0.24 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7312 -> 2153 s, shuffle 1.40 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 3.15 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1438 -> 492 s, shuffle 0.23 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -2,6 +2,9 @@
 
 A state key covers 64 neighbouring ids, such as documents, and a stretch of their numbers. So a long document is many
 keys, and short ones share a call into Python. No watermark is needed, and no row is ever too late.
+
+Such a call costs far more than a row. For windows, the stretch in which documents begin, their *opening*, therefore
+ends after a quarter of the length and is shared by four times the ids.
 """
 
 from __future__ import annotations
@@ -15,12 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from windrow.operators.chunks import chunk_length, with_overlap
+from windrow.operators.chunks import chunk_length, stretch_of_pos, with_overlap
 
 _ID_BITS = 6
 _IDS_PER_KEY = 1 << _ID_BITS
 _STRETCH_BITS = 10
 
+# Stretches of tokens are named after their first quarter. The opening is the two quarters on either side of position 0.
+_OPENING = -1
+_OPENING_ID_BITS = _ID_BITS + 2
+
+# Raise this when the keys of ``completed_windows`` change their meaning; Spark itself only compares their types.
+WINDOW_STATE_LAYOUT = 2
+
+_RUNS_SCHEMA = "seq_id bigint, first_pos bigint, token_ids array<bigint>"
 DOCUMENT_WINDOWS_SCHEMA = "seq_id bigint, start_pos bigint, context_ids array<bigint>, target_id bigint"
 
 
@@ -48,8 +59,9 @@ def completed_windows(tokens: DataFrame, size: int) -> DataFrame:
     """Each window of ``seq_id``, ``pos`` and ``token_id``, once, when its last missing token arrives.
 
     Beside the mask, the state keeps only the tokens of windows that are still open: those near a gap or an end.
+    Python returns the tokens of each run of completed windows once, and Spark slices the windows from them.
     """
-    length = max(1 << _STRETCH_BITS, chunk_length(size))
+    quarter = max(1 << _STRETCH_BITS, chunk_length(size)) // 4
 
     def any_in_window(cells: np.ndarray) -> np.ndarray:
         covered = 1
@@ -58,37 +70,61 @@ def completed_windows(tokens: DataFrame, size: int) -> DataFrame:
             cells, covered = cells[:, :-stride] | cells[:, stride:], covered + stride
         return cells
 
-    def still_needed(seen: np.ndarray) -> np.ndarray:
-        return seen & any_in_window(np.pad(any_in_window(~seen), [(0, 0), (size, size)]))
+    def still_needed(seen: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+        return seen & any_in_window(np.pad(is_open, [(0, 0), (size, size)]))
 
     def complete(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = _load_mask(state, length + size)
+        n_ids, n_quarters = (1 << _OPENING_ID_BITS, 2) if key[1] == _OPENING else (_IDS_PER_KEY, 4)
+        seen = _load_mask(state, n_quarters * quarter + size, n_ids)
         ids, was_open = np.zeros(seen.shape, np.int64), any_in_window(~seen)
         if state.exists:
-            ids[still_needed(seen)] = np.frombuffer(state.get[1], np.int64)
-        # The stretch before the least 64-bit position wraps around, and so do the differences from it.
-        first_pos = np.array([key[1]]) * length
+            ids[still_needed(seen, was_open)] = np.frombuffer(state.get[1], np.int64)
+        # A stretch that begins before the least 64-bit position wraps around, and so do the differences from it.
+        first_pos = np.array([key[1]]) * quarter
         for rows in arrivals:
-            cells = rows["seq_id"].to_numpy() % _IDS_PER_KEY, rows["pos"].to_numpy() - first_pos
+            cells = rows["seq_id"].to_numpy() % n_ids, rows["pos"].to_numpy() - first_pos
             seen[cells], ids[cells] = True, rows["token_id"].to_numpy()
-        state.update((_packed(seen), ids[still_needed(seen)].tobytes()))
-        owners, starts = np.nonzero(was_open & ~any_in_window(~seen))
-        windows = ids[owners[:, None], starts[:, None] + np.arange(size + 1)]
-        if len(windows):
-            places = {"seq_id": key[0] * _IDS_PER_KEY + owners, "start_pos": first_pos + starts}
-            yield pd.DataFrame({**places, "context_ids": list(windows[:, :-1]), "target_id": windows[:, -1]})
-
-    keyed = with_overlap(tokens, size, length, "_stretch").withColumn("_ids", F.shiftright("seq_id", _ID_BITS))
-    return keyed.groupBy("_ids", "_stretch").applyInPandasWithState(
-        complete, DOCUMENT_WINDOWS_SCHEMA, "mask binary, edge_tokens binary", "append", GroupStateTimeout.NoTimeout
+        is_open = any_in_window(~seen)
+        state.update((_packed(seen), ids[still_needed(seen, is_open)].tobytes()))
+        owners, starts, ends = _runs(was_open & ~is_open)
+        if runs := [ids[owner, start : end + size].tolist() for owner, start, end in zip(owners, starts, ends)]:
+            yield pd.DataFrame({"seq_id": key[0] * n_ids + owners, "first_pos": first_pos + starts, "token_ids": runs})
+
+    keyed = _with_state_keys(tokens, size, quarter)
+    runs = keyed.groupBy("_ids", "_stretch").applyInPandasWithState(
+        complete, _RUNS_SCHEMA, "mask binary, edge_tokens binary", "append", GroupStateTimeout.NoTimeout
+    )
+    targets = runs.selectExpr("*", f"posexplode(slice(token_ids, {size + 1}, size(token_ids))) AS (_first, target_id)")
+    return targets.selectExpr(
+        "seq_id", "first_pos + _first AS start_pos", f"slice(token_ids, _first + 1, {size}) AS context_ids", "target_id"
     )
 
 
-def _load_mask(state: GroupState, width: int) -> np.ndarray:
+def _with_state_keys(tokens: DataFrame, size: int, quarter: int) -> DataFrame:
+    """Each token once for every ``_stretch`` in which a window that needs it starts, with its group of ``_ids``."""
+
+    def stretch_of(number: str) -> str:
+        return f"{number} - pmod({number} - if({number} > 0, 1, {_OPENING}), 4)"
+
+    own = stretch_of_pos(quarter)
+    dealt = with_overlap(tokens, size, quarter, "_quarter").withColumn("_stretch", F.expr(stretch_of("_quarter")))
+    once = dealt.where(f"_quarter <=> {own} OR _stretch != {stretch_of(own)}")
+    id_bits = f"if(_stretch = {_OPENING}, {_OPENING_ID_BITS}, {_ID_BITS})"
+    return once.selectExpr("* EXCEPT (_quarter)", f"shiftright(seq_id, {id_bits}) AS _ids")
+
+
+def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of true cells: its row, its first column, and the column after its last."""
+    changes = np.diff(flags, prepend=False, append=False)
+    rows, columns = np.unravel_index(np.flatnonzero(changes), changes.shape)
+    return rows[::2], columns[::2], columns[1::2]
+
+
+def _load_mask(state: GroupState, width: int, n_ids: int = _IDS_PER_KEY) -> np.ndarray:
     if not state.exists:
-        return np.zeros((_IDS_PER_KEY, width), bool)
+        return np.zeros((n_ids, width), bool)
     bits = np.unpackbits(np.frombuffer(zlib.decompress(state.get[0]), np.uint8))
-    return bits.view(bool).reshape(_IDS_PER_KEY, width)
+    return bits.view(bool).reshape(n_ids, width)
 
 
 def _packed(mask: np.ndarray) -> bytes:

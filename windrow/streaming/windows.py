@@ -10,7 +10,7 @@ from windrow.operators.windows import document_tokens
 from windrow.plans.append import GrowingWindows
 from windrow.sources.versions import Versions
 from windrow.streaming.runtime import write_increments
-from windrow.streaming.state import DOCUMENT_WINDOWS_SCHEMA, completed_windows
+from windrow.streaming.state import DOCUMENT_WINDOWS_SCHEMA, WINDOW_STATE_LAYOUT, completed_windows
 
 
 def extend_windows(token_lines: DataFrame, windows: GrowingWindows) -> DataStreamWriter:
@@ -29,11 +29,13 @@ def extend_windows(token_lines: DataFrame, windows: GrowingWindows) -> DataStrea
 def form_document_windows(feed: DataFrame, output_path: str, size: int) -> DataStreamWriter:
     """Append each document window once its last token is there, though tokens come late, unordered or twice."""
     output = Versions(feed.sparkSession, output_path, appended=["windows"])
+    if (note := output.latest_note()) and note.get("layout") != WINDOW_STATE_LAYOUT:
+        raise ValueError(f"{output_path} keeps its state in another layout; replay the feed into a new folder")
 
     def absorb(windows: DataFrame, increment: int) -> None:
         folder = output.draft()
         windows.write.parquet(f"{folder}/windows")
-        output.publish_with_note(folder, {"increment": increment})
+        output.publish_with_note(folder, {"increment": increment, "layout": WINDOW_STATE_LAYOUT})
 
     return write_increments(completed_windows(document_tokens(feed), size), output, absorb)
 
