@@ -1,10 +1,13 @@
 """Tables that are replaced, upserted, appended to or refreshed."""
 
+from unittest.mock import Mock
+
 import pytest
 
-from tests.frames import embedding_texts, file_stamps, frame, lines_frame, rows_of, token_texts, write_files
+from tests.frames import embedding_texts, file_stamps, frame, lines_frame, plan_of, rows_of, token_texts, write_files
 from tests.odd_tables import day, packed
 from windrow.operators.embeddings import Vocabulary
+from windrow.operators.joins import lookup
 from windrow.operators.windows import TokenSequence
 from windrow.plans.append import GrowingWindows
 from windrow.plans.documents import write_document_batches
@@ -132,6 +135,46 @@ def test_a_refresh_rewrites_only_the_windows_that_change(spark, tmp_path):
     assert rows_of(table.read()) == sorted(changed + others)
 
 
+def refreshable(spark, folder, tokens) -> RefreshableWindows:
+    """Windows over pairs of position and id, of which only id 1 has a vector."""
+    table = RefreshableWindows(spark, str(folder), SETTINGS)
+    sequence = TokenSequence(frame(spark, tokens, "pos bigint, token_id bigint"), tokens[0][0], tokens[-1][0] + 1)
+    table.build(sequence, Vocabulary.from_lines(lines_frame(spark, {"a": embedding_texts({1: [1.0]})}), dim=1))
+    return table
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+@pytest.mark.parametrize(("last_use", "n_searches"), [(20_000, 0), (10_000, 1)], ids=["throughout", "in one half"])
+def test_a_refresh_searches_the_tokens_once_at_most_and_only_if_that_leaves_some_out(
+    request, tmp_path, monkeypatch, session, last_use, n_searches
+):
+    spark, uses = request.getfixturevalue(session), range(50, last_use, 100)
+    table = refreshable(spark, tmp_path, [(pos, 2 if pos in uses else 1) for pos in range(20_000)])
+    monkeypatch.setattr("windrow.plans.refresh.lookup", search := Mock(wraps=lookup))
+    monkeypatch.setattr(table, "upsert", upsert := Mock(wraps=table.upsert))
+    changed = table.refresh(lines_frame(spark, {"a": embedding_texts({2: [7.0]})}))
+    assert rows_of(changed, "window_idx") == [(pos - back,) for pos in uses for back in (2, 1, 0)]
+    assert search.call_count == n_searches
+    assert plan_of(upsert.call_args.args[0]).count("ReadSchema: struct<pos:bigint,token_id:bigint>") == 1
+    assert len(table.latest_note()["probes"]) <= 32
+
+
+@pytest.mark.parametrize("changed_id", [2, 3], ids=["frequent", "rare"])
+def test_a_refresh_rewrites_the_stored_windows_around_gaps_repeats_and_null_ids(spark, tmp_path, changed_id):
+    ids = {pos: [1, 2, None, 1, 1][pos % 5] for pos in range(300, 2000) if pos != 900} | {902: 3}
+    table = refreshable(spark, tmp_path, [(300, ids[300]), (1400, ids[1400]), *ids.items()])
+    stored = {at: [ids[at + place] for place in range(3)] for (at,) in rows_of(table.read(), "window_idx")}
+    expected = []
+    for at, window in stored.items():
+        values = [{1: 1.0, changed_id: 7.0}.get(token_id, 0.0) for token_id in window]
+        expected += [(at, window.count(changed_id), values[:2], values[2:])] * (changed_id in window)
+
+    # The null and the empty line are made up for this test.
+    delivery = lines_frame(spark, {"a": [None, "", f"{changed_id}\t[5]", f"{changed_id}\t[7]"]})
+    assert rows_of(table.refresh(delivery)) == expected
+    assert rows_of(table.refresh(delivery)) == []
+
+
 def test_a_merged_batch_is_read_from_one_file_and_misshapen_records_are_set_aside(spark, tmp_path):
     records = [(run_id, 0, number, packed([1, 2]), packed([number])) for run_id in (1, 2, 3) for number in range(3)]
     misshapen = (2, 1, 0, packed([1]), None)

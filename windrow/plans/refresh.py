@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.vectors import zeros
@@ -11,18 +11,24 @@ from windrow.operators.embeddings import Vocabulary, latest_embeddings
 from windrow.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
 from windrow.operators.parsing import check_embedding_lines, rejected
 from windrow.operators.windows import TokenSequence, sliding_windows
-from windrow.settings import WindowSettings
+from windrow.settings import WindowSettings, ceil_div
 from windrow.sources.keyed import KeyedTable
 from windrow.sources.workspace import checkpointed, written
 
 _WINDOWS_SCHEMA = "window_idx bigint, n_changed int, features array<double>, target_vec array<double>"
 
+# The most stretches whose ids a build notes, however long the sequence is.
+_MAX_PROBES = 32
+
 
 class RefreshableWindows(KeyedTable):
     """Windows by ``window_idx``, stored with the token sequence and the vectors that they were made from.
 
     A refresh works from those two narrow tables and never reads the wide windows. ``n_changed`` is the number of
     a window's places that changed when it was last rewritten.
+
+    The ids of a few evenly spaced stretches, the *probes*, tell a refresh whether searching the sequence for the
+    changed ids can spare it any work. They only steer the plan; the result never depends on them.
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: WindowSettings = WindowSettings()) -> None:
@@ -32,7 +38,7 @@ class RefreshableWindows(KeyedTable):
     def build(self, sequence: TokenSequence, vocabulary: Vocabulary) -> None:
         """Write all windows, in place of any that the table holds."""
         folder = self.draft()
-        tokens = written(sequence.tokens.select("pos", "token_id"), f"{folder}/tokens")
+        tokens, probes = self._store_tokens(sequence, f"{folder}/tokens")
         vectors = written(vocabulary.vectors, f"{folder}/vectors")
         windows = sliding_windows(
             TokenSequence(tokens, sequence.start, sequence.end),
@@ -40,7 +46,19 @@ class RefreshableWindows(KeyedTable):
             Vocabulary(vectors, vocabulary.size_bytes, vocabulary.fallback),
         )
         rows = windows.selectExpr("window_idx", "0 AS n_changed", "features", "target_vec")
-        self.replace(rows, folder, sequence=[self.name_of(folder), sequence.start, sequence.end])
+        self.replace(rows, folder, sequence=[self.name_of(folder), sequence.start, sequence.end], probes=probes)
+
+    def _store_tokens(self, sequence: TokenSequence, path: str) -> tuple[DataFrame, list[list[int]]]:
+        """All tokens as written, and the ids of each probe, which are gathered in the same pass."""
+        length = chunk_length(self._settings.window_size)
+        whole_stretches = range(ceil_div(sequence.start, length), sequence.end // length)
+        stride = max(1, ceil_div(len(whole_stretches), _MAX_PROBES))
+        is_probed = f"(pos div {length} - {whole_stretches.start}) % {stride} = 0 AND token_id IS NOT NULL"
+        probed = F.expr(f"collect_set(if({is_probed}, struct(pos div {length}, token_id), NULL)) AS probed")
+        observation = Observation()
+        tokens = written(sequence.tokens.select("pos", "token_id").observe(observation, probed), path)
+        found = sorted(observation.get["probed"])
+        return tokens, [[token_id for at, token_id in found if at == stretch] for stretch in whole_stretches[::stride]]
 
     def refresh(self, update_lines: DataFrame) -> DataFrame:
         """Rewrite exactly the windows whose values the delivered vectors change, and return them as stored."""
@@ -73,10 +91,23 @@ class RefreshableWindows(KeyedTable):
         """The stretches of the sequence that hold every window with one of these ids; the rest is not shuffled."""
         version, start, end = self.latest_note()["sequence"]
         tokens = self.spark.read.schema("pos bigint, token_id bigint").parquet(f"{self.root}/{version}/tokens")
+        if self._occur_throughout(token_ids):
+            return TokenSequence(tokens, start, end)
         size = self._settings.window_size
         length = chunk_length(size)
         hits = lookup(tokens, token_ids, "token_id", n_ids * ROW_OVERHEAD_BYTES, "semi")
         reached = f"explode(array((pos - {size}) div {length}, (pos + {size}) div {length})) AS stretch"
-        stretches = broadcast_if_small(hits.selectExpr(reached).distinct(), (end // length + 2) * ROW_OVERHEAD_BYTES)
+        # A vocabulary that is not broadcast takes two passes over the result, which must not each search again.
+        found = checkpointed(hits.selectExpr(reached).distinct())
+        stretches = broadcast_if_small(found, (end // length + 2) * ROW_OVERHEAD_BYTES)
         near = tokens.selectExpr("*", f"pos div {length} AS stretch").join(stretches, "stretch", "semi")
         return TokenSequence(near.drop("stretch"), start, end)
+
+    def _occur_throughout(self, token_ids: DataFrame) -> bool:
+        """Whether every probe holds one of these ids, so that a search would keep next to all of the sequence."""
+        probes = self.latest_note().get("probes")
+        if not probes or not all(probes):
+            return False
+        listed = ", ".join(map(str, set().union(*probes)))
+        found = {row.token_id for row in token_ids.where(f"token_id IN ({listed})").collect()}
+        return all(found.intersection(ids) for ids in probes)
